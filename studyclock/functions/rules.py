@@ -1,8 +1,8 @@
 """What a study's `rules` text says about the order.
 
-The text is JSON with escaped quotes, and often broken. The exam name and the contrast code are
-found by searching the text, so they survive damage elsewhere in it. Everything else is only taken
-from a valid JSON object.
+The text is JSON with escaped quotes, and often broken. The exam name, the contrast code and the
+priority are found by searching the text, so they survive damage elsewhere in it. Everything else is
+only taken from a valid JSON object.
 """
 
 from __future__ import annotations
@@ -30,9 +30,12 @@ def _bracketed(opening: str, closing: str) -> str:
     return pattern
 
 
+_ANY_VALUE = "|".join([_bracketed("[", "]"), _bracketed("{", "}"), _STRING, _BARE_VALUE])
+
 # The values are optional, so that the first key always matches and a later one is never tried.
-_LIST_VALUE = rf'"list":\s*+({_bracketed("[", "]")}|{_bracketed("{", "}")}|{_STRING}|{_BARE_VALUE})?'
+_LIST_VALUE = rf'"list":\s*+({_ANY_VALUE})?'
 _CODE_VALUE = r'"mod_study":(?:"?([+-]?[0-9]+))?'
+_PRIORITY_VALUE = r'"priority":\s*+(?:"([^"]*+)")?'
 
 
 def unescaped(rules: Column) -> Column:
@@ -56,9 +59,14 @@ def modality(modalities: Column, rules: Column) -> Column:
     return F.when(is_special_xray(modalities, rules), SPECIAL_XRAY).otherwise(modalities)
 
 
+def priority(rules: Column) -> Column:
+    """The text after the first "priority":, such as routine or urgent; '' without one."""
+    return F.regexp_extract(unescaped(rules), _PRIORITY_VALUE, 1)
+
+
 def parsed_order(rules: Column) -> Column:
-    """The variants `list`, `mod_study` and `priority`; null unless `rules` is a JSON object."""
-    return json_object(unescaped(rules), "list: variant, mod_study: variant, priority: variant")
+    """The variants `list` and `mod_study`; null unless `rules` is a JSON object."""
+    return json_object(unescaped(rules), "list: variant, mod_study: variant")
 
 
 def exam_count(order: Column) -> Column:

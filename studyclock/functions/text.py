@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_BREAKS = r"[\p{ASCII}&&[^A-Za-z0-9]]+"
+_WORD_BREAKS = r"[^A-Za-z0-9\x80-\x{10FFFF}]+"
 
 
 def words(text: Column) -> Column:

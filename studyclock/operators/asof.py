@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.functions.times import epoch_micros
-from studyclock.operators.timeline import SLICE_ROWS, Timeline
+from studyclock.operators.timeline import Timeline
 
 
 def join_next(
-    probes: DataFrame, events: DataFrame, key: str, name: str, slice_rows: int = SLICE_ROWS
+    probes: DataFrame, events: DataFrame, key: str, name: str, slice_rows: int | None = None
 ) -> DataFrame:
     """Add to each probe the earliest event of its key that is strictly later, as the struct `name`.
 

@@ -1,8 +1,11 @@
-"""Calendars that fill the days and hours on which nothing happened."""
+"""Calendars that fill the days and hours on which nothing happened.
+
+Their inputs hold one row per day or hour, so their windows grow with the calendar, not the data.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -12,14 +15,33 @@ def each_day(first_day: Column, last_day: Column) -> Column:
     return F.explode(F.transform(offsets, lambda offset: F.date_add(first_day, offset)))
 
 
+def trailing_days(days: int, key: str) -> WindowSpec:
+    """The rows of a key whose `date` is the current row's or one of the `days` - 1 before it."""
+    return Window.partitionBy(key).orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+
+
+def fill_days(counts: DataFrame, key: str, last_day: Column | None = None) -> DataFrame:
+    """Complete counts per key and `date` with zeros, up to `last_day` or else the key's own last."""
+    day = F.col("date")
+    eve_of_next = F.date_sub(F.lead(day).over(Window.partitionBy(key).orderBy(day)), 1)
+    until = F.coalesce(eve_of_next, day if last_day is None else last_day)
+    days = counts.withColumn("_until", until).withColumn("_day", each_day(day, F.col("_until")))
+    values = [
+        F.when(F.col("_day") == day, F.col(name)).otherwise(0).alias(name)
+        for name in counts.columns
+        if name not in (key, "date")
+    ]
+    return days.select(key, F.col("_day").alias("date"), *values)
+
+
 def fill_hours(counts: DataFrame, hour: str) -> DataFrame:
     """Complete a table of counts per clock hour with zeros for the hours between its own."""
-    span = counts.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
-    days = span.withColumn("day", each_day(F.to_date("first"), F.to_date("last")))
-    hours = (
-        days.repartition("day")
-        .withColumn("of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn(hour, F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="of_day"))
-        .where(F.col(hour).between(F.col("first"), F.col("last")))
-    )
-    return hours.select(hour).join(counts, hour, "left").fillna(0)
+    gap = F.timestamp_diff("HOUR", F.col(hour), F.lead(hour).over(Window.orderBy(hour)))
+    offsets = F.sequence(F.lit(0), F.coalesce(F.col("_gap").cast("int") - 1, F.lit(0)))
+    hours = counts.withColumn("_gap", gap).withColumn("_offset", F.explode(offsets))
+    values = [
+        F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name)
+        for name in counts.columns
+        if name != hour
+    ]
+    return hours.select((F.col(hour) + F.make_dt_interval(hours="_offset")).alias(hour), *values)

@@ -1,0 +1,17 @@
+"""A filter on columns that are costly to compute."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """The same rows as `rows.where(condition)`, with the columns it uses computed only once.
+
+    Spark moves a plain filter below the projection and copies a column's expression into each term
+    that uses it, so a condition of twelve terms would parse a text twelve times. A filter on the
+    output of a generator stays where it is.
+    """
+    verdict = F.explode(F.array(condition))
+    return rows.withColumn("_wanted", verdict).where("_wanted").drop("_wanted")

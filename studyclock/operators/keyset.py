@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 32 MB as a broadcast hash table of bigints.
-MAX_BROADCAST_KEYS = 2_000_000
+# Some 50 MB as a broadcast hash table of bigints.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class KeySet:
@@ -18,9 +18,9 @@ class KeySet:
     broadcast. What remains beyond the keys is pre-aggregated and drops out in the caller's join.
     """
 
-    def __init__(self, rows: DataFrame, column: str, max_broadcast: int = MAX_BROADCAST_KEYS):
+    def __init__(self, rows: DataFrame, column: str, max_broadcast: int | None = None):
         self._keys = rows.select(F.col(column).alias("key"))
-        self._max_broadcast = max_broadcast
+        self._max_broadcast = max_broadcast or MAX_BROADCAST_KEYS
         self.size, self._least, self._greatest = self._keys.agg(
             F.count("key"), F.min("key"), F.max("key")
         ).first()

@@ -21,3 +21,15 @@ def stamped(value: Column) -> Column:
 def latest(value: Column) -> Column:
     """The value of the latest row that has one."""
     return F.max(stamped(value))["value"]
+
+
+def extremes(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key: the least value of each `first_*` column and the greatest of every other.
+
+    The result has the columns of the input, so it can be folded again together with new rows, and
+    neither the order of the rows nor their repetition changes it.
+    """
+    others = [name for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(
+        *[(F.min if name.startswith("first_") else F.max)(name).alias(name) for name in others]
+    )

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 CROWDED_ROWS = 100_000
 MAX_CROWDED_KEYS = 1_000
 _SAMPLED_ROWS_PER_CROWDED_KEY = 20
-_SALT = "_salt"
+_SALT, _MATCHED = "_salt", "_matched"
 
 
-def crowded_keys(rows: DataFrame, key: str, crowded_rows: int = CROWDED_ROWS) -> list:
+def crowded_keys(rows: DataFrame, key: str, crowded_rows: int | None = None) -> list:
     """The keys that a sample shows to have about `crowded_rows` rows or more, largest first.
 
     Null counts as a key. A key beyond the list holds at most a thousandth of the rows.
     """
+    crowded_rows = crowded_rows or CROWDED_ROWS
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / crowded_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     crowded = counts.where(F.col("count") >= fraction * crowded_rows)
@@ -29,15 +30,17 @@ def spread_join(
     how: str = "inner",
     crowded: list | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` with one row per key, as an inner or left join.
+    """Join `rows` to a `lookup` with one row per key, as an inner, left or right join.
 
-    Adaptive execution cannot split a skewed join next to an aggregate on the same key, which is
-    what most joins here are. So the rows of crowded keys are salted by their input partition, which
-    also separates exact copies, and the lookup row of such a key is repeated for every salt. The
-    result is that of the plain join, whichever keys are taken for crowded.
+    Adaptive execution can split neither the optional side of an outer join nor a join next to an
+    aggregate on the same key, and most joins here are one of the two. So the rows of crowded keys
+    are salted by their input partition, which also separates exact copies and is the same when a
+    task is retried. The lookup row of such a key is repeated for every salt. The result is that of
+    the plain join.
 
     Args:
-        crowded: The result of `crowded_keys`, if the caller has it already.
+        crowded: The result of `crowded_keys`, if the caller has it already. For a right join it
+            must come from `rows` themselves.
     """
     if crowded is None:
         crowded = crowded_keys(rows, key)
@@ -45,8 +48,12 @@ def spread_join(
         return rows.join(lookup, key, how)
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_crowded = F.col(key).isNull() | F.col(key).isin([k for k in crowded if k is not None])
-    salt = F.when(is_crowded, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_crowded, salts - 1).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(every_salt))
-    return rows.withColumn(_SALT, salt).join(repeated, [key, _SALT], how).drop(_SALT)
+    listed = F.col(key).isin([value for value in crowded if value is not None]).eqNullSafe(True)
+    salt = F.when(listed | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(listed, salts - 1).otherwise(0))
+
+    salted = rows.withColumns({_SALT: salt, _MATCHED: F.lit(True)})
+    joined = salted.join(lookup.withColumn(_SALT, F.explode(every_salt)), [key, _SALT], how)
+    if how == "right":
+        joined = joined.where(F.col(_MATCHED).isNotNull() | ~listed)
+    return joined.drop(_SALT, _MATCHED)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICE_ROWS = 100_000
-MAX_CUTS = 50_000
+MAX_CUTS = 16_000
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -32,13 +32,13 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        slice_rows: int = SLICE_ROWS,
+        slice_rows: int | None = None,
     ):
-        self._keys = list(keys)
         position = [*keys, *order]
+        self._keys = list(keys)
         self._row = F.struct(*position, *[name for name in rows.columns if name not in position])
-        self._cuts, self._cut_count = self._draw_cuts(rows, position, slice_rows)
         self._window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+        self._draw_cuts(rows, position, slice_rows or SLICE_ROWS)
         self.rows = self._with_slice(rows)
 
     def following(self) -> Column:
@@ -46,7 +46,10 @@ class Timeline:
         within_slice = F.lead(self._row).over(self._window)
         if not self._cut_count:
             return within_slice
-        return F.coalesce(within_slice, F.when(self._key_goes_on(), self._closing_cut()))
+        # The cut that closes a slice is the first row of the next one.
+        cut = F.get(self._cuts, F.col(_SLICE))
+        same_key = F.struct(*[cut[name].alias(name) for name in self._keys]) == F.struct(self._keys)
+        return F.coalesce(within_slice, F.when(same_key, cut))
 
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null `value` over the key's rows up to and including each row."""
@@ -71,10 +74,10 @@ class Timeline:
         if not self._cut_count:
             return within_slice
 
-        # Only the key of a cut can cross it, so there is at most one subtotal per cut.
+        # Only keys with a cut have a second slice, so there are at most 2 * MAX_CUTS subtotals.
         subtotals = (
-            rows.where(self._key_goes_on())
-            .groupBy(self._key().alias("_key"), _SLICE)
+            rows.where(self._key_is_cut)
+            .groupBy(F.struct(self._keys).alias("_key"), _SLICE)
             .agg(aggregate(value).alias("_subtotal"))
         )
         by_slice = Window.partitionBy("_key").orderBy(_SLICE)
@@ -83,43 +86,32 @@ class Timeline:
             (F.col(_SLICE) + 1).alias("_into"),
             aggregate(F.col("_subtotal")).over(by_slice).alias("_earlier"),
         )
-        continued = (F.col("_into") == F.col(_SLICE)) & (F.col("_key") == self._key())
+        continued = (F.col("_into") == F.col(_SLICE)) & (F.col("_key") == F.struct(self._keys))
         return (
             within_slice.join(F.broadcast(carried), continued, "left")
             .withColumn(name, combine(F.col(name), F.col("_earlier")))
             .drop("_key", "_into", "_earlier")
         )
 
-    def _draw_cuts(
-        self, rows: DataFrame, position: list[str], slice_rows: int
-    ) -> tuple[Column, int]:
-        """At most `MAX_CUTS` rows as a sorted array literal, so that retried tasks cut alike."""
+    def _draw_cuts(self, rows: DataFrame, position: list[str], slice_rows: int) -> None:
+        """Fix at most `MAX_CUTS` rows as a sorted array literal, so retried tasks cut alike."""
         draw = F.shiftrightunsigned(F.xxhash64(*position), 1)
+        key_hash = F.xxhash64(*self._keys)
         drawn = rows.where(draw <= (2**63 - 1) // slice_rows).orderBy(draw).limit(MAX_CUTS)
-        cuts = drawn.select(self._row.alias("cut"))
-        text, count = cuts.agg(
-            F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES), F.count("*")
+        text, key_hashes, self._cut_count = drawn.agg(
+            F.to_json(F.sort_array(F.collect_list(self._row)), _EXACT_TIMES),
+            F.collect_set(key_hash),
+            F.count("*"),
         ).first()
-        return F.from_json(F.lit(text), ArrayType(cuts.schema["cut"].dataType), _EXACT_TIMES), count
+        row_type = rows.select(self._row).schema[0].dataType
+        self._cuts = F.from_json(F.lit(text), ArrayType(row_type), _EXACT_TIMES)
+        self._key_is_cut = key_hash.isin(key_hashes)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row, found by halving."""
-        rows = rows.withColumn(_SLICE, F.lit(0))
+        """Add the number of cuts at or before each row, found by halving; 0 for uncut keys."""
+        rows = rows.withColumns({_SLICE: F.lit(0), "_is_cut": self._key_is_cut})
         for power in reversed(range(self._cut_count.bit_length())):
             further = F.col(_SLICE) + 2**power
-            passed = F.get(self._cuts, further - 1) <= self._row
+            passed = F.col("_is_cut") & (F.get(self._cuts, further - 1) <= self._row)
             rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return rows
-
-    def _closing_cut(self) -> Column:
-        """The first row of the next slice."""
-        return F.get(self._cuts, F.col(_SLICE))
-
-    def _key_goes_on(self) -> Column:
-        cut = self._closing_cut()
-        return cut.isNotNull() & (self._key(cut) == self._key())
-
-    def _key(self, row: Column | None = None) -> Column:
-        """The key of `row`, or of the current row, as a struct: null parts then compare equal."""
-        parts = [(F.col(name) if row is None else row[name]).alias(name) for name in self._keys]
-        return F.struct(F.lit(0).alias("_any"), *parts)
+        return rows.drop("_is_cut")

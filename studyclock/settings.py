@@ -37,6 +37,14 @@ class Settings:
     def month_start(self) -> date:
         return self.as_of.replace(day=1)
 
+    @property
+    def next_month_start(self) -> date:
+        return (self.month_start + timedelta(days=31)).replace(day=1)
+
+    @property
+    def month_end(self) -> date:
+        return self.next_month_start - timedelta(days=1)
+
     @property
     def previous_month_end(self) -> date:
         return self.month_start - timedelta(days=1)
@@ -50,5 +58,10 @@ class Settings:
         """The same settings for another day."""
         return replace(self, as_of=as_of)
 
+    def a_month_earlier(self) -> Settings:
+        """The same settings for this day of the month before, or its last day if it is shorter."""
+        end = self.previous_month_end
+        return self.on(end.replace(day=min(self.as_of.day, end.day)))
+
 
 DEFAULTS = Settings()

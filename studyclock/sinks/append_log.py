@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studyclock.session import small_frame
@@ -16,13 +17,14 @@ class AppendLog:
     """A plain partitioned Parquet folder that remembers its own keys.
 
     A copy of a row falls into the partition of the original, so it is recognised by reading the
-    keys of the touched partitions alone, however late it comes. That also makes appending safe to
+    keys of the touched partitions alone, however late it comes. That also makes adding safe to
     repeat: after a failure, whatever reached the table is not added again.
 
     Args:
-        schema: All columns, with `partition` last.
-        keys: The columns that identify a row.
-        partition: A non-null date or integer column that is the same for all copies of a row.
+        schema: The columns of the rows that are added.
+        keys: The non-null columns that identify a row. The first is an id.
+        partition: The name and value of the partition column: a non-null date or integer that is
+            the same for all copies of a row.
     """
 
     def __init__(
@@ -31,34 +33,47 @@ class AppendLog:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        partition: str,
+        partition: tuple[str, Column],
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._schema = schema
         self._keys = list(keys)
-        self._partition = partition
+        self._partition_name, self._partition = partition
+        self._no_rows = small_frame(spark, [], schema)
 
     def read(self) -> DataFrame:
-        if not self._stored_partitions():
-            return small_frame(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(self.folder.path)
+        """All rows, with the partition column."""
+        no_rows = self._no_rows.withColumn(self._partition_name, self._partition)
+        if not self._stored_folders():
+            return no_rows
+        return self.spark.read.schema(no_rows.schema).parquet(self.folder.path)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of the distinct `rows` whose key is not stored yet."""
-        stored = self._stored_partitions()
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions of `rows` and within the range of their first key."""
+        stored, key = self._stored_folders(), self._keys[0]
         if not stored:
-            return rows
-        values = rows.select(self._partition).distinct().collect()
-        touched = stored & {f"{self._partition}={value}" for (value,) in values}
-        if not touched:
-            return rows
-        known = self.spark.read.schema(self._schema).parquet(*[self.folder / n for n in touched])
-        return rows.join(known.select(*self._keys), self._keys, "left_anti").select(*rows.columns)
+            return self._no_rows
+        ranges = rows.groupBy(self._partition).agg(F.min(key), F.max(key)).collect()
+        folders = stored & {self.folder / f"{self._partition_name}={row[0]}" for row in ranges}
+        if not folders:
+            return self._no_rows
+        in_range = F.col(key).between(min(row[1] for row in ranges), max(row[2] for row in ranges))
+        return self.spark.read.schema(self._no_rows.schema).parquet(*folders).where(in_range)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One row for each key of `rows` that is not stored yet."""
+        known = self.near(rows).select(*self._keys)
+        return rows.distinct().join(known, self._keys, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that `unseen` returned."""
-        write_partitioned(rows, self._partition, self.folder.path, mode="append")
+        partitioned = rows.withColumn(self._partition_name, self._partition)
+        write_partitioned(partitioned, self._partition_name, self.folder.path, mode="append")
+
+    def add(self, rows: DataFrame) -> None:
+        """Store those of `rows` that are new."""
+        self.append(self.unseen(rows.select(*self._no_rows.columns)))
 
-    def _stored_partitions(self) -> set[str]:
-        return {name for name in self.folder.names() if name.startswith(f"{self._partition}=")}
+    def _stored_folders(self) -> set[str]:
+        prefix = f"{self._partition_name}="
+        return {self.folder / name for name in self.folder.names() if name.startswith(prefix)}

@@ -2,52 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyclock.sinks.table import Table
+from studyclock.sinks.table import Table, Tags
 
 BLOCK_BITS = 20
-PARTITIONS = 256
+PARTITIONS = 4_096
 
 
-def id_block(key: str, block_bits: int = BLOCK_BITS, partitions: int = PARTITIONS) -> Column:
+def id_block(key: str) -> Column:
     """The partition of an id: blocks of neighbouring ids, dealt out over a fixed set of partitions.
 
     Ids are issued roughly in time order, so a batch touches a few recent blocks, where hashing
-    would have it rewrite the whole table. Scattered ids still give no more than `partitions`.
+    would have it rewrite the whole table. Scattered ids still give no more than `PARTITIONS`.
     """
-    return F.pmod(F.shiftright(key, block_bits), F.lit(partitions))
+    return F.pmod(F.shiftright(key, BLOCK_BITS), F.lit(PARTITIONS))
 
 
 class KeyedTable(Table):
-    """A partitioned table in which a change rewrites only the partitions that it touches."""
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        tags: Mapping[str, str] | None = None,
-    ) -> list[str]:
-        """Fold `changes` into the stored rows and return the partitions touched.
-
-        `combine` gets the changes together with the stored rows of their partitions, all with the
-        same columns, and returns the rows to store.
+    """A table partitioned by blocks of a non-null id. A change rewrites only the blocks it hits."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path, partition=id_block(key))
+        self._key = key
+
+    def upsert(self, keys: DataFrame, rows: DataFrame, tags: Tags | None = None) -> list[str]:
+        """Delete all rows of `keys` and insert `rows`, which must belong to them, in one step.
+
+        Returns the partitions touched.
         """
         if not self.exists():
-            return self.replace_partitions(combine(changes), tags=tags)
-        touched = self.partitions_of(changes)
-        self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, tags)
-        return touched
-
-    def upsert(
-        self, keys: DataFrame, rows: DataFrame, tags: Mapping[str, str] | None = None
-    ) -> None:
-        """Delete all rows of `keys` and insert `rows`, which must belong to them, in one step."""
+            return self.replace_partitions(rows, tags=tags)
         touched = self.partitions_of(keys)
-        if self.exists():
-            kept = self.read(touched).join(keys, keys.columns, "left_anti")
-            rows = rows.unionByName(kept)
-        self.replace_partitions(rows, touched, tags)
+        kept = self.read(touched).join(keys.select(self._key), self._key, "left_anti")
+        self.replace_partitions(rows.unionByName(kept), touched, tags)
+        return touched

@@ -33,23 +33,22 @@ class Sheet(Table):
 
     def read_numbered(self) -> DataFrame:
         """The rows with the `sheet_row` they take when the files are pasted below one header."""
-        rows = self.read().withColumn("file", F.col("_metadata.file_name"))
+        stored = self.read()
+        rows = stored.withColumn("_file", F.col("_metadata.file_name"))
 
         # Names count tasks and then a task's files, and get longer when the digits run out.
-        task, piece = (F.regexp_extract("file", p, 1) for p in (r"^part-(\d+)", r"-c(\d+)\."))
-        earlier = Window.orderBy(task.cast("int"), piece.cast("int")).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        sizes = rows.groupBy("file").count()
-        above = sizes.select("file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("above"))
+        task = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("int")
+        piece = F.regexp_extract("_file", r"-c(\d+)\.", 1).cast("int")
+        above = F.sum("count").over(Window.orderBy(task, piece)) - F.col("count")
+        files = rows.groupBy("_file").count().select("_file", above.alias("_above"))
 
-        in_file = F.row_number().over(Window.partitionBy("file").orderBy("line"))
+        in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_line"))
         return (
-            rows.withColumn("line", F.monotonically_increasing_id())
-            .withColumn("line", in_file)
-            .join(above, "file")
-            .select((HEADER_ROWS + F.col("above") + F.col("line")).alias("sheet_row"), *rows.columns)
-            .drop("file")
+            rows.withColumn("_line", F.monotonically_increasing_id())
+            .withColumn("_line", in_file)
+            .join(files, "_file")
+            .withColumn("sheet_row", HEADER_ROWS + F.col("_above") + F.col("_line"))
+            .select("sheet_row", *stored.columns)
         )
 
     def _save(self, rows: DataFrame, path: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ from studyclock.sinks.files import Folder
 PART = "part"
 _WHOLE = ""
 
+Tags = Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -64,12 +66,16 @@ class Table:
         folders = [version.folders[name] for name in sorted(names)]
         return self._load(folders, StructType.fromJson(version.schema))
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows, or no rows of `schema` if the table was never written."""
+        return self.read() if self.exists() else small_frame(self.spark, [], schema)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` belong in."""
-        names = rows.select(self._partition.cast("string")).distinct()
-        return sorted(name for (name,) in names.collect())
+        names = rows.select(self._partition.alias(PART)).distinct()
+        return sorted(name for (name,) in names.select(F.col(PART).cast("string")).collect())
 
-    def replace(self, rows: DataFrame, tags: Mapping[str, str] | None = None) -> None:
+    def replace(self, rows: DataFrame, tags: Tags | None = None) -> None:
         """Create the table or replace all its rows."""
         base = self.current()
         self._commit(base, rows.schema.jsonValue(), self._stage(rows), tags)
@@ -84,7 +90,7 @@ class Table:
         return count
 
     def replace_partitions(
-        self, rows: DataFrame, clear: Iterable[str] = (), tags: Mapping[str, str] | None = None
+        self, rows: DataFrame, clear: Iterable[str] = (), tags: Tags | None = None
     ) -> list[str]:
         """Replace the partitions that `rows` belong in, and return their names.
 
@@ -97,15 +103,39 @@ class Table:
         self._commit(base, rows.schema.jsonValue(), kept | staged, tags)
         return sorted(staged)
 
-    def tag(self, tags: Mapping[str, str]) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        tags: Tags | None = None,
+    ) -> list[str]:
+        """Fold `changes` into the stored rows and return the partitions touched.
+
+        `combine` gets the changes together with the stored rows of their partitions, all with the
+        same columns, and returns the rows to store.
+        """
+        if not self.exists():
+            return self.replace_partitions(combine(changes), tags=tags)
+        touched = self.partitions_of(changes)
+        self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, tags)
+        return touched
+
+    def tag(self, tags: Tags) -> None:
         """Store notes with the table without touching its rows."""
         base = self.current()
         self._commit(base, base.schema, base.folders, tags)
 
     def obsolete_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention job to expire."""
-        used = {folder.split("/")[1] for folder in self.current().folders.values()}
-        return [self.folder / f"data/{n}" for n in self.folder.names("data") if n not in used]
+        used = set(self.current().folders.values())
+        obsolete = []
+        for write in (f"data/{name}" for name in self.folder.names("data")):
+            parts = set(self._partitions_in(write).values())
+            if used & parts:
+                obsolete += sorted(parts - used)
+            elif write not in used:
+                obsolete.append(write)
+        return [self.folder / folder for folder in obsolete]
 
     def _stage(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
@@ -113,15 +143,14 @@ class Table:
             self._save(rows, self.folder / folder)
             return {_WHOLE: folder}
         write_partitioned(rows.withColumn(PART, self._partition), PART, self.folder / folder)
+        return self._partitions_in(folder)
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
         written = [name for name in self.folder.names(folder) if name.startswith(f"{PART}=")]
         return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in written}
 
     def _commit(
-        self,
-        base: Version,
-        schema: dict | None,
-        folders: dict[str, str],
-        tags: Mapping[str, str] | None,
+        self, base: Version, schema: dict | None, folders: dict[str, str], tags: Tags | None
     ) -> None:
         version = Version(base.number + 1, schema, folders, base.tags | dict(tags or {}))
         self.folder.create(_version_file(version.number), json.dumps(asdict(version)))

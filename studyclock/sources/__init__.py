@@ -1,5 +1,6 @@
 """The source tables of the reading service and the ways to open them."""
 
+from studyclock.sources.feeds import Feeds
 from studyclock.sources.tables import Source, Sources
 
-__all__ = ["Source", "Sources"]
+__all__ = ["Feeds", "Source", "Sources"]

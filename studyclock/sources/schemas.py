@@ -59,6 +59,20 @@ TIME_COLUMNS = {
     "client_tat_metrics": "created_datetime",
 }
 
+# Each column that holds the id of a row in another table: table, column, other table.
+FOREIGN_KEYS = (
+    ("studies", "client_fk", "client_sites"),
+    ("study_statuses", "study_fk", "studies"),
+    ("study_statuses", "by_user_fk", "ancillaries"),
+    ("reports", "study_fk", "studies"),
+    ("reports", "rad_fk", "ancillaries"),
+    ("report_qcs", "report_fk", "reports"),
+    ("ai_model_responses", "report_fk", "reports"),
+    ("ai_study_logs", "study_fk", "studies"),
+    ("ai_study_logs", "reason_fk", "ai_skip_reasons"),
+    ("client_tat_metrics", "study_id", "studies"),
+)
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it with another type."""
