@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyclock import vocabulary as codes
@@ -92,18 +92,18 @@ def rework_after_rejection(spark: SparkSession, source: Source) -> DataFrame:
     chained = in_order.rows.select(*candidates.columns, in_order.following().alias("successor"))
     paired = join_next(rejections, checkpoint(chained), "study_id", "next")
 
-    is_itself = F.col("next.id") == F.col("report_id")
-    answer = F.when(is_itself, F.col("next.successor")).otherwise(
-        F.col("next").dropFields("successor")
-    )
+    def answer(column: str) -> Column:
+        is_itself = F.col("next.id") == F.col("report_id")
+        return F.when(is_itself, F.col("next.successor")[column]).otherwise(F.col("next")[column])
+
     return paired.select(
         F.col("id").alias("qc_id"),
         "study_id",
         "report_id",
         F.col("created_at").alias("rejected_at"),
-        answer["id"].alias("next_report_id"),
-        whole_minutes_between(F.col("created_at"), answer["created_at"]).alias("rework_min"),
-        (answer["rad_fk"] == F.col("reader_id")).alias("same_reader"),
+        answer("id").alias("next_report_id"),
+        whole_minutes_between(F.col("created_at"), answer("created_at")).alias("rework_min"),
+        (answer("rad_fk") == F.col("reader_id")).alias("same_reader"),
     )
 
 

@@ -11,11 +11,11 @@ SELECT
     patient_age, studies,
     if(patient_age IS NOT NULL AND coalesce(joined, 0) < 15, 'Pediatric', 'Elder') AS patient_type,
     CASE
-        WHEN text ~ '[0-9]{1,3}(Y|YRS|YEARS)?' THEN numbers[1]
-        WHEN text ~ '[0-9]{1,3}M' THEN numbers[1] / 12
-        WHEN text ~ '[0-9]{1,3}W' THEN numbers[1] / 52
-        WHEN text ~ '[0-9]{1,3}D' THEN numbers[1] / 365
-        WHEN text ~ '[0-9]{1,3}Y[0-9]{1,2}M' THEN numbers[1] + numbers[2] / 12
+        WHEN regexp_full_match(text, '[0-9]{1,3}(Y|YRS|YEARS)?') THEN numbers[1]
+        WHEN regexp_full_match(text, '[0-9]{1,3}M') THEN numbers[1] / 12
+        WHEN regexp_full_match(text, '[0-9]{1,3}W') THEN numbers[1] / 52
+        WHEN regexp_full_match(text, '[0-9]{1,3}D') THEN numbers[1] / 365
+        WHEN regexp_full_match(text, '[0-9]{1,3}Y[0-9]{1,2}M') THEN numbers[1] + numbers[2] / 12
     END AS age_years,
     CASE
         WHEN age_years IS NULL THEN 'unreadable'
