@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyclock.functions import labels
@@ -49,6 +49,45 @@ def automation_funnel(
     )
 
 
+def automation_time_savings(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per eligible exam, the typical minutes of automated reads beside those of human ones.
+
+    Only studies of the same site and shift are compared, and each such stratum weighs as much as
+    its automated studies. Minutes are averaged as logarithms, so stuck studies do not decide.
+    """
+    tables = Sources(spark, source)
+    studies = facts.with_labels(facts.study_rows(tables))
+    eligible = where_computed(studies, F.col("report_type") == labels.AUTOMATED)
+    automated, log_min = labels.is_automated(F.col("reader_id"), settings), F.log1p("tat_min")
+    weight = F.col("automated_studies")
+    strata = (
+        facts.with_turnaround(eligible, tables, settings)
+        .join(facts.latest_reports(tables["reports"]), "study_id")
+        .where((F.col("tat_min") >= 0) & F.col("reader_id").isNotNull())
+        .groupBy("study_name", "client_id", labels.timeframe("created_at"))
+        .agg(
+            F.count_if(automated).alias("automated_studies"),
+            F.count_if(~automated).alias("human_studies"),
+            F.avg(F.when(automated, log_min)).alias("automated_log"),
+            F.avg(F.when(~automated, log_min)).alias("human_log"),
+        )
+        .where((weight > 0) & (F.col("human_studies") > 0))
+    )
+
+    def typical(log_mean: str) -> Column:
+        return F.expm1(F.sum(weight * F.col(log_mean)) / F.sum(weight))
+
+    return strata.groupBy("study_name").agg(
+        F.sum(weight).alias("automated_studies"),
+        F.sum("human_studies").alias("human_studies"),
+        typical("automated_log").alias("automated_min"),
+        typical("human_log").alias("human_min"),
+        (typical("human_log") - typical("automated_log")).alias("saved_min"),
+    )
+
+
 def skip_reason_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's reasons for skipping an automated read, most frequent first, with their shares.
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyclock.functions.times import hour_start, wall_clock
+from studyclock.functions.times import duration_band, hour_start, wall_clock
 from studyclock.operators.calendar import fill_hours
 from studyclock.plans import facts
 from studyclock.settings import DEFAULTS, Settings
@@ -25,21 +25,13 @@ NO_STATUS = "NONE"
 
 def pending_ageing(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The studies of any month that were open at the end of `as_of`, by site, status and age."""
-    tables = Sources(spark, source)
     created = F.col("created_at")
-    before_cut = created < wall_clock(settings.cut)
-    milestones = facts.status_milestones(tables["study_statuses"].where(before_cut))
-    bands = [F.when(created > wall_clock(settings.cut - age), b) for b, age in AGE_BANDS.items()]
+    age = wall_clock(settings.cut) - created
     return (
-        facts.study_rows(tables)
-        .where(before_cut)
-        .join(milestones, "study_id", "left")
-        .where(F.col("first_closed_at").isNull())
-        .groupBy(
-            "client_id",
-            F.coalesce("last_status.value", F.lit(NO_STATUS)).alias("current_status"),
-            F.coalesce(*bands, F.lit(OLDEST_BAND)).alias("age_band"),
-        )
+        facts.studies_open_at(Sources(spark, source), settings.cut)
+        .fillna(NO_STATUS, ["current_status"])
+        .withColumn("age_band", duration_band(age, AGE_BANDS, OLDEST_BAND))
+        .groupBy("client_id", "current_status", "age_band")
         .agg(
             F.count("*").alias("studies"),
             F.count_if(created < wall_clock(settings.month_start)).alias("earlier_month"),

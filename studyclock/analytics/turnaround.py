@@ -156,6 +156,40 @@ def worst_breaches_per_site(
     )
 
 
+def site_breach_outliers(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, deviations: float = 3
+) -> DataFrame:
+    """Each site's breaches per month, beside the number that its mix of studies would explain.
+
+    A study is expected to breach as often as the network's studies of that month, limit and shift.
+    `verdict` is 'worse' or 'better' beyond the given standard deviations, and else 'as_expected'.
+    """
+    stratum = ["month", "limit_min", "timeframe"]
+    studies, rate = F.col("studies"), F.col("rate")
+    cells = (
+        facts.timed_studies(Sources(spark, source), settings)
+        .dropna(subset=["client_id", "tat_min", "limit_min"])
+        .withColumn("timeframe", timeframe("created_at"))
+        .groupBy(*stratum, "client_id")
+        .agg(F.count("*").alias("studies"), F.count_if("breached").alias("breaches"))
+    )
+    all_sites = Window.partitionBy(*stratum)
+    excess = F.sum(F.col("breaches") - studies * rate)
+    sites = (
+        cells.withColumn("rate", F.sum("breaches").over(all_sites) / F.sum(studies).over(all_sites))
+        .groupBy("month", "client_id")
+        .agg(
+            F.sum(studies).alias("timed_studies"),
+            F.sum("breaches").alias("breaches"),
+            F.sum(studies * rate).alias("expected_breaches"),
+            F.try_divide(excess, F.sqrt(F.sum(studies * rate * (1 - rate)))).alias("z_score"),
+        )
+    )
+    score = F.col("z_score")
+    verdict = F.when(score > deviations, "worse").when(score < -deviations, "better")
+    return sites.withColumn("verdict", verdict.otherwise("as_expected"))
+
+
 def tat_stage_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Mean minutes of waiting, reading and sign-off, by modality and shift of assignment.
 

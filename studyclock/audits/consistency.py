@@ -101,11 +101,10 @@ def reader_attribution_mismatches(
     The case detail report goes by the last REPORTED status, the in/out report by the last report.
     """
     tables = Sources(spark, source)
-    reporters = facts.status_milestones(tables["study_statuses"], codes.REPORTED)
-    by_status, by_report = F.col("last_reporter.value"), F.col("reader_id")
+    by_status, by_report = F.col("last_reporter_id"), F.col("reader_id")
     return (
         facts.study_rows(tables)
-        .join(reporters, "study_id", "left")
+        .join(facts.last_reporters(tables["study_statuses"]), "study_id", "left")
         .join(facts.latest_reports(tables["reports"]), "study_id", "left")
         .select(
             "study_id",
@@ -119,6 +118,31 @@ def reader_attribution_mismatches(
     )
 
 
+def activation_time_disagreements(spark: SparkSession, source: Source) -> DataFrame:
+    """Per month and site, the studies that two reports put into different shifts.
+
+    The case detail report starts a study's clock by the turnaround feed, the rejection report at
+    its first assignment and the pending report at its first status. A missing time counts as night
+    in all of them, so those studies are counted too.
+    """
+    tables = Sources(spark, source)
+    feed = tables["client_tat_metrics"].groupBy("study_id")
+    fed, assigned, first = map(labels.timeframe, ["fed_at", "first_assigned_at", "first_status_at"])
+    return (
+        facts.study_rows(tables)
+        .join(feed.agg(F.min("created_datetime").alias("fed_at")), "study_id", "left")
+        .join(facts.status_milestones(tables["study_statuses"]), "study_id", "left")
+        .groupBy("month", "client_id")
+        .agg(
+            F.count("*").alias("studies"),
+            F.count_if(fed != assigned).alias("feed_against_assignment"),
+            F.count_if(first != assigned).alias("first_status_against_assignment"),
+            F.count_if(F.isnull("fed_at")).alias("without_feed_time"),
+            F.count_if(F.isnull("first_assigned_at")).alias("without_assignment"),
+        )
+    )
+
+
 def changes_after_month_close(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and site, the studies still open, completed or rejected after their month ended.
 

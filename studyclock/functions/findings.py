@@ -9,18 +9,23 @@ from studyclock.functions.json_text import json_object, json_string
 
 UNCLASSIFIED = "No Classification Found"
 
-_FIELDS = "findings: struct<case_type: struct<classification: variant, confidence: variant>>"
+_FIELDS = "findings: struct<case_type: struct<classification: variant>>"
 
 
-def parsed_case_type(findings: Column) -> Column:
-    """The variants `classification` and `confidence`; null if the text does not hold them."""
-    return json_object(findings, _FIELDS)["findings"]["case_type"]
+def parsed_classification(findings: Column) -> Column:
+    """The value at findings.case_type.classification as a variant; null if there is none."""
+    return json_object(findings, _FIELDS)["findings"]["case_type"]["classification"]
 
 
-def model_label(case_type: Column) -> Column:
-    """The classification in a parsed case type; null if it is missing, '' or not a string."""
-    return F.nullif(json_string(case_type["classification"]), F.lit(""))
+def model_label(classification: Column) -> Column:
+    """A parsed classification as text; null if it is missing, '' or not a string."""
+    return F.nullif(json_string(classification), F.lit(""))
 
 
 def or_unclassified(label: Column | str) -> Column:
     return F.coalesce(label, F.lit(UNCLASSIFIED))
+
+
+def is_critical(label: Column) -> Column:
+    """Whether a classification says 'Critical', in any case and with any outer spaces."""
+    return label.rlike(r"(?i)\A *critical *\z")

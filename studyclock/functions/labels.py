@@ -37,7 +37,7 @@ def _names_spine(study_name: Column) -> Column:
 
 def strictly_eligible(study_name: Column, study_count: Column) -> Column:
     """Whether an automated read is expected: one exam only, of the spine or named exactly."""
-    return (study_count < 2) & (study_name.isin(*AUTOMATED_EXAMS) | _names_spine(study_name))
+    return (study_name.isin(*AUTOMATED_EXAMS) | _names_spine(study_name)) & (study_count < 2)
 
 
 def loosely_eligible(study_name: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -23,6 +24,10 @@ def normalised(text: Column) -> Column:
     return F.translate(words(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def contains_in_any_case(text: Column, part: str) -> Column:
+    return text.rlike(f"(?iu){re.escape(part)}")
+
+
 def last_word(text: Column) -> Column:
     return F.substring_index(text, " ", -1)
 

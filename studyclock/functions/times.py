@@ -6,6 +6,7 @@ that a daylight-saving change skips. Nothing here depends on the zone of the ses
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -55,3 +56,9 @@ def minutes_between(start: Column, end: Column) -> Column:
 def whole_minutes_between(start: Column, end: Column) -> Column:
     """Minutes rounded down, towards minus infinity."""
     return F.floor(minutes_between(start, end))
+
+
+def duration_band(duration: Column, bounds: Mapping[str, timedelta], beyond: str) -> Column:
+    """The name of the first of the rising `bounds` that `duration` is below, else `beyond`."""
+    bands = [F.when(duration < F.lit(bound), name) for name, bound in bounds.items()]
+    return F.coalesce(*bands, F.lit(beyond))

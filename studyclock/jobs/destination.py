@@ -36,14 +36,33 @@ class Destination:
 
     Args:
         path: Without one, a new folder in the session's shared folder is used.
+        as_sheets: Whether the tables are CSV files for a spreadsheet instead of Parquet.
+        database: A catalog database in which each Parquet table gets a view of the same name.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        as_sheets: bool = False,
+        database: str | None = None,
+    ):
+        if as_sheets and database:
+            raise ValueError("sheets cannot be given views in a database")
         self.spark = spark
         self.path = path or new_folder(spark, "reports")
+        self._kind = Sheet if as_sheets else Table
+        self._database = database
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+        return self._kind(self.spark, f"{self.path}/{name}")
+
+    def write_report(self, name: str, rows: DataFrame) -> int:
+        """Replace a report and return its number of rows. Without rows the old report stays."""
+        count = self.table(name).replace_unless_empty(rows)
+        if count:
+            self._update_view(name)
+        return count
 
     def write_summary(self, name: str, rows: DataFrame | None, clock: datetime) -> None:
         """Replace a summary and its stamp in one step. Without rows only the stamp changes."""
@@ -52,6 +71,7 @@ class Destination:
             self.table(name).tag(tags)
         else:
             self.table(name).replace(rows, tags)
+            self._update_view(name)
 
     def stamp(self, name: str) -> str | None:
         """The 'Last Updated' text of a summary."""
@@ -78,3 +98,7 @@ class Destination:
     def history(self) -> DataFrame:
         """The log: one row per run and target."""
         return self.spark.read.parquet(f"{self.path}/{_LOG}")
+
+    def _update_view(self, name: str) -> None:
+        if self._database:
+            self.table(name).point_view(f"{self._database}.{name}")

@@ -16,6 +16,17 @@ from studyclock.sources.schemas import LOGS, SCHEMAS, TIME_COLUMNS
 
 PARALLEL_LOADS = 4
 
+# The column by which the reports narrow each growing table. Its files are sorted by it.
+FILE_ORDER = {
+    "studies": ["created_at"],
+    "study_statuses": ["study_fk"],
+    "reports": ["study_fk"],
+    "report_qcs": ["report_fk"],
+    "ai_model_responses": ["report_fk"],
+    "ai_study_logs": ["study_fk"],
+    "client_tat_metrics": ["study_id"],
+}
+
 
 def load_source_tables(
     spark: SparkSession, source: Source, destination: str | None = None
@@ -32,7 +43,7 @@ def load_source_tables(
 
     def store(table: str) -> None:
         rows = extracts[table].dropDuplicates(["id"]) if table in LOGS else extracts[table]
-        Table(spark, f"{destination}/{table}").replace(rows)
+        Table(spark, f"{destination}/{table}", order=FILE_ORDER.get(table, ())).replace(rows)
 
     with ThreadPoolExecutor(PARALLEL_LOADS) as pool:
         for step in (extracts.checked, store):

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from studyclock.plans.cases import group_studies, month_to_date, still_pending
 from studyclock.plans.facts import site_rows
 from studyclock.plans.reports import in_reading_order
-from studyclock.session import new_folder
+from studyclock.session import new_folder, shuffle_partitions
 from studyclock.settings import DEFAULTS, Settings
 from studyclock.sinks.sheet import Sheet
-from studyclock.sinks.table import Table
+from studyclock.sinks.table import PART, Table
 from studyclock.sources import Source, Sources
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ class SiteLists(Table):
     """A month-to-date pending list for every known site, each in a folder of its own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition=F.col("client_id"))
+        super().__init__(spark, path, partition=F.col("client_id"), order=["study_id"])
 
     def publish(self, tables: Sources, settings: Settings) -> None:
         """Replace the lists of all sites in one job. A site with nothing pending keeps its list."""
@@ -59,6 +59,10 @@ class SiteLists(Table):
     def of_site(self, client_id: int) -> DataFrame:
         return self.read([str(client_id)])
 
+    def _deal_out(self, rows: DataFrame) -> DataFrame:
+        """Most lists are short, and creating their files is the work, so all tasks get some."""
+        return rows.repartitionByRange(shuffle_partitions(self.spark), PART, "study_id")
+
 
 def publish_site_reports(
     spark: SparkSession,

@@ -40,8 +40,7 @@ def publish(report: str, cases: Cases, destination: Destination, retry: Retry) -
     """Replace a report's table whole. If the report is empty or fails, the old table stays."""
 
     def write() -> int:
-        rows = reports.in_reading_order(REPORTS[report](cases))
-        return destination.table(report).replace_unless_empty(rows)
+        return destination.write_report(report, reports.in_reading_order(REPORTS[report](cases)))
 
     try:
         row_count = retry.call(report, write)

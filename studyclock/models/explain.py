@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -130,19 +129,26 @@ def _cells(tables: Sources, settings: Settings) -> DataFrame:
 
 
 def _strongest(cells: DataFrame, change: _Change) -> Segment | None:
-    """The best segment of these cells, out of all of them; none if none adds to the change."""
-    sizes = range(1, MAX_CONDITIONS + 1)
-    shapes = [list(shape) for size in sizes for shape in combinations(DIMENSIONS, size)]
-    fixed = F.array_compact(F.array(*[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS]))
-    score = change.z_score() ** 2 - CONDITION_COST * F.size("fixed")
+    """The best segment of these cells, out of all of them; none if none adds to the change.
+
+    A cell is counted under every `shape`, whose bits say which dimensions a segment fixes. As
+    grouping sets, so many shapes generate a method that is too long for the JVM to compile.
+    """
+    bits = {name: 1 << place for place, name in enumerate(DIMENSIONS)}
+    shapes = [shape for shape in range(1, 1 << len(bits)) if shape.bit_count() <= MAX_CONDITIONS]
+    shape = F.col("shape")
+    fixed = {name: F.when(shape.bitwiseAND(bit) > 0, F.col(name)) for name, bit in bits.items()}
+    score = change.z_score() ** 2 - CONDITION_COST * F.bit_count(shape)
     best = (
-        cells.groupingSets(shapes, *DIMENSIONS)
-        .agg(fixed.alias("fixed"), *_sums())
+        cells.withColumn("shape", F.explode(F.lit(shapes)))
+        .withColumns(fixed)
+        .groupBy(shape, *DIMENSIONS)
+        .agg(*_sums())
         .where(change.contribution() * change.total > 0)
-        .orderBy(score.desc(), "fixed", *DIMENSIONS)
+        .orderBy(score.desc(), shape, *DIMENSIONS)
         .first()
     )
-    return best and {name: best[name] for name in best.fixed}
+    return best and {name: best[name] for name, bit in bits.items() if best["shape"] & bit}
 
 
 def _described(segments: list[Segment], cells: DataFrame) -> DataFrame:

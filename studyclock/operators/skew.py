@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyclock.session import shuffle_partitions
+
 CROWDED_ROWS = 100_000
 MAX_CROWDED_KEYS = 1_000
 _SAMPLED_ROWS_PER_CROWDED_KEY = 20
@@ -47,7 +49,7 @@ def spread_join(
     if not crowded:
         return rows.join(lookup, key, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     listed = F.col(key).isin([value for value in crowded if value is not None]).eqNullSafe(True)
     salt = F.when(listed | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(listed, salts - 1).otherwise(0))

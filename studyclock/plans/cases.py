@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.functions.labels import study_link
+from studyclock.functions.text import contains_in_any_case
 from studyclock.functions.times import on_days
 from studyclock.operators.keyset import KeySet
 from studyclock.operators.skew import crowded_keys, spread_join
@@ -26,7 +27,7 @@ def month_to_date(tables: Sources, settings: Settings) -> DataFrame:
 
 def group_studies(tables: Sources, settings: Settings) -> DataFrame:
     """The hospital group's studies of the month to date, with their `client_name`."""
-    in_group = F.lower("client_name").contains(F.lower(F.lit(settings.client_text)))
+    in_group = contains_in_any_case(F.col("client_name"), settings.client_text)
     sites = facts.site_rows(tables).where(in_group)
     return month_to_date(tables, settings).join(sites, "client_id")
 
@@ -42,8 +43,8 @@ class Cases(AbstractContextManager):
 
     The logs hold the whole history of all sites, so each is narrowed to these studies before it is
     parsed or shuffled. Facts are built when a report first asks for them: a broken source only
-    fails the reports that need it. They are cached until the `with` block ends, so four reports
-    cost one pass over each log.
+    fails the reports that need it. Those that several reports use are cached until the `with`
+    block ends.
 
     Args:
         studies: Rows of `facts.study_rows`, with a `client_name`.
@@ -65,39 +66,35 @@ class Cases(AbstractContextManager):
 
     @cached_property
     def studies(self) -> DataFrame:
+        """The studies with their labels, partitioned once for all the joins that follow."""
+        labelled = facts.with_labels(self._selected).drop("study_count").repartition("study_id")
         link = study_link(F.col("study_id"), self.settings)
-        return self._keep(facts.with_labels(self._selected)).withColumn("study_link", link)
+        return self._keep(labelled).withColumn("study_link", link)
 
     @cached_property
     def milestones(self) -> DataFrame:
-        milestones = facts.status_milestones(self.rows_of("study_statuses")).select(
-            "study_id",
-            "first_status_at",
-            "first_assigned_at",
-            "first_closed_at",
-            "last_completed_at",
-            F.col("last_reporter.value").alias("last_reporter_id"),
-        )
-        return self._keep(milestones)
+        """The times alone: Spark aggregates those in a hash table, without sorting the log."""
+        times = ("first_status_at", "first_assigned_at", "first_closed_at", "last_completed_at")
+        milestones = facts.status_milestones(self.rows_of("study_statuses"))
+        return self._keep(milestones.select("study_id", *times))
 
     @cached_property
-    def latest_reports(self) -> DataFrame:
-        return self._keep(facts.latest_reports(self.rows_of("reports")))
+    def reports(self) -> DataFrame:
+        return self._keep(self.rows_of("reports"))
 
     @cached_property
     def labelled_reports(self) -> DataFrame:
-        """`latest_reports` with the model's `label`. Only their own findings are parsed."""
-        labels = facts.report_labels(self._latest_responses())
-        return self._keep(self.latest_reports.join(labels, "report_id", "left"))
+        """Each study's latest report and last known reader, with the model's `label`."""
+        labels = facts.report_labels(self.rows_of_reports("ai_model_responses"))
+        return self._keep(facts.latest_reports(self.reports).join(labels, "report_id", "left"))
 
     def rows_of(self, table: str, column: str = "study_fk") -> DataFrame:
         """At least those rows of `table` that refer to one of the studies."""
         return self._study_ids.narrow(self.tables[table], column)
 
-    def checks(self) -> DataFrame:
-        """At least the quality checks of all the studies' reports."""
-        report_ids = KeySet(self.rows_of("reports"), "id")
-        return report_ids.narrow(self.tables["report_qcs"], "report_fk")
+    def rows_of_reports(self, table: str) -> DataFrame:
+        """At least those rows of `table` that refer to one of the studies' reports."""
+        return self._report_ids.narrow(self.tables[table], "report_fk")
 
     def per_metrics_row(self, rows: DataFrame) -> DataFrame:
         """Repeat each study for each of its turnaround rows, or keep it once if it has none."""
@@ -108,14 +105,14 @@ class Cases(AbstractContextManager):
     def _study_ids(self) -> KeySet:
         return KeySet(self.studies, "study_id")
 
+    @cached_property
+    def _report_ids(self) -> KeySet:
+        return KeySet(self.reports, "id")
+
     @cached_property
     def _crowded_in_metrics(self) -> list:
         return crowded_keys(self.rows_of("client_tat_metrics", "study_id"), "study_id")
 
-    def _latest_responses(self) -> DataFrame:
-        report_ids = KeySet(self.latest_reports, "report_id")
-        return report_ids.narrow(self.tables["ai_model_responses"], "report_fk")
-
     def _keep(self, rows: DataFrame) -> DataFrame:
         return self._caches.enter_context(cached(rows))
 
@@ -130,8 +127,8 @@ class AllCases(Cases):
     def rows_of(self, table: str, column: str = "study_fk") -> DataFrame:
         return self.tables[table]
 
-    def _latest_responses(self) -> DataFrame:
-        return self.tables["ai_model_responses"]
+    def rows_of_reports(self, table: str) -> DataFrame:
+        return self.tables[table]
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -7,14 +7,16 @@ select the facts they need, and Spark drops the rest from the plan.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyclock import vocabulary as codes
 from studyclock.functions import labels, rules
-from studyclock.functions.findings import model_label, parsed_case_type
+from studyclock.functions.findings import model_label, parsed_classification
 from studyclock.functions.patients import patient_key
-from studyclock.functions.times import month_of
+from studyclock.functions.times import month_of, wall_clock
 from studyclock.operators.filters import where_computed
 from studyclock.operators.latest import extremes, latest, stamped
 from studyclock.operators.skew import crowded_keys, spread_join
@@ -130,6 +132,23 @@ def closings(statuses: DataFrame) -> DataFrame:
     return closed.select("study_id", "first_closed_at")
 
 
+def studies_open_at(tables: Sources, moment: datetime) -> DataFrame:
+    """The studies created but not closed before `moment`, with their `current_status` then."""
+    earlier = F.col("created_at") < wall_clock(moment)
+    studies = study_rows(tables).where(earlier)
+    return (
+        studies.join(status_milestones(tables["study_statuses"].where(earlier)), "study_id", "left")
+        .where(F.col("first_closed_at").isNull())
+        .select(*studies.columns, F.col("last_status.value").alias("current_status"))
+    )
+
+
+def last_reporters(statuses: DataFrame) -> DataFrame:
+    """For each reported study, the account on the latest REPORTED status that names one."""
+    reported = status_milestones(statuses, codes.REPORTED)
+    return reported.select("study_id", F.col("last_reporter.value").alias("last_reporter_id"))
+
+
 def status_events(statuses: DataFrame) -> DataFrame:
     """The status rows that have a study and a status, without their repeated deliveries."""
     usable = statuses.where(F.col("study_fk").isNotNull() & F.col("status").isNotNull())
@@ -150,17 +169,15 @@ def latest_reports(reports: DataFrame) -> DataFrame:
 
 
 def model_answers(responses: DataFrame) -> DataFrame:
-    """The responses that have findings, with that long text reduced to `label` and `confidence`."""
-    case_type = F.col("case_type")
+    """The responses that have findings, with that long text reduced to its `label`."""
     return (
         responses.where(F.col("report_fk").isNotNull() & F.col("findings").isNotNull())
-        .withColumn("case_type", parsed_case_type(F.col("findings")))
+        .withColumn("classification", parsed_classification(F.col("findings")))
         .select(
             "id",
             "created_at",
             F.col("report_fk").alias("report_id"),
-            model_label(case_type).alias("label"),
-            case_type["confidence"].try_cast("double").alias("confidence"),
+            model_label(F.col("classification")).alias("label"),
         )
     )
 

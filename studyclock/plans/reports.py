@@ -19,7 +19,8 @@ def case_detail(cases: Cases) -> DataFrame:
 
     Times come from the turnaround feed, and the reader from the last REPORTED status.
     """
-    studies = cases.studies.join(cases.milestones, "study_id", "left").join(
+    reporters = facts.last_reporters(cases.rows_of("study_statuses"))
+    studies = cases.studies.join(reporters, "study_id", "left").join(
         cases.labelled_reports, "study_id", "left"
     )
     read_automatically = labels.is_automated(F.col("last_reporter_id"), cases.settings)
@@ -57,7 +58,7 @@ def qc_reject(cases: Cases) -> DataFrame:
     the spreadsheets built on this report refer to each of them.
     """
     names = facts.reader_names(cases.tables)
-    checked = facts.report_rejections(cases.checks(), cases.rows_of("reports"))
+    checked = facts.report_rejections(cases.rows_of_reports("report_qcs"), cases.reports)
     studies = (
         facts.with_rejections(cases.studies, checked.join(names, "reader_id", "left"))
         .join(cases.milestones, "study_id", "left")
@@ -131,7 +132,7 @@ def in_out(cases: Cases) -> DataFrame:
     studies = (
         cases.studies.where(labels.loosely_eligible(F.col("study_name")))
         .join(cases.milestones, "study_id", "left")
-        .join(cases.latest_reports, "study_id", "left")
+        .join(facts.latest_reports(cases.reports), "study_id", "left")
         .join(facts.with_reason(skipped, cases.tables), "study_id", "left")
     )
     read_automatically = labels.is_automated(F.col("reader_id"), cases.settings)

@@ -39,7 +39,7 @@ def volume_summary(case_rows: DataFrame) -> DataFrame:
 
 def checked_cases(cases: Cases) -> DataFrame:
     """As much of the rejection report as `rejection_summary` needs."""
-    checked = facts.report_rejections(cases.checks(), cases.rows_of("reports"))
+    checked = facts.report_rejections(cases.rows_of_reports("report_qcs"), cases.reports)
     return facts.with_rejections(cases.studies, checked)
 
 

@@ -27,6 +27,10 @@ def build_session(app_name: str = "studyclock") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from studyclock.session import small_frame
 from studyclock.sinks.files import Folder
-from studyclock.sinks.table import write_partitioned
 
 
 class AppendLog:
@@ -21,7 +20,7 @@ class AppendLog:
     repeat: after a failure, whatever reached the table is not added again.
 
     Args:
-        schema: The columns of the rows that are added.
+        schema: The columns that are stored.
         keys: The non-null columns that identify a row. The first is an id.
         partition: The name and value of the partition column: a non-null date or integer that is
             the same for all copies of a row.
@@ -37,43 +36,43 @@ class AppendLog:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._partition_name, self._partition = partition
-        self._no_rows = small_frame(spark, [], schema)
 
-    def read(self) -> DataFrame:
-        """All rows, with the partition column."""
-        no_rows = self._no_rows.withColumn(self._partition_name, self._partition)
-        if not self._stored_folders():
-            return no_rows
-        return self.spark.read.schema(no_rows.schema).parquet(self.folder.path)
-
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions of `rows` and within the range of their first key."""
-        stored, key = self._stored_folders(), self._keys[0]
-        if not stored:
-            return self._no_rows
-        ranges = rows.groupBy(self._partition).agg(F.min(key), F.max(key)).collect()
-        folders = stored & {self.folder / f"{self._partition_name}={row[0]}" for row in ranges}
-        if not folders:
-            return self._no_rows
-        in_range = F.col(key).between(min(row[1] for row in ranges), max(row[2] for row in ranges))
-        return self.spark.read.schema(self._no_rows.schema).parquet(*folders).where(in_range)
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The stored rows, of all partitions or of those with the given values."""
+        prefix = f"{self._partition_name}="
+        if partitions is None:
+            names = [name for name in self.folder.names() if name.startswith(prefix)]
+        else:
+            names = [name for value in partitions if self.folder.has(name := f"{prefix}{value}")]
+        if not names:
+            return small_frame(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).parquet(*[self.folder / name for name in names])
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key of `rows` that is not stored yet."""
-        known = self.near(rows).select(*self._keys)
+        key = F.col(self._keys[0])
+        spans = rows.groupBy(self._partition).agg(F.min(key), F.max(key)).collect()
+        if not spans:
+            return rows
+        partitions, least, greatest = zip(*spans, strict=True)
+        known = self.read(partitions).where(key.between(min(least), max(greatest)))
         return rows.distinct().join(known, self._keys, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Store rows that `unseen` returned."""
-        partitioned = rows.withColumn(self._partition_name, self._partition)
-        write_partitioned(partitioned, self._partition_name, self.folder.path, mode="append")
+        """Store rows whose keys `unseen` returned, sorted so that it can skip most of each file."""
+        name = self._partition_name
+        (
+            rows.select(*self._schema.names, self._partition.alias(name))
+            .hint("rebalance", F.col(name))
+            .sortWithinPartitions(name, *self._keys)
+            .write.mode("append")
+            .partitionBy(name)
+            .parquet(self.folder.path)
+        )
 
     def add(self, rows: DataFrame) -> None:
         """Store those of `rows` that are new."""
-        self.append(self.unseen(rows.select(*self._no_rows.columns)))
-
-    def _stored_folders(self) -> set[str]:
-        prefix = f"{self._partition_name}="
-        return {self.folder / name for name in self.folder.names() if name.startswith(prefix)}
+        self.append(self.unseen(rows.select(*self._schema.names)))

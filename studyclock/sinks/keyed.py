@@ -24,17 +24,12 @@ class KeyedTable(Table):
     """A table partitioned by blocks of a non-null id. A change rewrites only the blocks it hits."""
 
     def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path, partition=id_block(key))
+        super().__init__(spark, path, partition=id_block(key), order=[key])
         self._key = key
 
-    def upsert(self, keys: DataFrame, rows: DataFrame, tags: Tags | None = None) -> list[str]:
-        """Delete all rows of `keys` and insert `rows`, which must belong to them, in one step.
-
-        Returns the partitions touched.
-        """
-        if not self.exists():
-            return self.replace_partitions(rows, tags=tags)
+    def upsert(self, keys: DataFrame, rows: DataFrame, tags: Tags | None = None) -> None:
+        """Delete all rows of `keys` and insert `rows`, which must belong to them, in one step."""
         touched = self.partitions_of(keys)
-        kept = self.read(touched).join(keys.select(self._key), self._key, "left_anti")
+        stored = self.read_or_empty(rows.schema, touched)
+        kept = stored.join(keys.select(self._key), self._key, "left_anti")
         self.replace_partitions(rows.unionByName(kept), touched, tags)
-        return touched

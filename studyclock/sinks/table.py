@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,13 +40,22 @@ class Table:
 
     Args:
         partition: A non-null date or integer computed from a row. Partitions can be read and
-            replaced on their own, and are named by their value as text.
+            replaced on their own, and are named by their value as text. They are listed in memory,
+            so their number must not grow with the rows: use months, sites or blocks of ids.
+        order: The columns that each file is sorted by, so that a filter on them skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition = partition
+        self._order = list(order)
 
     def current(self) -> Version:
         number = self._latest_number()
@@ -66,9 +75,11 @@ class Table:
         folders = [version.folders[name] for name in sorted(names)]
         return self._load(folders, StructType.fromJson(version.schema))
 
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
-        """The current rows, or no rows of `schema` if the table was never written."""
-        return self.read() if self.exists() else small_frame(self.spark, [], schema)
+    def read_or_empty(
+        self, schema: StructType | str, partitions: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The same as `read`, but no rows of `schema` if the table was never written."""
+        return self.read(partitions) if self.exists() else small_frame(self.spark, [], schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` belong in."""
@@ -125,6 +136,11 @@ class Table:
         base = self.current()
         self._commit(base, base.schema, base.folders, tags)
 
+    def point_view(self, view: str) -> None:
+        """Point a catalog view at the current rows of an unpartitioned table, for SQL clients."""
+        path = (self.folder / self.current().folders[_WHOLE]).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+
     def obsolete_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention job to expire."""
         used = set(self.current().folders.values())
@@ -140,11 +156,18 @@ class Table:
     def _stage(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         if self._partition is None:
-            self._save(rows, self.folder / folder)
+            in_order = rows.sortWithinPartitions(self._order) if self._order else rows
+            self._save(in_order, self.folder / folder)
             return {_WHOLE: folder}
-        write_partitioned(rows.withColumn(PART, self._partition), PART, self.folder / folder)
+        dealt = self._deal_out(rows.withColumn(PART, self._partition))
+        in_order = dealt.sortWithinPartitions(PART, *self._order)
+        in_order.write.partitionBy(PART).parquet(self.folder / folder)
         return self._partitions_in(folder)
 
+    def _deal_out(self, rows: DataFrame) -> DataFrame:
+        """Give each small partition to one task, and share a crowded one among several."""
+        return rows.hint("rebalance", F.col(PART))
+
     def _partitions_in(self, folder: str) -> dict[str, str]:
         written = [name for name in self.folder.names(folder) if name.startswith(f"{PART}=")]
         return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in written}
@@ -178,8 +201,3 @@ class Table:
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
-
-
-def write_partitioned(rows: DataFrame, column: str, path: str, mode: str = "error") -> None:
-    """Write one folder per value. Rebalancing merges small ones' files and splits crowded ones."""
-    rows.hint("rebalance", F.col(column)).write.mode(mode).partitionBy(column).parquet(path)

@@ -45,6 +45,8 @@ SCHEMAS = {
     "mod_studies": _schema(id=NUMBER, name=TEXT, modality=TEXT),
 }
 
+KEYED_TABLES = tuple(table for table, schema in SCHEMAS.items() if "id" in schema.names)
+
 # Append-only tables that are delivered at least once: rows with the same id are exact copies.
 LOGS = ("study_statuses", "report_qcs", "ai_model_responses", "ai_study_logs")
 

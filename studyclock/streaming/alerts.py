@@ -15,7 +15,7 @@ from studyclock import vocabulary as codes
 from studyclock.functions.labels import tat_limit
 from studyclock.operators.keyset import KeySet
 from studyclock.operators.ranking import top_per_group
-from studyclock.operators.skew import spread_join
+from studyclock.operators.skew import crowded_keys, spread_join
 from studyclock.plans import facts
 from studyclock.session import cached
 from studyclock.sinks.append_log import AppendLog
@@ -51,19 +51,22 @@ class BreachAlerts(StreamJob):
             .join(facts.site_rows(tables), "client_id", "left")
             .withColumn("limit_min", limit)
         )
-        breaches = (
-            spread_join(batch, studies, "study_id")
+        unseen = self.alerts.unseen(batch)
+        self.alerts.append(
+            spread_join(unseen, studies, "study_id", crowded=crowded_keys(batch, "study_id"))
             .where(F.col("tat_min") > F.col("limit_min"))
             .withColumn("minutes_over", F.col("tat_min") - F.col("limit_min"))
         )
-        self.alerts.add(breaches)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("block")
+        return self.alerts.read()
 
 
 class RepeatRejections(StreamJob):
-    """The studies that were rejected more than once, on one report or on several."""
+    """The studies that were rejected more than once, on one report or on several.
+
+    Each rejection is kept once, in the block of its study. A batch recounts the blocks it touches.
+    """
 
     @cached_property
     def listed(self) -> KeyedTable:
@@ -86,9 +89,8 @@ class RepeatRejections(StreamJob):
         reports = KeySet(batch, "report_fk").narrow(self.tables()["reports"], "id")
         with cached(facts.study_rejection_rows(batch, reports)) as arrived:
             self._rejections.add(arrived)
-            studies = arrived.select("study_id").distinct()
-            history = spread_join(self._rejections.near(arrived), studies, "study_id")
-            self.listed.upsert(studies, _repeatedly_rejected(history))
+            touched = self.listed.partitions_of(arrived)
+        self.listed.replace_partitions(_repeatedly_rejected(self._rejections.read(touched)))
 
     def read(self) -> DataFrame:
         return self.listed.read()

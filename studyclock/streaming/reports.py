@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from studyclock.functions import labels
 from studyclock.functions.times import MICROS_PER_SECOND, micros_between, month_of
-from studyclock.operators.latest import extremes, stamped
+from studyclock.operators.latest import stamped
 from studyclock.operators.sessions import merge_sessions, session_pieces
 from studyclock.operators.skew import spread_join
 from studyclock.operators.stack import stack
-from studyclock.session import cached
 from studyclock.sinks.append_log import AppendLog
 from studyclock.sinks.keyed import KeyedTable, id_block
 from studyclock.sinks.table import Table
@@ -100,8 +99,8 @@ class ReaderSessions(StreamJob):
 class ReportResponses(StreamJob):
     """For each report, the model's answers within 15 minutes of it. Either may arrive first.
 
-    Answers are kept without their findings, beside the block of their report. A batch recounts the
-    reports that it names on either side.
+    Answers are kept without their findings, in the block of their report. A batch recounts the
+    blocks that it touches on either side.
     """
 
     @cached_property
@@ -135,21 +134,16 @@ class ReportResponses(StreamJob):
         return stack([reports, answers])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._answers.add(batch.where(F.col("response_id").isNotNull()))
-
-        reported, answered = F.col("created_at"), F.col("answered_at")
-        with cached(self._reports_named_in(batch)) as reports:
-            timely = (
-                spread_join(self._answers.near(reports), reports, "report_id")
-                .where(answered.between(reported, reported + F.lit(ANSWER_WITHIN)))
-                .groupBy("report_id")
-                .agg(
-                    F.count("*").alias("responses"),
-                    F.min(F.struct("answered_at", "response_id")).alias("earliest"),
-                )
-            )
-            rows = reports.join(timely, "report_id", "left").fillna(0, ["responses"])
-            self.matches.upsert(reports, rows)
+        is_answer = F.col("response_id").isNotNull()
+        self._answers.add(batch.where(is_answer))
+
+        touched = self.matches.partitions_of(batch)
+        arrived = batch.where(~is_answer).select("report_id", "study_id", "created_at")
+        stored = self.matches.read_or_empty(arrived.schema, touched).select(*arrived.columns)
+        reports = stored.unionByName(arrived).dropDuplicates(["report_id"])
+        timely = _timely_answers(self._answers.read(touched), reports)
+        matches = reports.join(timely, "report_id", "left").fillna(0, ["responses"])
+        self.matches.replace_partitions(matches)
 
     def read(self) -> DataFrame:
         delay = micros_between(F.col("created_at"), F.col("earliest.answered_at"))
@@ -161,12 +155,16 @@ class ReportResponses(StreamJob):
             F.floor(delay / MICROS_PER_SECOND).alias("delay_s"),
         )
 
-    def _reports_named_in(self, batch: DataFrame) -> DataFrame:
-        """The batch's own reports, and the stored ones that its answers belong to."""
-        columns = ["report_id", "study_id", "created_at"]
-        rows = batch.select(*columns, F.lit(True).alias("named"))
-        if self.matches.exists():
-            stored = self.matches.read(self.matches.partitions_of(batch))
-            rows = stack([rows, stored.select(*columns)])
-        reports = extremes(rows, "report_id")
-        return reports.where(F.col("named") & F.col("created_at").isNotNull()).select(*columns)
+
+def _timely_answers(answers: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each report that was answered in time, the number of such answers and the earliest."""
+    reported = F.col("created_at")
+    return (
+        spread_join(answers, reports, "report_id")
+        .where(F.col("answered_at").between(reported, reported + F.lit(ANSWER_WITHIN)))
+        .groupBy("report_id")
+        .agg(
+            F.count("*").alias("responses"),
+            F.min(F.struct("answered_at", "response_id")).alias("earliest"),
+        )
+    )

@@ -50,10 +50,9 @@ class StatusIngest(StreamJob):
     def read(self) -> DataFrame:
         """The stored events per date and outcome, with the range of their ids."""
         accepted = self.accepted.read().withColumn("outcome", F.lit(ACCEPTED))
-        quarantined = self.quarantine.read().withColumn("date", F.to_date("created_at"))
         return (
-            accepted.unionByName(quarantined.drop("month"))
-            .groupBy("date", "outcome")
+            accepted.unionByName(self.quarantine.read())
+            .groupBy(F.to_date("created_at").alias("date"), "outcome")
             .agg(
                 F.count("*").alias("events"),
                 F.min("id").alias("first_id"),
