@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from studyclock.functions import labels
 from studyclock.functions.findings import or_unclassified
 from studyclock.functions.text import last_word
-from studyclock.operators.filters import where_computed
+from studyclock.operators.barrier import where_computed
 from studyclock.operators.latest import latest
 from studyclock.plans import facts
 from studyclock.settings import DEFAULTS, Settings

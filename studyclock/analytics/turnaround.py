@@ -15,6 +15,7 @@ from studyclock.functions.labels import timeframe
 from studyclock.functions.times import minutes_between, on_days, wall_clock, whole_minutes_between
 from studyclock.operators.calendar import fill_days, trailing_days
 from studyclock.operators.ranking import top_per_group
+from studyclock.operators.stack import stack
 from studyclock.plans import facts
 from studyclock.settings import DEFAULTS, Settings
 from studyclock.sources import Source, Sources
@@ -41,15 +42,16 @@ def volume_tat_rollup(
             F.sum(F.col("tat_min").cast("double")).alias("minutes"),
         )
     )
-    level = len(groups) - F.bit_count(F.grouping_id())
-    totals = finest.rollup(*groups).agg(
-        level.alias("level"),
-        F.sum("studies").alias("studies"),
-        F.sum("timed_studies").alias("timed_studies"),
-        F.sum("breaches").alias("breaches"),
+    counts = ["studies", "timed_studies", "breaches"]
+    totals = [
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
         F.try_divide(F.sum("minutes"), F.sum("timed_studies")).alias("mean_tat_min"),
-    )
-    return totals.select("level", *groups, "studies", "timed_studies", "breaches", "mean_tat_min")
+    ]
+    level = len(groups) - F.bit_count(F.grouping_id())
+    parts = finest.groupingSets([groups[:1], groups[:2], groups], *groups)
+    # Unlike in a rollup, the network's row is there even if there are no studies.
+    levels = [parts.agg(level.alias("level"), *totals), finest.agg(F.lit(0).alias("level"), *totals)]
+    return stack(levels).select("level", *groups, *counts, "mean_tat_min")
 
 
 def tat_percentiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studyclock.functions import labels, patients, rules
 from studyclock.functions.text import normalised
-from studyclock.operators.filters import where_computed
+from studyclock.operators.barrier import where_computed
 from studyclock.plans import facts
 from studyclock.plans.studies import ordered_exams
 from studyclock.settings import DEFAULTS, Settings

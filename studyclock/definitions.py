@@ -12,6 +12,10 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def defined_names() -> set[str]:
+    return {file.stem for file in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def definition(name: str) -> str:
     """The statement of that name, complete with those it builds on."""
     (file,) = _PACKAGE.glob(f"*/sql/{name}.sql")

@@ -37,6 +37,10 @@ class CaseHistory(Table):
         with Cases(tables, studies, month) as cases:
             self.replace_partitions(case_detail(cases), clear=[month.month_start.isoformat()])
 
+    def _deal_out(self, rows: DataFrame) -> DataFrame:
+        """Months are few and large, so every task writes its part of each without a shuffle."""
+        return rows
+
 
 def backfill_case_history(
     spark: SparkSession,

@@ -1,4 +1,4 @@
-"""A filter on columns that are costly to compute."""
+"""Keep the optimiser from copying a costly expression into every place that uses its value."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as the output of a generator, behind which Spark traces neither filters nor joins."""
+    return F.explode(F.array(value))
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """The same rows as `rows.where(condition)`, with the columns it uses computed only once.
 
     Spark moves a plain filter below the projection and copies a column's expression into each term
-    that uses it, so a condition of twelve terms would parse a text twelve times. A filter on the
-    output of a generator stays where it is.
+    that uses it, so a condition of twelve terms would parse a text twelve times.
     """
-    verdict = F.explode(F.array(condition))
-    return rows.withColumn("_wanted", verdict).where("_wanted").drop("_wanted")
+    return rows.withColumn("_wanted", computed_once(condition)).where("_wanted").drop("_wanted")

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from studyclock.functions.times import minutes_between
+
 
 def each_day(first_day: Column, last_day: Column) -> Column:
     """A generator of the days from `first_day` through `last_day`; of none if they are reversed."""
@@ -36,7 +38,7 @@ def fill_days(counts: DataFrame, key: str, last_day: Column | None = None) -> Da
 
 def fill_hours(counts: DataFrame, hour: str) -> DataFrame:
     """Complete a table of counts per clock hour with zeros for the hours between its own."""
-    gap = F.timestamp_diff("HOUR", F.col(hour), F.lead(hour).over(Window.orderBy(hour)))
+    gap = minutes_between(F.col(hour), F.lead(hour).over(Window.orderBy(hour))) / 60
     offsets = F.sequence(F.lit(0), F.coalesce(F.col("_gap").cast("int") - 1, F.lit(0)))
     hours = counts.withColumn("_gap", gap).withColumn("_offset", F.explode(offsets))
     values = [

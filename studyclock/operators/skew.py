@@ -36,9 +36,9 @@ def spread_join(
 
     Adaptive execution can split neither the optional side of an outer join nor a join next to an
     aggregate on the same key, and most joins here are one of the two. So the rows of crowded keys
-    are salted by their input partition, which also separates exact copies and is the same when a
-    task is retried. The lookup row of such a key is repeated for every salt. The result is that of
-    the plain join.
+    are salted by a hash of their content and their input partition, which also separates exact
+    copies and is the same when a task is retried. The lookup row of such a key is repeated for
+    every salt. The result is that of the plain join.
 
     Args:
         crowded: The result of `crowded_keys`, if the caller has it already. For a right join it
@@ -51,7 +51,8 @@ def spread_join(
 
     salts = shuffle_partitions(rows.sparkSession)
     listed = F.col(key).isin([value for value in crowded if value is not None]).eqNullSafe(True)
-    salt = F.when(listed | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    any_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salt = F.when(listed | F.col(key).isNull(), any_salt).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(listed, salts - 1).otherwise(0))
 
     salted = rows.withColumns({_SALT: salt, _MATCHED: F.lit(True)})

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from studyclock.operators.barrier import computed_once
+
 SLICE_ROWS = 100_000
 MAX_CUTS = 16_000
 
@@ -94,11 +96,17 @@ class Timeline:
         )
 
     def _draw_cuts(self, rows: DataFrame, position: list[str], slice_rows: int) -> None:
-        """Fix at most `MAX_CUTS` rows as a sorted array literal, so retried tasks cut alike."""
-        draw = F.shiftrightunsigned(F.xxhash64(*position), 1)
+        """Fix at most `MAX_CUTS` rows as a sorted array literal, so retried tasks cut alike.
+
+        One row in `slice_rows` is drawn. A key that is drawn only once is small, and stays whole.
+        """
+        lot = F.shiftrightunsigned(F.xxhash64(*position), 1)
+        drawn = rows.where(lot <= (2**63 - 1) // slice_rows).orderBy(lot).limit(MAX_CUTS)
+        draws = F.count("*").over(Window.partitionBy(*self._keys))
+        cuts = drawn.withColumn("_draws", draws).where(F.col("_draws") > 1)
+
         key_hash = F.xxhash64(*self._keys)
-        drawn = rows.where(draw <= (2**63 - 1) // slice_rows).orderBy(draw).limit(MAX_CUTS)
-        text, key_hashes, self._cut_count = drawn.agg(
+        text, key_hashes, self._cut_count = cuts.agg(
             F.to_json(F.sort_array(F.collect_list(self._row)), _EXACT_TIMES),
             F.collect_set(key_hash),
             F.count("*"),
@@ -108,10 +116,14 @@ class Timeline:
         self._key_is_cut = key_hash.isin(key_hashes)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row, found by halving; 0 for uncut keys."""
+        """Add the number of cuts at or before each row, found by halving; 0 for uncut keys.
+
+        The steps are separate projections, which Spark compiles, unlike a fold over an array. Each
+        uses the one before three times, so the optimiser must not write them out as one expression.
+        """
         rows = rows.withColumns({_SLICE: F.lit(0), "_is_cut": self._key_is_cut})
         for power in reversed(range(self._cut_count.bit_length())):
             further = F.col(_SLICE) + 2**power
             passed = F.col("_is_cut") & (F.get(self._cuts, further - 1) <= self._row)
             rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return rows.drop("_is_cut")
+        return rows.withColumn(_SLICE, computed_once(F.col(_SLICE))).drop("_is_cut")

@@ -17,7 +17,7 @@ from studyclock.functions import labels, rules
 from studyclock.functions.findings import model_label, parsed_classification
 from studyclock.functions.patients import patient_key
 from studyclock.functions.times import month_of, wall_clock
-from studyclock.operators.filters import where_computed
+from studyclock.operators.barrier import where_computed
 from studyclock.operators.latest import extremes, latest, stamped
 from studyclock.operators.skew import crowded_keys, spread_join
 from studyclock.settings import DEFAULTS, Settings

@@ -1,13 +1,14 @@
-"""Compare a Spark result with the result of a DuckDB statement."""
+"""Compare Spark results with expected rows or with the result of a DuckDB statement."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from studyclock.sources.schemas import SCHEMAS
 
@@ -22,6 +23,17 @@ SPARK_TYPES = {
 }
 
 
+class Result(NamedTuple):
+    """What a DataFrame held."""
+
+    columns: list[tuple[str, str]]
+    rows: list[Row]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Result:
+        return cls(rows.dtypes, rows.collect())
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in `folder`."""
     database = duckdb.connect()
@@ -40,14 +52,23 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches(rows: DataFrame, statement: str, folder: str | Path) -> None:
+def assert_matches(rows: DataFrame | Result, statement: str, folder: str | Path) -> None:
     """The same columns, types and rows as `statement` gives on the tables in `folder`."""
+    result = rows if isinstance(rows, Result) else Result.of(rows)
     with connect(folder) as database:
         expected = database.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
         columns = list(zip(expected.columns, types, strict=True))
-        assert rows.dtypes == columns, f"{rows.dtypes} != {columns}"
-        assert_same_rows(rows.collect(), expected.fetchall())
+        assert result.columns == columns, f"{result.columns} != {columns}"
+        assert_same_rows(result.rows, expected.fetchall())
+
+
+def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
+    """For each value of a unique `key`, its one column's value or a tuple of several."""
+    found = rows.select(key, *columns).collect()
+    values = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
+    assert len(values) == len(found), f"{key} is not unique"
+    return values
 
 
 def _key(row: tuple) -> tuple:
