@@ -25,7 +25,7 @@ class CaseDetailTable:
 
     def build(self, tables: Sources) -> None:
         """Store the report computed afresh."""
-        with Cases.of_group(tables, self._settings) as cases:
+        with Cases(tables, self._settings) as cases:
             self.table.replace(case_detail(cases))
 
     def merge(self, tables: Sources, new_rows: Mapping[str, DataFrame]) -> None:
@@ -40,7 +40,7 @@ class CaseDetailTable:
             return
         ids = stack(rows.toDF("study_id") for rows in touched).distinct()
         studies = group_studies(tables, self._settings).join(ids, "study_id", "left_semi")
-        with Cases(tables, studies, self._settings) as cases:
+        with Cases(tables, self._settings, lambda *_: studies) as cases:
             self.table.upsert(cases.studies, case_detail(cases))
 
     def read(self) -> DataFrame:

@@ -11,8 +11,7 @@ from studyclock.functions import labels
 from studyclock.functions.findings import UNCLASSIFIED
 from studyclock.functions.patients import PEDIATRIC
 from studyclock.functions.times import month_of
-from studyclock.plans.cases import AllCases, Cases, month_to_date
-from studyclock.plans.facts import site_rows
+from studyclock.plans.cases import AllCases, Cases, network_studies
 from studyclock.plans.reports import case_detail
 from studyclock.session import new_folder
 from studyclock.settings import DEFAULTS, Settings
@@ -33,8 +32,7 @@ class CaseHistory(Table):
     def rebuild_month(self, tables: Sources, settings: Settings, day: date) -> None:
         """Replace the month of `day`. The files of the other months stay as they are."""
         month = settings.on(settings.on(day).month_end)
-        studies = month_to_date(tables, month).join(site_rows(tables), "client_id", "left")
-        with Cases(tables, studies, month) as cases:
+        with Cases(tables, month, network_studies) as cases:
             self.replace_partitions(case_detail(cases), clear=[month.month_start.isoformat()])
 
     def _deal_out(self, rows: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def publish_report(
         ReportFailed: After the failure has been logged.
     """
     target = Destination(tables.spark, destination)
-    with Cases.of_group(tables, settings) as cases:
+    with Cases(tables, settings) as cases:
         outcome = publish(report, cases, target, retry)
         target.record(settings.as_of, [outcome])
         if outcome.status == FAILED:
@@ -125,7 +125,7 @@ def summary_volume_tat(
 ) -> DataFrame:
     """Publish the group's volume and turnaround by site, day, modality and shift, with a stamp."""
     target = Destination(spark, destination)
-    with Cases.of_group(Sources(spark, source), settings) as cases:
+    with Cases(Sources(spark, source), settings) as cases:
         rows = summaries.volume_summary(summaries.timed_cases(cases))
         target.write_summary(VOLUME_SUMMARY, rows, clock)
     return target.table(VOLUME_SUMMARY).read()
@@ -140,7 +140,7 @@ def summary_qc_reject(
 ) -> DataFrame:
     """Publish the group's rejections by site and modality, with a stamp."""
     target = Destination(spark, destination)
-    with Cases.of_group(Sources(spark, source), settings) as cases:
+    with Cases(Sources(spark, source), settings) as cases:
         rows = summaries.rejection_summary(summaries.checked_cases(cases))
         target.write_summary(REJECTION_SUMMARY, rows, clock)
     return target.table(REJECTION_SUMMARY).read()

@@ -44,7 +44,7 @@ def refresh(
         The outcome for each report and then for each summary, as written to the log.
     """
     settings = settings.on(clock.date())
-    with Cases.of_group(Sources(destination.spark, source), settings) as cases:
+    with Cases(Sources(destination.spark, source), settings) as cases:
         outcomes = [publish.publish(name, cases, destination, retry) for name in publish.REPORTS]
     outcomes += [_summarise(name, destination, clock, retry) for name in SUMMARIES]
     destination.record(settings.as_of, outcomes)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from studyclock.sources.schemas import SchemaMismatch
@@ -31,5 +31,5 @@ class Retry:
                 raise
             except Exception as error:
                 log.warning("%s: trying again in %s s after: %s", name, self.delay_seconds, error)
-                time.sleep(self.delay_seconds)
+                sleep(self.delay_seconds)
         return step()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager, ExitStack
 from functools import cached_property
 
@@ -18,6 +19,9 @@ from studyclock.session import cached
 from studyclock.settings import Settings
 from studyclock.sources import Sources
 
+# Picks rows of `facts.study_rows` and adds their `client_name`.
+Selection = Callable[[Sources, Settings], DataFrame]
+
 
 def month_to_date(tables: Sources, settings: Settings) -> DataFrame:
     """The studies of all sites that were created from the first of the month through `as_of`."""
@@ -32,6 +36,16 @@ def group_studies(tables: Sources, settings: Settings) -> DataFrame:
     return month_to_date(tables, settings).join(sites, "client_id")
 
 
+def network_studies(tables: Sources, settings: Settings) -> DataFrame:
+    """All sites' studies of the month to date. `client_name` is null if the site is unknown."""
+    return month_to_date(tables, settings).join(facts.site_rows(tables), "client_id", "left")
+
+
+def all_studies(tables: Sources, settings: Settings) -> DataFrame:
+    """The studies of all sites and months. `client_name` is null if the site is unknown."""
+    return facts.study_rows(tables).join(facts.site_rows(tables), "client_id", "left")
+
+
 def still_pending(studies: DataFrame, tables: Sources) -> DataFrame:
     """Those of `studies` that were never completed, merged or deleted."""
     statuses = KeySet(studies, "study_id").narrow(tables["study_statuses"], "study_fk")
@@ -42,32 +56,27 @@ class Cases(AbstractContextManager):
     """Some studies, and the rows of the other tables that concern them.
 
     The logs hold the whole history of all sites, so each is narrowed to these studies before it is
-    parsed or shuffled. Facts are built when a report first asks for them: a broken source only
-    fails the reports that need it. Those that several reports use are cached until the `with`
-    block ends.
+    parsed or shuffled. No source is opened before a report asks for it, so a broken one only fails
+    the reports that need it. Facts that several reports use are cached until the `with` block ends.
 
     Args:
-        studies: Rows of `facts.study_rows`, with a `client_name`.
+        select: Which studies. By default the hospital group's month to date.
     """
 
-    def __init__(self, tables: Sources, studies: DataFrame, settings: Settings):
+    def __init__(self, tables: Sources, settings: Settings, select: Selection = group_studies):
         self.tables = tables
         self.settings = settings
-        self._selected = studies
+        self._select = select
         self._caches = ExitStack()
 
-    @classmethod
-    def of_group(cls, tables: Sources, settings: Settings) -> Cases:
-        """The hospital group's month to date."""
-        return cls(tables, group_studies(tables, settings), settings)
-
     def __exit__(self, *error: object) -> None:
         self._caches.close()
 
     @cached_property
     def studies(self) -> DataFrame:
         """The studies with their labels, partitioned once for all the joins that follow."""
-        labelled = facts.with_labels(self._selected).drop("study_count").repartition("study_id")
+        selected = self._select(self.tables, self.settings)
+        labelled = facts.with_labels(selected).drop("study_count").repartition("study_id")
         link = study_link(F.col("study_id"), self.settings)
         return self._keep(labelled).withColumn("study_link", link)
 
@@ -121,8 +130,7 @@ class AllCases(Cases):
     """Every study of every site, for a single report: nothing is narrowed and nothing cached."""
 
     def __init__(self, tables: Sources, settings: Settings):
-        studies = facts.study_rows(tables).join(facts.site_rows(tables), "client_id", "left")
-        super().__init__(tables, studies, settings)
+        super().__init__(tables, settings, all_studies)
 
     def rows_of(self, table: str, column: str = "study_fk") -> DataFrame:
         return self.tables[table]
