@@ -95,9 +95,9 @@ def skip_reason_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Sources(spark, source)
     skipped = facts.latest_skip_reasons(tables["ai_study_logs"])
-    counts = facts.study_rows(tables).join(skipped, "study_id").groupBy("month", "reason_fk").count()
+    studies = facts.study_rows(tables).join(skipped, "study_id")
     reasons = (
-        facts.with_reason(counts, tables)
+        facts.with_reason(studies.groupBy("month", "reason_fk").count(), tables)
         .groupBy("month", "reason_id", "reason")
         .agg(F.sum("count").alias("studies"))
     )

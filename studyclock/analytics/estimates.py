@@ -65,7 +65,7 @@ def patient_sketches(tables: Sources, *groups: str) -> DataFrame:
 
 
 def rolling_patients(daily_sketches: DataFrame, days: int) -> DataFrame:
-    """Studies and patients of the trailing `days`, for each day from the first sketch to the last."""
+    """Studies and patients of the trailing `days`, for each day that the sketches span."""
     day = F.col("date")
     last_day = daily_sketches.select(F.max(day)).scalar()
     return (

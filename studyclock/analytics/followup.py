@@ -1,4 +1,4 @@
-"""Lists of single studies that someone should act on, and that the four reports do not single out."""
+"""Lists of studies that someone should act on, and that the four reports do not single out."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def pending_deadlines(
     The reports flag a breach once a study is done; this shows it coming. Time runs from arrival.
     """
     left = F.col("minutes_left")
-    urgency = F.when(left < 0, "overdue").when(left < DUE_SOON_MIN, "due_soon").otherwise("on_track")
+    urgency = F.when(left < 0, "overdue").when(left < DUE_SOON_MIN, "due_soon")
     return (
         facts.studies_open_at(Sources(spark, source), clock)
         .withColumn("limit_min", tat_limit(F.col("modalities"), settings))
@@ -37,7 +37,7 @@ def pending_deadlines(
         .withColumn("deadline", F.col("created_at") + F.make_dt_interval(mins="limit_min"))
         .select("study_id", "client_id", "modalities", "current_status", "deadline")
         .withColumn("minutes_left", whole_minutes_between(wall_clock(clock), F.col("deadline")))
-        .withColumn("urgency", urgency)
+        .withColumn("urgency", urgency.otherwise("on_track"))
     )
 
 

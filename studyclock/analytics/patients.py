@@ -32,6 +32,7 @@ def repeat_imaging(
     )
     timeline = Timeline(studies, ["patient", "modalities"], ["created_at", "study_id"])
     earlier, later, order = F.col("created_at"), F.col("next.created_at"), F.col("order_id")
+    same_order = (order == F.col("next.order_id")) & (order != "")
     return (
         timeline.rows.withColumn("next", timeline.following())
         .where(later - earlier <= F.lit(within))
@@ -41,7 +42,7 @@ def repeat_imaging(
             "client_id",
             "modalities",
             whole_minutes_between(earlier, later).alias("gap_min"),
-            ((order == F.col("next.order_id")) & (order != "")).eqNullSafe(True).alias("same_order"),
+            same_order.eqNullSafe(True).alias("same_order"),
         )
     )
 

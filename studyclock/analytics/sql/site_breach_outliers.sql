@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT
         month, client_id, CAST(tat_min > limit_min AS INTEGER) AS breached,
-        avg(breached) OVER (PARTITION BY month, limit_min, hour(created_at) BETWEEN 8 AND 19) AS rate
+        avg(breached) OVER (PARTITION BY month, limit_min, hour(created_at) BETWEEN 8 AND 19)
+            AS rate
     FROM $timed_studies
     JOIN studies ON studies.id = study_id
     WHERE client_id IS NOT NULL AND breached IS NOT NULL

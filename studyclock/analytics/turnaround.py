@@ -50,8 +50,9 @@ def volume_tat_rollup(
     level = len(groups) - F.bit_count(F.grouping_id())
     parts = finest.groupingSets([groups[:1], groups[:2], groups], *groups)
     # Unlike in a rollup, the network's row is there even if there are no studies.
-    levels = [parts.agg(level.alias("level"), *totals), finest.agg(F.lit(0).alias("level"), *totals)]
-    return stack(levels).select("level", *groups, *counts, "mean_tat_min")
+    network = finest.agg(F.lit(0).alias("level"), *totals)
+    levels = stack([parts.agg(level.alias("level"), *totals), network])
+    return levels.select("level", *groups, *counts, "mean_tat_min")
 
 
 def tat_percentiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,7 +85,7 @@ def tat_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 def breach_rate_rolling(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each site's breach rate over the trailing seven days, for every day from its first to last."""
+    """Each site's breach rate over the trailing seven days, from its first day to its last."""
     daily = (
         facts.timed_studies(Sources(spark, source), settings)
         .where(F.col("client_id").isNotNull())
@@ -232,7 +233,8 @@ def completion_curve(
     tables = Sources(spark, source)
     cut = wall_clock(settings.cut)
     observed = F.col("created_at") < cut
-    ends = facts.status_milestones(tables["study_statuses"].where(observed), *codes.CLOSING_STATUSES)
+    statuses = tables["study_statuses"].where(observed)
+    ends = facts.status_milestones(statuses, *codes.CLOSING_STATUSES)
     end = F.coalesce("first_closed_at", cut)
     minutes = F.greatest(whole_minutes_between(F.col("created_at"), end), F.lit(0))
 

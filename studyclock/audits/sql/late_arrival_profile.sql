@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT table_name, epoch(max(time) OVER (PARTITION BY table_name ORDER BY id) - time) / 60 AS late
+    SELECT
+        table_name, epoch(max(time) OVER (PARTITION BY table_name ORDER BY id) - time) / 60 AS late
     FROM (SELECT DISTINCT * FROM $dated_rows WHERE id IS NOT NULL)
 )
 SELECT

@@ -12,7 +12,10 @@ SELECT
     count(*) FILTER (floor(seconds / 86400) = 0) AS rows_24h,
     count(*) FILTER (floor(seconds / 86400) IN (7, 14, 21, 28)) / 4 AS usual_rows_24h,
     count(*) FILTER (seconds < 0) AS future_rows,
-    CASE WHEN rows_24h = 0 THEN 'silent' WHEN rows_24h < usual_rows_24h / 2 THEN 'thin' ELSE 'ok' END
-        AS verdict
+    CASE
+        WHEN rows_24h = 0 THEN 'silent'
+        WHEN rows_24h < usual_rows_24h / 2 THEN 'thin'
+        ELSE 'ok'
+    END AS verdict
 FROM ages
 GROUP BY table_name

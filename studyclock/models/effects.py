@@ -19,9 +19,9 @@ _SWEEPS_PER_CHECKPOINT = 3
 def site_reader_tat_effects(spark: SparkSession, source: Source, sweeps: int = 10) -> DataFrame:
     """The factor by which each site and each reader stretches turnaround, other things being equal.
 
-    The logarithm of turnaround, less the mean of its modality, is split into a site's and a reader's
-    effect by backfitting: each sweep fits the sites given the readers, then the readers given the
-    sites. Studies are read once; the sweeps run on their sums per site and reader.
+    The logarithm of turnaround, less the mean of its modality, is split into the effects of site
+    and reader by backfitting: each sweep fits the sites given the readers, then the readers given
+    the sites. Studies are read once; the sweeps run on their sums per site and reader.
     """
     cells = _cells(Sources(spark, source))
     readers = cells.select("reader_id", F.lit(0.0).alias("effect")).distinct()

@@ -109,8 +109,8 @@ class _Change:
 def _cells(tables: Sources, settings: Settings) -> DataFrame:
     """The two months' studies that have a turnaround and a limit, counted by all dimensions."""
     first_day = settings.previous_month_end.replace(day=1)
-    studies = facts.study_rows(tables).where(on_days(F.col("created_at"), first_day, settings.as_of))
-    described = facts.with_labels(studies).withColumns(
+    period = on_days(F.col("created_at"), first_day, settings.as_of)
+    described = facts.with_labels(facts.study_rows(tables).where(period)).withColumns(
         {"exam": normalised(F.col("study_name")), "timeframe": timeframe("created_at")}
     )
     now, breached = F.col("month") == settings.month_start, F.col("breached")

@@ -21,7 +21,7 @@ from studyclock.session import checkpoint
 
 HASH_BUCKETS = 2**16
 
-# The penalties weigh as much as a fixed number of rows, so rare values shrink and common ones don't.
+# The penalties weigh as much as a fixed number of rows, so they only shrink rare values.
 CLASSIFIER_PENALTY = 4.0
 REGRESSION_PENALTY = 6.0
 

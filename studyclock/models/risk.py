@@ -40,7 +40,7 @@ def predict_tat_breach(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The probability that a new study will breach its limit, so that it can be put first."""
-    studies = _timed_arrivals(Sources(spark, source), settings).where(F.col("limit_min").isNotNull())
+    studies = _timed_arrivals(Sources(spark, source), settings).dropna(subset="limit_min")
     labelled = studies.withColumn("breached", (F.col("tat_min") > F.col("limit_min")).cast("int"))
     examples, new = _split(labelled, "breached", settings)
     scored = predict_probability(examples, new, ARRIVAL_FEATURES, "breached")

@@ -53,7 +53,7 @@ def site_segments(
 
 
 def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
-    """The tightest of several starts, each run until no site moves. None may leave a group empty."""
+    """The tightest of several starts, each run until no site moves, that leave no group empty."""
     k_means = KMeans(k=clusters, tol=0.0, maxIter=300, initSteps=3, predictionCol="cluster")
     models = (k_means.setSeed(seed).fit(points) for seed in range(MAX_STARTS))
     full = (m for m in models if sum(size > 0 for size in m.summary.clusterSizes) == clusters)

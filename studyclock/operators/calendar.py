@@ -23,7 +23,7 @@ def trailing_days(days: int, key: str) -> WindowSpec:
 
 
 def fill_days(counts: DataFrame, key: str, last_day: Column | None = None) -> DataFrame:
-    """Complete counts per key and `date` with zeros, up to `last_day` or else the key's own last."""
+    """Complete counts per key and `date` with zeros, up to `last_day` or the key's own last."""
     day = F.col("date")
     eve_of_next = F.date_sub(F.lead(day).over(Window.partitionBy(key).orderBy(day)), 1)
     until = F.coalesce(eve_of_next, day if last_day is None else last_day)

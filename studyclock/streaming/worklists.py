@@ -116,5 +116,5 @@ class UnassignedAlerts(_Worklist):
 
 
 def _due_since(clock: datetime) -> Column:
-    """Whether the deadline had not passed at `clock`, in a form that lets Parquet skip old files."""
+    """Whether the deadline had not passed at `clock`, in a form that lets scans skip old files."""
     return F.col("created_at") >= wall_clock(clock) - F.lit(ASSIGN_WITHIN)

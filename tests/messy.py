@@ -26,7 +26,14 @@ SITES = {
 }
 ACCOUNTS = {101: ("Auto", "One"), 300: ("Zoë", "Ash "), 301: (None, "Birch"), 302: ("", "")}
 REASONS = {1: "Poor image", 2: None, 3: "poor  image"}
-CATALOGUE = {1: "CT Brain", 2: "ct-brain", 3: None, 4: "MRI Spine Lumbar", 5: "--", 43: "XRAY Crâne"}
+CATALOGUE = {
+    1: "CT Brain",
+    2: "ct-brain",
+    3: None,
+    4: "MRI Spine Lumbar",
+    5: "--",
+    43: "XRAY Crâne",
+}
 
 RULES = [
     rules("CT Brain"),
@@ -59,7 +66,8 @@ FINDINGS = [
 ]
 AGES = ["45Y", "014 yrs", "15", "18M", "3Y 4M", "21D", "-1Y", "４２Y", "99999999999", "old", "", None]
 MODALITIES = ["XRAY", "XRAY", "CT", "CT", "MRI", "NM", "US", "PET-CT", "MRI,CT", "ct", "", None]
-STATUSES = [*KNOWN_STATUSES, *3 * ["ASSIGNED", "REPORTED"], "COMPLETED", "completed", "MERGED ", None]
+UNUSABLE_STATUSES = ["completed", "MERGED ", None]
+STATUSES = [*KNOWN_STATUSES, *3 * ["ASSIGNED", "REPORTED"], "COMPLETED", *UNUSABLE_STATUSES]
 
 BOUNDARIES = [
     datetime(2024, 2, 1),
@@ -122,7 +130,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "studies": studies,
         "reports": reports,
         "study_statuses": with_copies(
-            [status(i, k, pick(STATUSES), t, pick(accounts)) for i, k, t in children(studies, 3_000)]
+            [
+                status(i, k, pick(STATUSES), t, pick(accounts))
+                for i, k, t in children(studies, 3_000)
+            ]
         ),
         "report_qcs": with_copies(
             [check(i, k, pick(verdicts), t, pick(names)) for i, k, t in children(reports, 900)]
@@ -135,13 +146,16 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "client_tat_metrics": with_copies(
             [
-                metric(key, pick(minutes), pick([time, time, None]), pick([time + DELAYS[-2], None]))
-                for _, key, time in children(studies, 900)
-                if key is not None
+                metric(k, pick(minutes), pick([t, t, None]), pick([t + DELAYS[-2], None]))
+                for _, k, t in children(studies, 900)
+                if k is not None
             ]
         ),
         "client_sites": [{"id": id, "client_name": name} for id, name in SITES.items()],
-        "ancillaries": [{"id": i, "first_name": a, "last_name": b} for i, (a, b) in ACCOUNTS.items()],
+        "ancillaries": [
+            {"id": id, "first_name": first, "last_name": last}
+            for id, (first, last) in ACCOUNTS.items()
+        ],
         "ai_skip_reasons": [{"id": id, "reason": text} for id, text in REASONS.items()],
         "mod_studies": [{"id": id, "name": name} for id, name in CATALOGUE.items()],
     }

@@ -37,8 +37,10 @@ def config(spark, make_source, tmp_path):
 
 def test_refresh_publishes_reports_that_sql_clients_can_read(spark, config, tmp_path):
     spark.sql("CREATE DATABASE elm")
-    assert main(["refresh", *config, *CLOCK, "--destination", str(tmp_path), "--database", "elm"]) == 0
-    assert by_key(spark.table("elm.report_case_detail"), "study_id", "reported_tat_breach") == {1: 1}
+    target = ["--destination", str(tmp_path), "--database", "elm"]
+    assert main(["refresh", *config, *CLOCK, *target]) == 0
+    cases = spark.table("elm.report_case_detail")
+    assert by_key(cases, "study_id", "reported_tat_breach") == {1: 1}
     assert spark.table("elm.summary_volume_tat").first().breach_rows == 1
 
 
@@ -63,7 +65,8 @@ def test_stream_catches_up_and_ends(spark, config, tmp_path):
     deliver(tmp_path, "reports", [report(5, 1)])
     folders = ["--landing", str(tmp_path), "--destination", f"{tmp_path}/latest"]
     assert main(["stream", "LatestReport", *config, *folders]) == 0
-    assert by_key(LatestReport(spark, f"{tmp_path}/latest").read(), "study_id", "report_id") == {1: 5}
+    latest = LatestReport(spark, f"{tmp_path}/latest").read()
+    assert by_key(latest, "study_id", "report_id") == {1: 5}
 
 
 def test_list_describes_every_job(capsys):

@@ -26,7 +26,8 @@ def folder(request):
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """The results of the selected jobs. They run side by side, as one alone leaves cores idle."""
-    selected = {t.callspec.params["name"] for t in request.session.items if t.module is request.module}
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = {test.callspec.params["name"] for test in tests}
 
     def run(name: str) -> Result:
         return Result.of(JOBS[name](spark, folder))

@@ -60,7 +60,7 @@ def test_rolling_patients_come_from_small_summaries_without_numbers(spark, folde
     statement = """
         WITH known AS (SELECT patient, CAST(created_at AS DATE) AS date FROM $patient_studies),
         days AS (
-            SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS day
+            SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
             FROM known
         )
         SELECT day, count(patient), count(DISTINCT patient)
@@ -118,5 +118,6 @@ def test_the_audit_sample_takes_up_to_five_unchecked_reports_repeatably(spark, m
 
 def test_the_audit_sample_does_not_lean_to_low_ids(spark, make_source):
     source = make_source(reports=[report(id, id, rad_fk=id // 10) for id in range(20_000)])
-    places = Counter(row.report_id % 10 for row in analytics.qc_audit_sample(spark, source).collect())
+    drawn = analytics.qc_audit_sample(spark, source).collect()
+    places = Counter(row.report_id % 10 for row in drawn)
     assert all(900 < places[place] < 1_100 for place in range(10))

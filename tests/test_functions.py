@@ -2,7 +2,7 @@
 
 import json
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from random import Random
 
 import pytest
@@ -104,7 +104,8 @@ def test_damaged_orders_are_judged_as_a_strict_parser_judges_them(evaluate):
 
 
 def test_damaged_findings_are_judged_as_a_strict_parser_judges_them(evaluate):
-    texts = _damaged('{"m":[1],"findings":{"case_type":{"classification":"A\\u00e9"},"o":[]}}', 1_500)
+    sound = '{"m":[1],"findings":{"case_type":{"classification":"A\\u00e9"},"o":[]}}'
+    texts = _damaged(sound, 1_500)
     texts += map(rows.findings, ["", " ", 3, True, None, ["A"], {"a": "A"}])
     found = evaluate(lambda f: findings.model_label(findings.parsed_classification(f)), texts)
     for document, label in found.items():
@@ -200,8 +201,11 @@ def test_the_age_label_ignores_the_units_that_the_audit_respects(evaluate):
         "": ("Pediatric", None),
         None: ("Elder", None),
     }
-    found = evaluate(lambda a: F.struct(patients.patient_type(a), patients.age_in_years(a)), expected)
-    assert found == expected
+
+    def both(age):
+        return F.struct(patients.patient_type(age), patients.age_in_years(age))
+
+    assert evaluate(both, expected) == expected
 
 
 def test_patients_are_known_by_site_and_tidied_number(evaluate):
@@ -242,7 +246,7 @@ def test_hours_and_shifts_are_those_of_the_wall_clock(evaluate):
 
 def test_minutes_are_rounded_towards_minus_infinity(evaluate):
     start = datetime(2024, 3, 10, 1, 30)
-    expected = {datetime(2024, 3, 10, 3, 30, 59): 120, start: 0, datetime(2024, 3, 10, 1, 29, 59): -1}
+    expected = {start + timedelta(seconds=s): m for s, m in {7_259: 120, 0: 0, -1: -1}.items()}
 
     def minutes(end):
         return times.whole_minutes_between(times.wall_clock(start), end)

@@ -85,7 +85,7 @@ def test_the_merged_case_detail_equals_the_report_over_all_rows(
         assert_matches(stored.read(), definition("report_case_detail"), messy)
 
 
-def test_only_touched_studies_are_recomputed_also_through_their_reports(spark, make_source, tmp_path):
+def test_only_the_studies_that_new_rows_touch_are_recomputed(spark, make_source, tmp_path):
     old = {"client_sites": [GROUP_SITE], "studies": [study(1), study(2)], "reports": [report(9, 1)]}
     new = {"studies": [study(3)], "ai_model_responses": [response(1, 9, findings("Normal"))]}
     unannounced = {"client_tat_metrics": [metric(2, 50)]}
@@ -94,6 +94,7 @@ def test_only_touched_studies_are_recomputed_also_through_their_reports(spark, m
     stored = CaseDetailTable(spark, str(tmp_path))
     stored.build(Sources(spark, make_source(**old)))
     before = stored.read()
-    stored.merge(Sources(spark, make_source(**now)), {t: frame(spark, t, r) for t, r in new.items()})
+    new_rows = {table: frame(spark, table, rows) for table, rows in new.items()}
+    stored.merge(Sources(spark, make_source(**now)), new_rows)
     changes = by_key(describe_changes(before, stored.read()), "study_id", "change_type")
     assert changes == {1: "updated", 2: "unchanged", 3: "inserted"}

@@ -61,7 +61,12 @@ def test_rebuilding_a_month_leaves_the_files_of_the_others(spark, make_source, t
 def test_a_site_keeps_its_old_list_until_it_has_a_new_one(spark, make_source, tmp_path):
     source = make_source(
         client_sites=[GROUP_SITE, GROUP_SITE | {"id": 2}],
-        studies=[study(1, FEBRUARY), study(2), study(3, FEBRUARY, client_fk=2), study(4, client_fk=9)],
+        studies=[
+            study(1, FEBRUARY),
+            study(2),
+            study(3, FEBRUARY, client_fk=2),
+            study(4, client_fk=9),
+        ],
     )
     jobs.publish_site_reports(spark, source, destination=str(tmp_path))
     lists = SiteLists(spark, str(tmp_path))

@@ -18,7 +18,8 @@ SHARES = ["xray_share", "ct_share", "mri_share", "nm_share", "night_share"]
 
 def area_under_curve(label: pd.Series, score: pd.Series) -> float:
     positives, negatives = (label == 1).sum(), (label == 0).sum()
-    return (score.rank()[label == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    rank_sum = score.rank()[label == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / positives / negatives
 
 
 def timed_studies(folder: str) -> pd.DataFrame:
@@ -33,7 +34,9 @@ def timed_studies(folder: str) -> pd.DataFrame:
         (models.predict_qc_rejection, "rejected", 0.64, 0.04),
     ],
 )
-def test_risks_rank_well_and_are_calibrated(spark, large_sample, predict, label, least_area, most_bias):
+def test_risks_rank_well_and_are_calibrated(
+    spark, large_sample, predict, label, least_area, most_bias
+):
     scored = predict(spark, large_sample).toPandas()
     assert scored.probability.between(0, 1).all()
     known = scored.dropna()
@@ -65,7 +68,8 @@ def test_a_prediction_does_not_see_its_outcome(
     spark, make_source, messy, messy_rows, predict, column, subjects, outcomes, link
 ):
     old = {row["id"] for row in messy_rows[subjects] if row["created_at"] < MARCH}
-    blind = make_source(**messy_rows | {outcomes: [r for r in messy_rows[outcomes] if r[link] in old]})
+    old_outcomes = [row for row in messy_rows[outcomes] if row[link] in old]
+    blind = make_source(**messy_rows | {outcomes: old_outcomes})
     seeing, unseeing = predict(spark, messy), predict(spark, blind)
     key = seeing.columns[0]
     predictions = by_key(seeing, key, column)
@@ -77,8 +81,8 @@ def test_a_prediction_does_not_see_its_outcome(
 def test_too_little_to_learn_from_still_gives_predictions(spark, make_source, past):
     studies = [study(1, datetime(2024, 2, 1)), study(2, client_fk=None, rules=None)]
     source = make_source(studies=studies, client_tat_metrics=past, reports=[report(1, None, None)])
-    for predict in (models.predict_tat_breach, models.predict_tat_minutes, models.predict_qc_rejection):
-        (row,) = predict(spark, source).collect()
+    for name in ("predict_tat_breach", "predict_tat_minutes", "predict_qc_rejection"):
+        (row,) = getattr(models, name)(spark, source).collect()
         assert row[1] is None and 0 <= row[2] < 1_000
 
 
@@ -120,7 +124,7 @@ def test_each_site_is_in_the_segment_with_the_nearest_centre(spark, request, tab
 
 def test_sites_with_few_different_profiles_get_a_segment_for_each(spark, make_source):
     kinds = {1: "MRI", 2: "CT", 3: "MRI"}
-    studies = [study(10 * s + n, client_fk=s, modalities=m) for s, m in kinds.items() for n in range(10)]
+    studies = [study(id, client_fk=id // 10, modalities=kinds[id // 10]) for id in range(10, 40)]
     sites = models.site_segments(spark, make_source(studies=[*studies, study(1, client_fk=4)]))
     assert by_key(sites, "client_id", "segment") == {1: 1, 2: 2, 3: 1}
 
@@ -128,7 +132,7 @@ def test_sites_with_few_different_profiles_get_a_segment_for_each(spark, make_so
 def test_a_planted_slowdown_is_named_first_and_the_parts_add_up(spark, make_source):
     random, studies, metrics = Random(2), [], []
     for id in range(8_000):
-        month, site, modality = random.choice([2, 3]), random.randrange(5), random.choice(["CT", "NM"])
+        month, site, modality = map(random.choice, [(2, 3), range(5), ("CT", "NM")])
         is_slow = random.random() < (0.7 if (month, site, modality) == (3, 4, "CT") else 0.1)
         studies.append(study(id, datetime(2024, month, 9), client_fk=site, modalities=modality))
         metrics.append(metric(id, 9_999 if is_slow else 1))

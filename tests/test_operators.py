@@ -91,8 +91,10 @@ def test_timeline_splits_one_key_even_if_all_its_times_tie(shuffling_spark):
 
 def test_timeline_copes_with_the_greatest_number_of_cuts(spark):
     count = 2 * MAX_CUTS
-    timeline = Timeline(spark.range(count).withColumn("key", F.lit(1)), ["key"], ["id"], slice_rows=1)
-    rows = timeline.running_sum(timeline.rows.withColumn("next", timeline.following()), "n", F.lit(1))
+    events = spark.range(count).withColumn("key", F.lit(1))
+    timeline = Timeline(events, ["key"], ["id"], slice_rows=1)
+    rows = timeline.rows.withColumn("next", timeline.following())
+    rows = timeline.running_sum(rows, "n", F.lit(1))
     assert rows.where("n = id + 1 and next.id = id + 1").count() == count - 1
 
 
@@ -160,7 +162,8 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark):
         for (a, b), both in pairs.items()
         if both >= 2
     ]
-    rows = small_frame(spark, [(b, 1) for b in [*baskets, None]], "items array<string>, weight long")
+    weighted = [(basket, 1) for basket in [*baskets, None]]
+    rows = small_frame(spark, weighted, "items array<string>, weight bigint")
     assert_same_rows(frequent_pairs(rows, 2).collect(), expected)
 
 
@@ -183,7 +186,8 @@ def test_expected_totals_of_a_chain_with_a_loop(spark, max_direct):
         max_direct,
     )
     from_b = 1000 / 999
-    assert_same_rows(totals.collect(), [("a", 4, 0.75, 1 + 0.75 * from_b), ("b", 1000, 1.0, from_b)])
+    expected = [("a", 4, 0.75, 1 + 0.75 * from_b), ("b", 1000, 1.0, from_b)]
+    assert_same_rows(totals.collect(), expected)
 
 
 def test_calendars_fill_gaps_with_zeros(spark):

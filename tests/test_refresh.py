@@ -116,7 +116,11 @@ def test_the_summaries_of_a_refresh_equal_those_built_on_their_own(spark, messy,
 
 @pytest.mark.parametrize(
     ("errors", "pauses", "succeeds"),
-    [(2 * [OSError], [10, 10], True), (3 * [OSError], [10, 10], False), ([SchemaMismatch], [], False)],
+    [
+        (2 * [OSError], [10, 10], True),
+        (3 * [OSError], [10, 10], False),
+        ([SchemaMismatch], [], False),
+    ],
 )
 def test_a_step_is_tried_twice_more_ten_seconds_apart(monkeypatch, errors, pauses, succeeds):
     slept, to_come = [], list(errors)

@@ -49,9 +49,8 @@ def test_pending_means_never_closed(build):
         status(5, 3, "REOPENED", at(days=61)),
     ]
     studies = [study(1), study(2), study(3)]
-    pending = build(
-        reports.pending_cases, ["activated_at", "timeframe"], studies=studies, study_statuses=statuses
-    )
+    columns = ["activated_at", "timeframe"]
+    pending = build(reports.pending_cases, columns, studies=studies, study_statuses=statuses)
     assert pending == {1: (None, "8PM - 8AM"), 2: (at(5), "8AM - 8PM")}
 
 

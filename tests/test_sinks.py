@@ -101,7 +101,7 @@ def test_a_log_stores_each_key_once_however_often_it_is_added(spark, rows, tmp_p
 def test_a_sheet_keeps_order_and_awkward_text_across_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sheet, "ROWS_PER_FILE", 3)
     texts = [None, "", " ", " a ", '"', '""', 'a "b", c', "a\nb", "a\r\nb", "\r", "\n", "\t", "007"]
-    texts += ["\\", 'a\\"', "#a", "null", "\\N", "=1+1", "é🦴", "﻿a", "a\x00b", "text"]
+    texts += ["\\", 'a\\"', "#a", "null", "\\N", "=1+1", "é🦴", "\ufeffa", "a\x00b", "text"]
     time = datetime(2024, 3, 10, 2, 30, 0, 123_456)
     given = [(text, id, time) for id, text in enumerate(texts)]
     rows = small_frame(spark, given, "text string, id bigint, time timestamp_ntz")

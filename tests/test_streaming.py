@@ -1,6 +1,6 @@
 """The streams take late and repeated rows, and survive being stopped in the middle of a batch."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -82,7 +82,10 @@ def test_a_late_status_corrects_its_hour_once(start):
     late = status(3, None, None, at(1), AUTOMATED_READER)
     assert_same_rows(
         run.take_twice(study_statuses=[first, late, late]),
-        [(at(), None, "8AM - 8PM", 2, 1, at(59)), (at(days=40), "OPENED", "8AM - 8PM", 1, 0, at(days=40))],
+        [
+            (at(), None, "8AM - 8PM", 2, 1, at(59)),
+            (at(days=40), "OPENED", "8AM - 8PM", 1, 0, at(days=40)),
+        ],
     )
 
 
@@ -122,7 +125,7 @@ def test_the_latest_report_is_not_the_last_to_arrive(start):
 
 def test_a_late_report_joins_two_sessions_across_a_month_end(start):
     run = start(streaming.ReaderSessions)
-    eve, midnight, morning = (datetime(2024, 2, 29, 23, 30), datetime(2024, 3, 1), datetime(2024, 3, 1, 0, 30))
+    eve, midnight, morning = (datetime(2024, 3, 1) + timedelta(minutes=m) for m in (-30, 0, 30))
     assert len(run.take(reports=[report(1, 1, 7, eve), report(2, 1, 7, morning)])) == 2
     late = [report(3, 1, 7, midnight), report(4, 1, None)]
     assert run.take_twice(reports=late) == [(7, eve, morning, 3)]
