@@ -12,7 +12,7 @@ from studyclock.functions.text import blank_to_null
 from studyclock.functions.times import whole_minutes_between
 from studyclock.operators.components import connected_components
 from studyclock.operators.skew import spread_join
-from studyclock.operators.timeline import Timeline
+from studyclock.operators.timeline import along_timelines
 from studyclock.plans import facts
 from studyclock.session import checkpoint
 from studyclock.sources import Source, Sources
@@ -30,20 +30,21 @@ def repeat_imaging(
         .where(F.col("modalities").isNotNull())
         .select("patient", "modalities", "created_at", "study_id", "client_id", "order_id")
     )
-    timeline = Timeline(studies, ["patient", "modalities"], ["created_at", "study_id"])
+    paired = along_timelines(
+        studies,
+        keys=["patient", "modalities"],
+        order=["created_at", "study_id"],
+        calculate=lambda visits: visits.with_next("study_id", "created_at", "order_id").rows,
+    )
     earlier, later, order = F.col("created_at"), F.col("next.created_at"), F.col("order_id")
     same_order = (order == F.col("next.order_id")) & (order != "")
-    return (
-        timeline.rows.withColumn("next", timeline.following())
-        .where(later - earlier <= F.lit(within))
-        .select(
-            "next.study_id",
-            F.col("study_id").alias("previous_study_id"),
-            "client_id",
-            "modalities",
-            whole_minutes_between(earlier, later).alias("gap_min"),
-            same_order.eqNullSafe(True).alias("same_order"),
-        )
+    return paired.where(later - earlier <= F.lit(within)).select(
+        "next.study_id",
+        F.col("study_id").alias("previous_study_id"),
+        "client_id",
+        "modalities",
+        whole_minutes_between(earlier, later).alias("gap_min"),
+        same_order.eqNullSafe(True).alias("same_order"),
     )
 
 

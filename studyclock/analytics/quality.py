@@ -12,7 +12,7 @@ from studyclock.functions.times import minutes_between, month_of, whole_minutes_
 from studyclock.operators.asof import join_next
 from studyclock.operators.ranking import top_per_group
 from studyclock.operators.skew import spread_join
-from studyclock.operators.timeline import Timeline
+from studyclock.operators.timeline import along_timelines
 from studyclock.plans import facts
 from studyclock.session import checkpoint
 from studyclock.settings import DEFAULTS, Settings
@@ -88,13 +88,17 @@ def rework_after_rejection(spark: SparkSession, source: Source) -> DataFrame:
     rejected_studies = rejections.select("study_id").distinct()
     candidates = checkpoint(spread_join(reports, rejected_studies, "study_id"))
 
-    in_order = Timeline(candidates, ["study_id"], ["created_at", "id"])
-    chained = in_order.rows.select(*candidates.columns, in_order.following().alias("successor"))
-    paired = join_next(rejections, checkpoint(chained), "study_id", "next")
+    chained = along_timelines(
+        candidates,
+        keys=["study_id"],
+        order=["created_at", "id"],
+        calculate=lambda written: written.with_next("id", "created_at", "rad_fk").rows,
+    )
+    paired = join_next(rejections, checkpoint(chained), "study_id", "later")
 
     def answer(column: str) -> Column:
-        is_itself = F.col("next.id") == F.col("report_id")
-        return F.when(is_itself, F.col("next.successor")[column]).otherwise(F.col("next")[column])
+        is_itself = F.col("later.id") == F.col("report_id")
+        return F.when(is_itself, F.col("later.next")[column]).otherwise(F.col("later")[column])
 
     return paired.select(
         F.col("id").alias("qc_id"),

@@ -16,19 +16,27 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
 
     `share` is the step's part of all steps that leave its first status.
     """
-    events = facts.status_events(Sources(spark, source)["study_statuses"].drop("by_user_fk"))
-    timeline = Timeline(events, ["study_id"], ["created_at", "id"])
-    minutes = minutes_between(F.col("created_at"), F.col("next.created_at"))
+    statuses = Sources(spark, source)["study_statuses"].drop("by_user_fk")
     steps = (
-        timeline.rows.withColumn("next", timeline.following())
-        .where(F.col("next").isNotNull())
-        .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
+        facts.along_status_histories(statuses, _steps_per_study)
+        .groupBy("from_status", "to_status")
         .agg(
-            F.count("*").alias("transitions"),
-            F.count_distinct("study_id").alias("studies"),
-            F.avg(minutes).alias("mean_min"),
-            F.max(minutes).alias("max_min"),
+            F.sum("times").alias("transitions"),
+            F.count("*").alias("studies"),
+            (F.sum("total_min") / F.sum("times")).alias("mean_min"),
+            F.max("max_min").alias("max_min"),
         )
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from_status"))
     return steps.withColumn("share", F.col("transitions") / leaving)
+
+
+def _steps_per_study(history: Timeline) -> DataFrame:
+    steps = history.with_next("status", "created_at").rows.where(F.col("next").isNotNull())
+    step = [F.col("status").alias("from_status"), F.col("next.status").alias("to_status")]
+    minutes = minutes_between(F.col("created_at"), F.col("next.created_at"))
+    return steps.groupBy("study_id", *step).agg(
+        F.count("*").alias("times"),
+        F.sum(minutes).alias("total_min"),
+        F.max(minutes).alias("max_min"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from studyclock.functions.times import duration_band, wall_clock, whole_minutes_between
 from studyclock.operators.stack import stack
-from studyclock.operators.timeline import Timeline
+from studyclock.operators.timeline import along_timelines
 from studyclock.settings import SAMPLE_CLOCK
 from studyclock.sources import Source, Sources
 from studyclock.sources.schemas import KEYED_TABLES, LOGS, TIME_COLUMNS
@@ -64,16 +64,18 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
         for table in KEYED_TABLES
         if table in TIME_COLUMNS
     )
-    timeline = Timeline(arrivals.distinct(), ["table_name"], ["id"])
     time, newest = F.col("created_at"), F.col("newest")
+    compared = along_timelines(
+        arrivals,
+        keys=["table_name"],
+        order=["id"],
+        calculate=lambda feed: feed.with_running_max("newest", time).rows,
+        drop_copies=True,
+    )
     lateness = duration_band(newest - time, LATENESS_BANDS, "later")
-    bands = (
-        timeline.running_max(timeline.rows, "newest", time)
-        .groupBy("table_name", lateness.alias("lateness"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.max(whole_minutes_between(time, newest)).alias("max_late_min"),
-        )
+    bands = compared.groupBy("table_name", lateness.alias("lateness")).agg(
+        F.count("*").alias("row_count"),
+        F.max(whole_minutes_between(time, newest)).alias("max_late_min"),
     )
     in_table = F.sum("row_count").over(Window.partitionBy("table_name"))
     return bands.withColumn("share", F.col("row_count") / in_table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from studyclock.functions.times import wall_clock
 from studyclock.operators.timeline import Timeline
-from studyclock.plans.facts import status_events
+from studyclock.plans.facts import along_status_histories
 from studyclock.session import new_folder
 from studyclock.sinks.table import Table
 from studyclock.sources import Source, Sources
@@ -20,21 +20,19 @@ def status_intervals(statuses: DataFrame) -> DataFrame:
 
     An interval ends where the next begins, and a study's last one has no end.
     """
-    timeline = Timeline(status_events(statuses), ["study_id"], ["created_at", "id"])
-    changes = F.col("next.status") != F.col("status")
-    rows = timeline.rows.withColumn("next", timeline.following()).withColumn(
-        "valid_to", F.when(changes, F.col("next.created_at"))
-    )
-    ends_interval = F.col("valid_to").isNotNull().cast("bigint")
-    return (
-        timeline.running_sum(rows, "ended", ends_interval)
-        .groupBy("study_id", (F.col("ended") - ends_interval + 1).alias("seq"), "status")
-        .agg(
-            F.min("created_at").alias("valid_from"),
-            F.max("valid_to").alias("valid_to"),
-            F.min_by("by_user_fk", F.struct("created_at", "id")).alias("set_by"),
-            F.count("*").alias("row_count"),
-        )
+    return along_status_histories(statuses, _intervals)
+
+
+def _intervals(history: Timeline) -> DataFrame:
+    valid_to = F.when(F.col("next.status") != F.col("status"), F.col("next.created_at"))
+    ends_interval = valid_to.isNotNull().cast("bigint")
+    rows = history.with_next("status", "created_at").with_running_sum("ended", ends_interval).rows
+    seq = F.col("ended") - ends_interval + 1
+    return rows.groupBy("study_id", seq.alias("seq"), "status").agg(
+        F.min("created_at").alias("valid_from"),
+        F.max(valid_to).alias("valid_to"),
+        F.min_by("by_user_fk", F.struct("created_at", "id")).alias("set_by"),
+        F.count("*").alias("row_count"),
     )
 
 

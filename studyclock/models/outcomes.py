@@ -18,15 +18,8 @@ def status_outcome_odds(spark: SparkSession, source: Source) -> DataFrame:
     The steps of all studies up to their first closing status are pooled into a Markov chain. A
     study without a closing status takes one more step, into the stalled state.
     """
-    events = facts.status_events(Sources(spark, source)["study_statuses"].drop("by_user_fk"))
-    timeline = Timeline(events, ["study_id"], ["created_at", "id"])
-    rows = timeline.rows.withColumn("target", timeline.following()["status"])
-    steps = (
-        timeline.running_max(rows, "is_closed", F.col("status").isin(*codes.CLOSING_STATUSES))
-        .where(~F.col("is_closed"))
-        .groupBy(F.col("status").alias("state"), "target")
-        .count()
-    )
+    statuses = Sources(spark, source)["study_statuses"].drop("by_user_fk")
+    steps = facts.along_status_histories(statuses, _open_steps).groupBy("state", "target").count()
     target = F.col("target")
     rewards = {
         "p_completed": target.eqNullSafe(codes.COMPLETED),
@@ -36,3 +29,12 @@ def status_outcome_odds(spark: SparkSession, source: Source) -> DataFrame:
     }
     odds = expected_totals(steps, rewards)
     return odds.withColumnsRenamed({"state": "status", "count": "transitions"})
+
+
+def _open_steps(history: Timeline) -> DataFrame:
+    """The steps that a study takes before it has closed. A null `target` is the stalled state."""
+    closes = F.col("status").isin(*codes.CLOSING_STATUSES)
+    rows = history.with_next("status").with_running_max("is_closed", closes).rows
+    return rows.where(~F.col("is_closed")).select(
+        F.col("status").alias("state"), F.col("next.status").alias("target")
+    )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.functions.times import epoch_micros
-from studyclock.operators.timeline import Timeline
+from studyclock.operators.stack import stack
+from studyclock.operators.timeline import Timeline, along_timelines
 
 
-def join_next(
-    probes: DataFrame, events: DataFrame, key: str, name: str, slice_rows: int | None = None
-) -> DataFrame:
+def join_next(probes: DataFrame, events: DataFrame, key: str, name: str) -> DataFrame:
     """Add to each probe the earliest event of its key that is strictly later, as the struct `name`.
 
     Both sides need `key`, `created_at` and a unique `id`; ties between events go to the lowest id.
@@ -27,13 +26,10 @@ def join_next(
             F.struct(*rows.columns).alias(payload),
         )
 
-    merged = backwards(probes, False, "probe").unionByName(
-        backwards(events, True, "event"), allowMissingColumns=True
-    )
-    timeline = Timeline(merged, [key], ["countdown", "is_event", "tie"], slice_rows)
-    passed = F.when(F.col("is_event"), F.struct("countdown", "tie", "event"))
-    return (
-        timeline.running_max(timeline.rows, "nearest", passed)
-        .where(~F.col("is_event"))
-        .select("probe.*", F.col("nearest.event").alias(name))
-    )
+    def pair_up(timeline: Timeline) -> DataFrame:
+        passed = F.when(F.col("is_event"), F.struct("countdown", "tie", "event"))
+        rows = timeline.with_running_max("nearest", passed).rows
+        return rows.where(~F.col("is_event")).select("probe.*", F.col("nearest.event").alias(name))
+
+    merged = stack([backwards(probes, False, "probe"), backwards(events, True, "event")])
+    return along_timelines(merged, [key], ["countdown", "is_event", "tie"], pair_up)

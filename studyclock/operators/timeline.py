@@ -1,129 +1,178 @@
-"""Ordered calculations per key that never put a whole key into one task."""
+"""Ordered calculations per key that never put a crowded key into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from studyclock.operators.barrier import computed_once
 
-SLICE_ROWS = 100_000
+SLICE_ROWS = 50_000
 MAX_CUTS = 16_000
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+Aggregate = Callable[[Column], Column]
+Combine = Callable[[Column, Column], Column]
 
-class Timeline:
-    """Rows in order within their key, cut into slices of about `slice_rows` rows.
 
-    A window partitioned by key alone sorts a crowded key in a single task. Here some rows are
-    drawn as cuts, and windows are partitioned by the key and the slice between two cuts. The cuts
-    follow the data, so bursts and tied times are split as well as a steady flow. They only decide
-    how the work is divided: every row takes part, and the results are those of the plain window.
+def along_timelines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    calculate: Callable[[Timeline], DataFrame],
+    drop_copies: bool = False,
+) -> DataFrame:
+    """Apply `calculate` to each key's rows in `order`, with the results of a plain window.
+
+    Ordinary keys are shuffled once, whole, and that also serves any grouping by key in `calculate`.
+    A plain window would sort a crowded key in a single task, so those go through `calculate` on
+    their own, cut into slices. A sample decides only how the work is divided: all rows take part.
 
-    `keys` and `order` together must identify a row. `rows` holds the input with its slice; pass it,
-    with any added columns, to the running calculations. All of them share one shuffle.
+    Args:
+        order: Non-null columns that tell a key's rows apart.
+        drop_copies: Whether to keep only one of the exact copies of a row. They are told by the
+            last column of `order`, which must then be an id.
     """
+    cuts = _Cuts.draw(rows, keys, order)
+    ordinary = Timeline(rows.where(~cuts.is_crowded) if cuts else rows, keys, order)
+    result = calculate(ordinary.without_copies() if drop_copies else ordinary)
+    if not cuts:
+        return result
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        slice_rows: int | None = None,
-    ):
-        position = [*keys, *order]
-        self._keys = list(keys)
-        self._row = F.struct(*position, *[name for name in rows.columns if name not in position])
-        self._window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-        self._draw_cuts(rows, position, slice_rows or SLICE_ROWS)
-        self.rows = self._with_slice(rows)
-
-    def following(self) -> Column:
-        """The key's next row as a struct, or null for its last row."""
-        within_slice = F.lead(self._row).over(self._window)
-        if not self._cut_count:
-            return within_slice
-        # The cut that closes a slice is the first row of the next one.
-        cut = F.get(self._cuts, F.col(_SLICE))
-        same_key = F.struct(*[cut[name].alias(name) for name in self._keys]) == F.struct(self._keys)
-        return F.coalesce(within_slice, F.when(same_key, cut))
+    # Copies are dropped before the shuffle here, as no cut can come between them.
+    crowded = rows.where(cuts.is_crowded)
+    sliced = cuts.with_slice(crowded.distinct() if drop_copies else crowded)
+    return result.unionByName(calculate(_SlicedTimeline(sliced, keys, order, cuts)).drop(_SLICE))
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """`rows` in order within their key. Each method gives a new timeline; all share one shuffle."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def without_copies(self) -> Timeline:
+        identity = F.col(self.order[-1])
+        is_new = ~identity.eqNullSafe(F.lag(identity).over(self._window()))
+        return replace(self, rows=self.rows.withColumn("_new", is_new).where("_new").drop("_new"))
 
-    def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def with_next(self, *columns: str) -> Timeline:
+        """Add the struct `next`: these input columns of the key's next row, null after its last."""
+        return replace(self, rows=self.rows.withColumn("next", self._next(columns)))
+
+    def with_running_sum(self, name: str, value: Column) -> Timeline:
         """Add the sum of a non-null `value` over the key's rows up to and including each row."""
-        return self._running(
-            rows, name, value, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0))
-        )
+        return replace(self, rows=self._running(name, value, F.sum, _add))
 
-    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def with_running_max(self, name: str, value: Column) -> Timeline:
         """Add the greatest `value` among the key's rows up to and including each row."""
-        return self._running(rows, name, value, F.max, F.greatest)
-
-    def _running(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        within_slice = rows.withColumn(name, aggregate(value).over(so_far))
-        if not self._cut_count:
-            return within_slice
-
-        # Only keys with a cut have a second slice, so there are at most 2 * MAX_CUTS subtotals.
-        subtotals = (
-            rows.where(self._key_is_cut)
-            .groupBy(F.struct(self._keys).alias("_key"), _SLICE)
-            .agg(aggregate(value).alias("_subtotal"))
-        )
-        by_slice = Window.partitionBy("_key").orderBy(_SLICE)
+        return replace(self, rows=self._running(name, value, F.max, F.greatest))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def _next(self, columns: Sequence[str]) -> Column:
+        return F.lead(F.struct(*columns)).over(self._window())
+
+    def _running(self, name: str, value: Column, total: Aggregate, combine: Combine) -> DataFrame:
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self.rows.withColumn(name, total(value).over(so_far))
+
+
+@dataclass(frozen=True)
+class _SlicedTimeline(Timeline):
+    """Works within each slice, and then carries over what the slices need of each other."""
+
+    cuts: _Cuts
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+
+    def _next(self, columns: Sequence[str]) -> Column:
+        # The cut that closes a slice is the first row of the next one.
+        cut = F.get(self.cuts.rows, F.col(_SLICE))
+        same_key = _fields(cut, self.keys) == F.struct(*self.keys)
+        return F.coalesce(super()._next(columns), F.when(same_key, _fields(cut, columns)))
+
+    def _running(self, name: str, value: Column, total: Aggregate, combine: Combine) -> DataFrame:
+        # Every key here has cuts, so fewer than 2 * MAX_CUTS subtotals are broadcast.
+        key = F.struct(*self.keys)
+        subtotals = self.rows.groupBy(key.alias("_key"), _SLICE).agg(total(value).alias("_part"))
         carried = subtotals.select(
             "_key",
             (F.col(_SLICE) + 1).alias("_into"),
-            aggregate(F.col("_subtotal")).over(by_slice).alias("_earlier"),
+            total(F.col("_part")).over(Window.partitionBy("_key").orderBy(_SLICE)).alias("_past"),
         )
-        continued = (F.col("_into") == F.col(_SLICE)) & (F.col("_key") == F.struct(self._keys))
+        continued = (F.col("_into") == F.col(_SLICE)) & (F.col("_key") == key)
+        within_slice = super()._running(name, value, total, combine)
         return (
             within_slice.join(F.broadcast(carried), continued, "left")
-            .withColumn(name, combine(F.col(name), F.col("_earlier")))
-            .drop("_key", "_into", "_earlier")
+            .withColumn(name, combine(F.col(name), F.col("_past")))
+            .drop(*carried.columns)
         )
 
-    def _draw_cuts(self, rows: DataFrame, position: list[str], slice_rows: int) -> None:
-        """Fix at most `MAX_CUTS` rows as a sorted array literal, so retried tasks cut alike.
 
-        One row in `slice_rows` is drawn. A key that is drawn only once is small, and stays whole.
-        """
-        lot = F.shiftrightunsigned(F.xxhash64(*position), 1)
-        drawn = rows.where(lot <= (2**63 - 1) // slice_rows).orderBy(lot).limit(MAX_CUTS)
-        draws = F.count("*").over(Window.partitionBy(*self._keys))
-        cuts = drawn.withColumn("_draws", draws).where(F.col("_draws") > 1)
-
-        key_hash = F.xxhash64(*self._keys)
-        text, key_hashes, self._cut_count = cuts.agg(
-            F.to_json(F.sort_array(F.collect_list(self._row)), _EXACT_TIMES),
-            F.collect_set(key_hash),
-            F.count("*"),
+@dataclass(frozen=True)
+class _Cuts:
+    """Rows of the crowded keys that begin a new slice.
+
+    They are drawn from the data, so bursts and tied times are split as well as a steady flow. And
+    they are fixed as a literal, so a task that is retried cuts alike.
+
+    Attributes:
+        rows: The cuts as a sorted array of structs.
+        this_row: The current row as such a struct.
+    """
+
+    count: int
+    rows: Column
+    this_row: Column
+    is_crowded: Column
+
+    @classmethod
+    def draw(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+        """Draw one row in `SLICE_ROWS`, up to `MAX_CUTS`. A key that is drawn twice is crowded."""
+        sample = rows.sample(1 / SLICE_ROWS, seed=0).orderBy(F.rand(seed=1)).limit(MAX_CUTS)
+        draws = F.count("*").over(Window.partitionBy(*keys))
+        cuts = sample.withColumn("_draws", draws).where(F.col("_draws") > 1)
+
+        row, key_hash = F.struct(*dict.fromkeys([*keys, *order, *rows.columns])), F.xxhash64(*keys)
+        in_order = F.sort_array(F.collect_set(row))
+        count, text, key_hashes = cuts.agg(
+            F.size(in_order), F.to_json(in_order, _EXACT_TIMES), F.collect_set(key_hash)
         ).first()
-        row_type = rows.select(self._row).schema[0].dataType
-        self._cuts = F.from_json(F.lit(text), ArrayType(row_type), _EXACT_TIMES)
-        self._key_is_cut = key_hash.isin(key_hashes)
+        if not count:
+            return None
+        kind = ArrayType(rows.select(row).schema[0].dataType)
+        literal = F.from_json(F.lit(text), kind, _EXACT_TIMES)
+        return cls(count, literal, row, key_hash.isin(key_hashes))
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row, found by halving; 0 for uncut keys.
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row, found by halving.
 
         The steps are separate projections, which Spark compiles, unlike a fold over an array. Each
         uses the one before three times, so the optimiser must not write them out as one expression.
         """
-        rows = rows.withColumns({_SLICE: F.lit(0), "_is_cut": self._key_is_cut})
-        for power in reversed(range(self._cut_count.bit_length())):
-            further = F.col(_SLICE) + 2**power
-            passed = F.col("_is_cut") & (F.get(self._cuts, further - 1) <= self._row)
-            rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return rows.withColumn(_SLICE, computed_once(F.col(_SLICE))).drop("_is_cut")
+        passed = F.col(_SLICE)
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for power in reversed(range(self.count.bit_length())):
+            further = passed + 2**power
+            reached = F.get(self.rows, further - 1) <= self.this_row
+            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+        return rows.withColumn(_SLICE, computed_once(passed))
+
+
+def _fields(struct: Column, names: Sequence[str]) -> Column:
+    return F.struct(*[struct[name].alias(name) for name in names])
+
+
+def _add(own: Column, earlier: Column) -> Column:
+    return own + F.zeroifnull(earlier)

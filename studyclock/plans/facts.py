@@ -1,12 +1,13 @@
 """What the source tables say about each study and each report.
 
-Every function here reduces a long table to one row per key with aggregates that combine partial
-results, so a key that holds much of the table has shrunk before it is shuffled or joined. Callers
-select the facts they need, and Spark drops the rest from the plan.
+Long tables are reduced to one row per key with aggregates that combine partial results, so a key
+that holds much of a table has shrunk before it is shuffled or joined. Callers select the facts they
+need, and Spark drops the rest from the plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from studyclock.functions.times import month_of, wall_clock
 from studyclock.operators.barrier import where_computed
 from studyclock.operators.latest import extremes, latest, stamped
 from studyclock.operators.skew import crowded_keys, spread_join
+from studyclock.operators.timeline import Timeline, along_timelines
 from studyclock.settings import DEFAULTS, Settings
 from studyclock.sources import Sources
 
@@ -149,10 +151,13 @@ def last_reporters(statuses: DataFrame) -> DataFrame:
     return reported.select("study_id", F.col("last_reporter.value").alias("last_reporter_id"))
 
 
-def status_events(statuses: DataFrame) -> DataFrame:
-    """The status rows that have a study and a status, without their repeated deliveries."""
+def along_status_histories(
+    statuses: DataFrame, calculate: Callable[[Timeline], DataFrame]
+) -> DataFrame:
+    """Apply `calculate` to each study's rows that have a status, in order and without repeats."""
     usable = statuses.where(F.col("study_fk").isNotNull() & F.col("status").isNotNull())
-    return usable.withColumnRenamed("study_fk", "study_id").distinct()
+    events = usable.withColumnRenamed("study_fk", "study_id")
+    return along_timelines(events, ["study_id"], ["created_at", "id"], calculate, drop_copies=True)
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from studyclock import audits, jobs
 from studyclock.jobs.backfill import CaseHistory
 from studyclock.jobs.load import working_tables
 from studyclock.jobs.pending_lists import SiteLists
-from studyclock.jobs.status_history import statuses_at
+from studyclock.jobs.status_history import status_intervals, statuses_at
 from studyclock.settings import DEFAULTS
 from studyclock.sinks.table import Table
 from studyclock.sources import Sources
@@ -100,3 +100,8 @@ def test_broken_keys_are_told_from_repeated_deliveries(spark, make_source):
     assert found["studies"] == (0, 1, 0, False)
     assert found["study_statuses"] == (0, 1, 0, True)
     assert found["ancillaries"] == (1, 1, 1, False)
+
+
+def test_intervals_of_ordinary_studies_take_a_single_shuffle(spark, sample, capsys):
+    status_intervals(Sources(spark, sample)["study_statuses"]).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

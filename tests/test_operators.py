@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from studyclock.operators import timeline
 from studyclock.operators.asof import join_next
 from studyclock.operators.calendar import fill_days, fill_hours
 from studyclock.operators.components import connected_components
@@ -18,12 +19,13 @@ from studyclock.operators.markov import expected_totals
 from studyclock.operators.pairs import frequent_pairs
 from studyclock.operators.sessions import merge_sessions, session_pieces
 from studyclock.operators.skew import crowded_keys, spread_join
-from studyclock.operators.timeline import MAX_CUTS, Timeline
+from studyclock.operators.timeline import along_timelines
 from studyclock.session import small_frame
 from tests.compare import assert_same_rows, by_key
 from tests.rows import at
 
 EVENT = "key bigint, created_at timestamp_ntz, id bigint, value bigint"
+IN_TIME = ["created_at", "id"]
 
 
 def random_events(count: int, seed: int) -> list[tuple]:
@@ -68,33 +70,41 @@ def test_latest_skips_nulls_and_breaks_ties_by_id(spark):
 
 
 @pytest.mark.parametrize("slice_rows", [1, 7, 10**9])
-def test_timeline_equals_the_plain_window(spark, slice_rows):
-    events = event_frame(spark, random_events(300, seed=1))
-    timeline = Timeline(events, ["key"], ["created_at", "id"], slice_rows)
-    rows = timeline.rows.withColumn("next", timeline.following())
-    rows = timeline.running_sum(rows, "sum", F.col("value"))
-    rows = timeline.running_max(rows, "max", F.col("value"))
-
-    window = Window.partitionBy("key").orderBy("created_at", "id")
-    plain = [F.lead("id"), F.lead("created_at"), F.sum("value"), F.max("value")]
+def test_timelines_equal_the_plain_window(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", slice_rows)
+    events, value = random_events(300, seed=1), F.col("value")
+
+    def calculate(line):
+        line = line.with_next("id", "created_at")
+        return line.with_running_sum("sum", value).with_running_max("max", value).rows
+
+    repeated = event_frame(spark, events + events[::3])
+    rows = along_timelines(repeated, ["key"], IN_TIME, calculate, drop_copies=True)
+
+    window = Window.partitionBy("key").orderBy(*IN_TIME)
+    plain = [F.lead("id"), F.lead("created_at"), F.sum(value), F.max(value)]
     assert_same_rows(
         rows.select("id", "next.id", "next.created_at", "sum", "max").collect(),
-        events.select("id", *[column.over(window) for column in plain]).collect(),
+        event_frame(spark, events).select("id", *[c.over(window) for c in plain]).collect(),
     )
 
 
-def test_timeline_splits_one_key_even_if_all_its_times_tie(shuffling_spark):
+def test_a_timeline_is_split_even_if_all_its_times_tie(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 50)
     events = event_frame(shuffling_spark, [(1, at(), id, 0) for id in range(4_000)])
-    timeline = Timeline(events, ["key"], ["created_at", "id"], slice_rows=50)
-    assert largest_share_of_a_task(timeline.rows.select(timeline.following())) < 0.25
-
-
-def test_timeline_copes_with_the_greatest_number_of_cuts(spark):
-    count = 2 * MAX_CUTS
-    events = spark.range(count).withColumn("key", F.lit(1))
-    timeline = Timeline(events, ["key"], ["id"], slice_rows=1)
-    rows = timeline.rows.withColumn("next", timeline.following())
-    rows = timeline.running_sum(rows, "n", F.lit(1))
+    rows = along_timelines(events, ["key"], IN_TIME, lambda line: line.with_next("id").rows)
+    assert largest_share_of_a_task(rows) < 0.25
+
+
+def test_timelines_cope_with_the_greatest_number_of_cuts(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 1)
+    count = 2 * timeline.MAX_CUTS
+    rows = along_timelines(
+        spark.range(count).withColumn("key", F.lit(1)),
+        keys=["key"],
+        order=["id"],
+        calculate=lambda line: line.with_next("id").with_running_sum("n", F.lit(1)).rows,
+    )
     assert rows.where("n = id + 1 and next.id = id + 1").count() == count - 1
 
 
@@ -129,11 +139,10 @@ def test_key_set_broadcasts_only_what_it_has_counted(spark, keys, max_broadcast,
 
 
 @pytest.mark.parametrize("slice_rows", [5, 10**9])
-def test_join_next_finds_the_first_strictly_later_event(spark, slice_rows):
+def test_join_next_finds_the_first_strictly_later_event(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", slice_rows)
     probes, events = ([e for e in random_events(150, seed) if e[0]] for seed in (3, 4))
-    joined = join_next(
-        event_frame(spark, probes), event_frame(spark, events), "key", "next", slice_rows
-    )
+    joined = join_next(event_frame(spark, probes), event_frame(spark, events), "key", "next")
     expected = {
         id: min([(t, i) for k, t, i, _ in events if k == key and t > time], default=(0, None))[1]
         for key, time, id, _ in probes
