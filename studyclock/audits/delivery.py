@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from studyclock.functions.times import duration_band, wall_clock, whole_minutes_between
 from studyclock.operators.stack import stack
-from studyclock.operators.timeline import along_timelines
 from studyclock.settings import SAMPLE_CLOCK
 from studyclock.sources import Source, Sources
 from studyclock.sources.schemas import KEYED_TABLES, LOGS, TIME_COLUMNS
 
+ID_BLOCK_BITS = 16
+
 LATENESS_BANDS = {
     "under_1h": timedelta(hours=1),
     "under_1d": timedelta(days=1),
@@ -55,8 +56,9 @@ def source_freshness(
 def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How late the rows of each table arrive, and so how far an incremental load must look back.
 
-    Ids are issued on arrival. A row is at least as late as its time is behind the newest time among
-    the rows with lower ids.
+    Ids are issued on arrival, so a row is as late as its time is behind the rows before it.
+    The middle time of three is taken, as any one of them may be late or misdated itself. Ids are
+    compared within blocks of a bounded size, whose first three rows count as on time.
     """
     tables = Sources(spark, source)
     arrivals = stack(
@@ -64,18 +66,19 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
         for table in KEYED_TABLES
         if table in TIME_COLUMNS
     )
-    time, newest = F.col("created_at"), F.col("newest")
-    compared = along_timelines(
-        arrivals,
-        keys=["table_name"],
-        order=["id"],
-        calculate=lambda feed: feed.with_running_max("newest", time).rows,
-        drop_copies=True,
-    )
-    lateness = duration_band(newest - time, LATENESS_BANDS, "later")
-    bands = compared.groupBy("table_name", lateness.alias("lateness")).agg(
-        F.count("*").alias("row_count"),
-        F.max(whole_minutes_between(time, newest)).alias("max_late_min"),
+    block = Window.partitionBy("table_name", F.shiftright("id", ID_BLOCK_BITS)).orderBy("id")
+    a, b, c = (F.lag("created_at", back).over(block) for back in (1, 2, 3))
+    middle = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+    time, arrived = F.col("created_at"), F.col("arrived_at")
+    bands = (
+        arrivals.distinct()
+        .withColumn("arrived_at", F.greatest(time, F.when(c.isNotNull(), middle)))
+        .withColumn("lateness", duration_band(arrived - time, LATENESS_BANDS, "later"))
+        .groupBy("table_name", "lateness")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max(whole_minutes_between(time, arrived)).alias("max_late_min"),
+        )
     )
     in_table = F.sum("row_count").over(Window.partitionBy("table_name"))
     return bands.withColumn("share", F.col("row_count") / in_table)

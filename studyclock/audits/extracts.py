@@ -12,6 +12,8 @@ from studyclock.session import small_frame
 from studyclock.sources import Source, Sources
 from studyclock.sources.schemas import FOREIGN_KEYS, SCHEMAS, TEXT, TIME, TIME_COLUMNS
 
+DIGEST_BYTES = 32
+
 
 def source_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, blanks, exact distinct values and longest text for each column of the growing tables.
@@ -31,32 +33,43 @@ def source_profile(spark: SparkSession, source: Source) -> DataFrame:
         row = [_cell(n, field) for n, (owner, field) in enumerate(fields) if owner == table]
         return tables[table].select(F.inline(F.array(*row)))
 
-    text, rows = F.col("text"), F.col("count")
-    is_null = text.isNull() & F.col("number").isNull()
-    values = stack(map(cells, TIME_COLUMNS)).groupBy("column", "number", "text").count()
+    number, rows = F.col("number"), F.col("count")
+    all_cells = stack(map(cells, TIME_COLUMNS))
+    values = all_cells.groupBy(*all_cells.columns).count()
     figures = values.groupBy("column").agg(
         F.sum(rows).alias("row_count"),
-        F.sum(F.when(is_null, rows)).alias("null_count"),
-        F.sum(F.when(F.trim(text) == "", rows)).alias("blank_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.max(F.length(text)).alias("max_length"),
+        F.sum(F.when(number.isNull(), rows)).alias("null_count"),
+        F.sum(F.when(F.col("is_blank"), rows)).alias("blank_count"),
+        F.count(number).alias("distinct_count"),
+        F.max(number).alias("max_length"),
     )
     return (
         columns.join(figures, "column", "left")
         .fillna(0, ["row_count", "null_count", "blank_count", "distinct_count"])
         .withColumn("blank_count", F.when(F.col("is_text"), F.col("blank_count")))
+        .withColumn("max_length", F.when(F.col("is_text"), F.col("max_length")).cast("int"))
         .drop("column", "is_text")
     )
 
 
 def _cell(column: int, field: StructField) -> Column:
-    """A value of any source type in one shape, without turning numbers and times into text."""
-    value, number, text = F.col(field.name), F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    """A value of any source type in one short shape: a `number`, for text its length and `content`.
+
+    Long text is replaced by its SHA-256 digest, so that it is not shuffled.
+    """
+    value, content, is_blank = F.col(field.name), F.lit(None).cast("binary"), F.lit(False)
     if field.dataType == TEXT:
-        text = value
+        number, is_blank = F.length(value).cast("bigint"), F.trim(value) == ""
+        digest = F.unhex(F.sha2(value, 8 * DIGEST_BYTES))
+        content = F.when(number > DIGEST_BYTES, digest).otherwise(value.cast("binary"))
     else:
         number = epoch_micros(value) if field.dataType == TIME else value
-    return F.struct(F.lit(column).alias("column"), number.alias("number"), text.alias("text"))
+    return F.struct(
+        F.lit(column).alias("column"),
+        number.alias("number"),
+        content.alias("content"),
+        is_blank.alias("is_blank"),
+    )
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,7 +1,13 @@
-WITH arrivals AS (
-    SELECT
-        table_name, epoch(max(time) OVER (PARTITION BY table_name ORDER BY id) - time) / 60 AS late
+WITH compared AS (
+    SELECT table_name, time, list_sort(list(time) OVER three_before) AS earlier
     FROM (SELECT DISTINCT * FROM $dated_rows WHERE id IS NOT NULL)
+    WINDOW three_before AS (
+        PARTITION BY table_name, id >> 16 ORDER BY id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING
+    )
+),
+arrivals AS (
+    SELECT table_name, if(len(earlier) = 3, greatest(epoch(earlier[2] - time) / 60, 0), 0) AS late
+    FROM compared
 )
 SELECT
     table_name,

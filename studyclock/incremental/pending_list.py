@@ -23,11 +23,12 @@ class PendingList:
     """The studies of all sites and months that were created but not closed before a cut.
 
     Args:
-        lookback: How late a study may reach the source and still be picked up by a later step.
-            Closing statuses are picked up however late they come.
+        lookback: How late a study or status may reach the source and still be picked up by a later
+            step. A step reads that far back, not the whole history. `late_arrival_profile` shows
+            how much is needed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lookback: timedelta = timedelta(days=7)):
+    def __init__(self, spark: SparkSession, path: str, lookback: timedelta = timedelta(days=30)):
         self._studies = KeyedTable(spark, f"{path}/studies", "study_id")
         self._changes = Table(spark, f"{path}/changes", partition=epoch_micros(F.col("cut_at")))
         self._lookback = lookback
@@ -66,19 +67,22 @@ class PendingList:
         return self._changes.read_or_empty(_CHANGE_COLUMNS)
 
     def _changes_at(self, tables: Sources, cut: datetime) -> DataFrame:
-        before_cut = F.col("created_at") < wall_clock(cut)
-        is_recent = before_cut & (F.col("created_at") >= wall_clock(self.cut - self._lookback))
+        is_old = F.col("created_at") < wall_clock(self.cut - self._lookback)
+        is_recent = ~is_old & (F.col("created_at") < wall_clock(cut))
         recent = facts.study_rows(tables).where(is_recent).select("study_id", "client_id")
         candidates = recent.withColumn("listed", F.lit(False)).unionByName(
             self.read().withColumn("listed", F.lit(True))
         )
-        statuses = KeySet(candidates, "study_id").narrow(tables["study_statuses"], "study_fk")
+        # A new study can have a closing status that is dated long before it.
+        log = tables["study_statuses"]
+        backdated = KeySet(recent, "study_id").narrow(log.where(is_old), "study_fk")
+        statuses = log.where(is_recent).unionByName(backdated)
 
         listed, pending = F.col("listed"), F.col("first_closed_at").isNull()
         return (
             candidates.groupBy("study_id")
             .agg(F.max("client_id").alias("client_id"), F.bool_or("listed").alias("listed"))
-            .join(facts.closings(statuses.where(before_cut)), "study_id", "left")
+            .join(facts.closings(statuses), "study_id", "left")
             .where(listed != pending)
             .select(
                 wall_clock(cut).alias("cut_at"),

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyclock.operators.stack import stack
 from studyclock.plans import facts
 from studyclock.session import checkpoint
 from studyclock.sources import Source, Sources
@@ -13,32 +12,27 @@ from studyclock.sources import Source, Sources
 # Every site and reader is credited with this many ordinary studies besides its own.
 PRIOR_STUDIES = 10
 
-_SWEEPS_PER_CHECKPOINT = 3
-
 
 def site_reader_tat_effects(spark: SparkSession, source: Source, sweeps: int = 10) -> DataFrame:
     """The factor by which each site and each reader stretches turnaround, other things being equal.
 
     The logarithm of turnaround, less the mean of its modality, is split into the effects of site
     and reader by backfitting: each sweep fits the sites given the readers, then the readers given
-    the sites. Studies are read once; the sweeps run on their sums per site and reader.
+    the sites. Studies are read once. The sweeps run on their sums per site and reader, so even the
+    busiest site has no more rows in them than there are readers.
     """
-    cells = _cells(Sources(spark, source))
-    readers = cells.select("reader_id", F.lit(0.0).alias("effect")).distinct()
-    for sweep in range(1, sweeps + 1):
-        sites = _effects(cells.join(readers.drop("studies"), "reader_id"), "client_id")
-        if sweep == sweeps or sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            sites = checkpoint(sites)
-        readers = _effects(cells.join(sites.drop("studies"), "client_id"), "reader_id")
+    cells = _cells(Sources(spark, source)).withColumn("reader_effect", F.lit(0.0))
+    for _ in range(sweeps):
+        cells = cells.withColumn("site_effect", _effect("client_id", given="reader_effect"))
+        cells = cells.withColumn("reader_effect", _effect("reader_id", given="site_effect"))
 
-    return stack(
-        effects.select(
-            F.lit(kind).alias("kind"),
-            F.col(key).alias("entity_id"),
-            "studies",
-            F.exp("effect").alias("tat_factor"),
-        )
-        for kind, key, effects in [("site", "client_id", sites), ("reader", "reader_id", readers)]
+    site = [F.lit("site"), "client_id", "site_effect"]
+    reader = [F.lit("reader"), "reader_id", "reader_effect"]
+    parties = F.stack(F.lit(2), *site, *reader).alias("kind", "entity_id", "effect")
+    return (
+        cells.select(parties, "studies")
+        .groupBy("kind", "entity_id")
+        .agg(F.sum("studies").alias("studies"), F.exp(F.max("effect")).alias("tat_factor"))
     )
 
 
@@ -56,17 +50,15 @@ def _cells(tables: Sources) -> DataFrame:
         (F.sum("total") / F.sum("studies")).alias("mean")
     )
     excess = F.col("total") - F.col("studies") * F.col("mean")
-    return checkpoint(
+    return (
         by_modality.join(means, F.col("modalities").eqNullSafe(F.col("modality")))
         .groupBy("client_id", "reader_id")
         .agg(F.sum("studies").alias("studies"), F.sum(excess).alias("excess"))
     )
 
 
-def _effects(cells: DataFrame, key: str) -> DataFrame:
-    """The effect of each `key`, from cells that carry the `effect` of their other party."""
-    unexplained = F.sum(F.col("excess") - F.col("studies") * F.col("effect"))
-    return cells.groupBy(key).agg(
-        F.sum("studies").alias("studies"),
-        (unexplained / (F.sum("studies") + PRIOR_STUDIES)).alias("effect"),
-    )
+def _effect(key: str, given: str) -> Column:
+    """The effect of a cell's `key`: the mean excess that the `given` effects leave unexplained."""
+    own_cells = Window.partitionBy(key)
+    unexplained = F.sum(F.col("excess") - F.col("studies") * F.col(given)).over(own_cells)
+    return unexplained / (F.sum("studies").over(own_cells) + PRIOR_STUDIES)

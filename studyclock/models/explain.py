@@ -56,7 +56,8 @@ def explain_breach_change(
     places = [F.when(_holds(segment), place) for place, segment in enumerate(segments, start=1)]
     position = F.coalesce(*places, F.lit(len(segments) + 1)).alias("position")
     counts = cells.groupBy(position).agg(*_sums())
-    return change.with_effects(_described(segments, cells).join(counts, "position"))
+    described = _described(segments, cells).join(counts, "position")
+    return change.with_effects(described).orderBy("position")
 
 
 class _Change:
@@ -76,11 +77,16 @@ class _Change:
         return now - before / self._number(self._before)
 
     def z_score(self) -> Column:
-        """The contribution in standard deviations, had studies fallen into the months by chance."""
+        """The contribution in standard deviations, had studies fallen into the months by chance.
+
+        The scatter is taken to be at least the network's. Else a few studies without any breach
+        would seem to have almost none, and outrank segments that matter.
+        """
         base = self._number(self._base)
         breaches = F.col("breaches_before") + F.col("breaches_now")
-        others = F.col("studies_before") + F.col("studies_now") - breaches
-        squares = breaches * (1 - base) ** 2 + others * base**2
+        studies = F.col("studies_before") + F.col("studies_now")
+        own = breaches * (1 - base) ** 2 + (studies - breaches) * base**2
+        squares = F.greatest(own, studies * base * (1 - base))
         variance = squares / self._number(self._before) / self._number(self._now)
         return F.try_divide(self.contribution(), F.sqrt(variance))
 

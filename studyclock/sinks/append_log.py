@@ -59,7 +59,8 @@ class AppendLog:
             return rows
         partitions, least, greatest = zip(*spans, strict=True)
         known = self.read(partitions).where(key.between(min(least), max(greatest)))
-        return rows.distinct().join(known, self._keys, "left_anti").select(*rows.columns)
+        once = rows.dropDuplicates(self._keys)
+        return once.join(known, self._keys, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Store rows whose keys `unseen` returned, sorted so that it can skip most of each file."""

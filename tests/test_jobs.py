@@ -105,3 +105,10 @@ def test_broken_keys_are_told_from_repeated_deliveries(spark, make_source):
 def test_intervals_of_ordinary_studies_take_a_single_shuffle(spark, sample, capsys):
     status_intervals(Sources(spark, sample)["study_statuses"]).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_one_misdated_row_does_not_make_the_rows_after_it_late(spark, make_source):
+    times = {0: at(days=90), 5: at(days=90), 9: at(days=-2)}
+    source = make_source(studies=[study(id, times.get(id, at(id))) for id in range(20)])
+    profile = audits.late_arrival_profile(spark, source)
+    assert by_key(profile, "lateness", "row_count") == {"under_1h": 19, "under_7d": 1}

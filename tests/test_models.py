@@ -145,6 +145,12 @@ def test_a_planted_slowdown_is_named_first_and_the_parts_add_up(spark, make_sour
     assert sum(row.studies_before + row.studies_now for row in rows) == len(studies)
 
 
+def test_no_segment_stands_out_in_a_month_in_which_nothing_changed(spark, large_sample):
+    rows = models.explain_breach_change(spark, large_sample).collect()
+    assert abs(rows[0].total_change) < 0.01
+    assert all(abs(row.z_score) < 4 for row in rows)
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_empty_tables_give_empty_results(spark, empty, name):
     assert getattr(models, name)(spark, empty).collect() == []
