@@ -19,9 +19,9 @@ def eligibility_rule_disagreements(spark: SparkSession, source: Source) -> DataF
 
     `cause` is 'several_exams' if the order lists more than one, else 'longer_name'.
     """
-    name, count = F.col("study_name"), F.col("study_count")
-    disagree = labels.loosely_eligible(name) & ~labels.strictly_eligible(name, count)
-    cause = F.when(count >= 2, "several_exams").otherwise("longer_name")
+    name, several = F.col("study_name"), F.col("several_exams")
+    disagree = labels.loosely_eligible(name) & ~labels.strictly_eligible(name, several)
+    cause = F.when(several, "several_exams").otherwise("longer_name")
     studies = facts.with_labels(facts.study_rows(Sources(spark, source)))
     return (
         where_computed(studies, disagree)

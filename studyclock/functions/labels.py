@@ -35,9 +35,9 @@ def _names_spine(study_name: Column) -> Column:
     return study_name.contains(SPINE) | study_name.rlike(SPINE_XRAY_IN_ANY_CASE)
 
 
-def strictly_eligible(study_name: Column, study_count: Column) -> Column:
+def strictly_eligible(study_name: Column, several_exams: Column) -> Column:
     """Whether an automated read is expected: one exam only, of the spine or named exactly."""
-    return (study_name.isin(*AUTOMATED_EXAMS) | _names_spine(study_name)) & (study_count < 2)
+    return (study_name.isin(*AUTOMATED_EXAMS) | _names_spine(study_name)) & ~several_exams
 
 
 def loosely_eligible(study_name: Column) -> Column:

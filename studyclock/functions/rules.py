@@ -37,6 +37,8 @@ _LIST_VALUE = rf'"list":\s*+({_ANY_VALUE})?'
 _CODE_VALUE = r'"mod_study":(?:"?([+-]?[0-9]+))?'
 _PRIORITY_VALUE = r'"priority":\s*+(?:"([^"]*+)")?'
 
+_LIST_OTHER_THAN_ONE_STRING = rf'"list"\s*+:\s*+\[(?!\s*+{_STRING}\s*+\])'
+
 
 def unescaped(rules: Column) -> Column:
     """`rules` without any backslash; '' for null."""
@@ -74,6 +76,12 @@ def exam_count(order: Column) -> Column:
     return F.coalesce(F.array_size(json_array(order["list"])), F.lit(0))
 
 
+def lists_several_exams(rules: Column) -> Column:
+    """Whether `exam_count` is two or more. Most orders plainly list one, and are not parsed."""
+    may_list_several = unescaped(rules).rlike(_LIST_OTHER_THAN_ONE_STRING)
+    return may_list_several & (exam_count(parsed_order(rules)) >= 2)
+
+
 def exam_names(order: Column) -> Column:
     """A parsed order's list, with null in the place of each element that is not a string."""
     return F.transform(json_array(order["list"]), json_string)

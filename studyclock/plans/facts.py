@@ -53,10 +53,11 @@ def reader_names(tables: Sources) -> DataFrame:
 def with_labels(studies: DataFrame) -> DataFrame:
     """Replace `rules` by the labels read from it. Do so before a shuffle: the text can be long."""
     text = F.col("rules")
-    eligible = labels.strictly_eligible(F.col("study_name"), F.col("study_count"))
+    eligible = labels.strictly_eligible(F.col("study_name"), F.col("several_exams"))
     return (
         studies.withColumn("study_name", rules.study_name(text))
         .withColumn("study_count", rules.exam_count(rules.parsed_order(text)))
+        .withColumn("several_exams", rules.lists_several_exams(text))
         .withColumn("modality", rules.modality(F.col("modalities"), text))
         .withColumn("report_type", labels.reader_type(eligible))
         .drop("rules")

@@ -13,6 +13,9 @@ from studyclock.sources.schemas import SCHEMAS
 class Feeds:
     """A landing folder in which new Parquet files of each table appear under `<table>/`.
 
+    Files must appear whole, and with a current modification time: Spark passes over those that are
+    more than a week older than the newest. The times in their rows may be of any age.
+
     Attributes:
         files_per_batch: How many files of a table one batch takes. The rest wait for the next.
     """

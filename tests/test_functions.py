@@ -89,14 +89,16 @@ def _at_path(document: str, *path: str):
 
 def test_damaged_orders_are_judged_as_a_strict_parser_judges_them(evaluate):
     texts = _damaged('{"mod_study":43,"list":["CT a",7,["b"],"c"],"note":{"k":[1.5,true]}}', 1_500)
+    texts += _damaged('{"a":{"list":["x"]},"list":["b,]c",0]}', 500)
 
     def parsed(column):
-        order = rules.parsed_order(column)
-        return F.struct(order.isNotNull(), rules.exam_names(order))
+        order, several = rules.parsed_order(column), rules.lists_several_exams(column)
+        return F.struct(order.isNotNull(), rules.exam_names(order), several)
 
-    for document, (is_object, names) in evaluate(parsed, texts).items():
+    for document, (is_object, names, several) in evaluate(parsed, texts).items():
         listed = _at_path(document, "list")
         assert is_object == isinstance(_at_path(document), dict), document
+        assert several == (isinstance(listed, list) and len(listed) >= 2), document
         if isinstance(listed, list):
             assert names == [name if isinstance(name, str) else None for name in listed], document
         else:
@@ -151,7 +153,7 @@ def test_the_strict_rule_of_eligibility_is_narrower_than_the_loose_one(evaluate)
     }
 
     def both(name, count):
-        return F.struct(labels.strictly_eligible(name, count), labels.loosely_eligible(name))
+        return F.struct(labels.strictly_eligible(name, count >= 2), labels.loosely_eligible(name))
 
     assert evaluate(both, expected, "string", "int") == expected
 

@@ -8,13 +8,36 @@ import pandas as pd
 import pytest
 
 from studyclock import models
-from studyclock.definitions import definition
-from tests.compare import by_key, connect
+from studyclock.definitions import definition, expand
+from tests.compare import assert_matches, by_key, connect
 from tests.rows import metric, report, study
 
 MARCH = datetime(2024, 3, 1)
 SHARES = ["xray_share", "ct_share", "mri_share", "nm_share", "night_share"]
 
+# The rows that each model scores, with their true outcome.
+SCORED_ROWS = {
+    models.predict_tat_breach: """
+        SELECT study_id, CAST(tat_min > limit_min AS INTEGER) AS breached
+        FROM $timed_studies WHERE date >= '2024-03-01' AND limit_min IS NOT NULL""",
+    models.predict_tat_minutes: """
+        SELECT study_id, if(tat_min >= 0, tat_min, NULL) AS tat_min
+        FROM $timed_studies WHERE date >= '2024-03-01'""",
+    models.predict_qc_rejection: """
+        SELECT id AS report_id, if(is_checked, CAST(is_rejected AS INTEGER), NULL) AS rejected
+        FROM $judged_reports WHERE created_at >= '2024-03-01'""",
+}
+
+SITE_PROFILES = """
+    SELECT
+        client_fk AS client_id, count(*) AS studies,
+        count(*) FILTER (modalities = 'XRAY') / count(*) AS xray_share,
+        count(*) FILTER (modalities = 'CT') / count(*) AS ct_share,
+        count(*) FILTER (modalities = 'MRI') / count(*) AS mri_share,
+        count(*) FILTER (modalities = 'NM') / count(*) AS nm_share,
+        count(*) FILTER (hour(created_at) NOT BETWEEN 8 AND 19) / count(*) AS night_share
+    FROM studies WHERE client_fk IS NOT NULL GROUP BY client_fk HAVING count(*) >= 10"""
+
 
 def area_under_curve(label: pd.Series, score: pd.Series) -> float:
     positives, negatives = (label == 1).sum(), (label == 0).sum()
@@ -71,6 +94,8 @@ def test_a_prediction_does_not_see_its_outcome(
     old_outcomes = [row for row in messy_rows[outcomes] if row[link] in old]
     blind = make_source(**messy_rows | {outcomes: old_outcomes})
     seeing, unseeing = predict(spark, messy), predict(spark, blind)
+    assert_matches(seeing.drop(column), expand(SCORED_ROWS[predict]), messy)
+
     key = seeing.columns[0]
     predictions = by_key(seeing, key, column)
     assert predictions and all(0 <= value < float("inf") for value in predictions.values())
@@ -110,8 +135,10 @@ def test_the_forecast_covers_every_earlier_site_and_ignores_its_own_days(spark,
 
 @pytest.mark.parametrize("tables", ["messy", "sample", "large_sample"])
 def test_each_site_is_in_the_segment_with_the_nearest_centre(spark, request, tables):
-    sites = models.site_segments(spark, request.getfixturevalue(tables)).toPandas()
-    assert sites.studies.min() >= 10
+    folder = request.getfixturevalue(tables)
+    segmented = models.site_segments(spark, folder)
+    assert_matches(segmented.drop("segment"), SITE_PROFILES, folder)
+    sites = segmented.toPandas()
     assert list(sites.sort_values("client_id").segment.unique()) == [1, 2, 3, 4]
 
     profiles, centres = sites[SHARES].to_numpy(), sites.groupby("segment")[SHARES].mean().to_numpy()
