@@ -70,12 +70,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     config = options.config
     job = STREAMS[options.job](spark, options.destination, config.source, config.settings)
-    job.start(Feeds(spark, options.landing), options.every).awaitTermination()
+    feeds = Feeds(spark, options.landing, options.files_per_batch)
+    job.start(feeds, options.every).awaitTermination()
     return 0
 
 
-def _obsolete(spark: SparkSession, options: argparse.Namespace) -> int:
-    for folder in Table(spark, options.table).obsolete_folders():
+def _folders(spark: SparkSession, options: argparse.Namespace) -> int:
+    table = Table(spark, options.table)
+    for folder in table.obsolete_folders() if options.obsolete else table.current_folders():
         print(folder)
     return 0
 
@@ -115,9 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--landing", required=True, help="where new files of each table appear")
     command.add_argument("--destination", required=True, help="the folder of the stream's tables")
     command.add_argument("--every", help="such as '1 minute'; else it ends when it has caught up")
+    command.add_argument("--files-per-batch", type=int, default=Feeds.files_per_batch)
     command.set_defaults(action=_stream)
 
-    command = commands.add_parser("obsolete", help="list the folders that a table no longer uses")
+    command = commands.add_parser("folders", help="list the folders that hold a table's rows")
     command.add_argument("table", help="the folder of the table")
-    command.set_defaults(action=_obsolete)
+    command.add_argument("--obsolete", action="store_true", help="list the unused ones instead")
+    command.set_defaults(action=_folders)
     return parser

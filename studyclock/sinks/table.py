@@ -138,9 +138,13 @@ class Table:
 
     def point_view(self, view: str) -> None:
         """Point a catalog view at the current rows of an unpartitioned table, for SQL clients."""
-        path = (self.folder / self.current().folders[_WHOLE]).replace("`", "``")
+        (path,) = (folder.replace("`", "``") for folder in self.current_folders())
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
+    def current_folders(self) -> list[str]:
+        """The folders that hold the current rows, for tools that read plain files."""
+        return sorted(self.folder / folder for folder in self.current().folders.values())
+
     def obsolete_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention job to expire."""
         used = set(self.current().folders.values())

@@ -49,15 +49,18 @@ def test_refresh_ends_with_an_error_status_if_a_report_failed(spark, tmp_path):
     assert main(["refresh", *config, "--destination", str(tmp_path)]) == 1
 
 
-def test_run_writes_a_result_and_obsolete_lists_what_it_replaced(spark, config, tmp_path, capsys):
+def test_run_writes_a_result_and_folders_lists_what_it_replaced(spark, config, tmp_path, capsys):
     command = ["run", "report_pending_cases", *config, *CLOCK, "--destination", str(tmp_path)]
     assert main([*command, "--output", f"{tmp_path}/result"]) == 0
     assert [row.study_id for row in spark.read.parquet(f"{tmp_path}/result").collect()] == [1]
     (first_write,) = (tmp_path / "report_pending_cases/data").iterdir()
+    listing = ["folders", f"{tmp_path}/report_pending_cases"]
+    main(listing)
+    assert capsys.readouterr().out == f"{first_write}\n"
 
     main(command)
     assert "Elm Clinic" in capsys.readouterr().out
-    main(["obsolete", f"{tmp_path}/report_pending_cases"])
+    main([*listing, "--obsolete"])
     assert capsys.readouterr().out == f"{first_write}\n"
 
 
