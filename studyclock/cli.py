@@ -13,10 +13,11 @@ from pyspark.sql import SparkSession
 from studyclock import analytics, audits, jobs, models, plans, streaming
 from studyclock.config import Config
 from studyclock.jobs.destination import FAILED, Destination
+from studyclock.jobs.load import WorkingTables
 from studyclock.jobs.refresh import refresh
 from studyclock.session import build_session
 from studyclock.sinks.table import Table
-from studyclock.sources import Feeds
+from studyclock.sources import Feeds, Source
 
 JOBS = {
     name: getattr(package, name)
@@ -46,7 +47,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     config = options.config
     destination = Destination(spark, options.destination, options.sheets, options.database)
     clock = options.clock or config.now()
-    outcomes = refresh(config.source, destination, clock, config.settings, config.retry)
+    outcomes = refresh(_source(spark, options), destination, clock, config.settings, config.retry)
     return int(any(outcome.status == FAILED for outcome in outcomes))
 
 
@@ -59,7 +60,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         "destination": options.destination,
     }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    rows = job(spark, config.source, **taken)
+    rows = job(spark, _source(spark, options), **taken)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -82,6 +83,10 @@ def _folders(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    return WorkingTables(spark, options.loaded) if options.loaded else options.config.source
+
+
 def _config(path: str) -> Config:
     try:
         return Config.read(path)
@@ -92,21 +97,22 @@ def _config(path: str) -> Config:
 def _parser() -> argparse.ArgumentParser:
     configured = argparse.ArgumentParser(add_help=False)
     configured.add_argument("--config", type=_config, required=True, help="a TOML file")
-    clocked = argparse.ArgumentParser(add_help=False, parents=[configured])
-    clocked.add_argument("--clock", type=datetime.fromisoformat, help="run as if at this time")
+    batch = argparse.ArgumentParser(add_help=False, parents=[configured])
+    batch.add_argument("--clock", type=datetime.fromisoformat, help="run as if at this time")
+    batch.add_argument("--loaded", help="read the tables that load_source_tables stored there")
 
     parser = argparse.ArgumentParser(prog="studyclock", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job and stream")
 
-    command = commands.add_parser("refresh", parents=[clocked], help="publish all four reports")
+    command = commands.add_parser("refresh", parents=[batch], help="publish all four reports")
     command.add_argument("--destination", required=True, help="the folder of the reports")
     form = command.add_mutually_exclusive_group()
     form.add_argument("--sheets", action="store_true", help="publish CSV instead of Parquet")
     form.add_argument("--database", help="keep a view of each report in this catalog database")
     command.set_defaults(action=_refresh)
 
-    command = commands.add_parser("run", parents=[clocked], help="run one batch job")
+    command = commands.add_parser("run", parents=[batch], help="run one batch job")
     command.add_argument("job", choices=JOBS, metavar="JOB")
     command.add_argument("--destination", help="the folder of the job's tables, if it keeps any")
     command.add_argument("--output", help="a new folder for the result; else its top is shown")

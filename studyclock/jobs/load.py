@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,26 @@ FILE_ORDER = {
 }
 
 
+class WorkingTables(Mapping[str, DataFrame]):
+    """The loaded tables in a folder, as a source for any other job. Each is opened on demand."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def table(self, name: str) -> Table:
+        return Table(self._spark, f"{self._folder}/{name}", order=FILE_ORDER.get(name, ()))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(SCHEMAS)
+
+
 def load_source_tables(
     spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
@@ -38,27 +59,22 @@ def load_source_tables(
     Raises:
         SchemaMismatch: Before anything is written, so that no load is left half old and half new.
     """
-    destination = destination or new_folder(spark, "working-tables")
+    stored = WorkingTables(spark, destination or new_folder(spark, "working-tables"))
     extracts = Sources(spark, source)
 
     def store(table: str) -> None:
         rows = extracts[table].dropDuplicates(["id"]) if table in LOGS else extracts[table]
-        Table(spark, f"{destination}/{table}", order=FILE_ORDER.get(table, ())).replace(rows)
+        stored.table(table).replace(rows)
 
     with ThreadPoolExecutor(PARALLEL_LOADS) as pool:
         for step in (extracts.checked, store):
             pending = [pool.submit(inheritable_thread_target(spark)(step), t) for t in SCHEMAS]
             for future in pending:
                 future.result()
-    return _row_counts(extracts, working_tables(spark, destination))
-
-
-def working_tables(spark: SparkSession, destination: str) -> dict[str, DataFrame]:
-    """The loaded tables, as a source for any other job."""
-    return {table: Table(spark, f"{destination}/{table}").read() for table in SCHEMAS}
+    return _row_counts(extracts, stored)
 
 
-def _row_counts(extracts: Sources, stored: dict[str, DataFrame]) -> DataFrame:
+def _row_counts(extracts: Sources, stored: WorkingTables) -> DataFrame:
     # One bare row per table keeps the empty ones in the result.
     parts = [small_frame(extracts.spark, [[table] for table in SCHEMAS], "table_name string")]
     for table, rows in stored.items():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studyclock.sinks.table import Table, Tags
 
+# These two decide where a stored row is looked for. Tables must be rebuilt if they are changed.
 BLOCK_BITS = 20
 PARTITIONS = 4_096
 

@@ -1,7 +1,8 @@
 """Alerts from a feed whose rows are looked up in the plain tables.
 
 The lookup is made per batch, not as a stream-static join, which would scan the whole table each
-time. A batch knows its keys, and reads only the part of the table that can hold them.
+time. A batch knows its keys, and reads only the part of the table that can hold them. A row whose
+study or report is not in the table by then counts as unknown, so keep the tables ahead of the feed.
 """
 
 from __future__ import annotations

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import time
 from pathlib import Path
 
 import pytest
@@ -18,9 +17,6 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # PySpark turns collected times into datetimes by way of the machine's zone.
-    os.environ["TZ"] = "UTC"
-    time.tzset()
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")

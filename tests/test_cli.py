@@ -64,6 +64,13 @@ def test_run_writes_a_result_and_folders_lists_what_it_replaced(spark, config, t
     assert capsys.readouterr().out == f"{first_write}\n"
 
 
+def test_a_job_can_read_the_loaded_tables_instead_of_the_extracts(config, tmp_path, capsys):
+    assert main(["run", "load_source_tables", *config, "--destination", f"{tmp_path}/loaded"]) == 0
+    no_extracts = write_config(tmp_path, str(tmp_path / "nowhere"))
+    assert main(["run", "study_labels", *no_extracts, "--loaded", f"{tmp_path}/loaded"]) == 0
+    assert capsys.readouterr().out.count("CT Brain") == 2
+
+
 def test_stream_catches_up_and_ends(spark, config, tmp_path):
     deliver(tmp_path, "reports", [report(5, 1)])
     folders = ["--landing", str(tmp_path), "--destination", f"{tmp_path}/latest"]

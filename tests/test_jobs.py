@@ -6,7 +6,7 @@ import pytest
 
 from studyclock import audits, jobs
 from studyclock.jobs.backfill import CaseHistory
-from studyclock.jobs.load import working_tables
+from studyclock.jobs.load import WorkingTables
 from studyclock.jobs.pending_lists import SiteLists
 from studyclock.jobs.status_history import status_intervals, statuses_at
 from studyclock.settings import DEFAULTS
@@ -22,7 +22,7 @@ FEBRUARY = datetime(2024, 2, 10)
 def test_loading_twice_stores_every_value_unchanged_and_each_log_row_once(spark, messy, tmp_path):
     for _ in range(2):
         jobs.load_source_tables(spark, messy, str(tmp_path))
-    for table, stored in working_tables(spark, str(tmp_path)).items():
+    for table, stored in WorkingTables(spark, str(tmp_path)).items():
         given = [tuple(row.values()) for row in read_rows(messy, table)]
         assert_same_rows(stored.collect(), set(given) if table in LOGS else given)
 
