@@ -2,35 +2,61 @@
 
 from __future__ import annotations
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Some 50 MB as a broadcast hash table of bigints.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A stretch without keys is worth a filter if it can hold a few Parquet pages.
+MIN_GAP = 100_000
+MAX_GAPS = 8
+_CELLS = 4_096
+
 
 class KeySet:
     """A column of bigint keys, measured once so that it can filter several tables.
 
     Reports cover one month, their logs the whole history. A shuffled semi join would move every
-    log row and put a crowded key into one task. So the log is cut to the range of the keys, which
-    lets Parquet skip row groups, and to the keys themselves only if they are few enough to
+    log row and put a crowded key into one task. So the log is cut to the ranges of the keys, which
+    lets Parquet skip what lies outside, and to the keys themselves only if they are few enough to
     broadcast. What remains beyond the keys is pre-aggregated and drops out in the caller's join.
     """
 
-    def __init__(self, rows: DataFrame, column: str, max_broadcast: int | None = None):
-        self._keys = rows.select(F.col(column).alias("key"))
-        self._max_broadcast = max_broadcast or MAX_BROADCAST_KEYS
+    def __init__(self, rows: DataFrame, column: str):
+        self._keys = rows.select(F.col(column).alias("key")).where(F.col("key").isNotNull())
         self.size, self._least, self._greatest = self._keys.agg(
             F.count("key"), F.min("key"), F.max("key")
         ).first()
+        self._gaps = self._widest_gaps() if self.size else []
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """All rows whose `column` is one of the keys, and possibly some others."""
         if self.size == 0:
             return rows.where(F.lit(False))
-        in_range = rows.where(F.col(column).between(self._least, self._greatest))
-        if self.size > self._max_broadcast:
+        key = F.col(column)
+        in_range = rows.where(key.between(self._least, self._greatest))
+        for before, after in self._gaps:
+            in_range = in_range.where((key <= before) | (key >= after))
+        if self.size > MAX_BROADCAST_KEYS:
             return in_range
         keys = F.broadcast(self._keys.select(F.col("key").alias(column)))
         return in_range.join(keys, column, "left_semi").select(*rows.columns)
+
+    def _widest_gaps(self) -> list[tuple[int, int]]:
+        """The keys on either side of the longest stretches without any.
+
+        One stray key would otherwise widen the range over the whole history. The stretches are read
+        off a histogram with a fixed number of cells.
+        """
+        span = self._greatest - self._least
+        if span < MIN_GAP:
+            return []
+        cell = F.shiftright("key", (span // _CELLS).bit_length())
+        cells = self._keys.groupBy(cell).agg(F.min("key").alias("low"), F.max("key").alias("high"))
+        gaps = [(a.high, b.low) for a, b in pairwise(sorted(cells.collect()))]
+        widest = nlargest(MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+        return [(before, after) for before, after in widest if after - before >= MIN_GAP]

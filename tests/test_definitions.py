@@ -18,6 +18,7 @@ def folder(request):
     with pytest.MonkeyPatch.context() as patch:
         if request.param == "messy":
             patch.setattr(keyset, "MAX_BROADCAST_KEYS", 10)
+            patch.setattr(keyset, "MIN_GAP", 100)
             patch.setattr(skew, "CROWDED_ROWS", 20)
             patch.setattr(timeline, "SLICE_ROWS", 40)
         yield request.getfixturevalue(request.param)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from studyclock.operators import timeline
+from studyclock.operators import keyset, timeline
 from studyclock.operators.asof import join_next
 from studyclock.operators.calendar import fill_days, fill_hours
 from studyclock.operators.components import connected_components
@@ -133,11 +133,20 @@ def test_spread_join_shares_a_crowded_key_among_tasks(shuffling_spark, content):
     [([2, 5, None], 2, [2, 5]), ([2, 5], 1, [2, 3, 4, 5]), ([], 2, [])],
     ids=["few keys", "too many to broadcast", "no keys"],
 )
-def test_key_set_broadcasts_only_what_it_has_counted(spark, keys, max_broadcast, kept):
-    key_set = KeySet(small_frame(spark, [(key,) for key in keys], "k bigint"), "k", max_broadcast)
+def test_key_set_broadcasts_only_what_it_has_counted(spark, monkeypatch, keys, max_broadcast, kept):
+    monkeypatch.setattr(keyset, "MAX_BROADCAST_KEYS", max_broadcast)
+    key_set = KeySet(small_frame(spark, [(key,) for key in keys], "k bigint"), "k")
     assert sorted(row.id for row in key_set.narrow(spark.range(9), "id").collect()) == kept
 
 
+@pytest.mark.parametrize("strays", [[0, 9_000_000], [-(2**63), 2**63 - 1]])
+def test_stray_keys_do_not_widen_the_range_of_a_key_set(spark, monkeypatch, strays):
+    monkeypatch.setattr(keyset, "MAX_BROADCAST_KEYS", 1)
+    keys = small_frame(spark, [(key,) for key in [*strays, 500_000, 500_002]], "k bigint")
+    kept = KeySet(keys, "k").narrow(spark.range(1_000_000).union(keys), "id")
+    assert {row.id for row in kept.collect()} == {*strays, 500_000, 500_001, 500_002}
+
+
 @pytest.mark.parametrize("slice_rows", [5, 10**9])
 def test_join_next_finds_the_first_strictly_later_event(spark, monkeypatch, slice_rows):
     monkeypatch.setattr(timeline, "SLICE_ROWS", slice_rows)
