@@ -12,6 +12,15 @@ from studyclock.operators.latest import extremes
 from studyclock.plans.facts import milestone_rows
 from studyclock.sinks.keyed import KeyedTable
 
+STORED_MILESTONES = (
+    "first_status_at",
+    "first_assigned_at",
+    "first_closed_at",
+    "last_completed_at",
+    "last_reporter",
+    "last_status",
+)
+
 
 class StatusMilestones:
     """Each study's milestones, so that nothing has to reread the status log for them."""
@@ -21,8 +30,8 @@ class StatusMilestones:
 
     def merge(self, statuses: DataFrame) -> None:
         """Take in a batch of `study_statuses` rows."""
-        changes = milestone_rows(statuses).where(F.col("study_id").isNotNull())
-        self.table.merge(changes, lambda rows: extremes(rows, "study_id"))
+        changes = milestone_rows(statuses).select("study_id", *STORED_MILESTONES)
+        self.table.merge(changes.dropna(subset="study_id"), lambda rows: extremes(rows, "study_id"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(

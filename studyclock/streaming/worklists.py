@@ -33,6 +33,9 @@ class _Worklist(StreamJob):
     def _state(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.destination}/state", "study_id")
 
+    def read(self) -> DataFrame:
+        return self.listed.read()
+
     def _state_rows(self, streams: Streams, *milestones: str) -> DataFrame:
         studies = streams["studies"].select(
             F.col("id").alias("study_id"), F.col("client_fk").alias("client_id"), "created_at"
@@ -42,7 +45,10 @@ class _Worklist(StreamJob):
 
     def _merge_state(self, rows: DataFrame) -> list[str]:
         rows = rows.where(F.col("study_id").isNotNull())
-        return self._state.merge(rows, lambda merged: extremes(merged, "study_id"))
+        return self._state.merge(rows, self._fold)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return extremes(rows, "study_id")
 
 
 class PendingCases(_Worklist):
@@ -71,8 +77,11 @@ class PendingCases(_Worklist):
         )
         self.listed.replace_partitions(pending, clear=touched)
 
-    def read(self) -> DataFrame:
-        return self.listed.read()
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Most studies are closed, and of those nothing else needs to be remembered."""
+        is_open = F.col("first_closed_at").isNull()
+        details = ("client_id", "created_at", "first_status_at", "last_status")
+        return super()._fold(rows).withColumns({n: F.when(is_open, F.col(n)) for n in details})
 
 
 class UnassignedAlerts(_Worklist):
@@ -111,9 +120,6 @@ class UnassignedAlerts(_Worklist):
         )
         self.listed.replace_partitions(alerts, touched, {"clock": clock.isoformat()})
 
-    def read(self) -> DataFrame:
-        return self.listed.read()
-
 
 def _due_since(clock: datetime) -> Column:
     """Whether the deadline had not passed at `clock`, in a form that lets scans skip old files."""
