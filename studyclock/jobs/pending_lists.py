@@ -60,8 +60,8 @@ class SiteLists(Table):
         return self.read([str(client_id)])
 
     def _deal_out(self, rows: DataFrame) -> DataFrame:
-        """Most lists are short, and creating their files is the work, so all tasks get some."""
-        return rows.repartitionByRange(shuffle_partitions(self.spark), PART, "study_id")
+        """Split the long lists, and scatter the short ones, whose files are most of the work."""
+        return rows.repartitionByRange(shuffle_partitions(self.spark), F.xxhash64(PART), "study_id")
 
 
 def publish_site_reports(
