@@ -1,8 +1,9 @@
 """Cut a corpus into shards that all have its mixture of sources, on built-in functions alone.
 
 The rows of each source are shuffled by a seeded hash, and the r-th of n gets the fractional rank
-(r + 1/2) / n. Sorting all rows by that fraction interleaves the sources in proportion, so any
-stretch of the order, and hence any shard, holds its share of each.
+(r + u) / n. Sorting all rows by that fraction interleaves the sources in proportion, so any stretch
+of the order, and hence any shard, holds its share of each. The offset u between 0 and 1 is drawn
+for each source, as all sources of one row would otherwise meet in the same shard.
 """
 
 from __future__ import annotations
@@ -30,17 +31,12 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     drawn = settle(drawn.withColumn("tie", _content()))
 
     ranked = with_running_total(drawn, F.lit(1), ["draw", "tie"], ["group"])
-    fraction = (F.col("before") + 0.5) / F.col("total")
-    # Sources of equal size tie in every fraction. A hash of the source orders them, and cuts the
-    # cell in the middle, where all sources of one row meet.
-    turn = F.xxhash64(F.lit(seed), "group")
-    middle = F.when(fraction == 0.5, hash_cell(spark, turn)).otherwise(cell_count(spark))
-    cell = F.struct(F.floor(fraction * cell_count(spark)).alias("range"), middle.alias("middle"))
-    ranked = ranked.select(
-        "row", "group", fraction.alias("fraction"), turn.alias("turn"), cell.alias("cell")
-    )
-
-    placed = with_running_total(settle(ranked), F.lit(1), ["fraction", "turn", "group"])
+    offset = F.xxhash64(F.lit(seed), "group") / 2.0**64 + 0.5
+    fraction = ((F.col("before") + offset) / F.col("total")).alias("fraction")
+    cell = F.floor(F.col("fraction") * cell_count(spark))
+    ranked = settle(ranked.select("row", "group", fraction).withColumn("cell", cell))
+
+    placed = with_running_total(ranked, F.lit(1), ["fraction", "group"])
     shard = _quotient(F.col("before") * n_shards, F.col("total"))
     first = _quotient(shard * F.col("total") + n_shards - 1, F.lit(n_shards))
     row = F.col("row").withField("shard", shard.cast("int"))
