@@ -4,7 +4,8 @@ Texts become 64-bit fingerprints inside the scan, and equal fingerprints are han
 bits cut into `max_distance + 2` blocks, two close fingerprints agree in at least two blocks. So
 each choice of two blocks shards the fingerprints, and one needs to probe only the trees of its own
 shards. A crowded shard has several trees of bounded size, and each is sent to all the shard's
-probes. That is a join: Spark broadcasts the trees while their measured size allows it.
+probes: by a broadcast while the trees' measured size allows it, and else through a shuffle.
+A fingerprint that is alone in all its shards, as most are, is in no tree.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from studyclock.llm import bk_tree
 from studyclock.llm.batches import Batches, as_values, from_values, in_pieces, map_batches
 from studyclock.llm.corpus import KEY_TYPE, document_key, keyed_bytes, wrapped
-from studyclock.llm.steps import settle
+from studyclock.llm.steps import fits_broadcast, settle
 from studyclock.llm.union_find import FOREST, forest, merge_forests
 from studyclock.operators.skew import spread_join
 
 HASH_SEED = 42
 TREE_SIZE = 4096
+_TREE = "shard long, part int, parts int, values array<long>, back array<int>, edge array<tinyint>"
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -42,7 +44,9 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
-def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def simhash_groups(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """For each row: `doc_id`, `fingerprint` and `component_id`, the least id that it is linked to.
 
     Fingerprints link at up to `max_distance` differing bits, and no link is missed. Null and empty
@@ -71,8 +75,12 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     trees = settle(map_batches(_parts(distinct, max_distance), _grow_trees, _TREE))
     probes = trees.select("shard", F.col("part").alias("own"), F.col("values").alias("probes"))
     probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), "own")))
-    copies = trees.withColumn("own", F.explode(F.sequence("part", F.col("parts") - 1)))
-    met = probes.join(copies, ["shard", "part", "own"]).select("values", "back", "edge", "probes")
+    if fits_broadcast(trees, 128 + 16 * F.size("values")):
+        met = probes.join(F.broadcast(trees), ["shard", "part"])
+    else:
+        copies = trees.withColumn("own", F.explode(F.sequence("part", F.col("parts") - 1)))
+        met = probes.join(copies, ["shard", "part", "own"])
+    met = met.select("values", "back", "edge", "probes")
     return merge_forests(map_batches(met, partial(_probe_trees, radius=max_distance), FOREST))
 
 
@@ -122,9 +130,6 @@ def _parts(distinct: DataFrame, max_distance: int) -> DataFrame:
     return grouped.agg(F.collect_list("fingerprint").alias("values"))
 
 
-_TREE = "shard long, part int, parts int, values array<long>, back array<int>, edge array<tinyint>"
-
-
 def _grow_trees(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         values, bounds = as_values(batch["values"])
@@ -134,8 +139,8 @@ def _grow_trees(batches: Batches) -> Iterator[tuple]:
 
 def _probe_trees(batches: Batches, radius: int) -> Iterator[tuple]:
     for batch in batches:
-        (values, bounds), (back, _), (edge, _), (probes, probe_bounds) = map(as_values, batch.columns)
-        roots = np.repeat(bounds[:-1], np.diff(probe_bounds))
+        (values, bounds), (back, _), (edge, _), (probes, by_tree) = map(as_values, batch.columns)
+        roots = np.repeat(bounds[:-1], np.diff(by_tree))
         nodes = tops = np.empty(0, np.int64)
         for a, b in bk_tree.search(values, back, edge, probes, roots, radius):
             if (a != b).any():

@@ -9,7 +9,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from studyclock.llm import bk_tree, queries, simhash, union_find
+from studyclock.llm import bk_tree, queries, simhash, steps, union_find
 from studyclock.operators import skew
 from studyclock.session import small_frame
 from tests.compare import assert_same_rows
@@ -47,7 +47,7 @@ def test_a_search_finds_all_close_values_of_its_own_tree(trees, radius):
     roots = np.repeat(bounds[:-1], np.diff(bounds))
     found = bk_tree.search(values, *bk_tree.grow(values, bounds), values + 1, roots, radius)
     expected = [(a + 1, b) for tree in trees for a in tree for b in tree if close(a + 1, b, radius)]
-    assert sorted(pair for a, b in found for pair in zip(a.tolist(), b.tolist())) == sorted(expected)
+    assert_same_rows((pair for a, b in found for pair in zip(a.tolist(), b.tolist())), expected)
 
 
 def test_a_long_chain_scattered_over_tasks_becomes_one_component(spark, monkeypatch):
@@ -57,13 +57,14 @@ def test_a_long_chain_scattered_over_tasks_becomes_one_component(spark, monkeypa
     assert_same_groups(dict(union_find.merge_forests(forests).collect()), links)
 
 
-@pytest.mark.parametrize("radius", [1, 3])
-def test_no_link_is_lost_between_the_trees_of_a_crowded_shard(spark, monkeypatch, radius):
+@pytest.mark.parametrize(("radius", "limit"), [(1, 2**20), (3, 0)], ids=["broadcast", "shuffled"])
+def test_no_link_is_lost_between_the_trees_of_a_crowded_shard(spark, monkeypatch, radius, limit):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", limit)
     monkeypatch.setattr(simhash, "TREE_SIZE", 16)
     monkeypatch.setattr(skew, "CROWDED_ROWS", 20)
     pick = random.Random(radius)
     centres = [pick.getrandbits(64) for _ in range(3)]
-    flips = [sum(1 << bit for bit in pick.sample(range(64), pick.randint(1, 4))) for _ in range(600)]
+    flips = [sum(1 << n for n in pick.sample(range(64), pick.randint(1, 4))) for _ in range(600)]
     values = {(pick.choice(centres) ^ flipped) - 2**63 for flipped in flips}
     table = small_frame(spark, [[value] for value in values], "fingerprint long")
     links = [pair for pair in combinations(values, 2) if close(*pair, radius)]
