@@ -4,7 +4,7 @@ A pass hashes each vector to the signs of 63 random projections and sorts by the
 vectors share long prefixes, so each is compared only with a window of its neighbours (Charikar,
 "Similarity estimation techniques from rounding algorithms", STOC 2002). The pairs that the exact
 cosine confirms are united across the passes. A window cannot show all links of a group that is
-larger than itself, so they are afterwards counted exactly within each group, tile by tile.
+larger than itself, so they are afterwards counted exactly within each group, without listing them.
 """
 
 from __future__ import annotations
@@ -16,18 +16,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.llm.batches import Batches, map_batches, runs, whole_groups
 from studyclock.llm.steps import settle, with_running_total
 from studyclock.llm.union_find import FOREST, forest, merge_forests
+from studyclock.operators.barrier import computed_once
 from studyclock.operators.skew import spread_join
 from studyclock.operators.stack import stack
 
 TILE_SIZE = 1024
 _PASSES_AT_ONCE = 4
 _BITS = 63
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -120,20 +122,57 @@ def _connect(distinct: DataFrame, search: Search) -> DataFrame:
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """For each `node` its `component_id` and the rows that it `reached`, its own included."""
+    """For each `node` its `component_id` and the rows that it `reached`, its own included.
+
+    A group's core needs no comparisons, so a flood of near copies costs linear time. The rim is
+    cut into tiles of bounded size, and each meets every tile of its group in a task of its own.
+    """
+    members, in_core = _with_core(members, threshold), F.col("in_core")
     components = members.groupBy("root").agg(
-        F.min("least").alias("component_id"), F.ceil(F.count("*") / TILE_SIZE).alias("tiles")
+        F.min("least").alias("component_id"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_rows"),
+        F.ceil(F.count_if(in_core) / TILE_SIZE).alias("core_tiles"),
+        F.ceil(F.count_if(~in_core) / TILE_SIZE).alias("rim_tiles"),
     )
-    members = spread_join(members.select("root", "node", "copies", "embedding"), components, "root")
-    tiled = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    members = settle(spread_join(members, components, "root"))
+
+    core, rim, draw = F.col("core_tiles"), F.col("rim_tiles"), F.xxhash64("node")
+    tile = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
+    partners = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
     pairing = F.xxhash64("root", F.least("tile", "other"), F.greatest("tile", "other"))
-    met = tiled.withColumn("pairing", pairing).repartition("pairing").sortWithinPartitions("pairing")
-    schema = "node long, component_id long, reached long"
-    counts = map_batches(met, partial(_compare_tiles, threshold=threshold), schema)
+    tiled = members.where(rim > 0).withColumn("tile", tile).withColumn("other", F.explode(partners))
+    met = tiled.withColumn("pairing", pairing).repartition("pairing")
+    compared = map_batches(
+        met.sortWithinPartitions("pairing"),
+        partial(_compare_tiles, threshold=threshold),
+        "node long, component_id long, reached long",
+    )
+    counts = compared.union(members.where(in_core).select("node", "component_id", "core_rows"))
     return counts.groupBy("node", "component_id").agg(F.sum("reached").alias("reached"))
 
 
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    """Mark as `in_core` what lies within half the linking angle of its group's mean direction.
+
+    By the triangle inequality, all such vectors of a group link with each other.
+    """
+    length = F.col("length")
+    members = members.withColumn("length", computed_once(F.sqrt(_dot("embedding", "embedding"))))
+    sums = members.select("root", "length", F.posexplode("embedding")).groupBy("root", "pos")
+    sums = sums.agg(F.sum(F.try_divide("col", length)).alias("sum"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre")
+    placed = spread_join(members, sums.groupBy("root").agg(centre), "root")
+    cosine = F.try_divide(_dot("embedding", "centre"), length * F.sqrt(_dot("centre", "centre")))
+    in_core = cosine.between(math.cos(math.acos(threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
+    marked = placed.withColumn("in_core", in_core.eqNullSafe(True))
+    return settle(marked.select("root", "node", "least", "copies", "embedding", "in_core"))
+
+
+def _dot(a: str, b: str) -> Column:
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length, scaled to 1 in double precision."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
