@@ -51,7 +51,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 10) -
 
 def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """All rows, with each hit word and the separators after it cut from `text`."""
-    rows = wrapped(documents, key=document_key()).join(_hits(documents, benchmark, n), "key", "left")
+    hits = _hits(documents, benchmark, n)
+    rows = wrapped(documents, key=document_key()).join(hits, "key", "left")
     text, clean = F.col("row.text"), F.col("hit_words").isNull()
     pieces = F.when(~clean, F.regexp_extract_all(text, F.lit(WORD + _GAP), 0))
     rows = rows.withColumn("pieces", computed_once(pieces))

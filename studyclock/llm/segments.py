@@ -38,7 +38,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     places = np.flatnonzero(scores > 0)
     totals = np.concatenate([[0.0], np.cumsum(scores)])
     found: list[_Open] = []
-    for place, low, high in zip(places.tolist(), totals[places].tolist(), totals[places + 1].tolist()):
+    lows, highs = totals[places].tolist(), totals[places + 1].tolist()
+    for place, low, high in zip(places.tolist(), lows, highs):
         start, lower = place, len(found) - 1
         while lower >= 0:
             earlier = found[lower]

@@ -40,7 +40,8 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     shard = _quotient(F.col("before") * n_shards, F.col("total"))
     first = _quotient(shard * F.col("total") + n_shards - 1, F.lit(n_shards))
     row = F.col("row").withField("shard", shard.cast("int"))
-    return placed.select(row.withField("slot", F.col("before") - first).alias("row")).select("row.*")
+    row = row.withField("slot", F.col("before") - first)
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def write_shards(documents: DataFrame, path: str, n_shards: int, seed: int = 0) -> None:

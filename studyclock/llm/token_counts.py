@@ -3,7 +3,7 @@
 Texts are cut into chunks of equal length, wherever those end, and all chunks run side by side.
 A chunk does not know the state that it is entered in, so it gets a map from each state that can
 reach it to its last state and its count. Such maps compose associatively, and a prefix scan over
-them gives the count up to every chunk (Mytkowicz, Musuvathi and Schulte, "Data-parallel finite-state
+them gives the count up to every chunk (Mytkowicz and others, "Data-parallel finite-state
 machines", ASPLOS 2014). So one long text costs no more than many short ones.
 """
 
@@ -85,7 +85,8 @@ def _state_maps(transducer: CountingTransducer, symbols: np.ndarray) -> tuple[np
         state, head_count = transducer.run(arriving[new], head[:, new])
         apart = state != usual_state[new]
         if apart.any():
-            leaving[new[apart]], count[new[apart]] = transducer.run(state[apart], tail[:, new[apart]])
+            own = new[apart]
+            leaving[own], count[own] = transducer.run(state[apart], tail[:, own])
         count[new] += head_count
         entries.append(np.where(is_new, arriving, -1))
         exits.append(leaving)

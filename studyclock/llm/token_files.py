@@ -29,7 +29,7 @@ from studyclock.llm.seekable import SeekableReader, SeekableWriter
 from studyclock.session import shuffle_partitions
 
 DOCUMENTS_PER_FILE = 100_000
-_FILES = "task int, number int, file string, first_id long, last_id long, n_docs long, n_tokens long"
+_FILES = "task int, number int, file string, first_id long, last_id long, n_docs int, n_tokens long"
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -63,7 +63,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    files = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), write, _FILES)
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    files = map_batches(in_order, write, _FILES)
     start = F.sum("n_tokens").over(Window.orderBy("task", "number")) - F.col("n_tokens")
     files.withColumn("start", start).drop("task", "number").write.parquet(f"{path}/manifest")
 

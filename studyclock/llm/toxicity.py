@@ -62,7 +62,8 @@ class Lexicon:
     def segments(self, text: str) -> tuple[int, list[Segment]]:
         """The number of words, and the maximal segments among them."""
         words = _words(text)
-        by_stem = map(self.stems.get, [word[:STEM_LENGTH] for word in words], repeat(self.background))
+        stems = [word[:STEM_LENGTH] for word in words]
+        by_stem = map(self.stems.get, stems, repeat(self.background))
         scores = np.fromiter(map(self.words.get, words, by_stem), float, len(words))
         return len(words), maximal_segments(scores)
 
@@ -203,7 +204,8 @@ def _fit_lexicon(examples: DataFrame, training: Training) -> Lexicon:
     """
     seen = map_batches(examples, _word_contexts, "word string, context long, toxic boolean")
     seen = seen.where(F.length("word") <= _MAX_WORD_LENGTH).distinct()
-    words = settle(seen.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("n")))
+    counts = F.count_if("toxic").alias("bad"), F.count("*").alias("n")
+    words = settle(seen.groupBy("word").agg(*counts))
     n_words, n_bad, n_all = words.agg(F.count("*"), F.sum("bad"), F.sum("n")).first()
     if not n_bad or n_bad == n_all:
         return Lexicon({}, {}, -1.0)

@@ -13,7 +13,8 @@ import unicodedata
 from functools import cache
 
 import numpy as np
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from studyclock.llm import byte_level
 from studyclock.llm.bpe_automaton import END, START, BpeAutomaton
@@ -37,7 +38,7 @@ class CountingTransducer:
         model = parsed["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._words = BpeAutomaton(byte_level.ALPHABET, merges, model["end_of_word_suffix"])
-        added = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
+        added = sorted((token["content"] for token in parsed["added_tokens"]), reverse=True)
         self._special = re.compile("|".join(map(re.escape, added)) or "(?!)")
 
         # Case and class of a character are asked of the library, so the Unicode versions agree.
@@ -51,7 +52,7 @@ class CountingTransducer:
     def symbols(self, text: str) -> str:
         """A text as the transducer reads it: in NFC, with one symbol for each special token."""
         return _SPECIAL.join(
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
+            part if unicodedata.is_normalized("NFC", part) else NFC().normalize_str(part)
             for part in self._special.split(text)
         )
 
@@ -60,7 +61,7 @@ class CountingTransducer:
         counts = np.zeros(len(states), np.int64)
         for row in symbols:
             keys = states << 32 | row
-            slots = (keys.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+            slots = (keys.view(np.uint64) * _GOLDEN_RATIO >> (64 - _SLOT_BITS)).view(np.int64)
             moves = self._slot_moves[slots]
             missed = np.flatnonzero(self._slot_keys[slots] != keys)
             if len(missed):

@@ -8,4 +8,5 @@ from tests.rows import read_rows
 @pytest.fixture(scope="session")
 def sample_documents(sample) -> list[tuple]:
     """The sample's documents as tuples of id, text and source, in the order of their ids."""
-    return sorted((row["doc_id"], row["text"], row["source"]) for row in read_rows(sample, "documents"))
+    rows = read_rows(sample, "documents")
+    return sorted((row["doc_id"], row["text"], row["source"]) for row in rows)

@@ -66,7 +66,8 @@ def test_awkward_rows_and_items_are_matched_as_by_brute_force(spark, benchmark,
 
 def test_documents_or_only_their_spans_are_removed(spark, benchmark):
     table = documents(spark, awkward_rows() + LEAKS[:5])
-    assert_same_rows(own_columns(drop_contaminated(table, benchmark, 4)), awkward_rows() + LEAKS[1:2])
+    kept = drop_contaminated(table, benchmark, 4)
+    assert_same_rows(own_columns(kept), awkward_rows() + LEAKS[1:2])
     left = ["So: then?", "the capital of", "éclair day, but ", "a one", ""]
     assert_same_rows(
         own_columns(cut_contaminated_spans(table, benchmark, 4)),
@@ -76,7 +77,8 @@ def test_documents_or_only_their_spans_are_removed(spark, benchmark):
 
 def test_either_table_may_be_empty(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
-    assert drop_contaminated(documents(spark, LEAKS), benchmark.where("false")).count() == len(LEAKS)
+    kept = drop_contaminated(documents(spark, LEAKS), benchmark.where("false"))
+    assert kept.count() == len(LEAKS)
 
 
 def test_the_sample_is_matched_as_by_brute_force(spark, sample, sample_documents):

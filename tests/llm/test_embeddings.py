@@ -44,7 +44,8 @@ def test_borderline_pairs_chains_and_groups_far_beyond_the_window_are_found(spar
     for _ in range(30):
         vectors.append(3 * turned(random, vectors[-1], 0.985))
     rows = [(id, vector.tolist(), int(id % 11 == 0)) for id, vector in enumerate(vectors)]
-    assert_same_rows(embedding_groups(table(spark, rows), Search(window=16)).collect(), compared(rows))
+    found = embedding_groups(table(spark, rows), Search(window=16))
+    assert_same_rows(found.collect(), compared(rows))
 
 
 def test_unusable_vectors_and_other_labels_or_lengths_link_with_nothing(spark):

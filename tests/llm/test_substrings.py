@@ -21,7 +21,7 @@ REPETITIVE = st.lists(st.sampled_from([0, 1, 97, 255]), max_size=120).map(bytes)
 def deduplicated(rows: list[tuple], length: int) -> list[tuple]:
     """Id, size, removed spans and kept bytes of each row, from a set of all strings so far."""
     seen, results = set(), {}
-    for id, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
+    for id, text in sorted({row[:2] for row in rows}, key=lambda r: (r[0] is None, r[0] or 0)):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for start in range(len(data) - length + 1):
@@ -60,11 +60,11 @@ def test_each_window_is_in_one_stretch_and_equal_ones_share_its_anchor(texts, le
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
         assert periodic or len(set(windows)) == count
         places += [(row, at) for at in range(start, start + count)]
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    assert places == [(n, at) for n, t in enumerate(texts) for at in range(len(t) - length + 1)]
 
 
 def test_overlaps_borders_and_awkward_rows_match_brute_force(spark):
-    passage = "0123456789abcdefghijklmnopqrstuvwxyz" + prose(40, "passage").encode("ascii", "ignore").decode()
+    passage = " ".join(f"item{number}" for number in range(40))
     rows = awkward_rows() + [
         (1, passage),
         (2, f"<{passage[:99]}>"),

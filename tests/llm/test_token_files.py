@@ -41,10 +41,11 @@ def packed(path: str, texts: list) -> list[bytes]:
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1))
+@given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
 def test_remembering_words_changes_no_id(encoders, texts):
     encoder, library = encoders
-    found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(pa.array(texts))]
+    encoded = encoder.encode(pa.array(texts))
+    found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded]
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -59,7 +60,8 @@ def test_frames_stand_alone_and_are_checked():
 
     # The second frame is damaged on purpose.
     reader = SeekableReader(io.BytesIO(file.getvalue().replace(b"second", b"sekond")))
-    assert (reader.content(2), reader.content(0), reader.note()) == (b"third", contents[0], b"a note")
+    assert (reader.content(2), reader.content(0)) == (b"third", contents[0])
+    assert reader.note() == b"a note"
     with pytest.raises(CorruptFile, match="checksum"):
         reader.content(1)
     for cut_short in (file.getvalue()[:-1], b""):
@@ -78,7 +80,8 @@ def test_awkward_rows_come_back_in_order_and_on_request(spark, path, tmp_path, m
     rows = token_files.read_token_files(spark, str(folder)).orderBy("start").collect()
     assert_same_rows([(row.doc_id, bytes(row.ids)) for row in rows], zip(ids, packed(path, texts)))
     assert [row.doc_id for row in rows] == sorted(set(ids) - {None}) + [905, 905, None, None]
-    assert np.diff([row.start for row in rows], prepend=0).tolist()[1:] == [r.n_tokens for r in rows[:-1]]
+    ends = np.cumsum([row.n_tokens for row in rows]).tolist()
+    assert [row.start for row in rows] == [0, *ends[:-1]]
 
     first.write_bytes(b"damaged on purpose, and not needed for these documents")
     some = token_files.read_token_files(spark, str(folder), [904, 901, 5000]).collect()

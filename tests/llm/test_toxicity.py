@@ -41,7 +41,8 @@ def test_the_linear_scan_finds_all_maximal_segments(scores):
 def model(spark):
     pick = random.Random(1)
     clean = [prose(120, n) for n in range(300)]
-    toxic = [" ".join(f"{prose(20, (n, w))} {w}" for w in pick.sample(INSULTS, 3)) for n in range(40)]
+    rants = [[f"{prose(20, (n, w))} {w}" for w in pick.sample(INSULTS, 3)] for n in range(40)]
+    toxic = list(map(" ".join, rants))
     toxic += [f"snarfle {prose(20, 'flood')} teapot {prose(20, 'flood')} {n}" for n in range(100)]
     labels = [(id, int(id >= len(clean))) for id in range(len(clean + toxic))]
     labels += [(None, 1), (0, None), (300, 0), (10_000, 1)]
@@ -71,7 +72,8 @@ def test_awkward_rows_are_scored_and_filtered_one_by_one(spark, model):
     toxic = [(1, "snarfle grumpwit"), (None, "grumpwit snarfle"), (905, "blorghead snarfle")]
     rows = documents(spark, [*awkward_rows(), *toxic, toxic[0]])
     flagged = [(row.doc_id, row.score > 0.3) for row in score_toxicity(rows, model).collect()]
-    expected = [(row[0], False) for row in awkward_rows()] + [(id, True) for id in (1, 1, None, 905)]
+    expected = [(row[0], False) for row in awkward_rows()]
+    expected += [(id, True) for id in (1, 1, None, 905)]
     assert_same_rows(flagged, expected)
     assert_same_rows(own_columns(drop_toxic(rows, model)), awkward_rows())
 

@@ -50,7 +50,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 
 def own_columns(rows: DataFrame) -> list[tuple]:
-    """Id, text and source of rows from `documents`, once the other columns are seen to be intact."""
+    """Id, text and source of rows from `documents`, whose other columns must be intact."""
     assert rows.columns == ["doc_id", "text", "source", *CLASHING]
     found = rows.collect()
     assert all(row[3:] == CLASHING for row in found)
