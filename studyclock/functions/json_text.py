@@ -7,14 +7,19 @@ and strings alike. The reports must tell broken documents and wrong types apart,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_END = "end_of_studyclock_document"
+# Drawn anew by each process, so no stored text can hold it.
+_END = f"end_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
 
@@ -23,7 +28,11 @@ def json_object(text: Column, fields: str) -> Column:
 
     The parser stops at the end of the first value. To have it check the rest too, the text is put
     into an array in front of a marker, which must then come out as the second and last element.
+
+    JSON may repeat a key, which variants only accept by a setting of the session. The parser itself
+    refuses documents that are nested about a thousand deep.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
     schema = f"items array<struct<{fields}, {_END}: boolean>>, error string"
     parsed = F.from_json(wrapped, schema, _STRICT)
@@ -42,6 +51,12 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def json_number(value: Column) -> Column:
+    """A variant as a double if it is a JSON number, else null."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.try_cast("double"))
+
+
 def json_array(value: Column) -> Column:
     """A variant as an array of variants if it is a JSON array, else null."""
     return value.try_cast("array<variant>")

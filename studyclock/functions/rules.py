@@ -16,24 +16,16 @@ from studyclock.functions.text import words
 CONTRAST_XRAY_CODE = 43
 SPECIAL_XRAY = "XRAY Special"
 
-_MAX_NESTING = 32
 _STRING = r'"[^"]*+"'
 _BARE_VALUE = r'[^"\[\]{},]++(?=[,}])'
+_FLAT_LIST = rf'\[(?:{_STRING}|[^"\[\]]++)*+\]'
 
-
-def _bracketed(opening: str, closing: str) -> str:
-    """A pattern for balanced brackets that skips quoted text and never backtracks."""
-    plain = rf'{_STRING}|[^"\{opening}\{closing}]++'
-    pattern = rf"\{opening}(?:{plain})*+\{closing}"
-    for _ in range(_MAX_NESTING - 1):
-        pattern = rf"\{opening}(?:{plain}|{pattern})*+\{closing}"
-    return pattern
-
-
-_ANY_VALUE = "|".join([_bracketed("[", "]"), _bracketed("{", "}"), _STRING, _BARE_VALUE])
+# Quoted text, even if it is cut short, a bracket, or a run of anything else.
+_PIECE = r'"[^"]*+"?|[\[\]{}]|[^"\[\]{}]++'
 
 # The values are optional, so that the first key always matches and a later one is never tried.
-_LIST_VALUE = rf'"list":\s*+({_ANY_VALUE})?'
+# A nested value is taken with all the text after it, in a group of its own.
+_LIST_VALUE = rf'(?s)"list":\s*+(?:({_FLAT_LIST}|{_STRING}|{_BARE_VALUE})|([\[{{].*))?'
 _CODE_VALUE = r'"mod_study":(?:"?([+-]?[0-9]+))?'
 _PRIORITY_VALUE = r'"priority":\s*+(?:"([^"]*+)")?'
 
@@ -47,7 +39,29 @@ def unescaped(rules: Column) -> Column:
 
 def study_name(rules: Column) -> Column:
     """The words of the value after the first "list":, or '' if it is absent or cut short."""
-    return words(F.regexp_extract(unescaped(rules), _LIST_VALUE, 1))
+    flat, nested = (F.regexp_extract(unescaped(rules), _LIST_VALUE, group) for group in (1, 2))
+    pieces = F.array(F.regexp_extract_all(nested, F.lit(_PIECE), 0))
+    return words(F.coalesce(F.nullif(flat, F.lit("")), F.get(F.transform(pieces, _balanced), 0)))
+
+
+def _balanced(pieces: Column) -> Column:
+    """The pieces up to the bracket that closes the first one, at any depth; '' if none does."""
+    opening = F.get(pieces, 0)
+    closing = F.when(opening == "[", "]").otherwise("}")
+
+    def state(depth: Column, taken: Column) -> Column:
+        return F.struct(depth.alias("depth"), taken.alias("taken"))
+
+    def take(so_far: Column, piece: Column) -> Column:
+        change = F.when(piece == opening, 1).when(piece == closing, -1).otherwise(0)
+        is_open = (so_far.depth > 0) | (so_far.taken == 0)
+        return F.when(is_open, state(so_far.depth + change, so_far.taken + 1)).otherwise(so_far)
+
+    def length(last: Column) -> Column:
+        return F.when(last.depth == 0, last.taken).otherwise(0)
+
+    count = F.aggregate(pieces, state(F.lit(0), F.lit(0)), take, length)
+    return F.array_join(F.slice(pieces, 1, count), "")
 
 
 def is_special_xray(modalities: Column, rules: Column) -> Column:

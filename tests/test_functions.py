@@ -39,6 +39,10 @@ def test_study_name_is_found_even_in_damaged_rules(evaluate):
         '{"list":"CT, plain","x":1}': "CT plain",
         '{"list":null}': "null",
         '{"a":{"list":["inner"]},"list":["outer"]}': "inner",
+        '{"list":' + 500 * "[" + '"MRI Spine]"' + 500 * "]" + ',"a":[1]}': "MRI Spine",
+        '{"list":{"a":{"b":"}"}},"c":1}': "a b",
+        '{"list":[["CT Brain"]': "",
+        '{"list":[["CT Brain]]': "",
         '{"list":["CT Bra': "",
         '{"list" :["CT Brain"]}': "",
         None: "",
@@ -57,6 +61,8 @@ def test_only_a_valid_object_has_an_exam_count(evaluate):
         rows.rules("a", "b"): 2,
         rows.rules(1, None, []): 3,
         ' {"list":["a"]} ': 1,
+        '{"list":["MRI Spine",{"a":1,"a":2}]}': 2,
+        '{"list":["a"]},{"end_of_studyclock_document":true}]} x': 0,
         '{"list":"a"}': 0,
         '{"list":["a"]},{"list":["b"]}': 0,
         '{"list":["a"]} x': 0,
