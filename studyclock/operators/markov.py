@@ -1,4 +1,4 @@
-"""Expected totals along a Markov chain that stops sooner or later."""
+"""Expected totals along a Markov chain that stops sooner or later, by eliminating its states."""
 
 from __future__ import annotations
 
@@ -10,62 +10,93 @@ from pyspark.sql import functions as F
 
 from studyclock.session import checkpoint, small_frame
 
-# Up to this many steps, and so states, the chain is one dense system of at most 72 MB.
-MAX_DIRECT_STEPS = 3_000
-
-TOLERANCE = 1e-12
-MAX_PASSES = 10_000
+# The last states are eliminated in one block: a dense system of at most a quarter million entries.
+LAST_BLOCK = 500
 
 
 def expected_totals(
-    steps: DataFrame, rewards: Mapping[str, Column], max_direct: int = MAX_DIRECT_STEPS
+    steps: DataFrame, rewards: Mapping[str, Column], last_block: int = LAST_BLOCK
 ) -> DataFrame:
     """For each `state`, its outgoing `count` and the expected sum of each reward until the end.
 
     The totals x satisfy x = r + Q x, where r is the mean reward of one step and Q holds the shares
-    of the steps between states. A small chain is solved directly, a large one by repeated joins.
+    of the steps between states. This is Gaussian elimination: each pass substitutes the equations
+    of many little-connected states into the others. Nothing is approximated, so the result is exact
+    however many states there are and however rarely a loop is left.
 
     Args:
         steps: One row per `state` and `target`, with its `count`. The chain stops at a target that
             is not a state, and must be able to reach one from everywhere.
         rewards: What one step earns, by the name of its total.
     """
-    steps = checkpoint(steps)
-    count = F.col("count")
-    states = steps.groupBy("state").agg(
-        F.sum(count).alias("count"),
-        *[(F.sum(count * r.cast("double")) / F.sum(count)).alias(n) for n, r in rewards.items()],
-    )
-    moves = steps.join(states.select("state", count.alias("leaving")), "state").select(
-        "state", "target", (count / F.col("leaving")).alias("share")
+    steps, names, count = checkpoint(steps), list(rewards), F.col("count")
+    states = steps.groupBy("state").agg(F.sum(count).alias("count"))
+    onward = states.select(F.col("state").alias("target"), F.col("state").alias("next"))
+    earned = [(count * reward.cast("double")).alias(name) for name, reward in rewards.items()]
+    terms = steps.join(onward, "target", "left")
+    terms = terms.select("state", "next", count.alias("share"), *earned)
+    terms = _without_loops(terms, names)
+
+    eliminated = []
+    while terms.select("state").distinct().count() > last_block:
+        eliminated.append(checkpoint(terms.join(_outranked(terms), "state", "left_anti")))
+        others = terms.join(eliminated[-1], "state", "left_anti")
+        terms = _without_loops(_substitute(others, eliminated[-1], names), names)
+
+    solved = _solve_block(terms, names)
+    for own in reversed(eliminated):
+        solved = checkpoint(solved.unionByName(_added_up(_substitute(own, solved, names), names)))
+    return states.join(solved, "state").select("state", "count", *names)
+
+
+def _added_up(terms: DataFrame, names: list[str]) -> DataFrame:
+    """A state's total is the sum over its terms of the rewards and `share` times that of `next`."""
+    sums = (F.sum(name).alias(name) for name in ["share", *names])
+    return terms.groupBy("state", "next").agg(*sums)
+
+
+def _without_loops(terms: DataFrame, names: list[str]) -> DataFrame:
+    """Solve each equation for its own state. The share that leaves is summed, not subtracted."""
+    leaves = ~F.col("next").eqNullSafe(F.col("state"))
+    share = F.when(leaves, F.col("share")).otherwise(0.0)
+    terms = terms.withColumns({"next": F.when(leaves, F.col("next")), "share": share})
+    terms = _added_up(terms, names)
+    leaving = terms.groupBy("state").agg(F.sum("share").alias("leaving"))
+    scaled = ((F.zeroifnull(name) / F.col("leaving")).alias(name) for name in ["share", *names])
+    return checkpoint(terms.join(leaving, "state").select("state", "next", *scaled))
+
+
+def _outranked(terms: DataFrame) -> DataFrame:
+    """The states with a less connected neighbour. The others can all be eliminated at once."""
+    links = terms.select("state", "next").dropna()
+    links = links.union(links.select("next", "state"))
+    ranks = links.groupBy("state").agg(F.struct(F.count("*"), F.xxhash64("state"), "state"))
+    ranked = links.join(ranks.toDF("state", "own"), "state")
+    ranked = ranked.join(ranks.toDF("next", "other"), "next")
+    return ranked.where("other < own").select("state").distinct()
+
+
+def _substitute(terms: DataFrame, equations: DataFrame, names: list[str]) -> DataFrame:
+    """Replace each term that leads to a state of `equations` by that state's own terms."""
+    inner = equations.select("state", F.struct("next", "share", *names)).toDF("next", "inner")
+    share, replaced = F.col("share"), F.col("inner").isNotNull()
+    moves = terms.join(inner, "next", "left").select(
+        "state",
+        F.when(replaced, F.col("inner.next")).otherwise(F.col("next")).alias("next"),
+        (share * F.coalesce("inner.share", F.lit(1.0))).alias("share"),
+        *((share * F.col("inner")[name]).alias(name) for name in names),
     )
-    solve = _solve_directly if steps.count() <= max_direct else _solve_by_joins
-    return solve(states, moves, list(rewards))
-
-
-def _solve_directly(states: DataFrame, moves: DataFrame, names: list[str]) -> DataFrame:
-    rows = states.collect()
-    place = {row.state: index for index, row in enumerate(rows)}
-    system = np.eye(len(rows))
-    for state, target, share in moves.collect():
-        if target in place:
-            system[place[state], place[target]] -= share
-    one_step = np.array([[row[name] for name in names] for row in rows]).reshape(-1, len(names))
+    return moves.unionByName(terms.withColumns({"next": F.lit(None), "share": F.lit(0.0)}))
+
+
+def _solve_block(terms: DataFrame, names: list[str]) -> DataFrame:
+    rows = terms.collect()
+    place = {state: index for index, state in enumerate({row.state for row in rows})}
+    system, one_step = np.eye(len(place)), np.zeros((len(place), len(names)))
+    for state, following, share, *earned in rows:
+        one_step[place[state]] += earned
+        if following is not None:
+            system[place[state], place[following]] -= share
     totals = np.linalg.solve(system, one_step).tolist()
-    solved = [(row.state, row["count"], *total) for row, total in zip(rows, totals, strict=True)]
-    return small_frame(states.sparkSession, solved, states.schema)
-
-
-def _solve_by_joins(states: DataFrame, moves: DataFrame, names: list[str]) -> DataFrame:
-    """Look one step further ahead in each pass, until hardly any chain is still running."""
-    states, moves = checkpoint(states), checkpoint(moves)
-    totals = states.withColumn("running", F.lit(1.0))
-    for _ in range(MAX_PASSES):
-        ahead = moves.join(totals.withColumnRenamed("state", "target"), "target").select(
-            "state", *[(F.col("share") * F.col(name)).alias(name) for name in [*names, "running"]]
-        )
-        parts = states.unionByName(ahead, allowMissingColumns=True).groupBy("state")
-        totals = checkpoint(parts.agg(*[F.sum(name).alias(name) for name in totals.columns[1:]]))
-        if totals.where(F.col("running") > TOLERANCE).isEmpty():
-            return totals.drop("running")
-    raise ArithmeticError(f"the chain is still running after {MAX_PASSES} steps")
+    solved = [(state, None, 1.0, *total) for state, total in zip(place, totals, strict=True)]
+    return small_frame(terms.sparkSession, solved, terms.schema)

@@ -195,19 +195,30 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     )
 
 
-@pytest.mark.parametrize("max_direct", [100, 0], ids=["directly", "by joins"])
-def test_expected_totals_of_a_chain_with_a_loop(spark, max_direct):
+@pytest.mark.parametrize("last_block", [100, 0], ids=["in one block", "state by state"])
+def test_expected_totals_of_a_chain_with_a_loop(spark, last_block):
     steps = [("a", "b", 3), ("a", "lost", 1), ("b", "b", 1), ("b", "won", 999)]
     totals = expected_totals(
         small_frame(spark, steps, "state string, target string, count bigint"),
         {"wins": F.col("target") == "won", "steps": F.lit(1)},
-        max_direct,
+        last_block,
     )
     from_b = 1000 / 999
     expected = [("a", 4, 0.75, 1 + 0.75 * from_b), ("b", 1000, 1.0, from_b)]
     assert_same_rows(totals.collect(), expected)
 
 
+def test_a_slow_loop_among_thousands_of_steps_gives_the_exact_odds(spark):
+    steps = [("a", "b", 1000), ("b", "a", 999), ("b", "won", 1)]
+    steps += [(f"s{n}", target, 1) for n in range(2000) for target in ("a", None)]
+    totals = expected_totals(
+        small_frame(spark, steps, "state string, target string, count bigint"),
+        {"wins": F.col("target").eqNullSafe("won"), "steps": F.lit(1)},
+    )
+    expected = [("a", 1000, 1.0, 2000.0), ("b", 1000, 1.0, 1999.0)]
+    assert_same_rows(totals.collect(), expected + [(f"s{n}", 2, 0.5, 1001.0) for n in range(2000)])
+
+
 def test_calendars_fill_gaps_with_zeros(spark):
     days = [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 2)]
     daily = small_frame(spark, [(1, days[0], 5), (1, days[2], 7)], "key int, date date, n bigint")
