@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.operators.skew import spread_join
-from studyclock.session import checkpoint
+from studyclock.session import checkpoint, shuffle_partitions
+
+# A basket is expanded by one task for each so many of its items.
+ITEMS_PER_TASK = 100
 
 
 def frequent_pairs(baskets: DataFrame, min_weight: int) -> DataFrame:
@@ -14,7 +17,8 @@ def frequent_pairs(baskets: DataFrame, min_weight: int) -> DataFrame:
 
     Equal baskets are counted as one, and items too rare to be in a frequent pair are taken out
     first. So the work follows the different baskets of frequent items, not the number of rows, and
-    items are only ever paired within the array of a single row.
+    items are only ever paired within the array of a single row. A long one is copied to several
+    tasks, each of which takes every n-th item as the first of its pairs.
 
     Args:
         baskets: An array of non-null `items`, and the `weight` of that basket.
@@ -34,10 +38,13 @@ def frequent_pairs(baskets: DataFrame, min_weight: int) -> DataFrame:
     )
 
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    lanes = F.ceil(F.size("items") / ITEMS_PER_TASK).cast("int")
     pairs = (
         _merged(pruned)
-        .select("items", "weight", F.posexplode("items").alias("place", "a"))
-        .select("a", F.explode(later_items).alias("b"), "weight")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .repartition(shuffle_partitions(baskets.sparkSession), "items", "lane")
+        .withColumn("place", F.explode(F.sequence("lane", F.size("items") - 1, lanes)))
+        .select(F.get("items", "place").alias("a"), F.explode(later_items).alias("b"), "weight")
         .groupBy("a", "b")
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("weight") >= min_weight)
