@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from studyclock.functions.times import duration_band, wall_clock, whole_minutes_between
 from studyclock.operators.stack import stack
+from studyclock.operators.timeline import Timeline, along_timelines
 from studyclock.settings import SAMPLE_CLOCK
 from studyclock.sources import Source, Sources
 from studyclock.sources.schemas import KEYED_TABLES, LOGS, TIME_COLUMNS
 
-ID_BLOCK_BITS = 16
-
 LATENESS_BANDS = {
     "under_1h": timedelta(hours=1),
     "under_1d": timedelta(days=1),
@@ -53,12 +52,17 @@ def source_freshness(
     ).withColumn("verdict", verdict)
 
 
-def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How late the rows of each table arrive, and so how far an incremental load must look back.
+def late_arrival_profile(
+    spark: SparkSession, source: Source, clock: datetime | None = None
+) -> DataFrame:
+    """How late the rows of each table arrive, and so how long its past stays open to change.
+
+    Ids are issued on arrival, so a row is as late as its time is behind the high-water mark of all
+    rows before it. The mark rises only to a time that two rows in a row have reached, as any one
+    may be misdated.
 
-    Ids are issued on arrival, so a row is as late as its time is behind the rows before it.
-    The middle time of three is taken, as any one of them may be late or misdated itself. Ids are
-    compared within blocks of a bounded size, whose first three rows count as on time.
+    Args:
+        clock: The present. Rows dated after it never raise the mark, however many they are.
     """
     tables = Sources(spark, source)
     arrivals = stack(
@@ -66,13 +70,16 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
         for table in KEYED_TABLES
         if table in TIME_COLUMNS
     )
-    block = Window.partitionBy("table_name", F.shiftright("id", ID_BLOCK_BITS)).orderBy("id")
-    a, b, c = (F.lag("created_at", back).over(block) for back in (1, 2, 3))
-    middle = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
     time, arrived = F.col("created_at"), F.col("arrived_at")
+    reached = F.least(time, "next.created_at")
+    reached = reached if clock is None else F.when(reached <= wall_clock(clock), reached)
+
+    def with_mark(rows: Timeline) -> DataFrame:
+        return rows.with_next("created_at").with_running_max("mark", reached).rows
+
     bands = (
-        arrivals.distinct()
-        .withColumn("arrived_at", F.greatest(time, F.when(c.isNotNull(), middle)))
+        along_timelines(arrivals, ["table_name"], ["id"], with_mark, drop_copies=True)
+        .withColumn("arrived_at", F.greatest(time, "mark"))
         .withColumn("lateness", duration_band(arrived - time, LATENESS_BANDS, "later"))
         .groupBy("table_name", "lateness")
         .agg(

@@ -1,12 +1,12 @@
 WITH compared AS (
-    SELECT table_name, time, list_sort(list(time) OVER three_before) AS earlier
+    SELECT *, least(time, lead(time) OVER (PARTITION BY table_name ORDER BY id)) AS reached
     FROM (SELECT DISTINCT * FROM $dated_rows WHERE id IS NOT NULL)
-    WINDOW three_before AS (
-        PARTITION BY table_name, id >> 16 ORDER BY id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING
-    )
 ),
 arrivals AS (
-    SELECT table_name, if(len(earlier) = 3, greatest(epoch(earlier[2] - time) / 60, 0), 0) AS late
+    SELECT
+        table_name,
+        max(reached) OVER (PARTITION BY table_name ORDER BY id) AS mark,
+        greatest(epoch(mark - time) / 60, 0) AS late
     FROM compared
 )
 SELECT
