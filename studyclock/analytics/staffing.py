@@ -14,12 +14,15 @@ from studyclock.sources import Source, Sources
 from studyclock.vocabulary import ASSIGNED
 
 MANY_ASSIGNMENTS = 4
+HOURS_PER_WEEK = 7 * 24
 
 
 def shift_coverage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Demand and staffing for each hour of the week, as means over all weeks, for the rota.
 
     `weekday` is 1 for Monday. A human reader counts as on duty in each hour in which they report.
+    Quiet hours count as zero, but a silence of over a week is no time of service. So a misdated row
+    adds its own hour, and not all those between it and the others.
     """
     tables = Sources(spark, source)
     hour, reader = hour_start("created_at").alias("start"), F.col("rad_fk")
@@ -34,7 +37,7 @@ def shift_coverage(spark: SparkSession, source: Source, settings: Settings = DEF
             F.count_distinct(F.when(~automated, reader)).alias("readers"),
         )
     )
-    hourly = fill_hours(demand.join(supply, "start", "full").fillna(0), "start")
+    hourly = fill_hours(demand.join(supply, "start", "full").fillna(0), "start", HOURS_PER_WEEK)
     hour_of_week = [(F.weekday("start") + 1).alias("weekday"), F.hour("start").alias("hour")]
     counts = ("arrivals", "reports", "automated_reports", "readers")
     return hourly.groupBy(*hour_of_week).agg(

@@ -36,9 +36,14 @@ def fill_days(counts: DataFrame, key: str, last_day: Column | None = None) -> Da
     return days.select(key, F.col("_day").alias("date"), *values)
 
 
-def fill_hours(counts: DataFrame, hour: str) -> DataFrame:
-    """Complete a table of counts per clock hour with zeros for the hours between its own."""
+def fill_hours(counts: DataFrame, hour: str, max_gap: int | None = None) -> DataFrame:
+    """Complete a table of counts per clock hour with zeros for the hours between its own.
+
+    Args:
+        max_gap: Nothing is filled in between two rows that are more hours apart than this.
+    """
     gap = minutes_between(F.col(hour), F.lead(hour).over(Window.orderBy(hour))) / 60
+    gap = gap if max_gap is None else F.when(gap <= max_gap, gap)
     offsets = F.sequence(F.lit(0), F.coalesce(F.col("_gap").cast("int") - 1, F.lit(0)))
     hours = counts.withColumn("_gap", gap).withColumn("_offset", F.explode(offsets))
     values = [
