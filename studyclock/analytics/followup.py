@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,20 @@ from studyclock import vocabulary as codes
 from studyclock.functions.findings import is_critical
 from studyclock.functions.labels import tat_limit
 from studyclock.functions.times import wall_clock, whole_minutes_between
+from studyclock.operators.barrier import where_computed
+from studyclock.operators.keyset import KeySet
+from studyclock.operators.skew import crowded_keys, spread_join
+from studyclock.operators.timeline import Timeline, along_timelines
 from studyclock.plans import facts
+from studyclock.session import checkpoint
 from studyclock.settings import DEFAULTS, SAMPLE_CLOCK, Settings
 from studyclock.sources import Source, Sources
 
 DUE_SOON_MIN = 30
 
+# What can happen to a study, in the order that events of the same instant are taken in.
+_REOPENS, _FLAGS, _CLOSES = range(3)
+
 
 def pending_deadlines(
     spark: SparkSession,
@@ -65,27 +73,49 @@ def reopened_cases(spark: SparkSession, source: Source) -> DataFrame:
 def critical_finding_delays(spark: SparkSession, source: Source, within_min: int = 30) -> DataFrame:
     """The studies that the model called critical and that were not closed within the given minutes.
 
-    The wait starts with the first critical answer on any of the study's reports. `closed_at` and
-    `wait_min` are null for a study that is still open.
+    A wait starts with a critical answer on any report of a study that is open, be it for the first
+    time or reopened, and ends with its next closing. A study is listed once, with its first wait
+    that was too long. `closed_at` and `wait_min` are null while that wait lasts.
     """
     tables = Sources(spark, source)
-    flagged_reports = (
-        facts.model_answers(tables["ai_model_responses"])
-        .groupBy("report_id")
-        .agg(F.min(F.when(is_critical(F.col("label")), F.col("created_at"))).alias("flagged_at"))
-        .where(F.col("flagged_at").isNotNull())
+    answers = facts.model_answers(tables["ai_model_responses"])
+    critical = where_computed(answers, is_critical(F.col("label")))["report_id", "created_at"]
+    owners = facts.report_rows(tables).select("report_id", "study_id").dropna()
+    crowded = crowded_keys(tables["ai_model_responses"], "report_fk")
+    flags = checkpoint(spread_join(critical.distinct(), owners, "report_id", crowded=crowded))
+
+    status = F.col("status")
+    turns = KeySet(flags, "study_id").narrow(tables["study_statuses"], "study_fk")
+    turns = turns.where(status.isin(codes.REOPENED, *codes.CLOSING_STATUSES)).select(
+        "study_fk", "created_at", F.when(status == codes.REOPENED, _REOPENS).otherwise(_CLOSES)
     )
-    flagged = (
-        flagged_reports.join(facts.report_rows(tables), "report_id")
+    events = flags.select("study_id", "created_at", F.lit(_FLAGS).alias("event")).union(turns)
+    waits = along_timelines(events.distinct(), ["study_id"], ["created_at", "event"], _in_waits)
+
+    flagged, closed = F.col("flagged_at"), F.col("closed_at")
+    too_long = closed.isNull() | (closed - flagged > F.lit(timedelta(minutes=within_min)))
+    return (
+        waits.groupBy("study_id", "closings_before")
+        .agg(F.min(flagged).alias("flagged_at"), F.min(closed).alias("closed_at"))
+        .where(flagged.isNotNull() & too_long)
         .groupBy("study_id")
-        .agg(F.min("flagged_at").alias("flagged_at"))
+        .agg(F.min(flagged).alias("flagged_at"), F.min_by(closed, flagged).alias("closed_at"))
+        .join(facts.study_rows(tables), "study_id")
+        .select("study_id", "client_id", "flagged_at", "closed_at")
+        .withColumn("wait_min", whole_minutes_between(flagged, closed))
     )
-    wait = F.col("wait_min")
-    return (
-        facts.study_rows(tables)
-        .join(flagged, "study_id")
-        .join(facts.closings(tables["study_statuses"]), "study_id", "left")
-        .select("study_id", "client_id", "flagged_at", F.col("first_closed_at").alias("closed_at"))
-        .withColumn("wait_min", whole_minutes_between(F.col("flagged_at"), F.col("closed_at")))
-        .where(wait.isNull() | (wait > within_min))
+
+
+def _in_waits(events: Timeline) -> DataFrame:
+    """Mark the events that start or end a wait. Those of one wait have equal `closings_before`."""
+    event, time = F.col("event"), F.col("created_at")
+    closes = (event == _CLOSES).cast("int")
+    turn = F.when(event != _FLAGS, F.struct(time, event))
+    is_open = ~F.col("last_turn.event").eqNullSafe(_CLOSES)
+    marked = events.with_running_sum("closings", closes).with_running_max("last_turn", turn)
+    return marked.rows.select(
+        "study_id",
+        (F.col("closings") - closes).alias("closings_before"),
+        F.when((event == _FLAGS) & is_open, time).alias("flagged_at"),
+        F.when(event == _CLOSES, time).alias("closed_at"),
     )
