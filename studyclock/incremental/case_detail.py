@@ -41,7 +41,7 @@ class CaseDetailTable:
         ids = stack(rows.toDF("study_id") for rows in touched).distinct()
         studies = group_studies(tables, self._settings).join(ids, "study_id", "left_semi")
         with Cases(tables, self._settings, lambda *_: studies) as cases:
-            self.table.upsert(cases.studies, case_detail(cases))
+            self.table.upsert(cases.study_ids, case_detail(cases))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyclock.functions.times import epoch_micros, wall_clock
+from studyclock.functions.times import wall_clock
 from studyclock.operators.keyset import KeySet
 from studyclock.plans import facts
 from studyclock.sinks.keyed import KeyedTable
@@ -20,18 +21,11 @@ _CHANGE_COLUMNS = "cut_at timestamp_ntz, study_id bigint, client_id bigint, chan
 
 
 class PendingList:
-    """The studies of all sites and months that were created but not closed before a cut.
+    """The studies of all sites and months that were created but not closed before a cut."""
 
-    Args:
-        lookback: How late a study or status may reach the source and still be picked up by a later
-            step. A step reads that far back, not the whole history. `late_arrival_profile` shows
-            how much is needed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, lookback: timedelta = timedelta(days=30)):
+    def __init__(self, spark: SparkSession, path: str):
         self._studies = KeyedTable(spark, f"{path}/studies", "study_id")
-        self._changes = Table(spark, f"{path}/changes", partition=epoch_micros(F.col("cut_at")))
-        self._lookback = lookback
+        self._changes = Table(spark, f"{path}/changes")
 
     @property
     def cut(self) -> datetime:
@@ -46,18 +40,25 @@ class PendingList:
         pending = studies.join(closed, "study_id", "left_anti")
         self._studies.replace(pending, {"cut": cut.isoformat()})
 
-    def advance(self, tables: Sources, cut: datetime) -> None:
+    def advance(
+        self, tables: Sources, cut: datetime, new_rows: Mapping[str, DataFrame] | None = None
+    ) -> None:
         """Insert the studies that are newly pending at `cut` and delete those that have closed.
 
         A cut that the list has reached already changes nothing. The log is written first, with one
         partition per cut, so a step that was interrupted is repeated without a trace.
+
+        Args:
+            tables: The sources as they are now, the new rows included.
+            new_rows: What has arrived since the last step, by table, however it is dated. Older
+                rows do no harm. Without it the whole history is searched for late rows.
         """
         if cut <= self.cut:
             return
-        logged = self._changes.replace_partitions(self._changes_at(tables, cut))
-        changes = self._changes.read(logged)
+        self._changes.put_partition(cut.isoformat(), self._changes_at(tables, cut, new_rows))
+        changes = self._changes.read([cut.isoformat()])
         added = changes.where(F.col("change_type") == ADDED).select("study_id", "client_id")
-        self._studies.upsert(changes, added, {"cut": cut.isoformat()})
+        self._studies.upsert(KeySet(changes, "study_id"), added, {"cut": cut.isoformat()})
 
     def read(self) -> DataFrame:
         return self._studies.read()
@@ -66,17 +67,28 @@ class PendingList:
         """One row for each cut and study that was added or removed at it."""
         return self._changes.read_or_empty(_CHANGE_COLUMNS)
 
-    def _changes_at(self, tables: Sources, cut: datetime) -> DataFrame:
-        is_old = F.col("created_at") < wall_clock(self.cut - self._lookback)
-        is_recent = ~is_old & (F.col("created_at") < wall_clock(cut))
-        recent = facts.study_rows(tables).where(is_recent).select("study_id", "client_id")
-        candidates = recent.withColumn("listed", F.lit(False)).unionByName(
+    def _changes_at(
+        self, tables: Sources, cut: datetime, new_rows: Mapping[str, DataFrame] | None
+    ) -> DataFrame:
+        before_cut = F.col("created_at") < wall_clock(cut)
+
+        def unseen(table: str) -> DataFrame:
+            """At least the rows before the cut that the stored list does not account for."""
+            rows = tables[table]
+            if new_rows is not None:
+                rows = rows.where(F.col("created_at") >= wall_clock(self.cut))
+                rows = rows.unionByName(new_rows[table]) if table in new_rows else rows
+            return rows.where(before_cut)
+
+        fresh = unseen("studies").select("id", "client_fk").toDF("study_id", "client_id")
+        candidates = fresh.withColumn("listed", F.lit(False)).unionByName(
             self.read().withColumn("listed", F.lit(True))
         )
-        # A new study can have a closing status that is dated long before it.
-        log = tables["study_statuses"]
-        backdated = KeySet(recent, "study_id").narrow(log.where(is_old), "study_fk")
-        statuses = log.where(is_recent).unionByName(backdated)
+        statuses = unseen("study_statuses")
+        if new_rows is not None:
+            # A new study can have a closing status that arrived long before it.
+            log = tables["study_statuses"].where(before_cut)
+            statuses = statuses.unionByName(KeySet(fresh, "study_id").narrow(log, "study_fk"))
 
         listed, pending = F.col("listed"), F.col("first_closed_at").isNull()
         return (

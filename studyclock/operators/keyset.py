@@ -35,16 +35,25 @@ class KeySet:
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """All rows whose `column` is one of the keys, and possibly some others."""
+        if self.size > MAX_BROADCAST_KEYS:
+            return self.within_ranges(rows, column)
+        return self.matching(rows, column)
+
+    def matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows whose `column` is one of the keys, by a shuffle if those are many."""
+        keys = self._keys.select(F.col("key").alias(column))
+        keys = keys.distinct() if self.size > MAX_BROADCAST_KEYS else F.broadcast(keys)
+        return self.within_ranges(rows, column).join(keys, column, "left_semi")[rows.columns]
+
+    def within_ranges(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows in the ranges of the keys, by filters that reach the scan."""
         if self.size == 0:
             return rows.where(F.lit(False))
         key = F.col(column)
         in_range = rows.where(key.between(self._least, self._greatest))
         for before, after in self._gaps:
             in_range = in_range.where((key <= before) | (key >= after))
-        if self.size > MAX_BROADCAST_KEYS:
-            return in_range
-        keys = F.broadcast(self._keys.select(F.col("key").alias(column)))
-        return in_range.join(keys, column, "left_semi").select(*rows.columns)
+        return in_range
 
     def _widest_gaps(self) -> list[tuple[int, int]]:
         """The keys on either side of the longest stretches without any.

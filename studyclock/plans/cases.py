@@ -26,7 +26,7 @@ Selection = Callable[[Sources, Settings], DataFrame]
 def month_to_date(tables: Sources, settings: Settings) -> DataFrame:
     """The studies of all sites that were created from the first of the month through `as_of`."""
     period = on_days(F.col("created_at"), settings.month_start, settings.as_of)
-    return facts.study_rows(tables).where(period)
+    return facts.study_rows(tables, settings.month_start).where(period)
 
 
 def group_studies(tables: Sources, settings: Settings) -> DataFrame:
@@ -82,24 +82,34 @@ class Cases(AbstractContextManager):
 
     @cached_property
     def milestones(self) -> DataFrame:
-        """The times alone: Spark aggregates those in a hash table, without sorting the log."""
+        """All that the four reports need of the status log, from one pass over it."""
         times = ("first_status_at", "first_assigned_at", "first_closed_at", "last_completed_at")
+        reporter = F.col("last_reporter.value").alias("last_reporter_id")
         milestones = facts.status_milestones(self.rows_of("study_statuses"))
-        return self._keep(milestones.select("study_id", *times))
+        return self._keep(milestones.select("study_id", *times, reporter))
+
+    @cached_property
+    def reporters(self) -> DataFrame:
+        return self.milestones.select("study_id", "last_reporter_id")
 
     @cached_property
     def reports(self) -> DataFrame:
-        return self._keep(self.rows_of("reports"))
+        return self._keep(self.study_ids.matching(self.tables["reports"], "study_fk"))
+
+    @cached_property
+    def latest_reports(self) -> DataFrame:
+        """Each study's latest report and last known reader."""
+        return self._keep(facts.latest_reports(self.reports))
 
     @cached_property
     def labelled_reports(self) -> DataFrame:
-        """Each study's latest report and last known reader, with the model's `label`."""
+        """The latest reports with the model's `label`."""
         labels = facts.report_labels(self.rows_of_reports("ai_model_responses"))
-        return self._keep(facts.latest_reports(self.reports).join(labels, "report_id", "left"))
+        return self._keep(self.latest_reports.join(labels, "report_id", "left"))
 
     def rows_of(self, table: str, column: str = "study_fk") -> DataFrame:
         """At least those rows of `table` that refer to one of the studies."""
-        return self._study_ids.narrow(self.tables[table], column)
+        return self.study_ids.narrow(self.tables[table], column)
 
     def rows_of_reports(self, table: str) -> DataFrame:
         """At least those rows of `table` that refer to one of the studies' reports."""
@@ -111,7 +121,7 @@ class Cases(AbstractContextManager):
         return spread_join(metrics, rows, "study_id", "right", self._crowded_in_metrics)
 
     @cached_property
-    def _study_ids(self) -> KeySet:
+    def study_ids(self) -> KeySet:
         return KeySet(self.studies, "study_id")
 
     @cached_property
@@ -132,6 +142,14 @@ class AllCases(Cases):
     def __init__(self, tables: Sources, settings: Settings):
         super().__init__(tables, settings, all_studies)
 
+    @cached_property
+    def reports(self) -> DataFrame:
+        return self.tables["reports"]
+
+    @cached_property
+    def reporters(self) -> DataFrame:
+        return facts.last_reporters(self.tables["study_statuses"])
+
     def rows_of(self, table: str, column: str = "study_fk") -> DataFrame:
         return self.tables[table]
 

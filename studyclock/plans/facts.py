@@ -8,7 +8,7 @@ need, and Spark drops the rest from the plan.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,23 @@ from studyclock.functions.findings import model_label, parsed_classification
 from studyclock.functions.patients import patient_key
 from studyclock.functions.times import month_of, wall_clock
 from studyclock.operators.barrier import where_computed
+from studyclock.operators.keyset import KeySet
 from studyclock.operators.latest import extremes, latest, stamped
 from studyclock.operators.skew import crowded_keys, spread_join
 from studyclock.operators.timeline import Timeline, along_timelines
+from studyclock.session import checkpoint
 from studyclock.settings import DEFAULTS, Settings
 from studyclock.sources import Sources
 
 
-def study_rows(tables: Sources) -> DataFrame:
-    """The studies under the column names of the reports, with their creation `date` and `month`."""
+def study_rows(tables: Sources, *months: date) -> DataFrame:
+    """The studies under the column names of the reports, with their creation `date` and `month`.
+
+    Args:
+        months: If any are given, the studies of other months may be left out.
+    """
     return (
-        tables["studies"]
+        (tables.studies_of(months) if months else tables["studies"])
         .withColumnsRenamed({"id": "study_id", "client_fk": "client_id"})
         .withColumns({"date": F.to_date("created_at"), "month": month_of("created_at")})
     )
@@ -64,16 +70,22 @@ def with_labels(studies: DataFrame) -> DataFrame:
     )
 
 
+def longest_turnarounds(metrics: DataFrame) -> DataFrame:
+    """The greatest `tat_min` of each study that has one."""
+    timed = metrics.where(F.col("tat_min").isNotNull())
+    return timed.groupBy("study_id").agg(F.max("tat_min").alias("tat_min"))
+
+
 def with_turnaround(
-    studies: DataFrame, tables: Sources, settings: Settings = DEFAULTS
+    studies: DataFrame, tables: Sources, settings: Settings = DEFAULTS, ids: KeySet | None = None
 ) -> DataFrame:
-    """Add each study's longest recorded `tat_min`, its `limit_min` and whether it `breached`."""
-    longest = (
-        tables["client_tat_metrics"]
-        .where(F.col("tat_min").isNotNull())
-        .groupBy("study_id")
-        .agg(F.max("tat_min").alias("tat_min"))
-    )
+    """Add each study's longest recorded `tat_min`, its `limit_min` and whether it `breached`.
+
+    Args:
+        ids: The ids of `studies`, if they are a small part of the history.
+    """
+    metrics = tables["client_tat_metrics"]
+    longest = longest_turnarounds(ids.narrow(metrics, "study_id") if ids else metrics)
     modalities = F.col("modalities")
     return (
         studies.join(longest, "study_id", "left")
@@ -138,11 +150,12 @@ def closings(statuses: DataFrame) -> DataFrame:
 def studies_open_at(tables: Sources, moment: datetime) -> DataFrame:
     """The studies created but not closed before `moment`, with their `current_status` then."""
     earlier = F.col("created_at") < wall_clock(moment)
-    studies = study_rows(tables).where(earlier)
-    return (
-        studies.join(status_milestones(tables["study_statuses"].where(earlier)), "study_id", "left")
-        .where(F.col("first_closed_at").isNull())
-        .select(*studies.columns, F.col("last_status.value").alias("current_status"))
+    studies = study_rows(tables).where(earlier).drop("rules")
+    statuses = tables["study_statuses"].where(earlier)
+    still_open = checkpoint(studies.join(closings(statuses), "study_id", "left_anti"))
+    milestones = status_milestones(KeySet(still_open, "study_id").narrow(statuses, "study_fk"))
+    return still_open.join(milestones, "study_id", "left").select(
+        *studies.columns, F.col("last_status.value").alias("current_status")
     )
 
 

@@ -19,8 +19,7 @@ def case_detail(cases: Cases) -> DataFrame:
 
     Times come from the turnaround feed, and the reader from the last REPORTED status.
     """
-    reporters = facts.last_reporters(cases.rows_of("study_statuses"))
-    studies = cases.studies.join(reporters, "study_id", "left").join(
+    studies = cases.studies.join(cases.reporters, "study_id", "left").join(
         cases.labelled_reports, "study_id", "left"
     )
     read_automatically = labels.is_automated(F.col("last_reporter_id"), cases.settings)
@@ -132,7 +131,7 @@ def in_out(cases: Cases) -> DataFrame:
     studies = (
         cases.studies.where(labels.loosely_eligible(F.col("study_name")))
         .join(cases.milestones, "study_id", "left")
-        .join(facts.latest_reports(cases.reports), "study_id", "left")
+        .join(cases.latest_reports, "study_id", "left")
         .join(facts.with_reason(skipped, cases.tables), "study_id", "left")
     )
     read_automatically = labels.is_automated(F.col("reader_id"), cases.settings)

@@ -8,9 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studyclock.operators.keyset import KeySet
 from studyclock.session import small_frame
 from studyclock.sinks.files import Folder
 
+# These two decide where a stored row is looked for. Logs must be rebuilt if they are changed.
+BLOCK_BITS = 20
+PARTITIONS = 4_096
+
+
+def id_block(key: str) -> Column:
+    """The partition of an id: blocks of neighbouring ids, dealt out over a fixed set of partitions.
+
+    Ids are issued roughly in time order, so a batch looks into a few recent blocks, where hashing
+    would have it read them all. Scattered ids still give no more than `PARTITIONS`.
+    """
+    return F.pmod(F.shiftright(key, BLOCK_BITS), F.lit(PARTITIONS))
+
 
 class AppendLog:
     """A plain partitioned Parquet folder that remembers its own keys.
@@ -51,6 +65,11 @@ class AppendLog:
             return small_frame(self.spark, [], self._schema)
         return self.spark.read.schema(self._schema).parquet(*[self.folder / name for name in names])
 
+    def rows_of(self, batch: DataFrame, ids: KeySet) -> DataFrame:
+        """The stored rows of a batch's `ids`, for a log that is partitioned by those."""
+        partitions = batch.select(self._partition).distinct().collect()
+        return ids.matching(self.read(value for (value,) in partitions), self._keys[0])
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key of `rows` that is not stored yet."""
         key = F.col(self._keys[0])

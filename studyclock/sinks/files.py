@@ -29,6 +29,10 @@ class Folder:
         entries = self._system.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -2,35 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
+from studyclock.operators.keyset import KeySet
+from studyclock.operators.stack import stack
+from studyclock.session import cached
 from studyclock.sinks.table import Table, Tags
 
-# These two decide where a stored row is looked for. Tables must be rebuilt if they are changed.
-BLOCK_BITS = 20
-PARTITIONS = 4_096
+MAX_LAYERS = 8
+_DELETED = "_deleted"
 
 
-def id_block(key: str) -> Column:
-    """The partition of an id: blocks of neighbouring ids, dealt out over a fixed set of partitions.
+class KeyedTable(Table):
+    """A table with a non-null id, to which a batch adds only the rows that it changes.
 
-    Ids are issued roughly in time order, so a batch touches a few recent blocks, where hashing
-    would have it rewrite the whole table. Scattered ids still give no more than `PARTITIONS`.
+    Late rows are scattered over all ids, so any partitioning would have each batch rewrite most of
+    the table. Instead the changed rows form a new layer, which hides their keys in the older ones.
+    Beyond `MAX_LAYERS` the newest layers of similar size are folded into one, so a row is rewritten
+    only a logarithmic number of times.
     """
-    return F.pmod(F.shiftright(key, BLOCK_BITS), F.lit(PARTITIONS))
-
-
-class KeyedTable(Table):
-    """A table partitioned by blocks of a non-null id. A change rewrites only the blocks it hits."""
 
     def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path, partition=id_block(key), order=[key])
+        super().__init__(spark, path, order=[key])
         self._key = key
 
-    def upsert(self, keys: DataFrame, rows: DataFrame, tags: Tags | None = None) -> None:
-        """Delete all rows of `keys` and insert `rows`, which must belong to them, in one step."""
-        touched = self.partitions_of(keys)
-        stored = self.read_or_empty(rows.schema, touched)
-        kept = stored.join(keys.select(self._key), self._key, "left_anti")
-        self.replace_partitions(rows.unionByName(kept), touched, tags)
+    def read(self, keys: KeySet | None = None) -> DataFrame:
+        """The current rows, of all keys or of the given ones."""
+        version = self._written()
+        rows = self._overlay(list(version.folders.values()), version.schema, keys)
+        return rows.where(F.col(_DELETED).isNull()).drop(_DELETED)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        tags: Tags | None = None,
+    ) -> None:
+        """Fold `changes` into a table with one row per key.
+
+        `combine` reduces rows to one per key. It gets the changes, and then its own result together
+        with the stored rows of those keys.
+        """
+        if not self.exists():
+            return self._add_layer(combine(changes), tags)
+        with cached(combine(changes)) as folded:
+            stored = self.read(KeySet(folded, self._key))
+            self._add_layer(combine(stored.unionByName(folded)).exceptAll(stored), tags)
+
+    def upsert(self, keys: KeySet, rows: DataFrame, tags: Tags | None = None) -> None:
+        """Replace all rows of `keys` by `rows`, which must belong to them, in one step."""
+        if not self.exists():
+            return self._add_layer(rows, tags)
+        with cached(rows):
+            old = self.read(keys).withColumn("_sign", F.lit(-1))
+            both = old.unionByName(rows.withColumn("_sign", F.lit(1)))
+            net = both.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net"))
+            changed = net.where("_net != 0").select(self._key).distinct()
+            markers = changed.withColumn(_DELETED, F.lit(True))
+            gone = markers.join(rows, self._key, "left_anti")
+            fresh = rows.join(changed, self._key, "left_semi").select(*rows.columns)
+            self._add_layer(stack([fresh, gone]), tags)
+
+    def _add_layer(self, rows: DataFrame, tags: Tags | None) -> None:
+        base, schema = self.current(), rows.drop(_DELETED).schema.jsonValue()
+        staged, count = self._stage_counting(rows)
+        layers = [*base.folders.values(), *(staged.values() if count else [])]
+        if len(layers) > MAX_LAYERS:
+            sizes = [self.folder.size(layer) for layer in layers]
+            first = len(layers) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            folded = self._overlay(layers[first:], schema).repartitionByRange(self._key)
+            kept = folded if first else folded.where(F.col(_DELETED).isNull())
+            layers[first:] = self._stage(kept).values()
+        self._commit(base, schema, {str(age): layer for age, layer in enumerate(layers)}, tags)
+
+    def _overlay(self, layers: list[str], schema: dict, keys: KeySet | None = None) -> DataFrame:
+        """Each key's rows in the newest layer that has it, markers of deletion included."""
+        marked = StructType.fromJson(schema).add(_DELETED, BooleanType())
+        rows = self._load([], marked)
+        for folder in layers:
+            layer = self._load([folder], marked)
+            layer = keys.within_ranges(layer, self._key) if keys else layer
+            rows = layer.unionByName(rows.join(layer.select(self._key), self._key, "left_anti"))
+        return keys.matching(rows, self._key) if keys else rows

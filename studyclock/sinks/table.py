@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,7 +41,7 @@ class Table:
     Args:
         partition: A non-null date or integer computed from a row. Partitions can be read and
             replaced on their own, and are named by their value as text. They are listed in memory,
-            so their number must not grow with the rows: use months, sites or blocks of ids.
+            so their number must not grow with the rows: use months, sites or groups.
         order: The columns that each file is sorted by, so that a filter on them skips most of it.
     """
 
@@ -50,7 +50,7 @@ class Table:
         spark: SparkSession,
         path: str,
         partition: Column | None = None,
-        order: Sequence[str] = (),
+        order: Sequence[Column | str] = (),
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -68,9 +68,7 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        version = self.current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        version = self._written()
         names = version.folders if partitions is None else set(partitions) & set(version.folders)
         folders = [version.folders[name] for name in sorted(names)]
         return self._load(folders, StructType.fromJson(version.schema))
@@ -94,8 +92,7 @@ class Table:
     def replace_unless_empty(self, rows: DataFrame) -> int:
         """Replace all rows and return their number, but leave the table alone if there are none."""
         base = self.current()
-        staged = self._stage(rows)
-        count = self._load(staged.values(), rows.schema).count()
+        staged, count = self._stage_counting(rows)
         if count:
             self._commit(base, rows.schema.jsonValue(), staged, None)
         return count
@@ -114,22 +111,26 @@ class Table:
         self._commit(base, rows.schema.jsonValue(), kept | staged, tags)
         return sorted(staged)
 
+    def put_partition(self, name: str, rows: DataFrame) -> None:
+        """Add or replace one partition of a table whose partitions are named by their writer."""
+        base = self.current()
+        folders = base.folders | {name: self._stage(rows)[_WHOLE]}
+        self._commit(base, rows.schema.jsonValue(), folders, None)
+
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         tags: Tags | None = None,
-    ) -> list[str]:
-        """Fold `changes` into the stored rows and return the partitions touched.
+    ) -> None:
+        """Fold `changes` into the stored rows.
 
         `combine` gets the changes together with the stored rows of their partitions, all with the
         same columns, and returns the rows to store.
         """
-        if not self.exists():
-            return self.replace_partitions(combine(changes), tags=tags)
-        touched = self.partitions_of(changes)
-        self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, tags)
-        return touched
+        touched = self.partitions_of(changes) if self.exists() else []
+        rows = self.read(touched).unionByName(changes) if touched else changes
+        self.replace_partitions(combine(rows), touched, tags)
 
     def tag(self, tags: Tags) -> None:
         """Store notes with the table without touching its rows."""
@@ -157,6 +158,17 @@ class Table:
                 obsolete.append(write)
         return [self.folder / folder for folder in obsolete]
 
+    def _written(self) -> Version:
+        version = self.current()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        return version
+
+    def _stage_counting(self, rows: DataFrame) -> tuple[dict[str, str], int]:
+        written = Observation()
+        staged = self._stage(rows.observe(written, F.count("*").alias("rows")))
+        return staged, written.get["rows"]
+
     def _stage(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         if self._partition is None:

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyclock.sources.schemas import SCHEMAS
 
+# By default Spark passes over the files that are a week older than the newest.
+_ANY_AGE = "1000000d"
+
 
 @dataclass(frozen=True)
 class Feeds:
     """A landing folder in which new Parquet files of each table appear under `<table>/`.
 
-    Files must appear whole, and with a current modification time: Spark passes over those that are
-    more than a week older than the newest. The times in their rows may be of any age.
+    Files must appear whole. They and their rows may be of any age. In return the query remembers
+    the path of every file that it has taken in, at some 300 bytes of memory each.
 
     Attributes:
         files_per_batch: How many files of a table one batch takes. The rest wait for the next.
@@ -25,7 +28,7 @@ class Feeds:
     files_per_batch: int = 1_000
 
     def __getitem__(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
         return reader.options(maxFilesPerTrigger=self.files_per_batch).parquet(self.path(table))
 
     def path(self, table: str) -> str:

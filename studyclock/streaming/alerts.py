@@ -19,8 +19,8 @@ from studyclock.operators.ranking import top_per_group
 from studyclock.operators.skew import crowded_keys, spread_join
 from studyclock.plans import facts
 from studyclock.session import cached
-from studyclock.sinks.append_log import AppendLog
-from studyclock.sinks.keyed import KeyedTable, id_block
+from studyclock.sinks.append_log import AppendLog, id_block
+from studyclock.sinks.keyed import KeyedTable
 from studyclock.streaming.job import StreamJob, Streams
 
 
@@ -66,7 +66,7 @@ class BreachAlerts(StreamJob):
 class RepeatRejections(StreamJob):
     """The studies that were rejected more than once, on one report or on several.
 
-    Each rejection is kept once, in the block of its study. A batch recounts the blocks it touches.
+    Each rejection is kept once, in the block of its study. A batch recounts its own studies.
     """
 
     @cached_property
@@ -90,8 +90,9 @@ class RepeatRejections(StreamJob):
         reports = KeySet(batch, "report_fk").narrow(self.tables()["reports"], "id")
         with cached(facts.study_rejection_rows(batch, reports)) as arrived:
             self._rejections.add(arrived)
-            touched = self.listed.partitions_of(arrived)
-        self.listed.replace_partitions(_repeatedly_rejected(self._rejections.read(touched)))
+            touched = KeySet(arrived, "study_id")
+            rejections = self._rejections.rows_of(arrived, touched)
+            self.listed.upsert(touched, _repeatedly_rejected(rejections))
 
     def read(self) -> DataFrame:
         return self.listed.read()

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from studyclock.session import cached
 from studyclock.settings import DEFAULTS, Settings
 from studyclock.sinks.table import Table, Tags
 from studyclock.sources import Feeds, Source, Sources
@@ -23,7 +24,7 @@ class StreamJob(ABC):
 
     The feeds deliver rows days late and more than once, and none may be lost. A watermark would
     drop them, and without one the state store would hold the whole history on the executors. So the
-    state lives in partitioned tables, and each batch is merged into the partitions that it touches.
+    state lives in tables, and each batch reads and writes only the keys that it touches.
 
     After a failure Spark hands over the last batch again, under the same id. Every job's `apply`
     leaves the same tables when it is repeated, wherever it was interrupted.
@@ -67,7 +68,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(streams)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._apply_cached)
             .option("checkpointLocation", f"{self.destination}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -79,6 +80,10 @@ class StreamJob(ABC):
             raise ValueError(f"{type(self).__name__} needs a source for its plain tables")
         return Sources(self.spark, self._source)
 
+    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.apply(batch, batch_id)
+
 
 def batch_tags(batch_id: int) -> Tags:
     """The note to store in the same step as a change that must not be made twice, such as a sum."""

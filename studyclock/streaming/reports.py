@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from studyclock.functions import labels
 from studyclock.functions.times import MICROS_PER_SECOND, micros_between, month_of
+from studyclock.operators.keyset import KeySet
 from studyclock.operators.latest import stamped
 from studyclock.operators.sessions import merge_sessions, session_pieces
 from studyclock.operators.skew import spread_join
 from studyclock.operators.stack import stack
-from studyclock.sinks.append_log import AppendLog
-from studyclock.sinks.keyed import KeyedTable, id_block
+from studyclock.sinks.append_log import AppendLog, id_block
+from studyclock.sinks.keyed import KeyedTable
 from studyclock.sinks.table import Table
 from studyclock.streaming.job import StreamJob, Streams, batch_tags, has_batch
 
@@ -100,7 +101,7 @@ class ReportResponses(StreamJob):
     """For each report, the model's answers within 15 minutes of it. Either may arrive first.
 
     Answers are kept without their findings, in the block of their report. A batch recounts the
-    blocks that it touches on either side.
+    reports that it touches on either side.
     """
 
     @cached_property
@@ -137,13 +138,13 @@ class ReportResponses(StreamJob):
         is_answer = F.col("response_id").isNotNull()
         self._answers.add(batch.where(is_answer))
 
-        touched = self.matches.partitions_of(batch)
+        touched = KeySet(batch, "report_id")
         arrived = batch.where(~is_answer).select("report_id", "study_id", "created_at")
         stored = self.matches.read_or_empty(arrived.schema, touched).select(*arrived.columns)
         reports = stored.unionByName(arrived).dropDuplicates(["report_id"])
-        timely = _timely_answers(self._answers.read(touched), reports)
+        timely = _timely_answers(self._answers.rows_of(batch, touched), reports)
         matches = reports.join(timely, "report_id", "left").fillna(0, ["responses"])
-        self.matches.replace_partitions(matches)
+        self.matches.upsert(touched, matches)
 
     def read(self) -> DataFrame:
         delay = micros_between(F.col("created_at"), F.col("earliest.answered_at"))

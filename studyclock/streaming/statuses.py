@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from studyclock.functions import labels
 from studyclock.functions.times import hour_start, month_of
 from studyclock.session import cached
-from studyclock.sinks.append_log import AppendLog
-from studyclock.sinks.keyed import id_block
+from studyclock.sinks.append_log import AppendLog, id_block
 from studyclock.sinks.table import Table
 from studyclock.sources.schemas import SCHEMAS
 from studyclock.streaming.job import StreamJob, Streams, batch_tags, has_batch

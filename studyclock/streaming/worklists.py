@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.functions.times import wall_clock
+from studyclock.operators.keyset import KeySet
 from studyclock.operators.latest import extremes
 from studyclock.operators.stack import stack
 from studyclock.plans.facts import milestone_rows
+from studyclock.session import cached
 from studyclock.sinks.keyed import KeyedTable
 from studyclock.streaming.job import StreamJob, Streams
 
@@ -43,9 +45,8 @@ class _Worklist(StreamJob):
         statuses = milestone_rows(streams["study_statuses"]).select("study_id", *milestones)
         return stack([studies, statuses])
 
-    def _merge_state(self, rows: DataFrame) -> list[str]:
-        rows = rows.where(F.col("study_id").isNotNull())
-        return self._state.merge(rows, self._fold)
+    def _merge_state(self, rows: DataFrame) -> None:
+        self._state.merge(rows.where(F.col("study_id").isNotNull()), self._fold)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return extremes(rows, "study_id")
@@ -61,7 +62,8 @@ class PendingCases(_Worklist):
         return self._state_rows(streams, "first_status_at", "first_closed_at", "last_status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._merge_state(batch)
+        self._merge_state(batch)
+        touched = KeySet(batch, "study_id")
         is_pending = F.col("created_at").isNotNull() & F.col("first_closed_at").isNull()
         pending = (
             self._state.read(touched)
@@ -75,7 +77,7 @@ class PendingCases(_Worklist):
                 F.col("last_status.created_at").alias("status_at"),
             )
         )
-        self.listed.replace_partitions(pending, clear=touched)
+        self.listed.upsert(touched, pending)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         """Most studies are closed, and of those nothing else needs to be remembered."""
@@ -103,24 +105,24 @@ class UnassignedAlerts(_Worklist):
         handled_at = F.least("first_assigned_at", "first_closed_at")
         overdue = (handled_at.isNull() | (handled_at > deadline)) & (deadline < wall_clock(clock))
 
-        # Deadlines also pass in partitions that this batch has no rows for.
-        touched = set(self._merge_state(batch.drop("last_status_at")))
-        others = self._state.read(self._state.current().folders.keys() - touched)
-        touched.update(self._state.partitions_of(others.where(overdue & _due_since(was))))
-
-        alerts = (
-            self._state.read(touched)
-            .where(overdue)
-            .select(
-                "study_id",
-                "client_id",
-                deadline.alias("deadline"),
-                F.col("first_assigned_at").alias("assigned_at"),
+        # Deadlines also pass for studies that this batch has no rows of.
+        self._merge_state(batch.drop("last_status_at"))
+        fallen_due = self._state.read().where(overdue & _due_since(was))
+        with cached(stack([batch, fallen_due]).select("study_id").distinct()) as studies:
+            touched = KeySet(studies, "study_id")
+            alerts = (
+                self._state.read(touched)
+                .where(overdue)
+                .select(
+                    "study_id",
+                    "client_id",
+                    deadline.alias("deadline"),
+                    F.col("first_assigned_at").alias("assigned_at"),
+                )
             )
-        )
-        self.listed.replace_partitions(alerts, touched, {"clock": clock.isoformat()})
+            self.listed.upsert(touched, alerts, {"clock": clock.isoformat()})
 
 
 def _due_since(clock: datetime) -> Column:
-    """Whether the deadline had not passed at `clock`, in a form that lets scans skip old files."""
+    """Whether the deadline had not passed at `clock`."""
     return F.col("created_at") >= wall_clock(clock) - F.lit(ASSIGN_WITHIN)

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from studyclock.definitions import definition
@@ -73,6 +74,35 @@ def test_an_interrupted_or_repeated_step_of_the_pending_list_is_logged_once(
         assert sorted(row.study_id for row in pending.read().collect()) == [2, 3]
 
 
+@pytest.mark.parametrize("announced", [True, False])
+def test_rows_that_are_75_days_late_reach_the_pending_list(spark, make_source, tmp_path, announced):
+    long_ago = at(days=-75)
+    old = {"studies": [study(1, long_ago)], "study_statuses": [status(1, 3, "MERGED", long_ago)]}
+    late = {
+        "studies": [study(2, long_ago), study(3, long_ago)],
+        "study_statuses": [status(2, 1, "COMPLETED", long_ago)],
+    }
+    pending = PendingList(spark, str(tmp_path))
+    pending.start(Sources(spark, make_source(**old)), at())
+    now = Sources(spark, make_source(**{table: old[table] + late[table] for table in old}))
+    new_rows = {table: frame(spark, table, rows) for table, rows in late.items()}
+    pending.advance(now, at(days=1), new_rows if announced else None)
+    assert [row.study_id for row in pending.read().collect()] == [2]
+
+
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    def rows_written_by(batch: list[dict]) -> int:
+        before = set(tmp_path.rglob("*.parquet"))
+        StatusMilestones(spark, str(tmp_path)).merge(frame(spark, "study_statuses", batch))
+        return sum(pq.read_metadata(f).num_rows for f in set(tmp_path.rglob("*.parquet")) - before)
+
+    ids = [block * 2**21 + place for block in range(20) for place in range(50)]
+    late = [status(-id - 1, id, "COMPLETED", at(1)) for id in ids[::50]]
+    assert rows_written_by([status(id, id, "ACTIVE") for id in ids]) == 1000
+    assert rows_written_by([*late, status(ids[1], ids[1], "ACTIVE")]) == 20
+    assert rows_written_by(late) == 0
+
+
 def test_the_merged_case_detail_equals_the_report_over_all_rows(
     spark, make_source, messy, messy_rows, tmp_path
 ):

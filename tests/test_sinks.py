@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from studyclock.operators.keyset import KeySet
 from studyclock.session import small_frame
-from studyclock.sinks import sheet
-from studyclock.sinks.append_log import AppendLog
+from studyclock.sinks import keyed, sheet
+from studyclock.sinks.append_log import BLOCK_BITS, AppendLog, id_block
 from studyclock.sinks.files import Folder
-from studyclock.sinks.keyed import BLOCK_BITS, KeyedTable, id_block
+from studyclock.sinks.keyed import KeyedTable
 from studyclock.sinks.table import Table
 from tests.compare import assert_same_rows, by_key
 
@@ -77,15 +78,28 @@ def test_a_second_writer_cannot_take_a_name_that_is_taken(spark, tmp_path):
     assert folder.read("versions/1") == "first"
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_only_their_blocks(spark, rows, tmp_path):
+def test_an_upsert_replaces_all_rows_of_its_keys_and_rewrites_no_file(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id")
     first = rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (FAR, "far"))
-    table.upsert(first, first)
-    untouched = table.read(["1"]).inputFiles()
+    table.upsert(KeySet(first, "id"), first)
+    untouched = table.read().inputFiles()
 
-    table.upsert(keys=rows((1, None), (2, None)), rows=rows((1, "A")))
-    assert by_key(table.read(), "id", "text") == {1: "A", 3: "c", FAR: "far"}
-    assert table.read(["1"]).inputFiles() == untouched
+    table.upsert(KeySet(rows((1, None), (2, None)), "id"), rows((1, "a")))
+    assert by_key(table.read(), "id", "text") == {1: "a", 3: "c", FAR: "far"}
+    assert set(untouched) < set(table.read().inputFiles())
+
+
+def test_small_layers_are_folded_without_the_large_one_or_its_deleted_rows(
+    spark, rows, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.replace(spark.range(5_000).withColumn("text", F.lit("old")))
+    (large,) = table.current_folders()
+    for id, new in ((1, []), (2, [(2, "new")]), (3, [])):
+        table.upsert(KeySet(rows((id, None)), "id"), rows(*new))
+    assert by_key(table.read().where("id < 5"), "id", "text") == {0: "old", 2: "new", 4: "old"}
+    assert large in table.current_folders() and len(table.current_folders()) == 2
 
 
 def test_a_log_stores_each_key_once_however_often_it_is_added(spark, rows, tmp_path):

@@ -1,5 +1,6 @@
 """The streams take late and repeated rows, and survive being stopped in the middle of a batch."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -65,6 +66,16 @@ def start(spark, tmp_path):
     return lambda job, source=None: Run(spark, tmp_path, job, source)
 
 
+def test_a_file_that_was_held_back_for_a_month_is_taken_in(start, tmp_path):
+    run = start(streaming.LatestReport)
+    run.take(reports=[report(1, 1)])
+    deliver(tmp_path / "held", "reports", [report(2, 2)])
+    (file,) = (tmp_path / "held/reports").iterdir()
+    os.utime(file, 2 * (file.stat().st_mtime - timedelta(days=30).total_seconds(),))
+    file.rename(tmp_path / "landing/reports" / file.name)
+    assert sorted(row.study_id for row in run.take()) == [1, 2]
+
+
 def test_each_status_is_stored_once_or_quarantined(start):
     run, first = start(streaming.StatusIngest), status(1, 1, "ACTIVE")
     run.take(study_statuses=[first, first, status(2, None, None)])
