@@ -7,12 +7,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from studyclock import analytics, audits, jobs, models, plans, streaming
 from studyclock.config import Config
-from studyclock.jobs.destination import FAILED, Destination
+from studyclock.jobs.destination import Destination
 from studyclock.jobs.load import WorkingTables
 from studyclock.jobs.refresh import refresh
 from studyclock.session import build_session
@@ -48,7 +49,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     destination = Destination(spark, options.destination, options.sheets, options.database)
     clock = options.clock or config.now()
     outcomes = refresh(_source(spark, options), destination, clock, config.settings, config.retry)
-    return int(any(outcome.status == FAILED for outcome in outcomes))
+    return int(any(outcome.error is not None for outcome in outcomes))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -58,8 +59,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         "settings": config.settings.on(clock.date()),
         "clock": clock,
         "destination": options.destination,
+        "database": options.database,
+        "retry": config.retry,
+        "key": options.key_file and options.key_file.read_text(encoding="utf-8").strip(),
     }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    if "key" in taken and not taken["key"]:
+        raise SystemExit(f"{options.job} needs a --key-file that holds a secret key")
     rows = job(spark, _source(spark, options), **taken)
     if options.output:
         rows.write.parquet(options.output)
@@ -107,15 +113,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("refresh", parents=[batch], help="publish all four reports")
     command.add_argument("--destination", required=True, help="the folder of the reports")
-    form = command.add_mutually_exclusive_group()
-    form.add_argument("--sheets", action="store_true", help="publish CSV instead of Parquet")
-    form.add_argument("--database", help="keep a view of each report in this catalog database")
+    command.add_argument("--sheets", action="store_true", help="also keep CSV at fixed paths")
+    command.add_argument("--database", help="keep a view of each report in this catalog database")
     command.set_defaults(action=_refresh)
 
     command = commands.add_parser("run", parents=[batch], help="run one batch job")
     command.add_argument("job", choices=JOBS, metavar="JOB")
     command.add_argument("--destination", help="the folder of the job's tables, if it keeps any")
     command.add_argument("--output", help="a new folder for the result; else its top is shown")
+    command.add_argument("--database", help="the catalog database of a job that keeps views")
+    command.add_argument("--key-file", type=Path, help="the secret key of a job that makes tokens")
     command.set_defaults(action=_run)
 
     command = commands.add_parser("stream", parents=[configured], help="start or resume a stream")

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import asdict, dataclass
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyclock.session import new_folder, small_frame
-from studyclock.sinks.sheet import Sheet
+from studyclock.plans.reports import in_reading_order
+from studyclock.session import new_folder
+from studyclock.sinks.files import Folder
+from studyclock.sinks.sheet import Workbook
 from studyclock.sinks.table import Table
 
 UPDATED, SKIPPED, FAILED = "updated", "skipped", "failed"
 
 STAMP_FORMAT = "Last Updated: %Y-%m-%d %H:%M:%S"
+LOG = "refresh_log"
 
 _STAMP = "stamp"
-_LOG = "refresh_log"
-_LOG_COLUMNS = "as_of date, report string, status string, row_count bigint, error string"
+_LOG_COLUMNS = (
+    "as_of date, group_id bigint, report string, status string, row_count bigint, error string, "
+    "logged_at timestamp"
+)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a run did to one target."""
+    """What a run did to one target.
+
+    A table that `failed` is as it was. One that was `updated` has an `error` only if its sheet or
+    view could not follow it.
+    """
 
     report: str
     status: str
@@ -37,8 +48,9 @@ class Destination:
 
     Args:
         path: Without one, a new folder in the session's shared folder is used.
-        as_sheets: Whether the tables are CSV files for a spreadsheet instead of Parquet.
-        database: A catalog database in which each Parquet table gets a view of the same name.
+        as_sheets: Whether each table is also kept as CSV, at the fixed address `sheets/<name>`.
+        database: A catalog database in which each table gets a view of the same name, and each
+            summary's stamp a view `<name>_stamp`.
     """
 
     def __init__(
@@ -48,22 +60,15 @@ class Destination:
         as_sheets: bool = False,
         database: str | None = None,
     ):
-        if as_sheets and database:
-            raise ValueError("sheets cannot be given views in a database")
+        if database and not spark.catalog.databaseExists(database):
+            raise ValueError(f"there is no database {database} to keep the views in")
         self.spark = spark
         self.path = path or new_folder(spark, "reports")
-        self._kind = Sheet if as_sheets else Table
-        self._database = database
+        self.workbook = Workbook(spark, self.path) if as_sheets else None
+        self.database = database
 
     def table(self, name: str) -> Table:
-        return self._kind(self.spark, f"{self.path}/{name}")
-
-    def write_report(self, name: str, rows: DataFrame) -> int:
-        """Replace a report and return its number of rows. Without rows the old report stays."""
-        count = self.table(name).replace_unless_empty(rows)
-        if count:
-            self._update_view(name)
-        return count
+        return Table(self.spark, f"{self.path}/{name}")
 
     def write_summary(self, name: str, rows: DataFrame | None, clock: datetime) -> None:
         """Replace a summary and its stamp in one step. Without rows only the stamp changes."""
@@ -72,7 +77,21 @@ class Destination:
             self.table(name).tag(tags)
         else:
             self.table(name).replace(rows, tags)
-            self._update_view(name)
+
+    def expose(self, name: str) -> None:
+        """Bring a table's sheet and views up to its current rows and stamp."""
+        if not (self.workbook or self.database):
+            return
+        table, stamp = self.table(name), self.stamp(name)
+        if self.workbook and stamp:
+            self.workbook.put_summary(name, table.read() if table.exists() else None, stamp)
+        elif self.workbook:
+            self.workbook.put_report(name, in_reading_order(table.read()))
+        if self.database and table.exists():
+            table.point_view(f"{self.database}.{name}")
+        if self.database and stamp:
+            view = f"{self.database}.{name}_{_STAMP}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT '{stamp}' AS {_STAMP}")
 
     def stamp(self, name: str) -> str | None:
         """The 'Last Updated' text of a summary."""
@@ -90,16 +109,11 @@ class Destination:
         )
 
     def record(self, as_of: date, outcomes: Sequence[Outcome]) -> None:
-        """Append the outcomes of a run to the log."""
-        entries = [(as_of, o.report, o.status, o.row_count, o.error) for o in outcomes]
-        rows = small_frame(self.spark, entries, _LOG_COLUMNS).coalesce(1)
-        logged = rows.withColumn("logged_at", F.current_timestamp())
-        logged.write.mode("append").parquet(f"{self.path}/{_LOG}")
+        """Append outcomes to the log. This takes no Spark job, so it works when those fail."""
+        times = {"as_of": as_of.isoformat(), "logged_at": datetime.now(UTC).isoformat()}
+        lines = "".join(f"{json.dumps(asdict(outcome) | times)}\n" for outcome in outcomes)
+        Folder(self.spark, f"{self.path}/{LOG}").create(f"{uuid.uuid4().hex}.json", lines)
 
     def history(self) -> DataFrame:
-        """The log: one row per run and target."""
-        return self.spark.read.parquet(f"{self.path}/{_LOG}")
-
-    def _update_view(self, name: str) -> None:
-        if self._database:
-            self.table(name).point_view(f"{self._database}.{name}")
+        """The log: one row per run and target. `group_id` is set by runs for all groups."""
+        return self.spark.read.schema(_LOG_COLUMNS).json(f"{self.path}/{LOG}")

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
+from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyclock.functions.times import month_of
+from studyclock.operators.skew import crowded_keys
 from studyclock.operators.stack import stack
-from studyclock.session import new_folder, small_frame
+from studyclock.session import in_parallel, new_folder, small_frame
 from studyclock.sinks.table import Table
 from studyclock.sources import Source, Sources
 from studyclock.sources.schemas import LOGS, SCHEMAS, TIME_COLUMNS
+from studyclock.sources.tables import MonthlySource
 
-PARALLEL_LOADS = 4
-
-# The column by which the reports narrow each growing table. Its files are sorted by it.
+# The column by which the reports narrow each growing table, and one that spreads a crowded value
+# of it. Each file holds one range of this order, so a report skips the files of other months.
 FILE_ORDER = {
-    "studies": ["created_at"],
-    "study_statuses": ["study_fk"],
-    "reports": ["study_fk"],
-    "report_qcs": ["report_fk"],
-    "ai_model_responses": ["report_fk"],
-    "ai_study_logs": ["study_fk"],
-    "client_tat_metrics": ["study_id"],
+    "studies": ["created_at", "id"],
+    "study_statuses": ["study_fk", "id"],
+    "reports": ["study_fk", "id"],
+    "report_qcs": ["report_fk", "id"],
+    "ai_model_responses": ["report_fk", "id"],
+    "ai_study_logs": ["study_fk", "id"],
+    "client_tat_metrics": ["study_id", "created_datetime"],
 }
 
 
-class WorkingTables(Mapping[str, DataFrame]):
+class _RangedTable(Table):
+    def _deal_out(self, rows: DataFrame) -> DataFrame:
+        """The rows come in ranges already."""
+        return rows
+
+
+class WorkingTables(MonthlySource):
     """The loaded tables in a folder, as a source for any other job. Each is opened on demand."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,7 +44,11 @@ class WorkingTables(Mapping[str, DataFrame]):
         self._folder = folder
 
     def table(self, name: str) -> Table:
-        return Table(self._spark, f"{self._folder}/{name}", order=FILE_ORDER.get(name, ()))
+        months = month_of("created_at") if name == "studies" else None
+        return _RangedTable(self._spark, f"{self._folder}/{name}", months, FILE_ORDER.get(name, ()))
+
+    def studies_of(self, months: Iterable[date]) -> DataFrame:
+        return self.table("studies").read(month.isoformat() for month in months)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -61,17 +72,19 @@ def load_source_tables(
     """
     stored = WorkingTables(spark, destination or new_folder(spark, "working-tables"))
     extracts = Sources(spark, source)
+    in_parallel(spark, extracts.__getitem__, SCHEMAS)
+    in_parallel(spark, lambda name: stored.table(name).replace(_laid_out(extracts, name)), SCHEMAS)
+    return _row_counts(extracts, stored)
 
-    def store(table: str) -> None:
-        rows = extracts[table].dropDuplicates(["id"]) if table in LOGS else extracts[table]
-        stored.table(table).replace(rows)
 
-    with ThreadPoolExecutor(PARALLEL_LOADS) as pool:
-        for step in (extracts.checked, store):
-            pending = [pool.submit(inheritable_thread_target(spark)(step), t) for t in SCHEMAS]
-            for future in pending:
-                future.result()
-    return _row_counts(extracts, stored)
+def _laid_out(extracts: Sources, table: str) -> DataFrame:
+    """The rows in ranges of their order. That one shuffle also brings a log's copies together."""
+    rows, order = extracts[table], FILE_ORDER.get(table)
+    if table not in LOGS:
+        return rows.repartitionByRange(*order, F.spark_partition_id()) if order else rows
+    # No range can come between the copies of one row, so a flood of them is reduced beforehand.
+    rows = rows.dropDuplicates(["id"]) if crowded_keys(rows, "id") else rows
+    return rows.repartitionByRange(*order).dropDuplicates(order)
 
 
 def _row_counts(extracts: Sources, stored: WorkingTables) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,8 @@ from studyclock.jobs.destination import FAILED, SKIPPED, UPDATED, Destination, O
 from studyclock.jobs.retry import Retry
 from studyclock.plans import reports, summaries
 from studyclock.plans.cases import Cases
-from studyclock.settings import DEFAULTS, SAMPLE_CLOCK, Settings
+from studyclock.session import cached
+from studyclock.settings import DEFAULTS, Settings
 from studyclock.sources import Source, Sources
 
 log = logging.getLogger(__name__)
@@ -37,21 +40,43 @@ class ReportFailed(RuntimeError):
 
 
 def publish(report: str, cases: Cases, destination: Destination, retry: Retry) -> Outcome:
-    """Replace a report's table whole. If the report is empty or fails, the old table stays."""
+    """Replace a report's table whole and log that. If it is empty or fails, the old table stays."""
 
     def write() -> int:
-        return destination.write_report(report, reports.in_reading_order(REPORTS[report](cases)))
+        # The sort samples its input, which would otherwise run the last joins twice.
+        with cached(REPORTS[report](cases)) as rows:
+            return destination.table(report).replace_unless_empty(reports.in_reading_order(rows))
 
+    return update(report, write, destination, cases.settings.as_of, retry)
+
+
+def update(
+    name: str, write: Callable[[], int | None], destination: Destination, as_of: date, retry: Retry
+) -> Outcome:
+    """Try a write that changes one table or nothing, then its sheet and views, and log the outcome.
+
+    Args:
+        write: Returns the number of rows if it counts them, and 0 if it left the table alone.
+    """
+    try:
+        row_count = retry.call(name, write)
+    except Exception as error:
+        log.error("%s: failed, keeping the old table: %s", name, error)
+        outcome = Outcome(name, FAILED, error=str(error))
+    else:
+        outcome = Outcome(name, SKIPPED if row_count == 0 else UPDATED, row_count)
     try:
-        row_count = retry.call(report, write)
+        if outcome.status == SKIPPED:
+            log.warning("%s: no rows as of %s, keeping the old table", name, as_of)
+        elif outcome.status == UPDATED:
+            log.info("%s: updated%s", name, f", {row_count} rows" if row_count else "")
+            retry.call(name, lambda: destination.expose(name))
     except Exception as error:
-        log.error("%s: failed, keeping the old table: %s", report, error)
-        return Outcome(report, FAILED, error=str(error))
-    if not row_count:
-        log.warning("%s: no rows as of %s, keeping the old table", report, cases.settings.as_of)
-        return Outcome(report, SKIPPED, 0)
-    log.info("%s: updated, %d rows", report, row_count)
-    return Outcome(report, UPDATED, row_count)
+        log.error("%s: the table is new, but its sheet or view is not: %s", name, error)
+        outcome = replace(outcome, error=str(error))
+    finally:
+        destination.record(as_of, [outcome])
+    return outcome
 
 
 def publish_report(
@@ -69,7 +94,6 @@ def publish_report(
     target = Destination(tables.spark, destination)
     with Cases(tables, settings) as cases:
         outcome = publish(report, cases, target, retry)
-        target.record(settings.as_of, [outcome])
         if outcome.status == FAILED:
             raise ReportFailed(f"{report}: {outcome.error}")
         table = target.table(report)
@@ -121,13 +145,13 @@ def summary_volume_tat(
     source: Source,
     settings: Settings = DEFAULTS,
     destination: str | None = None,
-    clock: datetime = SAMPLE_CLOCK,
+    clock: datetime | None = None,
 ) -> DataFrame:
     """Publish the group's volume and turnaround by site, day, modality and shift, with a stamp."""
     target = Destination(spark, destination)
     with Cases(Sources(spark, source), settings) as cases:
         rows = summaries.volume_summary(summaries.timed_cases(cases))
-        target.write_summary(VOLUME_SUMMARY, rows, clock)
+        target.write_summary(VOLUME_SUMMARY, rows, clock or settings.clock)
     return target.table(VOLUME_SUMMARY).read()
 
 
@@ -136,11 +160,11 @@ def summary_qc_reject(
     source: Source,
     settings: Settings = DEFAULTS,
     destination: str | None = None,
-    clock: datetime = SAMPLE_CLOCK,
+    clock: datetime | None = None,
 ) -> DataFrame:
     """Publish the group's rejections by site and modality, with a stamp."""
     target = Destination(spark, destination)
     with Cases(Sources(spark, source), settings) as cases:
         rows = summaries.rejection_summary(summaries.checked_cases(cases))
-        target.write_summary(REJECTION_SUMMARY, rows, clock)
+        target.write_summary(REJECTION_SUMMARY, rows, clock or settings.clock)
     return target.table(REJECTION_SUMMARY).read()

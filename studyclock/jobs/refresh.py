@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
@@ -10,16 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyclock.jobs import publish
-from studyclock.jobs.destination import FAILED, UPDATED, Destination, Outcome
+from studyclock.jobs.destination import Destination, Outcome
 from studyclock.jobs.retry import Retry
 from studyclock.operators.stack import stack
 from studyclock.plans import summaries
 from studyclock.plans.cases import Cases
-from studyclock.settings import DEFAULTS, SAMPLE_CLOCK, Settings
+from studyclock.settings import DEFAULTS, Settings
 from studyclock.sources import Source, Sources
 
-log = logging.getLogger(__name__)
-
 # Each summary with the report that it is derived from, and how.
 SUMMARIES = {
     publish.VOLUME_SUMMARY: (publish.CASE_DETAIL, summaries.volume_summary),
@@ -41,14 +38,12 @@ def refresh(
     last reached its end.
 
     Returns:
-        The outcome for each report and then for each summary, as written to the log.
+        The outcome for each report and then for each summary, each logged as it happened.
     """
     settings = settings.on(clock.date())
     with Cases(Sources(destination.spark, source), settings) as cases:
         outcomes = [publish.publish(name, cases, destination, retry) for name in publish.REPORTS]
-    outcomes += [_summarise(name, destination, clock, retry) for name in SUMMARIES]
-    destination.record(settings.as_of, outcomes)
-    return outcomes
+    return outcomes + [_summarise(name, destination, clock, retry) for name in SUMMARIES]
 
 
 def _summarise(name: str, destination: Destination, clock: datetime, retry: Retry) -> Outcome:
@@ -59,13 +54,7 @@ def _summarise(name: str, destination: Destination, clock: datetime, retry: Retr
         table = destination.table(report)
         destination.write_summary(name, summarise(table.read()) if table.exists() else None, clock)
 
-    try:
-        retry.call(name, write)
-    except Exception as error:
-        log.error("%s: could not be stamped: %s", name, error)
-        return Outcome(name, FAILED, error=str(error))
-    log.info("%s: stamped", name)
-    return Outcome(name, UPDATED)
+    return publish.update(name, write, destination, clock.date(), retry)
 
 
 def receipt(destination: Destination, outcomes: Sequence[Outcome]) -> DataFrame:
@@ -89,11 +78,15 @@ def refresh_all_reports(
     source: Source,
     settings: Settings = DEFAULTS,
     destination: str | None = None,
-    clock: datetime = SAMPLE_CLOCK,
+    clock: datetime | None = None,
 ) -> DataFrame:
-    """Run the hourly refresh and return, for each report, what its table holds afterwards."""
+    """Run the hourly refresh and return, for each report, what its table holds afterwards.
+
+    Args:
+        clock: The time of the run, whose day is reported on. By default it lies on `as_of`.
+    """
     target = Destination(spark, destination)
-    rows = receipt(target, refresh(source, target, clock, settings))
+    rows = receipt(target, refresh(source, target, clock or settings.clock, settings))
     return rows.select("report", "position", "status", "row_count", "study_count", "stamp")
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARALLEL_JOBS = 4
 
 
 def build_session(app_name: str = "studyclock") -> SparkSession:
@@ -70,6 +73,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_parallel(spark: SparkSession, step: Callable, items: Iterable) -> list:
+    """The results of independent Spark actions, run side by side so that none leaves cores idle."""
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        return [future.result() for future in pending]
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

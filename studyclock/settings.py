@@ -54,6 +54,11 @@ class Settings:
         """The midnight that ends `as_of`."""
         return datetime.combine(self.as_of + timedelta(days=1), time.min)
 
+    @property
+    def clock(self) -> datetime:
+        """The time of a run that is given none: an evening of `as_of`."""
+        return datetime.combine(self.as_of, SAMPLE_CLOCK.time())
+
     def on(self, as_of: date) -> Settings:
         """The same settings for another day."""
         return replace(self, as_of=as_of)

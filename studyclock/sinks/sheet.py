@@ -1,13 +1,15 @@
-"""A table stored as CSV text for a spreadsheet, readable again without loss."""
+"""Tables as CSV text for a spreadsheet, readable again without loss."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studyclock.sinks.files import Folder
 from studyclock.sinks.table import Table
 
 HEADER_ROWS = 1
@@ -59,3 +61,61 @@ class Sheet(Table):
         # leaves that meaning to the empty field alone.
         reader = self.spark.read.schema(schema).options(**_FORMAT, nullValue=uuid.uuid4().hex)
         return reader.options(multiLine=True, mode="FAILFAST").csv(paths)
+
+
+class Workbook:
+    """Sheets at addresses that never change: `sheets/<name>/00001.csv`, and further files in order.
+
+    A sheet is written aside and then renamed into place, so its address never shows old and new
+    rows together, or half of them. The sheet before it is kept under `earlier_sheets`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    @staticmethod
+    def address(name: str) -> str:
+        return f"sheets/{name}"
+
+    def put_report(self, name: str, rows: DataFrame) -> None:
+        """Store rows in the order given, with a header in each file."""
+        draft = f"drafts/{uuid.uuid4().hex}"
+        rows.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(self._folder / draft)
+        self._put_in_place(name, draft)
+
+    def put_summary(self, name: str, rows: DataFrame | None, stamp: str) -> None:
+        """Store a few rows per site and day as one file, whose first cell is the stamp."""
+        draft = f"drafts/{uuid.uuid4().hex}"
+        head = stamp if rows is None else f"{stamp}\n{','.join(rows.columns)}"
+        lines = self._spark.range(1).select(F.lit(False).alias("is_row"), F.lit(head).alias("line"))
+        if rows is not None:
+            lines = lines.union(rows.select(F.lit(True), F.to_csv(F.struct("*"), _FORMAT)))
+        in_order = lines.repartition(1).sortWithinPartitions("is_row", "line")
+        in_order.select("line").write.text(self._folder / draft)
+        self._put_in_place(name, draft)
+
+    def read(self, name: str, stamped: bool = False) -> tuple[str | None, DataFrame | None]:
+        """The stamp and the rows, as text, that a plain CSV reader finds at a sheet's address."""
+        if not self._folder.has(self.address(name)):
+            return None, None
+        path = self._folder / self.address(name)
+        reader = self._spark.read.options(escape=_FORMAT["escape"], multiLine=True)
+        if not stamped:
+            return None, reader.csv(path, header=True)
+        stamp, *header = (line for (line,) in self._spark.read.text(path).take(2))
+        if not header:
+            return stamp, None
+        schema = ", ".join(f"`{column}` string" for column in header[0].split(","))
+        return stamp, reader.csv(path, schema).offset(1 + HEADER_ROWS)
+
+    def _put_in_place(self, name: str, draft: str) -> None:
+        def place(file: str) -> list[int]:
+            return list(map(int, re.match(r"part-(\d+).*-c(\d+)\.", file).groups()))
+
+        parts = sorted((f for f in self._folder.names(draft) if f.startswith("part-")), key=place)
+        for number, part in enumerate(parts, start=1):
+            self._folder.move(f"{draft}/{part}", f"{draft}/{number:05}.csv")
+        if self._folder.has(self.address(name)):
+            self._folder.move(self.address(name), f"earlier_sheets/{name}/{uuid.uuid4().hex}")
+        self._folder.move(draft, self.address(name))

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven source tables. Times are wall-clock times of one zone."""
+"""Declared schemas of the source tables. Times are wall-clock times of one zone."""
 
 from __future__ import annotations
 
@@ -45,6 +45,20 @@ SCHEMAS = {
     "mod_studies": _schema(id=NUMBER, name=TEXT, modality=TEXT),
 }
 
+# What was agreed with the hospital groups. Only the jobs for all groups need these two.
+GROUP_SCHEMAS = {
+    "hospital_groups": _schema(
+        id=NUMBER,
+        group_name=TEXT,
+        xray_limit_min=NUMBER,
+        ct_limit_min=NUMBER,
+        mri_limit_min=NUMBER,
+        nm_limit_min=NUMBER,
+    ),
+    "group_sites": _schema(group_fk=NUMBER, client_fk=NUMBER),
+}
+ALL_SCHEMAS = SCHEMAS | GROUP_SCHEMAS
+
 KEYED_TABLES = tuple(table for table, schema in SCHEMAS.items() if "id" in schema.names)
 
 # Append-only tables that are delivered at least once: rows with the same id are exact copies.
@@ -84,7 +98,7 @@ def check_schema(table: str, found: StructType) -> None:
     """Refuse a schema that does not hold every declared column of `table`. Extra ones are fine."""
     types = {field.name: field.dataType for field in found}
     problems = []
-    for field in SCHEMAS[table]:
+    for field in ALL_SCHEMAS[table]:
         if field.name not in types:
             problems.append(f"column {field.name} is missing")
         elif types[field.name] != field.dataType:

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from abc import abstractmethod
+from collections.abc import Iterable, Mapping
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyclock.sources.schemas import SCHEMAS, check_schema
+from studyclock.sources.schemas import ALL_SCHEMAS, check_schema
 
 # A folder that holds `<table>.parquet` for each table, or a map from the table's name to a
 # DataFrame or to its name in the catalog, such as "metrics.client_tat_metrics".
 Source = str | Mapping[str, DataFrame | str]
 
 
+class MonthlySource(Mapping[str, DataFrame]):
+    """A source that stores the studies by month of creation.
+
+    Spark cannot skip Parquet files by a time without a zone, so such a source is asked by month.
+    """
+
+    @abstractmethod
+    def studies_of(self, months: Iterable[date]) -> DataFrame:
+        """The studies of the months that begin on these days."""
+
+
 class Sources:
     """The source tables of one run, by name.
 
-    A table is opened on first use, so a broken one only fails the jobs that need it. It is opened
-    once, so all steps of a job see the same files.
+    A table is opened and checked on first use, so a broken one only fails the jobs that need it,
+    with `SchemaMismatch`. It is opened once, so all steps of a job see the same files.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
@@ -30,20 +44,34 @@ class Sources:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
-    def checked(self, table: str) -> DataFrame:
-        """The table, after checking its files: a declared schema alone reads a gap as nulls."""
-        if not isinstance(self._source, Mapping):
-            stored = self.spark.read.option("mergeSchema", True).parquet(self._path(table))
-            check_schema(table, stored.schema)
-        return self[table]
+    def studies_of(self, months: Iterable[date]) -> DataFrame:
+        """At least the studies of the months that begin on these days."""
+        if isinstance(self._source, MonthlySource):
+            return self._source.studies_of(months)
+        return self["studies"]
 
     def _open(self, table: str) -> DataFrame:
         if not isinstance(self._source, Mapping):
-            return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+            self._check_files(table)
+            return self.spark.read.schema(ALL_SCHEMAS[table]).parquet(self._path(table))
         given = self._source[table]
         rows = self.spark.table(given) if isinstance(given, str) else given
         check_schema(table, rows.schema)
-        return rows.select(*SCHEMAS[table].names)
+        return rows.select(*ALL_SCHEMAS[table].names)
+
+    def _check_files(self, table: str) -> None:
+        """A declared schema alone would read a missing column as nulls.
+
+        A column that was renamed in only some of the files shows as an extra one, so a file that
+        holds each extra column is checked on its own.
+        """
+        stored = self.spark.read.option("mergeSchema", True).parquet(self._path(table))
+        check_schema(table, stored.schema)
+        for place, name in enumerate(stored.columns):
+            if name not in ALL_SCHEMAS[table].names:
+                holders = stored.where(stored[place].isNotNull()).select("_metadata.file_path")
+                for (file,) in holders.take(1):
+                    check_schema(table, self.spark.read.parquet(unquote(file)).schema)
 
     def _path(self, table: str) -> str:
         return f"{self._source}/{table}.parquet"

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-from studyclock.sources.schemas import SCHEMAS
+from studyclock.sources.schemas import ALL_SCHEMAS
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -37,7 +37,7 @@ class Result(NamedTuple):
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in `folder`."""
     database = duckdb.connect()
-    for table in SCHEMAS:
+    for table in ALL_SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         database.sql(f"CREATE VIEW {table} AS FROM '{files}'")

@@ -24,6 +24,8 @@ SITES = {
     6: None,
     7: "",
 }
+AGREED_LIMITS = {1: {}, -2: {"xray_limit_min": 200, "mri_limit_min": 60}, 3: {"ct_limit_min": 0}}
+LISTINGS = [(1, 1), (1, 1), (1, 6), (-2, 1), (-2, -4), (-2, 7), (3, 99), (3, None), (8, 2)]
 ACCOUNTS = {101: ("Auto", "One"), 300: ("Zoë", "Ash "), 301: (None, "Birch"), 302: ("", "")}
 REASONS = {1: "Poor image", 2: None, 3: "poor  image"}
 CATALOGUE = {
@@ -158,4 +160,6 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "ai_skip_reasons": [{"id": id, "reason": text} for id, text in REASONS.items()],
         "mod_studies": [{"id": id, "name": name} for id, name in CATALOGUE.items()],
+        "hospital_groups": [{"id": id, **limits} for id, limits in AGREED_LIMITS.items()],
+        "group_sites": [{"group_fk": group, "client_fk": site} for group, site in LISTINGS],
     }

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from studyclock.sources.schemas import SCHEMAS
+from studyclock.sources.schemas import ALL_SCHEMAS
 
 NOON = datetime(2024, 3, 5, 12)
 GROUP_SITE = {"id": 1, "client_name": "Ondravel North"}
@@ -72,11 +72,11 @@ def metric(study_id, tat_min, started=NOON, completed=None) -> dict:
 
 
 def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
-    return spark.createDataFrame(_arrow(table, rows), SCHEMAS[table])
+    return spark.createDataFrame(_arrow(table, rows), ALL_SCHEMAS[table])
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
-    for table in SCHEMAS:
+    for table in ALL_SCHEMAS:
         pq.write_table(_arrow(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 
@@ -92,8 +92,8 @@ def read_rows(folder: str, table: str) -> list[dict]:
 
 
 def _row(table: str, *values: object) -> dict:
-    return dict(zip(SCHEMAS[table].names, values, strict=True))
+    return dict(zip(ALL_SCHEMAS[table].names, values, strict=True))
 
 
 def _arrow(table: str, rows: Sequence[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(ALL_SCHEMAS[table]))

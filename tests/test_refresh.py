@@ -16,7 +16,7 @@ from studyclock.sinks.files import Folder
 from studyclock.sources import Sources
 from studyclock.sources.schemas import SCHEMAS, SchemaMismatch
 from tests.compare import assert_same_rows, by_key
-from tests.rows import GROUP_SITE, study
+from tests.rows import GROUP_SITE, frame, study
 
 FEBRUARY, MARCH = datetime(2024, 2, 29, 23), datetime(2024, 3, 24, 18)
 FEBRUARY_IDS, MARCH_IDS = [1, 2], [3]
@@ -92,12 +92,41 @@ def test_a_stopped_run_leaves_whole_tables_and_can_be_started_again(source, dest
         refresh(source, destination, MARCH)
     assert published_ids(destination) == [MARCH_IDS, MARCH_IDS, FEBRUARY_IDS, FEBRUARY_IDS]
     assert stamps(destination) == 2 * [str(FEBRUARY)]
+    logged = by_key(destination.history().where(f"as_of = '{MARCH.date()}'"), "report", "status")
+    assert logged == {"report_case_detail": "updated", "report_qc_reject": "updated"}
 
     refresh(source, destination, MARCH)
     assert published_ids(destination) == 4 * [MARCH_IDS]
     assert stamps(destination) == 2 * [str(MARCH)]
 
 
+def test_an_extract_with_a_renamed_column_replaces_no_report(spark, make_source, destination):
+    broken = make_source(client_sites=[GROUP_SITE], studies=[study(3)])
+    renamed = frame(spark, "study_statuses", []).withColumnRenamed("status", "state")
+    renamed.write.mode("overwrite").parquet(f"{broken}/study_statuses.parquet")
+    outcomes = refresh(broken, destination, MARCH)[:4]
+    assert {(o.status, o.error) for o in outcomes} == {
+        ("failed", "study_statuses: column status is missing")
+    }
+    assert published_ids(destination) == 4 * [FEBRUARY_IDS]
+
+
+def test_a_view_that_cannot_follow_does_not_make_a_new_table_failed(spark, source, tmp_path):
+    with pytest.raises(ValueError, match="no database"):
+        Destination(spark, str(tmp_path), database="short_lived")
+    spark.sql("CREATE DATABASE short_lived")
+    destination = Destination(spark, str(tmp_path), database="short_lived")
+    spark.sql("DROP DATABASE short_lived")
+    outcomes = refresh(source, destination, MARCH, retry=AT_ONCE)
+    assert all(o.status == "updated" and "short_lived" in o.error for o in outcomes)
+    assert {destination.table(name).current().number for name in REPORTS} == {1}
+
+
+def test_without_a_clock_the_day_of_the_settings_is_published(spark, source):
+    receipt = jobs.refresh_all_reports(spark, source, DEFAULTS.on(date(2024, 2, 29))).collect()
+    assert {row[-2:] for row in receipt} == {(2, "Last Updated: 2024-02-29 18:00:00")}
+
+
 def test_a_single_report_raises_its_failure_after_logging_it(spark, tmp_path):
     with pytest.raises(ReportFailed, match="PATH_NOT_FOUND"):
         tables = Sources(spark, str(tmp_path / "nowhere"))

@@ -13,7 +13,7 @@ from tests.rows import GROUP_SITE, frame
 
 def test_the_sample_tables_have_the_declared_schemas(spark, data_dir):
     tables = Sources(spark, str(data_dir / "sf0.001"))
-    assert all(tables.checked(table).schema == schema for table, schema in SCHEMAS.items())
+    assert all(tables[table].schema == schema for table, schema in SCHEMAS.items())
 
 
 def test_a_table_can_come_from_the_catalog_and_loses_extra_columns(spark):
@@ -28,7 +28,17 @@ def test_a_wrong_schema_is_refused_with_every_problem_named(spark):
     sites = spark.range(1).select(F.col("id").cast("string"))
     message = "client_sites: column id is string, not bigint; column client_name is missing"
     with pytest.raises(SchemaMismatch, match=message):
-        Sources(spark, {"client_sites": sites}).checked("client_sites")
+        Sources(spark, {"client_sites": sites})["client_sites"]
+
+
+def test_a_column_that_was_renamed_in_only_some_files_is_refused(spark, tmp_path):
+    folder = f"{tmp_path}/new extracts"
+    sites, path = frame(spark, "client_sites", [GROUP_SITE]), f"{folder}/client_sites.parquet"
+    sites.withColumn("region", F.lit("north")).write.parquet(path)
+    assert Sources(spark, folder)["client_sites"].count() == 1
+    sites.toDF("id", "site_name").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="client_name is missing"):
+        Sources(spark, folder)["client_sites"]
 
 
 def _cluster_session(settings: dict[str, str]) -> SimpleNamespace:
