@@ -14,6 +14,7 @@ from studyclock import vocabulary as codes
 from studyclock.functions.labels import timeframe
 from studyclock.functions.times import minutes_between, on_days, wall_clock, whole_minutes_between
 from studyclock.operators.calendar import fill_days, trailing_days
+from studyclock.operators.keyset import KeySet
 from studyclock.operators.ranking import top_per_group
 from studyclock.operators.stack import stack
 from studyclock.plans import facts
@@ -116,9 +117,10 @@ def month_to_date_comparison(
     earlier = settings.a_month_earlier()
     now = on_days(F.col("created_at"), settings.month_start, settings.as_of)
     before = on_days(F.col("created_at"), earlier.month_start, earlier.as_of)
+    months = earlier.month_start, settings.month_start
+    studies = facts.study_rows(tables, *months).where(now | before)
     counts = (
-        facts.timed_studies(tables, settings)
-        .where(now | before)
+        facts.with_turnaround(studies, tables, settings, KeySet(studies, "study_id"))
         .groupBy("client_id")
         .agg(
             F.count_if(now).alias("studies_now"),

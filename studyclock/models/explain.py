@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from studyclock.functions.labels import timeframe
 from studyclock.functions.text import normalised
 from studyclock.functions.times import on_days
+from studyclock.operators.keyset import KeySet
 from studyclock.plans import facts
 from studyclock.session import checkpoint, small_frame
 from studyclock.settings import DEFAULTS, Settings
@@ -116,14 +117,16 @@ def _cells(tables: Sources, settings: Settings) -> DataFrame:
     """The two months' studies that have a turnaround and a limit, counted by all dimensions."""
     first_day = settings.previous_month_end.replace(day=1)
     period = on_days(F.col("created_at"), first_day, settings.as_of)
-    described = facts.with_labels(facts.study_rows(tables).where(period)).withColumns(
+    studies = facts.study_rows(tables, first_day, settings.month_start).where(period)
+    described = facts.with_labels(studies).withColumns(
         {"exam": normalised(F.col("study_name")), "timeframe": timeframe("created_at")}
     )
     now, breached = F.col("month") == settings.month_start, F.col("breached")
+    ids = KeySet(studies, "study_id")
     return (
-        facts.with_turnaround(described, tables, settings)
+        facts.with_turnaround(described, tables, settings, ids)
         .where(F.col("tat_min").isNotNull() & F.col("limit_min").isNotNull())
-        .join(facts.latest_reports(tables["reports"]), "study_id", "left")
+        .join(facts.latest_reports(ids.narrow(tables["reports"], "study_fk")), "study_id", "left")
         .groupBy(*DIMENSIONS)
         .agg(
             F.count_if(~now).alias("studies_before"),
