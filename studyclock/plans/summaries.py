@@ -1,6 +1,7 @@
 """The two summaries that accompany the reports.
 
 Each takes rows with the columns of its report, so a refresh can derive it from the published table.
+Further columns to group by, such as the hospital group, may be named.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ def timed_cases(cases: Cases) -> DataFrame:
     )
 
 
-def volume_summary(case_rows: DataFrame) -> DataFrame:
+def volume_summary(case_rows: DataFrame, *within: str) -> DataFrame:
     """Volume, turnaround and breaches by site, day, modality and shift."""
     timed, breaches = F.count("tat_min"), F.sum("reported_tat_breach")
-    return case_rows.groupBy("client_id", "date", "modality", "timeframe", "client_name").agg(
+    groups = [*within, "client_id", "date", "modality", "timeframe", "client_name"]
+    return case_rows.groupBy(*groups).agg(
         F.count("*").alias("case_rows"),
         F.count_distinct("study_id").alias("studies"),
         timed.alias("timed_rows"),
@@ -43,9 +45,9 @@ def checked_cases(cases: Cases) -> DataFrame:
     return facts.with_rejections(cases.studies, checked)
 
 
-def rejection_summary(case_rows: DataFrame) -> DataFrame:
+def rejection_summary(case_rows: DataFrame, *within: str) -> DataFrame:
     """Rejections by site and modality. A study that the report shows twice counts once."""
-    groups = ["client_id", "modality", "client_name"]
+    groups = [*within, "client_id", "modality", "client_name"]
     studies = case_rows.select(
         *groups, "study_id", "rejected_reports", "eqc_rejects", "rejection_time"
     ).distinct()
