@@ -13,8 +13,9 @@ import numpy as np
 
 from studyclock.llm.batches import changes
 
-_MAX_WINDOWS = 256
-_BLOCK = 128 * _MAX_WINDOWS
+# A stretch that would cover a whole cell of this many windows, as in periodic text, is cut there.
+_CELL = 128
+_BLOCK = 256 * _CELL
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,7 +40,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int, anchor_length:
         hashes = _hashes(data[first : first + _BLOCK + length - 1], anchor_length)
         anchors = _over_windows(hashes, length - anchor_length + 1, np.minimum)
         begins = changes(anchors)
-        begins[::_MAX_WINDOWS] = True
+        begins[::_CELL] |= ~np.logical_or.reduceat(begins, np.arange(0, len(begins), _CELL))
         begins[cuts[slice(*np.searchsorted(cuts, [first, first + len(anchors)]))] - first] = True
         starts = np.flatnonzero(begins)
         outlives = np.append((hashes[: len(anchors)] == anchors)[:-1] & ~begins[1:], False)
@@ -64,7 +65,7 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _over_windows(values: np.ndarray, length: int, combine, covered: int = 1) -> np.ndarray:
-    """Combine values that stand for `covered` places each, by doubling, until they span `length`."""
+    """Combine values that stand for `covered` places each, by doubling, up to `length` places."""
     while covered < length:
         step = min(covered, length - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step

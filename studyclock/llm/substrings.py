@@ -3,13 +3,12 @@
 No machine can hold the suffix array of a corpus, so it is built in parts. Only suffixes that share
 their first `length` bytes need to meet, and those have the same anchor (see `minimizers`).
 
-1. The anchors alone are shuffled. A stretch whose anchor is unique repeats nothing and stays behind.
+1. Stretches meet by anchor, without their bytes. Exact copies, told by two 64-bit hashes, are
+   reduced to the earliest. A stretch that is then alone with its anchor repeats nothing.
 2. The bytes of the other stretches meet by anchor. Each task suffix-sorts them in small blocks, and
    of the neighbours with a common prefix of `length` bytes, all but the earliest are repeats.
-3. A crowded anchor is dealt over many tasks. What comes first in its own task is cut again on longer
+3. A crowded anchor is dealt over many tasks. What comes first in its task is cut again on longer
    anchors, finally the whole window, and goes back to step 2.
-
-Hashes only route the bytes. Every removal rests on comparing them, so the result is exact.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.llm.batches import (
@@ -42,6 +42,11 @@ from studyclock.operators.stack import stack
 
 GROUP_SIZE = 1024
 _STRETCH = "id long, digest long, start int, windows int, anchor long"
+_LISTED = f"{_STRETCH}, content long, status tinyint"
+_CORPUS_ORDER = [(column, "ascending") for column in ("id", "digest", "start")]
+
+# A stretch is alone with its anchor, the first or a further one of several, or a copy of another.
+_ALONE, _FIRST, _FURTHER, _COPY = range(4)
 
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -49,7 +54,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     A byte goes if it lies in a string of `length` bytes that also starts earlier, in a document of
     smaller id or further left in its own. `spans` are the maximal removed runs, with `start` and
-    exclusive `end`; they may cut through a character. Null and empty texts keep no bytes. Rows equal
+    exclusive `end`; they may cut a character. Null and empty texts keep no bytes. Rows equal
     in id and text are one document and get the same result. Other rows of one id are ordered by a
     hash of the text, and null ids come last. Other columns are ignored.
     """
@@ -69,9 +74,9 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """Stretches of windows that all start earlier too."""
     reach = max(1, length * 2 // 3)
-    shared = _grouped(settle(_shared_stretches(texts, length, length - reach + 1)))
-    pending = _with_bytes(shared, texts, length)
-    repeats = []
+    shared = settle(_shared_stretches(texts, length, length - reach + 1))
+    pending = _with_bytes(_grouped(shared.where("anchor IS NOT NULL")), texts, length)
+    repeats = [shared.where("anchor IS NULL")]
     while True:
         reach = max(1, reach // 6)
         compare = partial(_compare, length=length, next_anchor_length=length - reach + 1)
@@ -85,26 +90,65 @@ def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _shared_stretches(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """The stretches whose anchor occurs more than once.
+    """The copies, without their anchor, and the different stretches that share theirs.
 
-    Of those with one anchor in a batch, only the first goes to meet the other batches.
+    Each batch is sifted first, and sends only one stretch of an anchor to meet the other batches.
     """
 
-    def list_anchors(batches: Batches) -> Iterator[tuple]:
-        for batch in in_pieces(batches, "text", 16 << 20):
-            found = stretches(*as_bytes(batch["text"]), length, anchor_length)
-            order = np.argsort(found.anchor)
-            first = changes(found.anchor[order])
-            is_later, is_shared = np.empty_like(first), found.periodic
-            is_later[order] = ~first
-            is_shared[order] |= ~(first & np.roll(first, -1))
-            keys = batch["key"].take(found.row).flatten()
-            yield *keys, found.start, found.windows, found.anchor, is_later, is_shared
-
-    listed = map_batches(texts, list_anchors, f"{_STRETCH}, later boolean, shared boolean")
-    meeting = Window.partitionBy("anchor", F.when(F.col("later"), F.hash("id", "digest", "start")))
-    listed = listed.withColumn("shared", F.col("shared") | (F.count("*").over(meeting) > 1))
-    return listed.where("shared").drop("later", "shared")
+    def list_stretches(batches: Batches) -> Iterator[tuple]:
+        for batch in in_pieces(batches, "text", 8 << 20):
+            data, bounds = as_bytes(batch["text"])
+            found = stretches(data, bounds, length, anchor_length)
+            first = bounds[found.row] + found.start
+            spans = map(slice, first.tolist(), (first + found.windows + length - 1).tolist())
+            hashes = map(xxhash.xxh3_64_intdigest, map(data.tobytes().__getitem__, spans))
+            columns = dict(zip(("id", "digest"), batch["key"].take(found.row).flatten()))
+            columns |= {"start": found.start, "windows": found.windows, "anchor": found.anchor}
+            columns["content"] = np.fromiter(hashes, np.uint64).view(np.int64)
+            columns["status"] = np.where(found.periodic, _FIRST, _ALONE)
+            yield _sifted(pa.record_batch(columns)).columns
+
+    def sift(batches: Batches) -> Iterator[tuple]:
+        for batch in whole_groups(batches, "meeting", rows=10_000):
+            batch = _sifted(batch.drop_columns("meeting"))
+            yield batch.filter(batch["status"].to_numpy() != _ALONE).columns
+
+    status, anchor = F.col("status"), F.col("anchor")
+    meeting = F.when(status <= _FIRST, anchor).otherwise(F.xxhash64("id", "digest", "start"))
+    listed = map_batches(texts, list_stretches, _LISTED).repartition(meeting)
+    met = listed.withColumn("meeting", meeting).sortWithinPartitions("meeting")
+    shared = map_batches(met, sift, _LISTED)
+    return shared.withColumn("anchor", F.when(status != _COPY, anchor)).drop("content", "status")
+
+
+def _sifted(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Raise the `status` of each stretch by what the others in its batch show."""
+    anchor, content, status = (batch[name].to_numpy() for name in ("anchor", "content", "status"))
+    order = np.argsort(anchor)
+    first = changes(anchor[order])
+    rows = order[~(first & np.roll(first, -1))]
+    if not len(rows):
+        return batch
+
+    places = [column[rows] for column in _places(batch)]
+    order = np.lexsort([*places[::-1], content[rows], anchor[rows]])
+    rows, places = rows[order], [column[order] for column in places]
+    first, original = changes(anchor[rows]), changes(anchor[rows], content[rows])
+    place = np.cumsum(changes(*places))
+    is_copy = place > place[original][np.cumsum(original) - 1]
+    differs = (original & ~first) | np.isin(status[rows], (_FIRST, _FURTHER))
+    several = np.logical_or.reduceat(differs, np.flatnonzero(first))[np.cumsum(first) - 1]
+
+    status = status.copy()
+    found = np.select([is_copy, several & first, several], [_COPY, _FIRST, _FURTHER], _ALONE)
+    status[rows] = np.maximum(status[rows], found)
+    return batch.drop_columns("status").append_column("status", pa.array(status))
+
+
+def _places(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The columns that put stretches in corpus order. All but the last tell the document."""
+    columns = batch["id"].is_null(), batch["id"].fill_null(0), batch["digest"], batch["start"]
+    return [column.to_numpy(zero_copy_only=False) for column in columns]
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
@@ -125,9 +169,8 @@ def _with_bytes(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
 
 def _compare(batches: Batches, length: int, next_anchor_length: int) -> Iterator[tuple]:
     """Stretches of repeats, without an anchor, and those that are still undecided."""
-    corpus_order = [(column, "ascending") for column in ("id", "digest", "start")]
     for block in whole_groups(batches, "group"):
-        block = block.take(pc.sort_indices(block, corpus_order))
+        block = block.take(pc.sort_indices(block, _CORPUS_ORDER))
         starts, windows = block["start"].to_numpy(), block["windows"].to_numpy()
         rows = np.repeat(np.arange(block.num_rows), windows)
         offsets = ranges(np.zeros_like(windows), windows)
@@ -159,10 +202,8 @@ def _occur_earlier(block: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray,
     classes[order] = np.cumsum(common_prefixes(text, order, length) < length) - 1
     classes = classes[bounds[distinct.indices.to_numpy()][rows] + offsets]
 
-    ids = block["id"]
-    keys = (ids.is_null(), ids.fill_null(0), block["digest"])
-    documents = np.cumsum(changes(*(key.to_numpy(zero_copy_only=False) for key in keys)))
-    places = (documents << 32 | block["start"].to_numpy())[rows] + offsets
+    *document, start = _places(block)
+    places = (np.cumsum(changes(*document)) << 32 | start)[rows] + offsets
     earliest = np.full(len(text), np.iinfo(np.int64).max)
     np.minimum.at(earliest, classes, places)
     return places > earliest[classes]
@@ -186,7 +227,8 @@ def _cut_out(batches: Batches) -> Iterator[tuple]:
             starts, ends = (edge.to_numpy() for edge in batch["spans"][row].values.flatten())
             ends = np.maximum.accumulate(ends)
             gaps = starts[1:] > ends[:-1]
-            starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
+            starts = starts[np.append(True, gaps)].tolist()
+            ends = ends[np.append(gaps, True)].tolist()
             merged[row] = list(zip(starts, ends))
             kept[row] = b"".join(kept[row][a:b] for a, b in zip([0, *ends], [*starts, None]))
         yield batch["id"], pc.binary_length(batch["text"]), merged, kept
