@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from studyclock.llm import bk_tree
 from studyclock.llm.batches import Batches, as_values, from_values, in_pieces, map_batches
 from studyclock.llm.corpus import KEY_TYPE, document_key, keyed_bytes, wrapped
-from studyclock.llm.steps import fits_broadcast, settle
+from studyclock.llm.steps import fits_broadcast, salted_join, settle
 from studyclock.llm.union_find import FOREST, forest, merge_forests
-from studyclock.operators.skew import spread_join
 
 HASH_SEED = 42
 TREE_SIZE = 4096
@@ -102,11 +101,11 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     roots = close_fingerprints(distinct, max_distance).withColumnRenamed("node", "fingerprint")
     linked = settle(distinct.join(roots, "fingerprint"))
     best = linked.groupBy("root").agg(F.min("rank").alias("best"))
-    best = spread_join(linked.drop("rank"), best, "root")
+    best = salted_join(linked.drop("rank"), best, "root")
     leaders = distinct.join(best, "fingerprint", "left").select(
         "fingerprint", F.coalesce("best", "rank")["key"].alias("leader")
     )
-    return spread_join(rows, leaders, "fingerprint")
+    return salted_join(rows, leaders, "fingerprint")
 
 
 def _shard_masks(max_distance: int) -> list[int]:
@@ -126,7 +125,7 @@ def _parts(distinct: DataFrame, max_distance: int) -> DataFrame:
     shared = members.groupBy("shard").count().where("count > 1")
     shared = shared.select("shard", F.ceil(F.col("count") / TREE_SIZE).cast("int").alias("parts"))
     part = F.pmod(F.hash("fingerprint"), "parts").alias("part")
-    grouped = spread_join(members, shared, "shard").groupBy("shard", part, "parts")
+    grouped = salted_join(members, shared, "shard").groupBy("shard", part, "parts")
     return grouped.agg(F.collect_list("fingerprint").alias("values"))
 
 

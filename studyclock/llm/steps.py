@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studyclock.operators.skew import crowded_keys, spread_join
 from studyclock.session import checkpoint, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
+_LEAST_CROWD = 100
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,6 +34,12 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a `lookup` of any size. A key with more than one task's share of `rows` is spread."""
+    share = rows.count() // shuffle_partitions(rows.sparkSession)
+    return spread_join(rows, lookup, key, how, crowded_keys(rows, key, max(share, _LEAST_CROWD)))
+
+
 def cell_count(spark: SparkSession) -> int:
     """Into how many cells to cut an order: a power of two, and several for each partition."""
     return max(1024, 4 << shuffle_partitions(spark).bit_length())

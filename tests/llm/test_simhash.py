@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from studyclock.llm import bk_tree, queries, simhash, steps, union_find
-from studyclock.operators import skew
 from studyclock.session import small_frame
 from tests.compare import assert_same_rows
 from tests.llm.texts import awkward_rows, documents, least_reachable, own_columns, prose
@@ -61,7 +60,6 @@ def test_a_long_chain_scattered_over_tasks_becomes_one_component(spark, monkeypa
 def test_no_link_is_lost_between_the_trees_of_a_crowded_shard(spark, monkeypatch, radius, limit):
     monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", limit)
     monkeypatch.setattr(simhash, "TREE_SIZE", 16)
-    monkeypatch.setattr(skew, "CROWDED_ROWS", 20)
     pick = random.Random(radius)
     centres = [pick.getrandbits(64) for _ in range(3)]
     flips = [sum(1 << n for n in pick.sample(range(64), pick.randint(1, 4))) for _ in range(600)]
@@ -81,6 +79,12 @@ def test_one_row_of_each_group_of_awkward_rows_stays(spark):
     assert_same_rows(kept, [rows[place] for place in (0, 3, 4, 5, 7, 8, 10)])
 
 
+def test_a_third_of_all_rows_may_be_copies_of_one_text(spark):
+    rows = [(id, prose(20, id if id % 3 else 0)) for id in range(900)]
+    groups = simhash.simhash_groups(documents(spark, rows))["doc_id", "component_id"]
+    assert_same_rows(groups.collect(), [(id, id if id % 3 else 0) for id in range(900)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(9, 1), "a")]], ids=["no rows", "no links"])
 def test_there_may_be_nothing_to_group(spark, rows):
     assert own_columns(simhash.drop_near_duplicates(documents(spark, rows))) == rows
