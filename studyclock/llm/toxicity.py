@@ -94,8 +94,11 @@ class ExtremeValues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """`floor` is the chance without any significant passage. A logistic curve rises from there."""
+
     lexicon: Lexicon
     extremes: ExtremeValues
+    floor: float
     intercept: float
     slope: float
 
@@ -103,13 +106,16 @@ class ToxicityModel:
         """The chance that a text is toxic, and its significant passages."""
         n_words, segments = self.lexicon.segments(text)
         segments = [each for each in segments if self.extremes.is_significant(each.score, n_words)]
-        places = [word.span() for word in WORD.finditer(_lower(text))] if segments else []
+        if not segments:
+            return self.floor, []
+        places = [word.span() for word in WORD.finditer(_lower(text))]
         passages = [
             (places[start][0], places[end - 1][1], score, self.extremes.p_value(score, n_words))
             for start, end, score in segments
         ]
         evidence = self.extremes.evidence([each.score for each in segments], n_words)
-        return float(_logistic(self.intercept + self.slope * evidence)), passages
+        rise = float(_logistic(self.intercept + self.slope * evidence))
+        return min(1.0, self.floor + (1 - self.floor) * rise), passages
 
 
 def train_toxicity(
@@ -139,7 +145,9 @@ def train_toxicity(
     extremes = _fit_extremes([row for row in scanned if not row.toxic], training)
     evidence = np.array([extremes.evidence(row.scores, row.n_words) for row in scanned])
     toxic = np.array([row.toxic for row in scanned], bool)
-    return ToxicityModel(lexicon, extremes, *_fit_logistic(evidence, toxic))
+    found = evidence > 0
+    floor = float(toxic[~found].sum() + 0.5) / (np.count_nonzero(~found) + 10)
+    return ToxicityModel(lexicon, extremes, floor, *_fit_logistic(evidence[found], toxic[found]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -257,10 +265,10 @@ def _fit_extremes(clean: list, training: Training) -> ExtremeValues:
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Intercept and slope by Newton's method.
 
-    A weak Gaussian prior keeps them finite for classes that are separable, and without examples
-    it takes a text for clean.
+    A weak Gaussian prior keeps them finite for classes that are separable. It takes one barely
+    significant passage for chance, and a surprise of ten for toxic.
     """
-    centre, precision = np.array([-3.0, 2.0]), 0.1
+    centre, precision = np.array([-12.0, 6.0]), 0.1
     features = np.column_stack([np.ones(len(evidence)), evidence])
     weights = centre.copy()
     for _ in range(100):

@@ -78,6 +78,19 @@ def test_awkward_rows_are_scored_and_filtered_one_by_one(spark, model):
     assert_same_rows(own_columns(drop_toxic(rows, model)), awkward_rows())
 
 
+def test_one_ambiguous_word_is_not_enough_though_some_labels_are_wrong(spark):
+    def text(id: int, *words: str) -> str:
+        return " ".join(f"{prose(30, (id, place))} {word}" for place, word in enumerate(words))
+
+    clean = [text(id, "zany" if id < 12 else "ba", "ba", "ba") for id in range(600)]
+    toxic = [text(id, "zany", *INSULTS[:2]) for id in range(600, 660)]
+    mislabelled = [text(id, "ba") for id in range(660, 675)]
+    texts = list(enumerate(clean + toxic + mislabelled))
+    labels = small_frame(spark, [(id, int(id >= len(clean))) for id, _ in texts], LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+    assert model.judge(text(-1, "zany"))[0] < 0.3 < model.judge(text(-1, "zany", *INSULTS[:2]))[0]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = train_toxicity(nothing, small_frame(spark, [], LABELS))
