@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyclock.functions import rules
 from studyclock.functions.text import blank_to_null
-from studyclock.session import cached, new_folder
+from studyclock.session import new_folder
 from studyclock.sinks.table import Table
 from studyclock.sources import Source, Sources
 from studyclock.vocabulary import KNOWN_MODALITIES
@@ -47,10 +49,13 @@ def validate_studies(
     accepted = Table(spark, f"{destination}/{ACCEPTED}")
     quarantine = Table(spark, f"{destination}/{QUARANTINE}")
 
-    is_sound = F.col("problems") == ""
-    with cached(with_problems(tables["studies"], tables["client_sites"])) as studies:
-        accepted.replace(studies.where(is_sound).drop("problems"))
-        quarantine.replace(studies.where(~is_sound))
+    # One write serves both tables, so the long texts are neither cached nor parsed twice.
+    studies = with_problems(tables["studies"], tables["client_sites"])
+    draft = f"drafts/{uuid.uuid4().hex}"
+    target = F.when(F.col("problems") == "", ACCEPTED).otherwise(QUARANTINE)
+    studies.withColumn("to", target).write.parquet(f"{destination}/{draft}", partitionBy="to")
+    accepted.adopt(f"{draft}/to={ACCEPTED}", tables["studies"].schema)
+    quarantine.adopt(f"{draft}/to={QUARANTINE}", studies.schema)
 
     sound = accepted.read().withColumns({"problems": F.lit(""), "destination": F.lit(ACCEPTED)})
     stored = sound.unionByName(quarantine.read().withColumn("destination", F.lit(QUARANTINE)))

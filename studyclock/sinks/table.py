@@ -111,6 +111,13 @@ class Table:
         self._commit(base, rows.schema.jsonValue(), kept | staged, tags)
         return sorted(staged)
 
+    def adopt(self, written: str, schema: StructType) -> None:
+        """Replace all rows by those of a folder beside the table, or by none if it is missing."""
+        folders = {_WHOLE: _new_data_folder()} if self.folder.has(f"../{written}") else {}
+        for folder in folders.values():
+            self.folder.move(f"../{written}", folder)
+        self._commit(self.current(), schema.jsonValue(), folders, None)
+
     def put_partition(self, name: str, rows: DataFrame) -> None:
         """Add or replace one partition of a table whose partitions are named by their writer."""
         base = self.current()
@@ -170,7 +177,7 @@ class Table:
         return staged, written.get["rows"]
 
     def _stage(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = _new_data_folder()
         if self._partition is None:
             in_order = rows.sortWithinPartitions(self._order) if self._order else rows
             self._save(in_order, self.folder / folder)
@@ -215,5 +222,9 @@ class Table:
         return number
 
 
+def _new_data_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
