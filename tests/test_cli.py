@@ -71,6 +71,14 @@ def test_a_job_can_read_the_loaded_tables_instead_of_the_extracts(config, tmp_pa
     assert capsys.readouterr().out.count("CT Brain") == 2
 
 
+def test_an_export_for_outsiders_needs_a_key_of_its_own(config, tmp_path):
+    with pytest.raises(SystemExit, match="--key-file"):
+        main(["run", "export_deidentified_cases", *config])
+    # A key made up for the test.
+    (tmp_path / "key").write_text("made-up\n")
+    assert main(["run", "export_deidentified_cases", *config, "--key-file", f"{tmp_path}/key"]) == 0
+
+
 def test_stream_catches_up_and_ends(spark, config, tmp_path):
     deliver(tmp_path, "reports", [report(5, 1)])
     folders = ["--landing", str(tmp_path), "--destination", f"{tmp_path}/latest"]

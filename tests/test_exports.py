@@ -19,8 +19,8 @@ from studyclock.jobs.publish import REPORTS
 from studyclock.jobs.refresh import SUMMARIES
 from studyclock.sinks.table import Table
 from tests.compare import assert_matches, assert_same_rows, by_key
+from tests.faults import break_commits
 from tests.rows import findings, metric, read_rows, report, response, study
-from tests.test_refresh import break_commits
 
 AWKWARD_NAME = 'the Ondravel "Annex",\nfloor 2'
 
@@ -128,3 +128,37 @@ def test_findings_are_typed_and_broken_ones_quarantined_unchanged(spark, make_so
         + [(id, 0, how, *6 * [None]) for id, how in enumerate(["loaded", *broken.values()], 1)],
     )
     assert by_key(Table(spark, f"{tmp_path}/quarantine").read(), "findings", "outcome") == broken
+
+
+def unpacked(answer: dict) -> list[tuple]:
+    def at(value: object, *path: str, kinds: tuple = (str,)) -> object:
+        for key in path:
+            value = value.get(key) if isinstance(value, dict) else None
+        return value if type(value) in kinds else None
+
+    def number(value: object, *path: str) -> float | None:
+        found = at(value, *path, kinds=(int, float))
+        return None if found is None else float(found)
+
+    try:
+        document = json.loads(answer["findings"] or "")
+    except ValueError:
+        document = None
+    body = at(document, "findings", kinds=(dict,))
+    if body is None:
+        outcome = "no_findings" if isinstance(document, dict) else "bad_json"
+        outcome = outcome if answer["findings"] else "empty"
+        return [(answer["id"], 0, answer["report_fk"], outcome, *6 * [None])]
+    case = at(body, "case_type", "classification"), number(body, "case_type", "confidence")
+    shared = (answer["report_fk"], "loaded", at(document, "model"), *case)
+    elements = list(enumerate(at(body, "observations", kinds=(list,)) or [], 1)) or [(0, None)]
+    return [
+        (answer["id"], place, *shared, at(seen, "sign"), at(seen, "side"), number(seen, "score"))
+        for place, seen in elements
+    ]
+
+
+def test_the_findings_of_the_sample_are_unpacked_as_by_a_plain_parser(spark, sample):
+    answers = {row["id"]: row for row in read_rows(sample, "ai_model_responses")}
+    expected = [row for answer in answers.values() for row in unpacked(answer)]
+    assert_same_rows(jobs.load_model_findings(spark, sample).collect(), expected)

@@ -12,10 +12,10 @@ from studyclock.jobs.publish import REPORTS, VOLUME_SUMMARY, ReportFailed, publi
 from studyclock.jobs.refresh import SUMMARIES, refresh
 from studyclock.jobs.retry import Retry
 from studyclock.settings import DEFAULTS
-from studyclock.sinks.files import Folder
 from studyclock.sources import Sources
 from studyclock.sources.schemas import SCHEMAS, SchemaMismatch
 from tests.compare import assert_same_rows, by_key
+from tests.faults import break_commits
 from tests.rows import GROUP_SITE, frame, study
 
 FEBRUARY, MARCH = datetime(2024, 2, 29, 23), datetime(2024, 3, 24, 18)
@@ -45,18 +45,6 @@ def stamps(destination):
     return [destination.stamp(name).removeprefix("Last Updated: ") for name in SUMMARIES]
 
 
-def break_commits(patch, table, error):
-    """Raise `error` when the files of `table` are written and about to take effect."""
-    move = Folder.move
-
-    def move_or_raise(folder, name, new_name):
-        if folder.path.endswith(table):
-            raise error
-        move(folder, name, new_name)
-
-    patch.setattr(Folder, "move", move_or_raise)
-
-
 def test_a_new_month_replaces_the_old_one_only_once_it_has_rows(spark, source, caplog):
     with caplog.at_level(logging.WARNING):
         receipts = jobs.refresh_month_rollover(spark, source).collect()
