@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -44,18 +44,17 @@ class KeyedTable(Table):
     ) -> None:
         """Fold `changes` into a table with one row per key.
 
-        `combine` reduces rows to one per key. It gets the changes, and then its own result together
-        with the stored rows of those keys.
+        `combine` gets the changes together with the stored rows of their keys, all with the same
+        columns, and reduces them to one per key.
         """
-        if not self.exists():
+        if not self.current().folders:
             return self._add_layer(combine(changes), tags)
-        with cached(combine(changes)) as folded:
-            stored = self.read(KeySet(folded, self._key))
-            self._add_layer(combine(stored.unionByName(folded)).exceptAll(stored), tags)
+        stored = self._single_rows(KeySet(changes, self._key))
+        self._add_layer(combine(stored.unionByName(changes)).exceptAll(stored), tags)
 
     def upsert(self, keys: KeySet, rows: DataFrame, tags: Tags | None = None) -> None:
         """Replace all rows of `keys` by `rows`, which must belong to them, in one step."""
-        if not self.exists():
+        if not self.current().folders:
             return self._add_layer(rows, tags)
         with cached(rows):
             old = self.read(keys).withColumn("_sign", F.lit(-1))
@@ -81,12 +80,27 @@ class KeyedTable(Table):
             layers[first:] = self._stage(kept).values()
         self._commit(base, schema, {str(age): layer for age, layer in enumerate(layers)}, tags)
 
+    def _single_rows(self, keys: KeySet) -> DataFrame:
+        """The same as `read` if a key has one row, with one shuffle instead of a join per layer."""
+        version, age = self._written(), F.col("_age")
+        layers = stack(
+            self._load([folder], _with_marker(version.schema)).withColumn("_age", F.lit(-number))
+            for number, folder in enumerate(version.folders.values())
+        )
+        least = F.min(age).over(Window.partitionBy(self._key))
+        rows = keys.matching(layers, self._key).withColumn("_age", age - least)
+        return rows.where((age == 0) & F.col(_DELETED).isNull()).drop("_age", _DELETED)
+
     def _overlay(self, layers: list[str], schema: dict, keys: KeySet | None = None) -> DataFrame:
         """Each key's rows in the newest layer that has it, markers of deletion included."""
-        marked = StructType.fromJson(schema).add(_DELETED, BooleanType())
+        marked = _with_marker(schema)
         rows = self._load([], marked)
         for folder in layers:
             layer = self._load([folder], marked)
             layer = keys.within_ranges(layer, self._key) if keys else layer
             rows = layer.unionByName(rows.join(layer.select(self._key), self._key, "left_anti"))
         return keys.matching(rows, self._key) if keys else rows
+
+
+def _with_marker(schema: dict) -> StructType:
+    return StructType.fromJson(schema).add(_DELETED, BooleanType())
