@@ -33,6 +33,10 @@ class Folder:
         """The bytes of a file, or of all files in a subfolder."""
         return self._system.getContentSummary(self._at(name)).getLength()
 
+    def changed_at(self, name: str) -> int:
+        """When a file, or the list of a subfolder's files, last changed, in milliseconds."""
+        return self._system.getFileStatus(self._at(name)).getModificationTime()
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

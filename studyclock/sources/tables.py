@@ -9,12 +9,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studyclock.sinks.files import Folder
 from studyclock.sources.schemas import ALL_SCHEMAS, check_schema
 
 # A folder that holds `<table>.parquet` for each table, or a map from the table's name to a
 # DataFrame or to its name in the catalog, such as "metrics.client_tat_metrics".
 Source = str | Mapping[str, DataFrame | str]
 
+# The size and time with which each extract last passed its check. A stream opens its tables for
+# every batch, and should not read all their footers again while nothing has changed.
+_PASSED: dict[str, tuple[int, int]] = {}
+
 
 class MonthlySource(Mapping[str, DataFrame]):
     """A source that stores the studies by month of creation.
@@ -65,6 +70,10 @@ class Sources:
         A column that was renamed in only some of the files shows as an extra one, so a file that
         holds each extra column is checked on its own.
         """
+        folder, entry = Folder(self.spark, self._source), f"{table}.parquet"
+        state = folder.has(entry) and (folder.size(entry), folder.changed_at(entry))
+        if _PASSED.get(folder / entry) == state:
+            return
         stored = self.spark.read.option("mergeSchema", True).parquet(self._path(table))
         check_schema(table, stored.schema)
         for place, name in enumerate(stored.columns):
@@ -72,6 +81,8 @@ class Sources:
                 holders = stored.where(stored[place].isNotNull()).select("_metadata.file_path")
                 for (file,) in holders.take(1):
                     check_schema(table, self.spark.read.parquet(unquote(file)).schema)
+        if state:
+            _PASSED[folder / entry] = state
 
     def _path(self, table: str) -> str:
         return f"{self._source}/{table}.parquet"
