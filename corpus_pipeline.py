@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 other tables. Its result is stored as Parquet, so no stage is ever computed twice.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES DESTINATION
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studyclock.llm import queries
@@ -14,7 +18,7 @@ from studyclock.llm.decontamination import drop_contaminated
 from studyclock.llm.mixing import mix_sources
 from studyclock.llm.simhash import drop_near_duplicates
 from studyclock.llm.toxicity import drop_toxic
-from studyclock.session import new_folder
+from studyclock.session import build_session, new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> Dat
         stage(spark, docs, sf_dir, **options).write.parquet(f"{destination}/{name}")
         docs = spark.read.parquet(f"{destination}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("destination", help="a new folder for each stage's table and the tokens")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables, options.destination)
