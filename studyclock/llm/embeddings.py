@@ -20,10 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.llm.batches import Batches, map_batches, runs, whole_groups
-from studyclock.llm.steps import settle, with_running_total
+from studyclock.llm.steps import salted_join, settle, with_running_total
 from studyclock.llm.union_find import FOREST, forest, merge_forests
 from studyclock.operators.barrier import computed_once
-from studyclock.operators.skew import spread_join
 from studyclock.operators.stack import stack
 
 TILE_SIZE = 1024
@@ -87,7 +86,7 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search()) -> DataFr
         (F.coalesce("reached", "copies") - 1).alias("n_links"),
         F.coalesce("component_id", "least").alias("component_id"),
     )
-    return spread_join(rows.select("vec_id", "content"), linked, "content", "left").select(
+    return salted_join(rows.select("vec_id", "content"), linked, "content", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
@@ -134,7 +133,7 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
         F.ceil(F.count_if(in_core) / TILE_SIZE).alias("core_tiles"),
         F.ceil(F.count_if(~in_core) / TILE_SIZE).alias("rim_tiles"),
     )
-    members = settle(spread_join(members, components, "root"))
+    members = settle(salted_join(members, components, "root"))
 
     core, rim, draw = F.col("core_tiles"), F.col("rim_tiles"), F.xxhash64("node")
     tile = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
@@ -161,7 +160,7 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     sums = members.select("root", "length", F.posexplode("embedding")).groupBy("root", "pos")
     sums = sums.agg(F.sum(F.try_divide("col", length)).alias("sum"))
     centre = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre")
-    placed = spread_join(members, sums.groupBy("root").agg(centre), "root")
+    placed = salted_join(members, sums.groupBy("root").agg(centre), "root")
     cosine = F.try_divide(_dot("embedding", "centre"), length * F.sqrt(_dot("centre", "centre")))
     in_core = cosine.between(math.cos(math.acos(threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
     marked = placed.withColumn("in_core", in_core.eqNullSafe(True))

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyclock.llm.batches import Batches, gathered, map_batches
-from studyclock.llm.steps import settle
-from studyclock.operators.skew import spread_join
+from studyclock.llm.steps import salted_join, settle
 
 LINKS_PER_TASK = 1_000_000
 FOREST = "node long, root long"
@@ -59,5 +58,5 @@ def merge_forests(forests: DataFrame, level: int = 1) -> DataFrame:
     links = links.distinct().coalesce(math.ceil(n_links / per_task))
     upper = merge_forests(map_batches(links, join_links, FOREST), level + 1)
     upper = upper.select(F.col("node").alias("root"), F.col("root").alias("top"))
-    joined = spread_join(nodes.drop("roots"), upper, "root", "left")
+    joined = salted_join(nodes.drop("roots"), upper, "root", "left")
     return settle(joined.select("node", F.coalesce("top", "root").alias("root")))
