@@ -35,9 +35,8 @@ from studyclock.llm.batches import (
 )
 from studyclock.llm.corpus import keyed_bytes
 from studyclock.llm.minimizers import stretches
-from studyclock.llm.steps import settle
+from studyclock.llm.steps import fits_broadcast, salted_join, settle
 from studyclock.llm.suffix_array import common_prefixes, suffix_array
-from studyclock.operators.skew import spread_join
 from studyclock.operators.stack import stack
 
 GROUP_SIZE = 1024
@@ -153,10 +152,14 @@ def _places(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 def _grouped(rows: DataFrame) -> DataFrame:
     """Replace `anchor` by a `group` of bounded size, and tell whether it was `split` for that."""
-    crowded = rows.groupBy("anchor").count().where(F.col("count") > GROUP_SIZE)
+    crowded = settle(rows.groupBy("anchor").count().where(F.col("count") > GROUP_SIZE))
+    if fits_broadcast(crowded, F.lit(64)):
+        counted = rows.join(F.broadcast(crowded), "anchor", "left")
+    else:
+        counted = salted_join(rows, crowded, "anchor", "left")
     part = F.pmod(F.xxhash64("id", "digest", "start"), F.ceil(F.col("count") / GROUP_SIZE))
     marks = {"group": F.xxhash64("anchor", part), "split": F.col("count").isNotNull()}
-    return spread_join(rows, crowded, "anchor", "left").withColumns(marks).drop("anchor", "count")
+    return counted.withColumns(marks).drop("anchor", "count")
 
 
 def _with_bytes(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
