@@ -27,8 +27,11 @@ def text_or_empty() -> Column:
 
 
 def document_key() -> Column:
-    """A key that is never null, and that two rows share if they agree in `doc_id` and `text`."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
+    """A key that is never null, and that two rows share if they agree in `doc_id` and `text`.
+
+    It has the type that comes back from Python, or a join would cast it and shuffle once more.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def keyed_bytes(documents: DataFrame) -> DataFrame:
