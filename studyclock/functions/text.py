@@ -8,7 +8,16 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_BREAKS = r"[^A-Za-z0-9\x80-\x{10FFFF}]+"
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+
+
+def one_by_one(characters: str) -> str:
+    """ASCII characters for a class of a regular expression, written without ranges.
+
+    Java looks single characters up in a table, but chains a call for each range. On eight cores, a
+    negated class of four ranges took ten times as long.
+    """
+    return "".join(rf"\x{code:02X}" for code in characters.encode("ascii"))
 
 
 def words(text: Column) -> Column:
@@ -16,7 +25,7 @@ def words(text: Column) -> Column:
 
     ASCII characters other than letters and digits separate words; all other characters stay.
     """
-    return F.trim(F.regexp_replace(text, _WORD_BREAKS, " "))
+    return F.trim(F.regexp_replace(text, f"[{one_by_one(SEPARATORS)}]+", " "))
 
 
 def normalised(text: Column) -> Column:
