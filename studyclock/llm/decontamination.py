@@ -15,14 +15,14 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyclock.functions.text import SEPARATORS, one_by_one
 from studyclock.llm import steps
 from studyclock.llm.corpus import document_key, text_or_empty, wrapped
 from studyclock.operators.barrier import computed_once
 from studyclock.operators.stack import stack
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-WORD = f"[^{_SEPARATORS}]+"
-_GAP = f"[{_SEPARATORS}]*"
+WORD = f"[^{one_by_one(SEPARATORS)}]+"
+_GAP = f"[{one_by_one(SEPARATORS)}]*"
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:

@@ -64,6 +64,12 @@ def test_awkward_rows_and_items_are_matched_as_by_brute_force(spark, benchmark,
     assert_same_rows(found.collect(), overlaps(rows, ITEMS, 4))
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spark, benchmark):
+    rows = [(code, f"is the{chr(code)}capital of", "a") for code in (*range(0x180), 0x1F9B4)]
+    found = find_contamination(documents(spark, rows), benchmark, 4)
+    assert_same_rows(found.collect(), overlaps(rows, ITEMS, 4))
+
+
 def test_documents_or_only_their_spans_are_removed(spark, benchmark):
     table = documents(spark, awkward_rows() + LEAKS[:5])
     kept = drop_contaminated(table, benchmark, 4)
