@@ -1,7 +1,8 @@
 """Find and remove passages of test sets in training texts, on built-in functions alone.
 
-The hashes of the benchmark's word n-grams are broadcast. Every window of every document is looked
-up there inside the scan, and a hit counts once its words are verified. Only hits are shuffled.
+The hashes of the benchmark's word n-grams are broadcast. Every window that begins with the first
+word of an n-gram of its length is looked up there inside the scan, so items of many lengths cost
+little more than items of one. A hit counts once its words are verified. Only hits are shuffled.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. An item
 of fewer than `n` words is one n-gram. Null and empty texts have no words and match nothing.
@@ -70,10 +71,10 @@ def _hits(documents: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
     if n < 1:
         raise ValueError("n must be positive")
     grams = steps.settle(_grams(benchmark, n))
-    size, lengths = grams.agg(F.sum(F.octet_length("gram") + 64), F.collect_set("length")).first()
+    size = grams.agg(F.sum(F.octet_length("gram") + 64)).first()[0]
     parts = math.ceil((size or 1) / steps.MAX_BROADCAST_BYTES)
     found = stack(
-        steps.settle(_scan(documents, grams.where(F.pmod("hash", F.lit(parts)) == part), lengths))
+        steps.settle(_scan(documents, grams.where(F.pmod("hash", F.lit(parts)) == part)))
         for part in range(parts)
     )
     if parts > 1:
@@ -86,14 +87,25 @@ def _hits(documents: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
 def _grams(benchmark: DataFrame, n: int) -> DataFrame:
     items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
     windows = _windows(items.withColumn("length", F.least(F.size("words"), F.lit(n))))
-    gram = F.array_join(_window(), " ").alias("gram")
-    return windows.select(F.xxhash64(_window()).alias("hash"), gram, "length", "item_id").distinct()
+    return windows.select(
+        _opening().alias("opening"),
+        F.xxhash64(_window()).alias("hash"),
+        F.array_join(_window(), " ").alias("gram"),
+        "length",
+        "item_id",
+    ).distinct()
 
 
-def _scan(documents: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
+def _scan(documents: DataFrame, grams: DataFrame) -> DataFrame:
+    by_opening = grams.groupBy("opening").agg(F.collect_set("length").alias("lengths"))
     by_hash = grams.groupBy("hash").agg(F.collect_list(F.struct("gram", "item_id")).alias("listed"))
     texts = documents.select(document_key().alias("key"), _words())
-    windows = _windows(texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))
+    places = _windows(texts.withColumn("length", F.lit(1)))
+    windows = (
+        places.join(F.broadcast(by_opening), _opening() == F.col("opening"))
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("start") + F.col("length") <= F.size("words"))
+    )
     candidates = windows.join(F.broadcast(by_hash), F.xxhash64(_window()) == F.col("hash")).select(
         "key", "start", "length", F.array_join(_window(), " ").alias("seen"), "listed"
     )
@@ -120,5 +132,9 @@ def _window() -> Column:
     return F.slice("words", F.col("start") + 1, F.col("length"))
 
 
+def _opening() -> Column:
+    return F.xxhash64(F.get("words", F.col("start")))
+
+
 def _union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(arrays)))

@@ -70,6 +70,15 @@ def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spar
     assert_same_rows(found.collect(), overlaps(rows, ITEMS, 4))
 
 
+def test_items_of_every_length_may_share_their_first_word_and_end_a_text(spark):
+    beginnings = [" ".join("abcdefghijkl"[:length]) for length in range(1, 13)]
+    items = list(enumerate(beginnings[1::2]))
+    rows = [(id, f"x a {text}", "a") for id, text in enumerate(beginnings)]
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    found = find_contamination(documents(spark, rows), benchmark)
+    assert_same_rows(found.collect(), overlaps(rows, items, 10))
+
+
 def test_documents_or_only_their_spans_are_removed(spark, benchmark):
     table = documents(spark, awkward_rows() + LEAKS[:5])
     kept = drop_contaminated(table, benchmark, 4)
