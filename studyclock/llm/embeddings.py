@@ -3,8 +3,10 @@
 A pass hashes each vector to the signs of 63 random projections and sorts by these bits. Close
 vectors share long prefixes, so each is compared only with a window of its neighbours (Charikar,
 "Similarity estimation techniques from rounding algorithms", STOC 2002). The pairs that the exact
-cosine confirms are united across the passes. A window cannot show all links of a group that is
-larger than itself, so they are afterwards counted exactly within each group, without listing them.
+cosine confirms are united across the passes. Where more vectors share a prefix than a window spans,
+all of them that are not yet united are compared in tiles. A window cannot show all links of a group
+that is larger than itself, so they are afterwards counted exactly within each group, without
+listing them.
 """
 
 from __future__ import annotations
@@ -38,8 +40,8 @@ class Search:
     Attributes:
         threshold: The least cosine of a link.
         window: With how many following vectors each is compared in a pass.
-        miss_rate: Enough passes are made that a lone pair right at the threshold escapes with this
-            chance, if the other vectors are spread evenly. Lower it where they crowd together.
+        miss_rate: Enough passes are made that a lone pair right at the threshold escapes with at
+            most this chance, however the other vectors are spread.
     """
 
     threshold: float = 0.98
@@ -51,10 +53,13 @@ class Search:
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1 and self.window > 0):
             raise ValueError("threshold and miss_rate must lie between 0 and 1, and window above 0")
 
+    def prefix_bits(self, n_vectors: int) -> int:
+        """The bits that it takes to single out half a window of evenly spread vectors."""
+        return 1 + math.ceil(math.log2(max(1, n_vectors / self.window)))
+
     def passes(self, n_vectors: int) -> int:
-        """A pair meets if it agrees in the bits that it takes to single out half a window."""
-        bits = 1 + math.log2(max(1, n_vectors / self.window))
-        meets = (1 - math.acos(self.threshold) / math.pi) ** bits
+        """A pair meets in each pass that gives both vectors the same prefix."""
+        meets = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(n_vectors)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
 
 
@@ -95,8 +100,8 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search()) -> DataFr
 
 def _connect(distinct: DataFrame, search: Search) -> DataFrame:
     """The `root` of each `node` that has a link. Vectors travel for a few passes at a time."""
-    largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0]
-    n_passes = search.passes(largest or 0)
+    largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    n_passes = search.passes(largest)
     hashed = map_batches(
         distinct.select("node", "space", F.xxhash64("content").alias("tie"), "embedding"),
         partial(_project, n_passes=n_passes, seed=search.seed),
@@ -117,6 +122,42 @@ def _connect(distinct: DataFrame, search: Search) -> DataFrame:
         )
         met = some.repartition("block").sortWithinPartitions("block", "before")
         forests.append(settle(map_batches(met, partial(_compare_windows, search=search), FOREST)))
+
+    prefix = F.shiftright("signature", _BITS - search.prefix_bits(largest))
+    buckets = cells.select("node", "pass", F.xxhash64("pass", "space", prefix).alias("bucket"))
+    return _connect_crowds(distinct, buckets, merge_forests(stack(forests)), search)
+
+
+def _connect_crowds(
+    distinct: DataFrame, buckets: DataFrame, roots: DataFrame, search: Search
+) -> DataFrame:
+    """Extend `roots` by all links inside each `bucket` that is too long for a window.
+
+    The largest group in a bucket is its core. Links within it would unite nothing, so a flood of
+    near copies that the windows have united is compared only with the strangers in its bucket.
+    """
+    placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = settle(placed)
+    size, core = F.sum("count"), F.max("count")
+    groups = placed.groupBy("pass", "bucket", "root").count()
+    crowds = groups.groupBy("pass", "bucket").agg(
+        size.alias("size"),
+        F.max_by("root", F.struct("count", "root")).alias("core_root"),
+        F.ceil(core / TILE_SIZE).alias("core_tiles"),
+        F.ceil((size - core) / TILE_SIZE).alias("rim_tiles"),
+    )
+    crowds = settle(crowds.where((F.col("size") > search.window + 1) & (F.col("rim_tiles") > 0)))
+    passes = sorted(number for (number,) in crowds.select("pass").distinct().collect())
+    if not passes:
+        return roots
+
+    members = salted_join(placed, crowds.drop("pass", "size"), "bucket")
+    members = settle(members.withColumn("in_core", F.col("root") == F.col("core_root")))
+    link_tiles, forests = partial(_link_tiles, threshold=search.threshold), [roots]
+    for first in range(0, len(passes), _PASSES_AT_ONCE):
+        some = members.where(F.col("pass").isin(passes[first : first + _PASSES_AT_ONCE]))
+        met = _pair_tiles(some.join(distinct, "node"), "bucket", "root")
+        forests.append(settle(map_batches(met, link_tiles, FOREST)))
     return merge_forests(stack(forests))
 
 
@@ -135,14 +176,8 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     )
     members = settle(salted_join(members, components, "root"))
 
-    core, rim, draw = F.col("core_tiles"), F.col("rim_tiles"), F.xxhash64("node")
-    tile = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
-    partners = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
-    pairing = F.xxhash64("root", F.least("tile", "other"), F.greatest("tile", "other"))
-    tiled = members.where(rim > 0).withColumn("tile", tile).withColumn("other", F.explode(partners))
-    met = tiled.withColumn("pairing", pairing).repartition("pairing")
     compared = map_batches(
-        met.sortWithinPartitions("pairing"),
+        _pair_tiles(members, "root", "node", "component_id", "copies"),
         partial(_compare_tiles, threshold=threshold),
         "node long, component_id long, reached long",
     )
@@ -150,6 +185,21 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     return counts.groupBy("node", "component_id").agg(F.sum("reached").alias("reached"))
 
 
+def _pair_tiles(members: DataFrame, group: str, *carried: str) -> DataFrame:
+    """Bring each rim `tile` together with every `other` tile of its group, sorted by `pairing`.
+
+    `members` tell whether they are `in_core`, and their group's `core_tiles` and `rim_tiles`.
+    """
+    core, rim, draw = F.col("core_tiles"), F.col("rim_tiles"), F.xxhash64("node")
+    in_core = F.col("in_core")
+    tile = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
+    partners = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
+    pairing = F.xxhash64(group, F.least("tile", "other"), F.greatest("tile", "other"))
+    tiled = members.where(rim > 0).withColumn("tile", tile).withColumn("other", F.explode(partners))
+    met = tiled.select(pairing.alias("pairing"), "tile", "other", "embedding", *carried)
+    return met.repartition("pairing").sortWithinPartitions("pairing")
+
+
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     """Mark as `in_core` what lies within half the linking angle of its group's mean direction.
 
@@ -202,6 +252,19 @@ def _compare_windows(batches: Batches, search: Search) -> Iterator[tuple]:
         yield forest(*np.concatenate(pairs, axis=1))
 
 
+def _link_tiles(batches: Batches, threshold: float) -> Iterator[tuple]:
+    for batch in whole_groups(batches, "pairing"):
+        tile, other, roots = (batch[name].to_numpy() for name in ("tile", "other", "root"))
+        pairs = []
+        for run in runs(batch["pairing"].to_numpy()):
+            units = _unit_rows(batch["embedding"][run])
+            lower, upper = tile[run] <= other[run], tile[run] >= other[run]
+            a, b = np.nonzero(units[lower] @ units[upper].T >= threshold)
+            ends = np.stack([roots[run][lower][a], roots[run][upper][b]])
+            pairs.append(ends[:, ends[0] != ends[1]])
+        yield forest(*np.concatenate(pairs, axis=1))
+
+
 def _compare_tiles(batches: Batches, threshold: float) -> Iterator[tuple]:
     for batch in whole_groups(batches, "pairing"):
         tile, other, copies = (batch[name].to_numpy() for name in ("tile", "other", "copies"))

@@ -48,6 +48,16 @@ def test_borderline_pairs_chains_and_groups_far_beyond_the_window_are_found(spar
     assert_same_rows(found.collect(), compared(rows))
 
 
+def test_sparse_links_in_a_loose_crowd_far_beyond_the_window_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE_SIZE", 200)
+    random = np.random.default_rng(2)
+    centre = random.normal(size=64)
+    vectors = [turned(random, centre, 0.982) for _ in range(3000)]
+    vectors += [turned(random, vectors[0], 0.999) for _ in range(500)]
+    rows = [(id, vector.tolist(), int(id % 11 == 0)) for id, vector in enumerate(vectors)]
+    assert_same_rows(embedding_groups(table(spark, rows)).collect(), compared(rows))
+
+
 def test_unusable_vectors_and_other_labels_or_lengths_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(id, vector, 1) for id, vector in enumerate(2 * unusable)]
