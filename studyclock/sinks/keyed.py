@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from studyclock.operators.keyset import KeySet
 from studyclock.operators.stack import stack
@@ -14,6 +14,7 @@ from studyclock.session import cached
 from studyclock.sinks.table import Table, Tags
 
 MAX_LAYERS = 8
+_BATCH = "_batch"
 _DELETED = "_deleted"
 
 
@@ -21,9 +22,9 @@ class KeyedTable(Table):
     """A table with a non-null id, to which a batch adds only the rows that it changes.
 
     Late rows are scattered over all ids, so any partitioning would have each batch rewrite most of
-    the table. Instead the changed rows form a new layer, which hides their keys in the older ones.
-    Beyond `MAX_LAYERS` the newest layers of similar size are folded into one, so a row is rewritten
-    only a logarithmic number of times.
+    the table. Instead the changed rows are appended as Parquet with their batch's number and a
+    deleted flag, and each key's newest batch counts. Beyond `MAX_LAYERS` folders, a Spark job
+    rewrites the current rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
@@ -33,8 +34,8 @@ class KeyedTable(Table):
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """The current rows, of all keys or of the given ones."""
         version = self._written()
-        rows = self._overlay(list(version.folders.values()), version.schema, keys)
-        return rows.where(F.col(_DELETED).isNull()).drop(_DELETED)
+        rows = self._newest(list(version.folders.values()), version.schema, keys)
+        return rows.where(~F.col(_DELETED)).drop(_DELETED, _BATCH)
 
     def merge(
         self,
@@ -48,14 +49,14 @@ class KeyedTable(Table):
         columns, and reduces them to one per key.
         """
         if not self.current().folders:
-            return self._add_layer(combine(changes), tags)
-        stored = self._single_rows(KeySet(changes, self._key))
-        self._add_layer(combine(stored.unionByName(changes)).exceptAll(stored), tags)
+            return self._append(combine(changes), tags)
+        stored = self.read(KeySet(changes, self._key))
+        self._append(combine(stored.unionByName(changes)).exceptAll(stored), tags)
 
     def upsert(self, keys: KeySet, rows: DataFrame, tags: Tags | None = None) -> None:
         """Replace all rows of `keys` by `rows`, which must belong to them, in one step."""
         if not self.current().folders:
-            return self._add_layer(rows, tags)
+            return self._append(rows, tags)
         with cached(rows):
             old = self.read(keys).withColumn("_sign", F.lit(-1))
             both = old.unionByName(rows.withColumn("_sign", F.lit(1)))
@@ -64,43 +65,45 @@ class KeyedTable(Table):
             markers = changed.withColumn(_DELETED, F.lit(True))
             gone = markers.join(rows, self._key, "left_anti")
             fresh = rows.join(changed, self._key, "left_semi").select(*rows.columns)
-            self._add_layer(stack([fresh, gone]), tags)
+            self._append(stack([fresh.withColumn(_DELETED, F.lit(False)), gone]), tags)
 
-    def _add_layer(self, rows: DataFrame, tags: Tags | None) -> None:
+    def _append(self, rows: DataFrame, tags: Tags | None) -> None:
         base, schema = self.current(), rows.drop(_DELETED).schema.jsonValue()
-        staged, count = self._stage_counting(rows)
-        layers = [*base.folders.values(), *(staged.values() if count else [])]
-        if len(layers) > MAX_LAYERS:
-            sizes = [self.folder.size(layer) for layer in layers]
-            first = len(layers) - 2
-            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
-                first -= 1
-            folded = self._overlay(layers[first:], schema).repartitionByRange(self._key)
-            kept = folded if first else folded.where(F.col(_DELETED).isNull())
-            layers[first:] = self._stage(kept).values()
-        self._commit(base, schema, {str(age): layer for age, layer in enumerate(layers)}, tags)
-
-    def _single_rows(self, keys: KeySet) -> DataFrame:
-        """The same as `read` if a key has one row, with one shuffle instead of a join per layer."""
-        version, age = self._written(), F.col("_age")
-        layers = stack(
-            self._load([folder], _with_marker(version.schema)).withColumn("_age", F.lit(-number))
-            for number, folder in enumerate(version.folders.values())
-        )
-        least = F.min(age).over(Window.partitionBy(self._key))
-        rows = keys.matching(layers, self._key).withColumn("_age", age - least)
-        return rows.where((age == 0) & F.col(_DELETED).isNull()).drop("_age", _DELETED)
-
-    def _overlay(self, layers: list[str], schema: dict, keys: KeySet | None = None) -> DataFrame:
-        """Each key's rows in the newest layer that has it, markers of deletion included."""
-        marked = _with_marker(schema)
-        rows = self._load([], marked)
-        for folder in layers:
-            layer = self._load([folder], marked)
-            layer = keys.within_ranges(layer, self._key) if keys else layer
-            rows = layer.unionByName(rows.join(layer.select(self._key), self._key, "left_anti"))
-        return keys.matching(rows, self._key) if keys else rows
-
-
-def _with_marker(schema: dict) -> StructType:
-    return StructType.fromJson(schema).add(_DELETED, BooleanType())
+        batch = F.lit(base.number + 1).cast("long")
+        flagged = rows if _DELETED in rows.columns else rows.withColumn(_DELETED, F.lit(False))
+        staged, count = self._stage_counting(flagged.withColumn(_BATCH, batch))
+        folders = [*base.folders.values(), *(staged.values() if count else [])]
+        if len(folders) > MAX_LAYERS:
+            folders = self._rewrite(folders, schema, batch)
+        self._commit(base, schema, {str(age): folder for age, folder in enumerate(folders)}, tags)
+
+    def _rewrite(self, folders: list[str], schema: dict, batch: Column) -> list[str]:
+        """Write the current rows anew, but only those of the changed keys while they are fewer."""
+        first, later = folders[:1], folders[1:]
+        if self._history(later, schema).count() < self._history(first, schema).count():
+            kept, rows = first, self._newest(later, schema)
+        else:
+            kept, rows = [], self._newest(folders, schema).where(~F.col(_DELETED))
+        staged = self._stage(rows.withColumn(_BATCH, batch).repartitionByRange(self._key))
+        return [*kept, *staged.values()]
+
+    def _newest(self, folders: list[str], schema: dict, keys: KeySet | None = None) -> DataFrame:
+        """The rows of each key's newest batch, those flagged as deleted included.
+
+        The first folder replaces nothing, so only the later ones are aggregated.
+        """
+        rows, later = self._history(folders, schema), self._history(folders[1:], schema)
+        if keys:
+            rows, later = keys.matching(rows, self._key), keys.within_ranges(later, self._key)
+        newest = later.groupBy(self._key).agg(F.max(_BATCH).alias("_newest"))
+        is_newest = F.col(_BATCH) == F.coalesce("_newest", _BATCH)
+        return rows.join(newest, self._key, "left").where(is_newest).select(*rows.columns)
+
+    def _history(self, folders: list[str], schema: dict) -> DataFrame:
+        """All stored rows. Those without a batch, as from `replace`, rank first, by folder."""
+        stored = StructType.fromJson(schema).add(_DELETED, BooleanType()).add(_BATCH, LongType())
+        parts = [
+            self._load([folder], stored).fillna({_DELETED: False, _BATCH: age})
+            for age, folder in enumerate(folders, -len(folders))
+        ]
+        return stack(parts) if parts else self._load([], stored)

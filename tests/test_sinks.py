@@ -102,6 +102,30 @@ def test_small_layers_are_folded_without_the_large_one_or_its_deleted_rows(
     assert large in table.current_folders() and len(table.current_folders()) == 2
 
 
+def test_batches_are_numbered_in_plain_parquet_and_read_with_one_join(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    for id, new in ((1, [(1, "a")]), (2, [(2, "b")]), (1, []), (2, [(2, "c")])):
+        table.upsert(KeySet(rows((id, None)), "id"), rows(*new))
+    assert_same_rows(table.read().collect(), [(2, "c")])
+    assert table.read()._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    stored = spark.read.parquet(*table.current_folders()).select("_batch", "id", "_deleted")
+    assert_same_rows(stored.collect(), [(1, 1, False), (2, 2, False), (3, 1, True), (4, 2, False)])
+
+
+def test_a_rewrite_leaves_only_the_current_rows(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.replace(rows((1, "a"), (2, "b"), (3, "c")))
+    for id, new in ((1, []), (2, 2 * [(2, "B")])):
+        table.upsert(KeySet(rows((id, None)), "id"), rows(*new))
+    (folder,) = table.current_folders()
+    stored = spark.read.parquet(folder).select("id", "text")
+    assert_same_rows(stored.collect(), [(2, "B"), (2, "B"), (3, "c")])
+
+    table.upsert(KeySet(rows((1, None), (2, None)), "id"), rows((1, "back")))
+    assert_same_rows(table.read().collect(), [(1, "back"), (3, "c")])
+
+
 def test_a_log_stores_each_key_once_however_often_it_is_added(spark, rows, tmp_path):
     log = AppendLog(spark, str(tmp_path), COLUMNS, ["id"], ("block", id_block("id")))
     log.add(rows())
