@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyclock.session import checkpoint
+from studyclock.session import checkpoint, new_folder
 
 HASH_BUCKETS = 2**16
 
@@ -37,7 +37,9 @@ def predict_probability(
     if constant is not None:
         return rows.withColumn("probability", F.lit(constant))
     learner = LogisticRegression(regParam=CLASSIFIER_PENALTY / size, **_SOLVER)
-    scored = Pipeline(stages=[_hasher(features), learner]).fit(cells).transform(rows)
+    hasher = _hasher(features)
+    model = _without_summary(rows.sparkSession, learner.fit(hasher.transform(cells)))
+    scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -54,6 +56,19 @@ def predict_value(
     return scored.select(*rows.columns, "prediction")
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """`model` as saved and loaded again, which leaves its training summary behind.
+
+    Scoring sends the model to the tasks. The summary would take the session along, and that cannot
+    be serialised once anything in it has used an `Observation`.
+    """
+    path = new_folder(spark, "classifier")
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
+
+
 def _weight() -> Column:
     return F.count("*").alias("weight")
 

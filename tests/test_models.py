@@ -9,6 +9,7 @@ import pytest
 
 from studyclock import models
 from studyclock.definitions import definition, expand
+from studyclock.sinks.table import Table
 from tests.compare import assert_matches, by_key, connect
 from tests.rows import metric, report, study
 
@@ -67,6 +68,23 @@ def test_risks_rank_well_and_are_calibrated(
     assert abs(known.probability.mean() - known[label].mean()) <= most_bias
 
 
+@pytest.fixture
+def after_publishing(spark, tmp_path):
+    """The session once it has observed a write, from when on it cannot be sent to a task."""
+    Table(spark, str(tmp_path)).replace_unless_empty(spark.range(1))
+    return spark
+
+
+def test_breaches_are_predicted_in_a_session_that_has_published(after_publishing, make_source):
+    past = [study(id, datetime(2024, 2, 1), client_fk=id % 2) for id in range(20)]
+    source = make_source(
+        studies=[*past, study(20, client_fk=0), study(21, client_fk=1)],
+        client_tat_metrics=[metric(id, 9999 * (id % 2)) for id in range(20)],
+    )
+    risk = by_key(models.predict_tat_breach(after_publishing, source), "study_id", "probability")
+    assert 0 < risk[20] < 0.5 < risk[21] < 1
+
+
 def test_predicted_minutes_beat_the_mean_of_the_modality(spark, large_sample):
     studies = timed_studies(large_sample).query("tat_min >= 0").set_index("study_id")
     studies["log"] = np.log1p(studies.tat_min.astype(float))
