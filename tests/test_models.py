@@ -11,7 +11,7 @@ from studyclock import models
 from studyclock.definitions import definition, expand
 from studyclock.sinks.table import Table
 from tests.compare import assert_matches, by_key, connect
-from tests.rows import metric, report, study
+from tests.rows import check, metric, report, study
 
 MARCH = datetime(2024, 3, 1)
 SHARES = ["xray_share", "ct_share", "mri_share", "nm_share", "night_share"]
@@ -85,6 +85,16 @@ def test_breaches_are_predicted_in_a_session_that_has_published(after_publishing
     assert 0 < risk[20] < 0.5 < risk[21] < 1
 
 
+def test_rejections_are_predicted_in_a_session_that_has_published(after_publishing, make_source):
+    past = [report(id, None, id % 2, datetime(2024, 2, 1)) for id in range(20)]
+    source = make_source(
+        reports=[*past, report(20, None, 0), report(21, None, 1)],
+        report_qcs=[check(id, id, "REJECTED" if id % 2 else "APPROVED") for id in range(20)],
+    )
+    risk = by_key(models.predict_qc_rejection(after_publishing, source), "report_id", "probability")
+    assert 0 < risk[20] < 0.5 < risk[21] < 1
+
+
 def test_predicted_minutes_beat_the_mean_of_the_modality(spark, large_sample):
     studies = timed_studies(large_sample).query("tat_min >= 0").set_index("study_id")
     studies["log"] = np.log1p(studies.tat_min.astype(float))
