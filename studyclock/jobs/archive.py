@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, time
 from functools import partial
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyclock.functions.times import wall_clock
+from studyclock.operators.bitset import BITS, BitSet, bits_of, word_of
 from studyclock.operators.latest import stamped
 from studyclock.operators.stack import stack
 from studyclock.session import in_parallel, new_folder, small_frame
@@ -69,14 +71,18 @@ class Archive:
     def _finish(self, sources: Sources) -> None:
         cut = _cut_of(self.table("moving", "reports"))
         behind = [name for name in OWNERS if _cut_of(self.table(LIVE, name)) != cut]
-        in_parallel(self._spark, partial(self._move, sources, cut), behind)
+        owners = {OWNERS[name][1] for name in behind}
+        moving = {owner: BitSet(self.table("moving", owner).read(), "id") for owner in owners}
+        in_parallel(self._spark, partial(self._move, sources, cut, moving), behind)
 
-    def _move(self, sources: Sources, cut: str, name: str) -> None:
+    def _move(self, sources: Sources, cut: str, moving: dict[str, BitSet], name: str) -> None:
+        """One lookup and one write serve both stores, so a row is shuffled once at most."""
         (column, owner), rows = OWNERS[name], self._live_rows(sources, name)
-        moving = self.table("moving", owner).read().toDF(column)
-        old, kept = (rows.join(moving, column, how)[rows.columns] for how in ("semi", "anti"))
-        self.table(ARCHIVE, name).put_partition(cut, old)
-        self.table(LIVE, name).replace(kept, {"cut": cut})
+        draft = f"drafts/{uuid.uuid4().hex}"
+        flagged = moving[owner].flag(rows, column, "moves")
+        flagged.write.parquet(f"{self._path}/{draft}", partitionBy="moves")
+        self.table(ARCHIVE, name).adopt_partition(cut, f"../{draft}/moves=true", rows.schema)
+        self.table(LIVE, name).adopt(f"../{draft}/moves=false", rows.schema, {"cut": cut})
 
 
 def archive_closed_studies(
@@ -103,14 +109,22 @@ def archive_closed_studies(
         rows = archive.table(store, name).read()
         marks = rows.select(F.lit(name), F.lit(store), F.lit(True), rows.columns[0])
         parts.append(marks.toDF("table_name", "store", "stored", "key"))
+    # Different keys are counted as bits, so that up to 64 of them are shuffled as one row.
     return (
         stack(parts)
+        .groupBy("table_name", "store", word_of("key"))
+        .agg(
+            F.count("stored").alias("rows"),
+            bits_of("key"),
+            F.min("key").alias("least"),
+            F.max("key").alias("greatest"),
+        )
         .groupBy("table_name", "store")
         .agg(
-            F.count("stored").alias("row_count"),
-            F.count_distinct("key").alias("key_count"),
-            F.min("key").alias("least_key"),
-            F.max("key").alias("greatest_key"),
+            F.sum("rows").alias("row_count"),
+            F.zeroifnull(F.sum(F.bit_count(BITS))).alias("key_count"),
+            F.min("least").alias("least_key"),
+            F.max("greatest").alias("greatest_key"),
         )
     )
 

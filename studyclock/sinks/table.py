@@ -111,12 +111,15 @@ class Table:
         self._commit(base, rows.schema.jsonValue(), kept | staged, tags)
         return sorted(staged)
 
-    def adopt(self, written: str, schema: StructType) -> None:
+    def adopt(self, written: str, schema: StructType, tags: Tags | None = None) -> None:
         """Replace all rows by those of a folder beside the table, or by none if it is missing."""
-        folders = {_WHOLE: _new_data_folder()} if self.folder.has(f"../{written}") else {}
-        for folder in folders.values():
-            self.folder.move(f"../{written}", folder)
-        self._commit(self.current(), schema.jsonValue(), folders, None)
+        self._commit(self.current(), schema.jsonValue(), self._take_in(_WHOLE, written), tags)
+
+    def adopt_partition(self, name: str, written: str, schema: StructType) -> None:
+        """The same as `adopt` for one partition that is named by its writer. The others stay."""
+        base = self.current()
+        kept = {other: folder for other, folder in base.folders.items() if other != name}
+        self._commit(base, schema.jsonValue(), kept | self._take_in(name, written), None)
 
     def put_partition(self, name: str, rows: DataFrame) -> None:
         """Add or replace one partition of a table whose partitions are named by their writer."""
@@ -171,6 +174,13 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         return version
 
+    def _take_in(self, name: str, written: str) -> dict[str, str]:
+        if not self.folder.has(f"../{written}"):
+            return {}
+        folder = _new_data_folder()
+        self.folder.move(f"../{written}", folder)
+        return {name: folder}
+
     def _stage_counting(self, rows: DataFrame) -> tuple[dict[str, str], int]:
         written = Observation()
         staged = self._stage(rows.observe(written, F.count("*").alias("rows")))

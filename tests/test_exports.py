@@ -9,6 +9,7 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from studyclock import jobs
@@ -17,10 +18,11 @@ from studyclock.jobs.archive import ARCHIVE, LIVE, OWNERS, Archive
 from studyclock.jobs.deidentify import hmac_sha256
 from studyclock.jobs.publish import REPORTS
 from studyclock.jobs.refresh import SUMMARIES
+from studyclock.operators import keyset
 from studyclock.sinks.table import Table
 from tests.compare import assert_matches, assert_same_rows, by_key
 from tests.faults import break_commits
-from tests.rows import findings, metric, read_rows, report, response, study
+from tests.rows import findings, metric, read_rows, report, response, status, study
 
 AWKWARD_NAME = 'the Ondravel "Annex",\nfloor 2'
 
@@ -79,6 +81,40 @@ def test_a_stopped_split_loses_and_doubles_no_row_when_run_again(spark, messy, t
         assert_same_rows(stored.collect(), [row.values() for row in read_rows(messy, name)])
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The columns and plan of each Parquet write, as if no table were small enough to broadcast."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        rows = writer._df
+        plans.append((rows.columns, rows._jdf.queryExecution().executedPlan().toString()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield plans
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize(("max_words", "shuffles"), [(100, 0), (0, 1)])
+def test_a_split_shuffles_a_table_once_at_most_whatever_its_ids(
+    spark, make_source, written_plans, monkeypatch, max_words, shuffles
+):
+    monkeypatch.setattr(keyset, "MAX_BROADCAST_KEYS", max_words)
+    ids, old = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**63 - 1], datetime(2024, 1, 5)
+    source = make_source(
+        studies=[study(id, old) for id in ids],
+        study_statuses=[status(id, id, "COMPLETED", old) for id in ids[::2]],
+        reports=[report(id, id, created_at=old) for id in ids],
+        ai_model_responses=[*(response(id, id, "", old) for id in 2 * ids), response(7, None, "")],
+    )
+    counts = jobs.archive_closed_studies(spark, source, cuts=[datetime(2024, 3, 1)])
+    assert_matches(counts, definition("archive_closed_studies"), source)
+    plans = [plan for columns, plan in written_plans if "findings" in columns]
+    assert plans and sum("Exchange hashpartitioning" in plan for plan in plans) == shuffles
+
+
 @pytest.mark.parametrize("key", ["", "made-up-é", "long" * 20])
 def test_tokens_are_standard_hmacs(spark, key):
     tokens = (hmac_sha256(key, F.lit(text).cast("string")) for text in ("", "study:é", None))
