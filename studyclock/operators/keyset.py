@@ -8,6 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyclock.operators.shuffle import KeyShuffle
+
 # Some 50 MB as a broadcast hash table of bigints.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -42,8 +44,13 @@ class KeySet:
     def matching(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the rows whose `column` is one of the keys, by a shuffle if those are many."""
         keys = self._keys.select(F.col("key").alias(column))
-        keys = keys.distinct() if self.size > MAX_BROADCAST_KEYS else F.broadcast(keys)
-        return self.within_ranges(rows, column).join(keys, column, "left_semi")[rows.columns]
+        in_range = self.within_ranges(rows, column)
+        if self.size > MAX_BROADCAST_KEYS:
+            shuffle = KeyShuffle(column, keys, in_range)
+            keys = shuffle.deal(shuffle.reduce(lambda found: found.distinct(), keys))
+        else:
+            keys = F.broadcast(keys)
+        return in_range.join(keys, column, "left_semi")[rows.columns]
 
     def within_ranges(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows in the ranges of the keys, by filters that reach the scan."""

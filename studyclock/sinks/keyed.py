@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from studyclock.operators.keyset import KeySet
+from studyclock.operators.shuffle import KeyShuffle
 from studyclock.operators.stack import stack
 from studyclock.session import cached
 from studyclock.sinks.table import Table, Tags
@@ -45,13 +46,26 @@ class KeyedTable(Table):
     ) -> None:
         """Fold `changes` into a table with one row per key.
 
-        `combine` gets the changes together with the stored rows of their keys, all with the same
-        columns, and reduces them to one per key.
+        `combine` gets the changes together with the stored rows of at least their keys, all with
+        the same columns. It reduces them to one per key, and leaves a lone stored row as it is.
         """
-        if not self.current().folders:
-            return self._append(combine(changes), tags)
-        stored = self.read(KeySet(changes, self._key))
-        self._append(combine(stored.unionByName(changes)).exceptAll(stored), tags)
+        version, key = self.current(), self._key
+        if not version.folders:
+            return self._append(KeyShuffle(key, changes).reduce(combine, changes), tags)
+        history = self._history(list(version.folders.values()), version.schema)
+        history = KeySet(changes, key).narrow(history, key)
+        shuffle = KeyShuffle(key, history, changes)
+
+        # A key has at most one row in each folder here, so one sort finds the newest.
+        newest = F.max(_BATCH).over(Window.partitionBy(key))
+        stored = (
+            shuffle.deal(history)
+            .withColumn("_newest", newest)
+            .where((F.col(_BATCH) == F.col("_newest")) & ~F.col(_DELETED))
+            .drop("_newest", _BATCH, _DELETED)
+        )
+        merged = shuffle.reduce(combine, stored, changes)
+        self._append(_unlike(merged, stored, key), tags)
 
     def upsert(self, keys: KeySet, rows: DataFrame, tags: Tags | None = None) -> None:
         """Replace all rows of `keys` by `rows`, which must belong to them, in one step."""
@@ -92,10 +106,18 @@ class KeyedTable(Table):
 
         The first folder replaces nothing, so only the later ones are aggregated.
         """
-        rows, later = self._history(folders, schema), self._history(folders[1:], schema)
+        first, later = self._history(folders[:1], schema), self._history(folders[1:], schema)
+        rows = self._history(folders, schema)
         if keys:
             rows, later = keys.matching(rows, self._key), keys.within_ranges(later, self._key)
-        newest = later.groupBy(self._key).agg(F.max(_BATCH).alias("_newest"))
+        if len(folders) <= 1:
+            return rows
+
+        def newest_batches(batches: DataFrame) -> DataFrame:
+            return batches.groupBy(self._key).agg(F.max(_BATCH).alias("_newest"))
+
+        shuffle = KeyShuffle(self._key, keys.narrow(first, self._key) if keys else first, later)
+        newest = shuffle.deal(shuffle.reduce(newest_batches, later))
         is_newest = F.col(_BATCH) == F.coalesce("_newest", _BATCH)
         return rows.join(newest, self._key, "left").where(is_newest).select(*rows.columns)
 
@@ -107,3 +129,12 @@ class KeyedTable(Table):
             for age, folder in enumerate(folders, -len(folders))
         ]
         return stack(parts) if parts else self._load([], stored)
+
+
+def _unlike(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Those of `rows` that differ from the stored row of their key, or have none."""
+    row = F.struct(*rows.columns)
+    old = stored.select(F.col(key).alias("_key"), row.alias("_row"))
+    # An equality of the rows would become part of the join key, and cost another shuffle.
+    is_same = (F.col(key) == F.col("_key")) & row.between(F.col("_row"), F.col("_row"))
+    return rows.join(old, is_same, "left_anti")

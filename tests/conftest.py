@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from studyclock.operators import keyset, shuffle, skew
 from tests.messy import messy_tables
 from tests.rows import write_tables
 
@@ -72,3 +73,12 @@ def messy(make_source, messy_rows) -> str:
 @pytest.fixture(scope="session")
 def empty(make_source) -> str:
     return make_source()
+
+
+@pytest.fixture
+def rows_per_task(monkeypatch) -> int:
+    """Lower the bounds so far that a few hundred rows take the paths of large, skewed tables."""
+    monkeypatch.setattr(keyset, "MAX_BROADCAST_KEYS", 100)
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 20)
+    monkeypatch.setattr(shuffle, "ROWS_PER_TASK", 100)
+    return shuffle.ROWS_PER_TASK

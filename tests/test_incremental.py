@@ -128,3 +128,20 @@ def test_only_the_studies_that_new_rows_touch_are_recomputed(spark, make_source,
     stored.merge(Sources(spark, make_source(**now)), new_rows)
     changes = by_key(describe_changes(before, stored.read()), "study_id", "change_type")
     assert changes == {1: "updated", 2: "unchanged", 3: "inserted"}
+
+
+def test_a_large_batch_is_merged_in_tasks_of_bounded_size(spark, tmp_path, rows_per_task):
+    ids = range(500)
+    assigned = [status(id, id, "ASSIGNED", at(1)) for id in ids]
+    completed = [status(1000 + id, id, "COMPLETED", at(2)) for id in ids if id != 7]
+    crowd = [status(2000 + number, 3, "REPORTED", at(3), number) for number in range(50)]
+    milestones = StatusMilestones(spark, str(tmp_path))
+    for batch in (assigned, completed + crowd, assigned):
+        milestones.merge(frame(spark, "study_statuses", batch))
+
+    expected = {id: (id, at(1), at(1), at(2), None, "COMPLETED", True) for id in ids}
+    expected[3] = (3, at(1), at(1), at(2), 49, "REPORTED", True)
+    expected[7] = (7, at(1), at(1), None, None, "ASSIGNED", False)
+    assert_same_rows(milestones.read().collect(), expected.values())
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(written) == len(assigned + completed) and max(written) <= rows_per_task
