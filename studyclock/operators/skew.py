@@ -31,6 +31,7 @@ def spread_join(
     key: str,
     how: str = "inner",
     crowded: list | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` with one row per key, as an inner, left or right join.
 
@@ -43,11 +44,16 @@ def spread_join(
     Args:
         crowded: The result of `crowded_keys`, if the caller has it already. For a right join it
             must come from `rows` themselves.
+        tasks: The number of tasks of the join, if not the session's.
     """
+
+    def dealt(side: DataFrame, *keys: str) -> DataFrame:
+        return side.repartition(tasks, *keys) if tasks else side
+
     if crowded is None:
         crowded = crowded_keys(rows, key)
     if not crowded:
-        return rows.join(lookup, key, how)
+        return dealt(rows, key).join(dealt(lookup, key), key, how)
 
     salts = shuffle_partitions(rows.sparkSession)
     listed = F.col(key).isin([value for value in crowded if value is not None]).eqNullSafe(True)
@@ -56,7 +62,8 @@ def spread_join(
     every_salt = F.sequence(F.lit(0), F.when(listed, salts - 1).otherwise(0))
 
     salted = rows.withColumns({_SALT: salt, _MATCHED: F.lit(True)})
-    joined = salted.join(lookup.withColumn(_SALT, F.explode(every_salt)), [key, _SALT], how)
+    repeated = lookup.withColumn(_SALT, F.explode(every_salt))
+    joined = dealt(salted, key, _SALT).join(dealt(repeated, key, _SALT), [key, _SALT], how)
     if how == "right":
         joined = joined.where(F.col(_MATCHED).isNotNull() | ~listed)
     return joined.drop(_SALT, _MATCHED)

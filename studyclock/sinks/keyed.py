@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from studyclock.operators.keyset import KeySet
 from studyclock.operators.shuffle import KeyShuffle
+from studyclock.operators.skew import spread_join
 from studyclock.operators.stack import stack
 from studyclock.session import cached
 from studyclock.sinks.table import Table, Tags
@@ -69,17 +70,28 @@ class KeyedTable(Table):
 
     def upsert(self, keys: KeySet, rows: DataFrame, tags: Tags | None = None) -> None:
         """Replace all rows of `keys` by `rows`, which must belong to them, in one step."""
-        if not self.current().folders:
+        version, key = self.current(), self._key
+        if not version.folders:
             return self._append(rows, tags)
+
+        def changed_keys(signed: DataFrame) -> DataFrame:
+            """The keys whose old and new rows differ, flagged as deleted if they have no new."""
+            net = signed.groupBy(*rows.columns).agg(
+                (F.sum("_sign") != 0).alias("_differs"), (F.max("_sign") < 0).alias(_DELETED)
+            )
+            by_key = net.groupBy(key).agg(
+                F.bool_or("_differs").alias("_differs"), F.bool_and(_DELETED).alias(_DELETED)
+            )
+            return by_key.where("_differs").drop("_differs")
+
         with cached(rows):
+            history = self._history(list(version.folders.values()), version.schema)
+            shuffle = KeyShuffle(key, keys.narrow(history, key), rows)
             old = self.read(keys).withColumn("_sign", F.lit(-1))
             both = old.unionByName(rows.withColumn("_sign", F.lit(1)))
-            net = both.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net"))
-            changed = net.where("_net != 0").select(self._key).distinct()
-            markers = changed.withColumn(_DELETED, F.lit(True))
-            gone = markers.join(rows, self._key, "left_anti")
-            fresh = rows.join(changed, self._key, "left_semi").select(*rows.columns)
-            self._append(stack([fresh.withColumn(_DELETED, F.lit(False)), gone]), tags)
+            changed = shuffle.reduce(changed_keys, both)
+            batch = spread_join(rows, changed, key, "right", tasks=shuffle.tasks)
+            self._append(batch.select(*rows.columns, _DELETED), tags)
 
     def _append(self, rows: DataFrame, tags: Tags | None) -> None:
         base, schema = self.current(), rows.drop(_DELETED).schema.jsonValue()

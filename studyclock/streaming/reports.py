@@ -13,6 +13,7 @@ from studyclock.functions.times import MICROS_PER_SECOND, micros_between, month_
 from studyclock.operators.keyset import KeySet
 from studyclock.operators.latest import stamped
 from studyclock.operators.sessions import merge_sessions, session_pieces
+from studyclock.operators.shuffle import KeyShuffle
 from studyclock.operators.skew import spread_join
 from studyclock.operators.stack import stack
 from studyclock.sinks.append_log import AppendLog, id_block
@@ -141,10 +142,12 @@ class ReportResponses(StreamJob):
         touched = KeySet(batch, "report_id")
         arrived = batch.where(~is_answer).select("report_id", "study_id", "created_at")
         stored = self.matches.read_or_empty(arrived.schema, touched).select(*arrived.columns)
-        reports = stored.unionByName(arrived).dropDuplicates(["report_id"])
-        timely = _timely_answers(self._answers.rows_of(batch, touched), reports)
-        matches = reports.join(timely, "report_id", "left").fillna(0, ["responses"])
-        self.matches.upsert(touched, matches)
+        answers = self._answers.rows_of(batch, touched)
+        shuffle = KeyShuffle("report_id", batch, answers)
+        reports = shuffle.reduce(
+            lambda rows: rows.dropDuplicates(["report_id"]), stored.unionByName(arrived)
+        )
+        self.matches.upsert(touched, _timely_answers(answers, reports, shuffle))
 
     def read(self) -> DataFrame:
         delay = micros_between(F.col("created_at"), F.col("earliest.answered_at"))
@@ -157,15 +160,18 @@ class ReportResponses(StreamJob):
         )
 
 
-def _timely_answers(answers: DataFrame, reports: DataFrame) -> DataFrame:
-    """For each report that was answered in time, the number of such answers and the earliest."""
+def _timely_answers(answers: DataFrame, reports: DataFrame, shuffle: KeyShuffle) -> DataFrame:
+    """Each report with the number of its answers that came in time, and the earliest of them."""
     reported = F.col("created_at")
-    return (
-        spread_join(answers, reports, "report_id")
-        .where(F.col("answered_at").between(reported, reported + F.lit(ANSWER_WITHIN)))
-        .groupBy("report_id")
-        .agg(
-            F.count("*").alias("responses"),
-            F.min(F.struct("answered_at", "response_id")).alias("earliest"),
+    in_time = F.col("answered_at").between(reported, reported + F.lit(ANSWER_WITHIN))
+
+    def counted(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("report_id").agg(
+            F.first("study_id").alias("study_id"),
+            F.first("created_at").alias("created_at"),
+            F.count_if(in_time).alias("responses"),
+            F.min(F.when(in_time, F.struct("answered_at", "response_id"))).alias("earliest"),
         )
-    )
+
+    pairs = spread_join(answers, reports, "report_id", "right", tasks=shuffle.tasks)
+    return shuffle.reduce(counted, pairs)

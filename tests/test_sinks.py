@@ -150,3 +150,13 @@ def test_a_sheet_keeps_order_and_awkward_text_across_files(spark, tmp_path, monk
     files = list(tmp_path.rglob("*.csv"))
     assert len(files) > 3
     assert all(file.read_bytes().startswith(b"text,id,time\n") for file in files)
+
+
+def test_a_large_upsert_changes_and_deletes_crowded_keys(spark, rows, tmp_path, rows_per_task):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    plain = [(id, None) for id in range(rows_per_task + 20)]
+    crowds = [(id, str(number)) for id in (-1, -2) for number in range(30)]
+    table.replace(rows(*plain, *crowds))
+    new = [*plain[2:], (1, "new"), *crowds[:30], crowds[0]]
+    table.upsert(KeySet(rows(*plain, *crowds), "id"), rows(*new))
+    assert_same_rows(table.read().collect(), new)

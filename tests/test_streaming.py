@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -171,3 +172,17 @@ def test_a_study_is_listed_from_its_second_different_rejection(start, make_sourc
     assert run.take(report_qcs=[first, first, check(2, 99, "REJECTED")]) == []
     late = [first, check(3, 2, "EQC_REJECTED", at(1)), check(4, 2, "REJECTED", at(9))]
     assert run.take_twice(report_qcs=late) == [(7, 3, 1, at(1), at(5), at(9))]
+
+
+def test_many_answers_are_matched_in_tasks_of_bounded_size(spark, tmp_path, rows_per_task):
+    ids, run = range(500), Run(spark, tmp_path, streaming.ReportResponses)
+    crowd = [response(1000 + number, 3, "{}", at(2)) for number in range(50)]
+    run.take(reports=[report(id, id or None) for id in ids], ai_model_responses=crowd)
+    answers = [response(id, id, "{}", at(16 if id == 7 else 1)) for id in ids]
+
+    expected = {id: (id, id or None, 1, id, 60) for id in ids}
+    expected |= {3: (3, 3, 51, 3, 60), 7: (7, 7, 0, None, None)}
+    assert_same_rows(run.take(ai_model_responses=answers), expected.values())
+    files = (tmp_path / "tables" / "matches").rglob("*.parquet")
+    written = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(written) == 2 * len(ids) - 1 and max(written) <= rows_per_task
