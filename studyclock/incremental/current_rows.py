@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from studyclock.operators.latest import extremes
 from studyclock.plans.facts import milestone_rows
+from studyclock.session import cached_on_disk
 from studyclock.sinks.keyed import KeyedTable
 
 STORED_MILESTONES = (
@@ -29,9 +30,10 @@ class StatusMilestones:
         self.table = KeyedTable(spark, path, "study_id")
 
     def merge(self, statuses: DataFrame) -> None:
-        """Take in a batch of `study_statuses` rows."""
-        changes = milestone_rows(statuses).select("study_id", *STORED_MILESTONES)
-        self.table.merge(changes.dropna(subset="study_id"), lambda rows: extremes(rows, "study_id"))
+        """Take in a batch of `study_statuses` rows, which is read from its source once."""
+        with cached_on_disk(statuses.where(F.col("study_fk").isNotNull())) as batch:
+            changes = milestone_rows(batch).select("study_id", *STORED_MILESTONES)
+            self.table.merge(changes, lambda rows: extremes(rows, "study_id"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(

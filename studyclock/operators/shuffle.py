@@ -21,11 +21,15 @@ class KeyShuffle:
     The session's number of partitions is fixed, and adaptive execution only lowers it, by
     compressed sizes that say little about the memory of a sort. It is enough to deal one side of a
     join: Spark either broadcasts, or gives the other side as many tasks.
+
+    Args:
+        uncrowded: A further input with few rows per key, which need not be searched for crowds.
     """
 
-    def __init__(self, key: str, *inputs: DataFrame):
+    def __init__(self, key: str, *inputs: DataFrame, uncrowded: DataFrame | None = None):
         self._key = key
         self._keys = stack(rows.select(key) for rows in inputs)
+        self._counted = self._keys if uncrowded is None else self._keys.union(uncrowded.select(key))
 
     @cached_property
     def tasks(self) -> int | None:
@@ -33,7 +37,7 @@ class KeyShuffle:
 
         It grows by doubling, so that steps of about one size share their partitioning.
         """
-        size, spark = self._keys.count(), self._keys.sparkSession
+        size, spark = self._counted.count(), self._keys.sparkSession
         if size <= ROWS_PER_TASK:
             return None
         tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
@@ -45,19 +49,32 @@ class KeyShuffle:
         """`rows`, ready for a join, window or aggregate by the key."""
         return rows.repartition(self.tasks, self._key) if self.tasks else rows
 
-    def reduce(self, step: Callable[[DataFrame], DataFrame], *parts: DataFrame) -> DataFrame:
+    def reduce(
+        self,
+        step: Callable[[DataFrame], DataFrame],
+        *parts: DataFrame,
+        onto: DataFrame | None = None,
+    ) -> DataFrame:
         """The result of `step`, an aggregate of each key on its own, over the rows of all `parts`.
 
         Crowded keys are not dealt, so that they still shrink before their shuffle.
+
+        Args:
+            onto: An earlier result of `step`, for it to take in too. Crowded keys then meet the
+                others once they have shrunk, so these rows need not be split.
         """
-        if not self.tasks:
-            return step(stack(parts))
-        if not self._crowded:
-            return step(self.deal(stack(map(self.deal, parts))))
-        listed = F.col(self._key).isin([key for key in self._crowded if key is not None])
-        is_crowded = F.col(self._key).isNull() | listed
-        others = self.deal(stack(self.deal(rows.where(~is_crowded)) for rows in parts))
-        return step(others).unionByName(step(stack(parts).where(is_crowded)))
+        if self.tasks and self._crowded:
+            listed = F.col(self._key).isin([key for key in self._crowded if key is not None])
+            is_crowded = F.col(self._key).isNull() | listed
+            others = [rows.where(~is_crowded) for rows in parts]
+            shrunk = step(stack(parts).where(is_crowded))
+            if onto is None:
+                return step(self._together(*others)).unionByName(shrunk)
+            return step(self._together(onto, stack([*others, shrunk])))
+        return step(self._together(*parts) if onto is None else self._together(onto, *parts))
+
+    def _together(self, *parts: DataFrame) -> DataFrame:
+        return self.deal(stack(map(self.deal, parts)))
 
     @cached_property
     def _crowded(self) -> list:

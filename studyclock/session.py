@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +73,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same as `cached`, for rows that may be many and must take no memory from the tasks."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, step: Callable, items: Iterable) -> list:
     """The results of independent Spark actions, run side by side so that none leaves cores idle."""
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:

@@ -11,8 +11,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from studyclock.operators.keyset import KeySet
 from studyclock.operators.shuffle import KeyShuffle
 from studyclock.operators.skew import spread_join
-from studyclock.operators.stack import stack
-from studyclock.session import cached
+from studyclock.session import cached, cached_on_disk
 from studyclock.sinks.table import Table, Tags
 
 MAX_LAYERS = 8
@@ -49,13 +48,14 @@ class KeyedTable(Table):
 
         `combine` gets the changes together with the stored rows of at least their keys, all with
         the same columns. It reduces them to one per key, and leaves a lone stored row as it is.
+        The keys of `changes` are measured first, so cache a batch that is costly to read again.
         """
         version, key = self.current(), self._key
         if not version.folders:
             return self._append(KeyShuffle(key, changes).reduce(combine, changes), tags)
         history = self._history(list(version.folders.values()), version.schema)
         history = KeySet(changes, key).narrow(history, key)
-        shuffle = KeyShuffle(key, history, changes)
+        shuffle = KeyShuffle(key, changes, uncrowded=history)
 
         # A key has at most one row in each folder here, so one sort finds the newest.
         newest = F.max(_BATCH).over(Window.partitionBy(key))
@@ -65,8 +65,12 @@ class KeyedTable(Table):
             .where((F.col(_BATCH) == F.col("_newest")) & ~F.col(_DELETED))
             .drop("_newest", _BATCH, _DELETED)
         )
-        merged = shuffle.reduce(combine, stored, changes)
-        self._append(_unlike(merged, stored, key), tags)
+        # The stored rows are needed twice. A few are kept before their shuffle, as Spark does not
+        # merge a cache's small partitions. Filling the cache first shows Spark how it is dealt.
+        with cached_on_disk(stored if shuffle.tasks else history) as kept:
+            kept.count()
+            merged = shuffle.reduce(combine, changes, onto=stored)
+            self._append(_unlike(merged, stored, key), tags)
 
     def upsert(self, keys: KeySet, rows: DataFrame, tags: Tags | None = None) -> None:
         """Replace all rows of `keys` by `rows`, which must belong to them, in one step."""
@@ -136,11 +140,12 @@ class KeyedTable(Table):
     def _history(self, folders: list[str], schema: dict) -> DataFrame:
         """All stored rows. Those without a batch, as from `replace`, rank first, by folder."""
         stored = StructType.fromJson(schema).add(_DELETED, BooleanType()).add(_BATCH, LongType())
-        parts = [
-            self._load([folder], stored).fillna({_DELETED: False, _BATCH: age})
+        ages = [
+            F.when(F.col("_metadata.file_path").contains(folder), age)
             for age, folder in enumerate(folders, -len(folders))
         ]
-        return stack(parts) if parts else self._load([], stored)
+        rows = self._load(folders, stored).withColumn(_BATCH, F.coalesce(_BATCH, *ages))
+        return rows.fillna({_DELETED: False})
 
 
 def _unlike(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -17,6 +17,7 @@ from studyclock.sinks.keyed import KeyedTable
 from studyclock.sources import Sources
 from tests.compare import assert_matches, assert_same_rows, by_key
 from tests.rows import GROUP_SITE, at, findings, frame, metric, report, response, status, study
+from tests.tally import Tally
 
 ORDERS = [(0, 1, 1), (1, 0)]
 
@@ -145,3 +146,30 @@ def test_a_large_batch_is_merged_in_tasks_of_bounded_size(spark, tmp_path, rows_
     assert_same_rows(milestones.read().collect(), expected.values())
     written = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert sum(written) == len(assigned + completed) and max(written) <= rows_per_task
+
+
+@pytest.mark.parametrize(("studies", "crowd"), [(10, 0), (60, 0), (60, 30), (120, 30)])
+def test_a_merge_reads_its_batch_once_and_stored_rows_only_to_count_and_combine_them(
+    spark, make_source, tmp_path, monkeypatch, rows_per_task, studies, crowd
+):
+    ids = range(studies)
+    milestones = StatusMilestones(spark, str(tmp_path))
+    milestones.merge(frame(spark, "study_statuses", [status(id, id, "ACTIVE") for id in ids]))
+    later = [status(1000 + id, id, "COMPLETED", at(1)) for id in ids]
+    source = Sources(spark, make_source(study_statuses=later + crowd * later[:1]))
+
+    batch, stored, open_files = Tally(spark), Tally(spark), KeyedTable._open
+    monkeypatch.setattr(KeyedTable, "_open", lambda *a: stored.watch(open_files(*a), "_batch"))
+    milestones.merge(batch.watch(source["study_statuses"], "id"))
+    assert batch.rows == studies + crowd
+    assert stored.rows == 2 * studies
+    assert by_key(milestones.read(), "study_id", "is_closed") == dict.fromkeys(ids, True)
+
+
+def test_milestones_take_empty_batches_copies_and_rows_without_a_study_or_status(spark, tmp_path):
+    blank, stray = status(1, 1, None, at(2), None), status(2, None, "COMPLETED")
+    untimed = status(3, 1, "", None)
+    milestones = StatusMilestones(spark, str(tmp_path))
+    for batch in ([], [blank, blank, stray], [stray], [], [untimed, blank]):
+        milestones.merge(frame(spark, "study_statuses", batch))
+    assert milestones.read().collect() == [(1, at(2), None, None, None, "", False)]

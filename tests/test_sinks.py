@@ -160,3 +160,11 @@ def test_a_large_upsert_changes_and_deletes_crowded_keys(spark, rows, tmp_path,
     new = [*plain[2:], (1, "new"), *crowds[:30], crowds[0]]
     table.upsert(KeySet(rows(*plain, *crowds), "id"), rows(*new))
     assert_same_rows(table.read().collect(), new)
+
+
+def test_folders_without_batch_numbers_rank_by_their_age(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.replace(rows((1, "old"), (2, "old"), (3, "old")))
+    table.put_partition("1", rows((2, "newer"), (3, "newer")))
+    table.upsert(KeySet(rows((3, None)), "id"), rows((3, None)))
+    assert by_key(table.read(), "id", "text") == {1: "old", 2: "newer", 3: None}
