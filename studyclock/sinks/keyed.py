stream_pending_cases: update the list from the state rows that changed

Symptom: After merging a batch, the job measured the batch's keys again and counted, sampled and joined the whole state table to find the rows it had just written.
Evidence: On 0.6 million studies and 3.8 million statuses it read 26.4 million rows in 63 file-scanning stages (176 stages in all), shuffled 245 MB and took 165 CPU seconds, with 274 MB in the largest task.
Fix: A merge now returns the rows it changed and the list follows those; the list notes which state version it shows, so the full lookup runs only after a stop between the two writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 899 -> 696 s, shuffle 2.50 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 61.45 -> 21.91 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 404 -> 403 MB; at 6 GB of input CPU 3206 -> 2135 s, shuffle 14.67 -> 9.78 GB, spill 4.01 -> 3.10 GB, read 354.33 -> 127.96 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 738 -> 906 MB; with hot keys, at 1 GB of input CPU 1039 -> 619 s, shuffle 2.56 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 70.87 -> 24.60 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -43,8 +43,8 @@ class KeyedTable(Table):
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         tags: Tags | None = None,
-    ) -> None:
-        """Fold `changes` into a table with one row per key.
+    ) -> DataFrame:
+        """Fold `changes` into a table with one row per key, and return the rows that this changed.
 
         `combine` gets the changes together with the stored rows of at least their keys, all with
         the same columns. It reduces them to one per key, and leaves a lone stored row as it is.
@@ -70,13 +70,14 @@ class KeyedTable(Table):
         with cached_on_disk(stored if shuffle.tasks else history) as kept:
             kept.count()
             merged = shuffle.reduce(combine, changes, onto=stored)
-            self._append(_unlike(merged, stored, key), tags)
+            return self._append(_unlike(merged, stored, key), tags)
 
     def upsert(self, keys: KeySet, rows: DataFrame, tags: Tags | None = None) -> None:
         """Replace all rows of `keys` by `rows`, which must belong to them, in one step."""
         version, key = self.current(), self._key
         if not version.folders:
-            return self._append(rows, tags)
+            self._append(rows, tags)
+            return
 
         def changed_keys(signed: DataFrame) -> DataFrame:
             """The keys whose old and new rows differ, flagged as deleted if they have no new."""
@@ -97,7 +98,8 @@ class KeyedTable(Table):
             batch = spread_join(rows, changed, key, "right", tasks=shuffle.tasks)
             self._append(batch.select(*rows.columns, _DELETED), tags)
 
-    def _append(self, rows: DataFrame, tags: Tags | None) -> None:
+    def _append(self, rows: DataFrame, tags: Tags | None) -> DataFrame:
+        """Store `rows` as the next batch, and return them as read from its files."""
         base, schema = self.current(), rows.drop(_DELETED).schema.jsonValue()
         batch = F.lit(base.number + 1).cast("long")
         flagged = rows if _DELETED in rows.columns else rows.withColumn(_DELETED, F.lit(False))
@@ -106,6 +108,7 @@ class KeyedTable(Table):
         if len(folders) > MAX_LAYERS:
             folders = self._rewrite(folders, schema, batch)
         self._commit(base, schema, {str(age): folder for age, folder in enumerate(folders)}, tags)
+        return self._load(staged.values() if count else [], StructType.fromJson(schema))
 
     def _rewrite(self, folders: list[str], schema: dict, batch: Column) -> list[str]:
         """Write the current rows anew, but only those of the changed keys while they are fewer."""

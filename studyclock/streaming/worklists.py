@@ -17,12 +17,14 @@ from studyclock.operators.keyset import KeySet
 from studyclock.operators.latest import extremes
 from studyclock.operators.stack import stack
 from studyclock.plans.facts import milestone_rows
-from studyclock.session import cached
+from studyclock.session import cached, cached_on_disk
 from studyclock.sinks.keyed import KeyedTable
 from studyclock.streaming.job import StreamJob, Streams
 
 ASSIGN_WITHIN = timedelta(minutes=30)
 
+_STATE_VERSION = "state_version"
+
 
 class _Worklist(StreamJob):
     """A state row for every study heard of, and the much shorter list that follows from it."""
@@ -45,8 +47,8 @@ class _Worklist(StreamJob):
         statuses = milestone_rows(streams["study_statuses"]).select("study_id", *milestones)
         return stack([studies, statuses])
 
-    def _merge_state(self, rows: DataFrame) -> None:
-        self._state.merge(rows.where(F.col("study_id").isNotNull()), self._fold)
+    def _merge_state(self, rows: DataFrame) -> DataFrame:
+        return self._state.merge(rows.where(F.col("study_id").isNotNull()), self._fold)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return extremes(rows, "study_id")
@@ -62,13 +64,16 @@ class PendingCases(_Worklist):
         return self._state_rows(streams, "first_status_at", "first_closed_at", "last_status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge_state(batch)
-        touched = KeySet(batch, "study_id")
+        followed = int(self.listed.current().tags.get(_STATE_VERSION, 0))
+        is_behind = followed != self._state.current().number
+        changed = self._merge_state(batch)
+        if is_behind:
+            # After a stop between the two writes, the state has this batch but the list does not.
+            changed = self._state.read(KeySet(batch, "study_id"))
+
         is_pending = F.col("created_at").isNotNull() & F.col("first_closed_at").isNull()
-        pending = (
-            self._state.read(touched)
-            .where(is_pending)
-            .select(
+        with cached_on_disk(changed):
+            pending = changed.where(is_pending).select(
                 "study_id",
                 "client_id",
                 "created_at",
@@ -76,8 +81,8 @@ class PendingCases(_Worklist):
                 F.col("last_status.value").alias("current_status"),
                 F.col("last_status.created_at").alias("status_at"),
             )
-        )
-        self.listed.upsert(touched, pending)
+            tags = {_STATE_VERSION: str(self._state.current().number)}
+            self.listed.upsert(KeySet(changed, "study_id"), pending, tags)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         """Most studies are closed, and of those nothing else needs to be remembered."""

@@ -159,7 +159,9 @@ def test_a_merge_reads_its_batch_once_and_stored_rows_only_to_count_and_combine_
     source = Sources(spark, make_source(study_statuses=later + crowd * later[:1]))
 
     batch, stored, open_files = Tally(spark), Tally(spark), KeyedTable._open
-    monkeypatch.setattr(KeyedTable, "_open", lambda *a: stored.watch(open_files(*a), "_batch"))
+    monkeypatch.setattr(
+        KeyedTable, "_open", lambda *args: stored.watch(open_files(*args), "first_status_at")
+    )
     milestones.merge(batch.watch(source["study_statuses"], "id"))
     assert batch.rows == studies + crowd
     assert stored.rows == 2 * studies

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from studyclock import streaming
+from studyclock.sinks import keyed
 from studyclock.sinks.append_log import AppendLog
 from studyclock.sources import Feeds
 from tests.compare import assert_same_rows
+from tests.faults import break_commits
 from tests.rows import (
     AUTOMATED_READER,
     GROUP_SITE,
@@ -24,6 +26,7 @@ from tests.rows import (
     status,
     study,
 )
+from tests.tally import Tally
 
 FAR = 5_000_000_000
 
@@ -119,6 +122,43 @@ def test_the_pending_list_takes_a_status_before_its_study_and_never_reopens(star
     assert pending == [(FAR, 1, at(), at(1), "ASSIGNED", at(2))]
 
 
+def test_the_pending_list_reads_back_only_the_state_rows_that_changed(start, monkeypatch, spark):
+    run, ids = start(streaming.PendingCases), range(10)
+    active = [status(id, id, "ACTIVE") for id in ids]
+    run.take(studies=[study(id) for id in ids], study_statuses=active)
+    state, open_files = Tally(spark), keyed.KeyedTable._open
+
+    def watch_state(table, paths, schema):
+        rows = open_files(table, paths, schema)
+        return state.watch(rows, "client_id") if table.folder.path.endswith("state") else rows
+
+    monkeypatch.setattr(keyed.KeyedTable, "_open", watch_state)
+    pending = run.take(study_statuses=[*active, status(10, 0, "COMPLETED")])
+    assert sorted(row.study_id for row in pending) == list(ids[1:])
+    read_by_the_merge = 2 * len(ids)
+    assert state.rows == read_by_the_merge + 1
+
+
+@pytest.mark.parametrize("table", ["state", "list"])
+def test_the_pending_list_catches_up_after_a_stop_at_either_write(start, monkeypatch, table):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 1)
+    run = start(streaming.PendingCases)
+    run.take(studies=[study(1)], study_statuses=[])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        break_commits(patch, table, OSError())
+        run.take(studies=[study(2)], study_statuses=[status(1, 1, "MERGED")])
+    assert run.take() == [(2, 1, at(), None, None, None)]
+
+
+def test_the_pending_list_takes_batches_of_copies_and_of_rows_without_a_study(start):
+    run, stray = start(streaming.PendingCases), status(1, None, "COMPLETED")
+    assert run.take(studies=[], study_statuses=[stray]) == []
+    siteless, blank = study(1, client_fk=None), status(2, 1, None, at(1))
+    for _ in range(2):
+        pending = run.take(studies=[siteless, siteless], study_statuses=[stray, blank, blank])
+        assert pending == [(1, None, at(), at(1), None, None)]
+
+
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_status(start):
     run = start(streaming.UnassignedAlerts)
     assert run.take(studies=[study(1)], study_statuses=[status(1, FAR, "ACTIVE", at(30))]) == []
