@@ -117,8 +117,7 @@ class Cases(AbstractContextManager):
 
     def per_metrics_row(self, rows: DataFrame) -> DataFrame:
         """Repeat each study for each of its turnaround rows, or keep it once if it has none."""
-        metrics = self.rows_of("client_tat_metrics", "study_id")
-        return spread_join(metrics, rows, "study_id", "right", self._crowded_in_metrics)
+        return spread_join(self._metrics, rows, "study_id", "right", self._crowded_in_metrics)
 
     @cached_property
     def study_ids(self) -> KeySet:
@@ -128,9 +127,13 @@ class Cases(AbstractContextManager):
     def _report_ids(self) -> KeySet:
         return KeySet(self.reports, "id")
 
+    @cached_property
+    def _metrics(self) -> DataFrame:
+        return self._keep(self.rows_of("client_tat_metrics", "study_id"))
+
     @cached_property
     def _crowded_in_metrics(self) -> list:
-        return crowded_keys(self.rows_of("client_tat_metrics", "study_id"), "study_id")
+        return crowded_keys(self._metrics, "study_id")
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         return self._caches.enter_context(cached(rows))

@@ -11,9 +11,13 @@ from studyclock.jobs.publish import REPORTS
 from studyclock.models import explain
 from studyclock.operators.pairs import frequent_pairs
 from studyclock.plans.cases import Cases, month_to_date
+from studyclock.plans.reports import case_detail, in_out, qc_reject
 from studyclock.settings import DEFAULTS
 from studyclock.sources import Sources
-from tests.rows import GROUP_SITE, report, status, study
+from studyclock.sources.schemas import SCHEMAS
+from tests.compare import assert_same_rows
+from tests.rows import GROUP_SITE, metric, report, rules, status, study
+from tests.tally import Tally
 
 STUDIES_PER_MONTH = 200
 
@@ -81,6 +85,21 @@ def test_the_four_reports_share_one_scan_of_the_statuses_and_reports(spark, hist
     assert "report_qcs" in uncached and not uncached & {"studies", "study_statuses", "reports"}
 
 
+def test_the_reports_share_one_scan_of_the_turnaround_feed_with_its_odd_rows(spark, make_source):
+    metrics = [metric(1, 5), metric(1, 5), metric(1, None), metric(3, 7)]
+    studies = [study(id, rules=rules("XRAY Radiograph Chest")) for id in (1, 2, 3)]
+    source = make_source(
+        client_sites=[GROUP_SITE], studies=studies, client_tat_metrics=[*metrics, metric(None, 9)]
+    )
+    tables, feed = {table: Sources(spark, source)[table] for table in SCHEMAS}, Tally(spark)
+    tables["client_tat_metrics"] = feed.watch(tables["client_tat_metrics"], "tat_min")
+    with Cases(Sources(spark, tables), DEFAULTS) as cases:
+        for build in (case_detail, qc_reject, in_out):
+            found = build(cases).select("study_id", "tat_min").collect()
+            assert_same_rows(found, [(1, 5), (1, 5), (1, None), (2, None), (3, 7)])
+    assert feed.rows == len(metrics)
+
+
 def test_one_long_basket_is_paired_in_several_tasks(spark, fixed_plans):
     basket = spark.sql("SELECT sequence(1, 450) AS items, 1 AS weight")
     pairs = frequent_pairs(basket, 1)
